@@ -1,0 +1,90 @@
+"""Two dynamic programmes over one token or one stretch of text, whose costs Spark has already looked up."""
+
+from __future__ import annotations
+
+import json
+import sys
+from operator import itemgetter
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# These functions travel with their tasks, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_COST = itemgetter(0)
+
+
+def _unwind(trail: tuple | None) -> str:
+    """The words of a linked list of (last word, earlier trail)."""
+    words = []
+    while trail:
+        word, trail = trail
+        words.append(word)
+    return " ".join(reversed(words))
+
+
+def find_cheapest_split(token: str, pieces: list[dict]) -> tuple[str | None, float | None]:
+    """The cheapest cover of ``token`` by ``pieces``, each with a ``start``, an ``end`` and a ``cost``."""
+    best = {0: (0.0, None)}
+    for start, end, piece_cost in sorted(map(itemgetter("start", "end", "cost"), pieces)):
+        if start in best:
+            cost, trail = best[start]
+            if end not in best or cost + piece_cost < _COST(best[end]):
+                best[end] = (cost + piece_cost, (token[start:end], trail))
+    if len(token) not in best:
+        return None, None
+    cost, trail = best[len(token)]
+    return _unwind(trail), cost
+
+
+def find_cheapest_reading(steps: list[dict], change_cost: float) -> tuple[str, float]:
+    """The Viterbi path through a trigram lattice.
+
+    A step has its ``position``, the ``token`` as written, and three maps to the cost of reading a word there:
+    ``triples`` by "a b word" and ``pairs`` by "b word" where the corpus saw those, and ``options`` by word otherwise.
+    The first two steps have no full history and only pay for changes.
+    """
+    endings = {"": [(0.0, "", None)]}
+    for index, step in enumerate(sorted(steps, key=itemgetter("position"))):
+        pairs, triples = step.get("pairs", {}), step.get("triples", {})
+        depends_on_history = {triple.partition(" ")[2] for triple in triples}
+        cheapest = {last: min(paths, key=_COST) for last, paths in endings.items()}
+        extended = {}
+        for word, unseen_cost in sorted(step["options"].items()):
+            penalty = 0.0 if word == step["token"] else change_cost
+            extended[word] = []
+            for last, (cost, _, trail) in cheapest.items():
+                pair = f"{last} {word}"
+                pair_cost = pairs.get(pair, unseen_cost) if index >= 2 else 0.0
+                cost += pair_cost
+                if pair in depends_on_history:
+                    ways = ((so_far + triples.get(f"{a} {pair}", pair_cost), way) for so_far, a, way in endings[last])
+                    cost, trail = min(ways, key=_COST)
+                extended[word].append((cost + penalty, last, (word, trail)))
+        endings = extended
+    cost, _, trail = min((path for paths in endings.values() for path in paths), key=_COST)
+    return _unwind(trail), cost
+
+
+def cheapest_split(token: Column, pieces: Column) -> Column:
+    """:func:`find_cheapest_split` as a struct of ``pieces`` and ``cost``. JSON is the quickest way in for nested values."""
+
+    @F.pandas_udf("pieces STRING, cost DOUBLE")
+    def split_batch(tokens: pd.Series, encoded: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(find_cheapest_split, tokens, map(json.loads, encoded)), columns=["pieces", "cost"])
+
+    return split_batch(token, F.to_json(pieces))
+
+
+def cheapest_reading(steps: Column, change_cost: float) -> Column:
+    """:func:`find_cheapest_reading` as a struct of ``reading`` and ``cost``."""
+
+    @F.pandas_udf("reading STRING, cost DOUBLE")
+    def decode_batch(encoded: pd.Series) -> pd.DataFrame:
+        readings = (find_cheapest_reading(json.loads(lattice), change_cost) for lattice in encoded)
+        return pd.DataFrame(readings, columns=["reading", "cost"])
+
+    return decode_batch(F.to_json(steps, {"ignoreNullFields": "true"}))
