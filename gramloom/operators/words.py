@@ -32,7 +32,8 @@ def keep_parsed(rows: DataFrame, condition: Column) -> DataFrame:
     ``where`` is pushed below the parsing and repeats it for every mention of a column, although no scan can use
     such a condition. Exploding a list of one or no elements filters in place.
     """
-    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
+    marked = rows.withColumn("_kept", condition)
+    return marked.withColumn("_kept", F.expr("explode(IF(_kept, array(true), NULL))")).drop("_kept")
 
 
 @dataclass(frozen=True, eq=False)

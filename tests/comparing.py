@@ -1,9 +1,10 @@
-"""Comparing a DataFrame with a DuckDB statement over the same folder of tables."""
+"""Comparing results with expected rows, with a DuckDB statement over the same tables, or with written files."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -54,3 +55,8 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
     assert _column_kinds(actual) == _column_kinds(expected), f"{actual.schema} != {expected.schema}"
     assert_same_rows(rows_of(actual), rows_of(expected))
     return len(actual)
+
+
+def text_of(folder: Path | str) -> str:
+    """The part files of a folder, one after the other in name order."""
+    return "".join(part.read_text(encoding="utf-8") for part in sorted(Path(folder).glob("part-*")))
