@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from gramloom.jobs.counting import RawCorpus, count_corpus
 from gramloom.jobs.progress import run_stages_in_turn
-from gramloom.jobs.stages import publication_order
-from gramloom.operators.counts import NgramCounts, count_ngrams
-from gramloom.operators.model import probabilities, ranked_model
-from gramloom.operators.words import WordFilter
+from gramloom.jobs.stages import publication_order, read_probability_lines
+from gramloom.operators.counts import COUNTS_SCHEMA, NgramCounts, count_ngrams
+from gramloom.operators.groups import rank_within
+from gramloom.operators.model import CONTEXT, likeliest_first, probabilities, ranked_model
+from gramloom.operators.words import WORDS, WordFilter
 from gramloom.sources.stage_lines import probability_line, write_corpus_total
 from gramloom.sources.tables import write_table
 from gramloom.sources.text_files import write_lines
@@ -49,16 +50,28 @@ def publish_model(spark: SparkSession, corpus: RawCorpus, output: str, resume: b
 
 def store_counts(spark: SparkSession, corpus: RawCorpus, folders: ModelFolders) -> None:
     """Write the quarantine, the count table and the corpus total."""
-    counts = NgramCounts(write_table(count_corpus(spark, corpus, folders.quarantine), folders.counts))
+    summed = count_corpus(spark, corpus, folders.quarantine)
+    counts = NgramCounts(write_table(summed, folders.counts, partition_by=["n"]))
     write_corpus_total(spark, folders.corpus_total, counts.corpus_totals().first().c0)
 
 
 def store_model(spark: SparkSession, folders: ModelFolders) -> None:
     """Write the model of the stored counts, with enough digits for every probability to read back unchanged."""
-    model = probabilities(NgramCounts(spark.read.parquet(folders.counts)))
+    model = probabilities(read_counts(spark, folders))
     write_lines(model, probability_line(F.col("p").cast("string")), folders.model, publication_order())
 
 
+def read_counts(spark: SparkSession, folders: ModelFolders) -> NgramCounts:
+    """The published count table, ready for any of the operators."""
+    return NgramCounts(spark.read.schema(COUNTS_SCHEMA).parquet(folders.counts))
+
+
+def read_model(spark: SparkSession, folders: ModelFolders) -> DataFrame:
+    """The published text as ``w1``, ``w2``, ``w3``, ``p`` and ``rank``."""
+    model = read_probability_lines(spark, folders.model).select(*WORDS, "p")
+    return rank_within(model, CONTEXT, likeliest_first(), census=read_counts(spark, folders).of(*WORDS))
+
+
 def publish_decade_models(records: DataFrame, words: WordFilter, output: str) -> DataFrame:
     """Build a ranked model for every decade from its own records, and store them partitioned by ``decade``."""
     counts = NgramCounts.store(count_ngrams(records, words, ["decade"]), ["decade"])

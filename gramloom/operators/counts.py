@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from gramloom.operators.words import WORDS, WordFilter
 from gramloom.sources.scratch import materialize
 
+COUNTS_SCHEMA = "n INT, w1 STRING, w2 STRING, w3 STRING, total BIGINT"
+
 
 def tally(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``total`` and ``line_count`` of the usable counts per ``ngram`` and ``by``, whatever the words are."""
@@ -48,8 +50,8 @@ class NgramCounts:
 
     @classmethod
     def store(cls, counts: DataFrame, by: Sequence[str] = ()) -> NgramCounts:
-        """Store freshly summed counts, so that the raw input is read once however many lookups follow."""
-        return cls(materialize(counts.select(*by, "n", *WORDS, "total")), by)
+        """Store freshly summed counts by order: the raw input is read once, and a lookup scans only its own order."""
+        return cls(materialize(counts.select(*by, "n", *WORDS, "total"), partition_by=["n"]), by)
 
     def of(self, *words: str, total: str = "total") -> DataFrame:
         """The n-grams with as many words as are named, under those column names."""

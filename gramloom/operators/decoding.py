@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gramloom.functions.interpolation import trigram_score
-from gramloom.functions.shortest_paths import cheapest_reading, cheapest_split
 from gramloom.functions.text import joined, tokens
 from gramloom.operators.counts import NgramCounts
 from gramloom.operators.groups import aggregate_groups
 from gramloom.operators.model import CONTEXT, SUFFIX
 from gramloom.operators.running_text import good_windows
+from gramloom.operators.shortest_paths import cheapest_readings, cheapest_split
 from gramloom.operators.spelling import one_edit_neighbours, unknown_only
 from gramloom.operators.words import WORDS, WordFilter, keep_parsed
 from gramloom.sources.scratch import materialize
@@ -38,7 +38,7 @@ def decode_passages(
 
     def cost_map(rows: DataFrame, n: int, name: str) -> DataFrame:
         unseen = {count: F.lit(0) for count in ("n2", "n3", "c1", "c2") if count not in rows.columns}
-        costs = F.map_from_entries(F.collect_list(F.struct(joined(*WORDS[-n:]), cost)))
+        costs = F.to_json(F.map_from_entries(F.sort_array(F.collect_list(F.struct(joined(*WORDS[-n:]), cost)))))
         return aggregate_groups(counts.attach_corpus_total(rows).withColumns(unseen), _WRITTEN[-n:], costs.alias(name))
 
     lattice = (
@@ -46,32 +46,24 @@ def decode_passages(
         .join(cost_map(_seen_pairs(counts, steps, options), 2, "pairs"), _WRITTEN[1:], "left")
         .join(cost_map(_seen_triples(counts, steps, options), 3, "triples"), _WRITTEN, "left")
     )
-    runs = lattice.groupBy("passage_id", "run").agg(
-        F.min("position").alias("position"),
-        F.expr("collect_list(struct(position, t3 AS token, options, pairs, triples)) AS steps"),
-    )
-    decoded = runs.withColumn("best", cheapest_reading(F.col("steps"), change_cost))
-    return decoded.select("passage_id", "position", "best.*")
+    return cheapest_readings(lattice.withColumnRenamed("t3", "token"), change_cost)
 
 
 def _steps_of_runs(windows: DataFrame) -> DataFrame:
     """One row per token of a run. A window adds its last token; the first of a run adds the other two as well."""
     in_order = Window.partitionBy("passage_id").orderBy("position")
     position, nothing = F.col("position"), F.lit(None).cast("string")
-    marked = windows.withColumns(
-        {
-            "run": position - F.row_number().over(in_order),
-            "continues_run": F.lag(position).over(in_order).eqNullSafe(position - 1),
-        }
-    )
+    opens_run = ~F.lag(position).over(in_order).eqNullSafe(position - 1)
+    openings = windows.withColumn("run_start", F.when(opens_run, position))
+    marked = openings.withColumn("run_start", F.max("run_start").over(in_order))
     padded = [nothing, nothing, *map(F.col, WORDS)]
 
     def step(offset: int) -> Column:
         written = (token.alias(name) for token, name in zip(padded[offset:], _WRITTEN, strict=False))
         return F.struct((position + offset).alias("position"), *written)
 
-    added = F.when(F.col("continues_run"), F.array(step(2))).otherwise(F.array(step(0), step(1), step(2)))
-    return marked.select("passage_id", "run", F.inline(added))
+    added = F.when(position > F.col("run_start"), F.array(step(2))).otherwise(F.array(step(0), step(1), step(2)))
+    return marked.select("passage_id", "run_start", F.inline(added))
 
 
 def _options(counts: NgramCounts, steps: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gramloom.operators.groups import aggregate_groups, with_group_totals
+from gramloom.operators.groups import aggregate_groups, hot_group_rows, with_group_totals
 from gramloom.sources.scratch import materialize
 
 
@@ -13,23 +13,39 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The ``score`` of every ``node`` for ``edges`` of ``source``, ``target`` and positive ``weight``.
 
     Nodes without outgoing edges hand their score to all nodes alike, so the scores always add up to 1.
+    The edges are partitioned once, those of a hub in several blocks. After that only scores travel.
     """
-    weighted = with_group_totals(edges, ["source"], F.sum("weight").alias("outgoing"))
-    steps = materialize(weighted.selectExpr("source AS node", "target", "weight / outgoing AS chance"))
-    ends = steps.selectExpr("posexplode(array(node, target)) AS (side, node)")
-    nodes = materialize(ends.groupBy("node").agg(F.expr("min(side) = 1 AS is_sink")))
+    blocks = F.ceil(F.count("*") / hot_group_rows(edges.sparkSession)).alias("blocks")
+    weighted = with_group_totals(edges, ["source"], F.sum("weight").alias("outgoing"), blocks)
+    stored = materialize(weighted.selectExpr("source AS node", "target", "weight / outgoing AS chance", "blocks"))
+    ends = stored.selectExpr("stack(2, node, blocks, target, 0L) AS (node, blocks)")
+    nodes = materialize(ends.groupBy("node").agg(F.max("blocks").alias("blocks")))
     even_share = 1 / max(nodes.count(), 1)
-    scores = nodes.withColumn("score", F.lit(even_share))
-    for _ in range(iterations):
-        stranded = scores.where("is_sink").agg(F.expr("coalesce(sum(score), 0)")).scalar()
-        flows = steps.join(scores, "node").selectExpr("target AS node", "false AS is_sink", "score * chance AS flow")
-        inflow = flows.union(nodes.withColumn("flow", F.lit(0.0))).groupBy("node")
-        arrived = inflow.agg(F.max("is_sink").alias("is_sink"), F.sum("flow").alias("inflow"))
-        score = (1 - damping) * even_share + damping * (F.col("inflow") + stranded * even_share)
-        scores = materialize(arrived.select("node", "is_sink", score.alias("score")))
+    steps = stored.selectExpr("node", "pmod(xxhash64(target), blocks) AS block", "target", "chance")
+    steps = steps.repartition("node", "block").persist()
+    try:
+        scores = nodes.withColumn("score", F.lit(even_share))
+        for _ in range(iterations):
+            scores = materialize(_walk_one_step(scores, steps, even_share, damping))
+    finally:
+        steps.unpersist()
     return scores.select("node", "score")
 
 
+def _walk_one_step(scores: DataFrame, steps: DataFrame, even_share: float, damping: float) -> DataFrame:
+    leaving = scores.where("blocks > 0").selectExpr("node", "score", "explode(sequence(0, blocks - 1)) AS block")
+    flows = steps.join(leaving.hint("shuffle_hash"), ["node", "block"]).selectExpr("target", "0L", "score * chance")
+    stranded = scores.where("blocks = 0").selectExpr("coalesce(sum(score), 0)").scalar()
+    score = (1 - damping) * even_share + damping * (F.col("inflow") + stranded * even_share)
+    return (
+        scores.selectExpr("node", "blocks", "0D AS flow")
+        .union(flows)
+        .groupBy("node")
+        .agg(F.expr("max(blocks) AS blocks"), F.expr("sum(flow) AS inflow"))
+        .select("node", "blocks", score.alias("score"))
+    )
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest member, as ``root``, for each other ``node`` of a component; ``edges`` has two columns.
 

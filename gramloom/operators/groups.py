@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gramloom.sources.scratch import materialize
@@ -20,11 +20,22 @@ DEFAULT_HOT_GROUP_ROWS = 100_000
 # A group at the limit leaves about this many rows in the sample that looks for hot groups.
 _SAMPLED_ROWS_AT_LIMIT = 100
 
+_MAX_BROADCAST_KEYS = 1_000_000
 _SALTS = 1024
 
 Ordering = Sequence[Column | str]
 
 
+def hot_group_rows(spark: SparkSession) -> int:
+    """The most rows of one group that a single task should be given."""
+    return int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The full width of a shuffle. Naming it keeps Spark from merging small partitions that are about to grow."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def aggregate_groups(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """``groupBy(keys).agg(...)`` for use next to a join on the same keys.
 
@@ -60,19 +71,16 @@ def top_with_total(rows: DataFrame, keys: Sequence[str], item: str, score: str,
 
     One pass yields both: salted slices of a group are cut and summed first, then only their survivors meet.
     """
-    order = [F.desc(score), item]
-    whole, sliced = Window.partitionBy(*keys), Window.partitionBy(*keys, "_salt")
-    survivors = (
-        rows.withColumn("_salt", F.pmod(F.xxhash64(item), _SALTS))
-        .repartition(*keys, "_salt")
-        .withColumns({"_rank": F.row_number().over(sliced.orderBy(*order)), "_total": F.sum(weight).over(sliced)})
-        .where(F.col("_rank") <= k)
-    )
-    return survivors.select(
-        *rows.columns,
-        F.row_number().over(whole.orderBy(*order)).alias("rank"),
-        F.sum(F.when(F.col("_rank") == 1, F.col("_total"))).over(whole).alias("group_total"),
-    ).where(F.col("rank") <= k)
+
+    def cut(candidates: DataFrame, partition: Sequence[str], addend: Column) -> DataFrame:
+        ordered = Window.partitionBy(*partition).orderBy(F.desc(score), item)
+        everything = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        columns = {"rank": F.row_number().over(ordered), "group_total": F.sum(addend).over(everything)}
+        return candidates.withColumns(columns).where(F.col("rank") <= k)
+
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(item), _SALTS)).repartition(*keys, "_salt")
+    survivors = cut(salted, [*keys, "_salt"], weight).drop("_salt")
+    return cut(survivors, keys, F.expr("IF(rank = 1, group_total, 0)"))
 
 
 def rank_within(rows: DataFrame, keys: Sequence[str], order: Ordering, census: DataFrame | None = None) -> DataFrame:
@@ -109,11 +117,14 @@ def overall_running_totals(rows: DataFrame, order: Ordering, weights: Mapping[st
 
 def _hot_groups(census: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys of the groups that are too large for one task. The sample picks a strategy, never a result."""
-    limit = int(census.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+    limit = hot_group_rows(census.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
     sizes = census.select(*keys).sample(fraction=fraction, seed=0).groupBy(*keys).count()
     hot = sizes.where(F.col("count") > limit * fraction).select(*keys)
-    return None if hot.isEmpty() else materialize(hot)
+    if hot.isEmpty():
+        return None
+    hot = materialize(hot)
+    return F.broadcast(hot) if hot.count() <= _MAX_BROADCAST_KEYS else hot
 
 
 def _sum_in_order(rows: DataFrame, keys: Sequence[str], order: Ordering, weights: Mapping[str, Column]) -> DataFrame:

@@ -75,7 +75,7 @@ def parse_lines(lines: DataFrame, line_format: LineFormat = LAST_FIELD) -> DataF
 
 def of_order(records: DataFrame, *orders: int) -> DataFrame:
     """The records with one of the given numbers of words, whichever folder they came from."""
-    return records.where(word_count(F.col("ngram")).isin(*orders))
+    return keep_parsed(records, word_count(F.col("ngram")).isin(*orders))
 
 
 def has_bad_count() -> Column:

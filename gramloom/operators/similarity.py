@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gramloom.operators.counts import NgramCounts
-from gramloom.operators.groups import aggregate_groups, rank_within, top_per_group, with_group_totals
+from gramloom.operators.groups import aggregate_groups, rank_within, shuffle_tasks, top_per_group, with_group_totals
 from gramloom.sources.scratch import materialize
 
 # A follower's words are matched in blocks of about this many, each of which can go to a task of its own.
@@ -24,8 +24,8 @@ def _match_on_follower(many: DataFrame, few: DataFrame, word: str) -> DataFrame:
     blocks = materialize(aggregate_groups(many, ["follower"], F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks")))
     dealt = many.join(blocks, "follower").withColumn("block", F.pmod(F.xxhash64(word), "blocks")).drop("blocks")
     copied = few.join(blocks, "follower").withColumn("block", F.expr("explode(sequence(0, blocks - 1))")).drop("blocks")
-    tasks = int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return dealt.repartition(tasks, "follower", "block").join(copied.hint("merge"), ["follower", "block"])
+    keys = ["follower", "block"]
+    return dealt.repartition(shuffle_tasks(many.sparkSession), *keys).join(copied.hint("merge"), keys)
 
 
 def nearest_by_cosine(counts: NgramCounts, asked: DataFrame, k: int) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gramloom.operators.counts import NgramCounts
 from gramloom.operators.graphs import connected_components
-from gramloom.operators.groups import best_of, with_group_totals
+from gramloom.operators.groups import best_of, shuffle_tasks, with_group_totals
 from gramloom.operators.model import CONTEXT, best_continuations, probabilities
 from gramloom.operators.running_text import good_windows
 from gramloom.operators.words import WORDS, WordFilter
@@ -20,8 +20,9 @@ from gramloom.sources.scratch import materialize
 
 
 def _patterns(words: DataFrame, column: str) -> DataFrame:
-    """Even places are the gaps of the word and odd places its letters."""
-    places = words.selectExpr(column, f"explode(sequence(0, 2 * length({column}))) AS place")
+    """The patterns of the distinct words. Even places are the gaps of a word and odd places its letters."""
+    spread = words.select(column).distinct().repartition(shuffle_tasks(words.sparkSession))
+    places = spread.selectExpr(column, f"explode(sequence(0, 2 * length({column}))) AS place")
     return places.selectExpr(column, f"overlay({column}, ' ', int(place DIV 2) + 1, place % 2) AS pattern")
 
 
@@ -29,8 +30,8 @@ def one_edit_neighbours(words: DataFrame, dictionary: DataFrame) -> DataFrame:
     """All pairs of a ``word`` of ``words`` and a ``neighbour`` from ``dictionary``; both have one column."""
     entries = dictionary.toDF("neighbour")
     longest = entries.agg(F.max(F.length("neighbour"))).scalar()
-    asked = words.toDF("word").distinct().where(F.length("word") <= longest + 1)
-    matches = _patterns(asked, "word").join(_patterns(entries.distinct(), "neighbour").hint("merge"), "pattern")
+    asked = words.toDF("word").where(F.length("word") <= longest + 1)
+    matches = _patterns(asked, "word").join(_patterns(entries, "neighbour").hint("merge"), "pattern")
     return matches.where("word != neighbour").select("word", "neighbour").distinct()
 
 

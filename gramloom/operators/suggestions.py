@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gramloom.operators.counts import NgramCounts
 from gramloom.operators.groups import aggregate_groups, top_per_group, top_with_total
-from gramloom.operators.model import CONTEXT, best_continuations, probabilities
+from gramloom.operators.model import CONTEXT, best_continuations, likeliest_first, probabilities
 from gramloom.sources.scratch import materialize
 
 QUESTION = [*CONTEXT, "typed"]
@@ -26,7 +26,9 @@ def prefix_index(model: DataFrame, k: int, max_prefix: int) -> DataFrame:
     prefixed = model.withColumn("letters", lengths).selectExpr(*model.columns, "left(w3, letters) AS prefix")
     keys = [*CONTEXT, "prefix"]
     top = top_with_total(prefixed, keys, item="w3", score="p", k=k, weight=F.lit(1))
-    return top.groupBy(*keys).agg(F.max("group_total").alias("candidates"), _in_rank_order("w3").alias("words"))
+    in_order = Window.partitionBy(*keys).orderBy(*likeliest_first())
+    listed = top.withColumn("words", F.array(*(F.lead("w3", offset).over(in_order) for offset in range(k))))
+    return listed.where("rank = 1").selectExpr(*keys, "group_total AS candidates", "array_compact(words) AS words")
 
 
 def gap_fillers(trigrams: DataFrame, k: int) -> DataFrame:

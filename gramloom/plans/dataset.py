@@ -27,7 +27,7 @@ class Dataset:
         return read_table(self.spark, self.folder, name)
 
     def texts(self, name: str = "passages") -> DataFrame:
-        """A table of running text, ready to be tokenised on all cores."""
+        """A table of text, ready to be parsed or tokenised on all cores."""
         return spread_if_small(self.table(name))
 
     @cached_property

@@ -7,13 +7,10 @@ from pyspark.sql import functions as F
 
 from gramloom.jobs import publishing
 from gramloom.jobs.counting import RawCorpus
-from gramloom.jobs.stages import read_probability_lines
 from gramloom.operators import backoff, model, smoothing
 from gramloom.operators.counts import NgramCounts
-from gramloom.operators.groups import rank_within
 from gramloom.operators.records import LineFormat
 from gramloom.operators.running_text import count_prose
-from gramloom.operators.words import WORDS
 from gramloom.plans.dataset import Dataset
 from gramloom.sources.arpa import write_arpa
 from gramloom.sources.files import write_report
@@ -24,9 +21,7 @@ from gramloom.sources.tables import table_path, write_table
 def trigram_model(spark: SparkSession, data_dir: str, output: str | None = None, resume: bool = False) -> DataFrame:
     """Publish an interpolated probability for every trigram, and return it as read back, ranked by context."""
     corpus = RawCorpus([table_path(data_dir, "ngram_lines")], "parquet", Dataset(spark, data_dir).words)
-    folders = publishing.publish_model(spark, corpus, output_folder(spark, output), resume)
-    published = read_probability_lines(spark, folders.model).select(*WORDS, "p")
-    return rank_within(published, model.CONTEXT, model.likeliest_first())
+    return publishing.read_model(spark, publishing.publish_model(spark, corpus, output_folder(spark, output), resume))
 
 
 def ranked_continuations(spark: SparkSession, data_dir: str) -> DataFrame:

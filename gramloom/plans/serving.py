@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gramloom.operators import generation, model, suggestions
 from gramloom.plans.dataset import Dataset
-from gramloom.sources.scratch import output_folder
+from gramloom.sources.scratch import materialize, output_folder
 from gramloom.sources.tables import write_table
 
 
@@ -23,7 +23,7 @@ def word_pair_report(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
 
 def completion_index(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 3, max_prefix: int = 3) -> DataFrame:
     """Store the best words per context and typed prefix, sorted so that a lookup by context reads few row groups."""
-    index = suggestions.prefix_index(Dataset(spark, data_dir).model(), k, max_prefix)
+    index = materialize(suggestions.prefix_index(Dataset(spark, data_dir).model(), k, max_prefix))
     return write_table(index.orderBy(*model.CONTEXT, "prefix"), f"{output_folder(spark, output)}/completion_index")
 
 

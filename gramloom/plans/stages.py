@@ -31,7 +31,7 @@ def _as_sequence_files(data: Dataset, strict: bool) -> RawCorpus:
 
 def _as_text_files(data: Dataset, table: str, *order: str) -> str:
     path = scratch_path(data.spark)
-    write_lines(data.table(table).where("line IS NOT NULL"), F.col("line"), path, order)
+    write_lines(data.texts(table).where("line IS NOT NULL"), F.col("line"), path, order)
     return path
 
 
@@ -66,7 +66,7 @@ def probability_stage_capped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every trigram of the stored count lines, capping the unigram share in case the total is stale."""
     data = Dataset(spark, data_dir)
     first = data.table("total_lines").orderBy("line_no").first()
-    model = CountLines(data.table("count_lines")).probabilities(parse_corpus_total(first and first.line), cap_unigram=True)
+    model = CountLines(data.texts("count_lines")).probabilities(parse_corpus_total(first and first.line), cap_unigram=True)
     return model.selectExpr(*WORDS, "p", "n1 > c0 AS capped")
 
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
-from contextlib import closing
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -60,13 +61,29 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def make_transient_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that goes away with the application. An existing path is refused."""
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
-    file_system.mkdirs(location)
+def _new_folder(spark: SparkSession, parent: str) -> str:
+    folder = f"{parent}/gramloom-scratch-{uuid.uuid4().hex}"
+    make_folder(spark, folder)
+    return folder
+
+
+def folder_until_exit(spark: SparkSession, parent: str) -> str:
+    """Create a folder of a new name in ``parent`` that goes away when the application ends."""
+    folder = _new_folder(spark, parent)
+    file_system, location = _locate(spark, folder)
     file_system.deleteOnExit(location)
+    return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder of a new name in ``parent`` that goes away when the block ends."""
+    folder = _new_folder(spark, parent)
+    try:
+        yield folder
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

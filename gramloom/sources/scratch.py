@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +20,7 @@ from gramloom.sources.tables import write_table
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scratch_by_application: dict[str, str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,13 +36,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path inside a folder that this application creates and takes away when it ends."""
+    """An unused path that lasts until the application ends, or the enclosing :func:`scratch_scope`."""
     application = spark.sparkContext.applicationId
     if application not in _scratch_by_application:
-        folder = f"{shared_folder(spark)}/gramloom-scratch-{uuid.uuid4().hex}"
-        files.make_transient_folder(spark, folder)
-        _scratch_by_application[application] = folder
-    return f"{_scratch_by_application[application]}/{uuid.uuid4().hex}"
+        _scratch_by_application[application] = files.folder_until_exit(spark, shared_folder(spark))
+    return f"{_scope.get() or _scratch_by_application[application]}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate tables made inside the block at its end, so that a long-running job does not pile them up."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
@@ -46,6 +59,6 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return chosen or f"{shared_folder(spark)}/gramloom-output-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once and return them as a stored table."""
-    return write_table(rows, scratch_path(rows.sparkSession))
+    return write_table(rows, scratch_path(rows.sparkSession), partition_by)

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from gramloom.sources.scratch import scratch_path
+from gramloom.sources.scratch import scratch_path, scratch_scope
 from gramloom.sources.versioned import VersionedTable
 
 
@@ -41,7 +41,12 @@ class StreamingJob(ABC):
         self.writer(stream).trigger(availableNow=True).start().awaitTermination()
 
     def _writer(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-        return stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint").foreachBatch(handle)
+        def handle_and_tidy_up(rows: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                handle(rows, batch_id)
+
+        writer = stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
+        return writer.foreachBatch(handle_and_tidy_up)
 
     def _table(self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame] | None = None) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema, merge)

@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from gramloom.functions.text import joined
 from gramloom.jobs.counting import QUARANTINE_SCHEMA, count_and_quarantine
-from gramloom.operators.counts import NgramCounts, count_ngrams
+from gramloom.operators.counts import COUNTS_SCHEMA, NgramCounts, count_ngrams
 from gramloom.operators.model import best_continuations, probabilities
 from gramloom.operators.records import parse_lines
 from gramloom.operators.words import WORDS, WordFilter
 from gramloom.streaming.base import StreamingJob
 
-_COUNTS_SCHEMA = "n INT, w1 STRING, w2 STRING, w3 STRING, total BIGINT"
-
 
 def _add_counts(rows: DataFrame) -> DataFrame:
     return rows.groupBy("n", *WORDS).agg(F.sum("total").alias("total"))
@@ -26,7 +24,7 @@ class RunningCounts(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, words: WordFilter) -> None:
         super().__init__(spark, folder)
         self.words = words
-        self.counts = self._table("counts", _COUNTS_SCHEMA, _add_counts)
+        self.counts = self._table("counts", COUNTS_SCHEMA, _add_counts)
         self.corpus_total = self._table("corpus_total", "c0 BIGINT", lambda rows: rows.selectExpr("coalesce(sum(c0), 0) AS c0"))
         self.quarantine = self._table("quarantine", QUARANTINE_SCHEMA)
 
@@ -50,7 +48,7 @@ class ModelRefresh(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, words: WordFilter) -> None:
         super().__init__(spark, folder)
         self.words = words
-        self.counts = self._table("counts", _COUNTS_SCHEMA)
+        self.counts = self._table("counts", COUNTS_SCHEMA)
         self.published = self._table("best_words", "w1 STRING, w2 STRING, w3 STRING, p DOUBLE")
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
