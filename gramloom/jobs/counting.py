@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gramloom.operators.records import LAST_FIELD, LineFormat, has_bad_count, is_fatal, parse_lines
-from gramloom.operators.words import WORDS, WordFilter, keep_parsed, split_words
+from gramloom.operators.tuning import keep_parsed
+from gramloom.operators.words import WORDS, WordFilter, split_words
 from gramloom.sources.raw_files import read_raw_lines
 from gramloom.sources.scratch import materialize
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gramloom.functions.text import word_count
 from gramloom.operators.groups import overall_running_totals
+from gramloom.operators.tuning import broadcast_if_small
 from gramloom.sources.raw_files import ORDERS, order_folder
 from gramloom.sources.scratch import materialize
 from gramloom.sources.sequence_files import read_sequence_files, write_sequence_files
@@ -40,7 +41,8 @@ def export_by_source(lines: DataFrame, root: str, records_per_part: int = RECORD
     sources = write_table(numbered.selectExpr("source_file", "end - parts AS first_part", "parts"), f"{root}/sources")
     part_count = sources.agg(F.sum("parts")).first()[0] or 1
     part = F.expr("CAST(first_part + pmod(xxhash64(record_no), parts) AS INT)")
-    write_sequence_files(lines.join(sources, "source_file").repartitionById(part_count, part), f"{root}/parts")
+    dealt = lines.join(broadcast_if_small(sources), "source_file").repartitionById(part_count, part)
+    write_sequence_files(dealt, f"{root}/parts")
 
 
 def read_by_source(spark: SparkSession, root: str) -> DataFrame:
@@ -51,7 +53,7 @@ def read_by_source(spark: SparkSession, root: str) -> DataFrame:
     records = read_sequence_files(spark, f"{root}/parts").selectExpr(
         "record_no", "line", "CAST(substring_index(source_file, '-', -1) AS BIGINT) AS part"
     )
-    return records.join(owners, "part", "left").select("record_no", "source_file", "line")
+    return records.join(broadcast_if_small(owners), "part", "left").select("record_no", "source_file", "line")
 
 
 def export_yearly_records(records: DataFrame, output: str) -> DataFrame:

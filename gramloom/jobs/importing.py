@@ -22,7 +22,9 @@ class ImportedLines:
     quarantined: DataFrame
 
 
-def import_lines(lines: DataFrame, words: WordFilter, output: str, line_format: LineFormat = LAST_FIELD) -> ImportedLines:
+def import_lines(
+    lines: DataFrame, words: WordFilter, output: str, line_format: LineFormat = LAST_FIELD
+) -> ImportedLines:
     """Store every line either as a typed record or, with the reason, in quarantine.
 
     One scan and one commit fill ``records/status=accepted/n=<order>`` and ``records/status=quarantined``.

@@ -6,6 +6,8 @@ import hashlib
 import json
 import logging
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass, fields
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -16,8 +18,22 @@ logger = logging.getLogger(__name__)
 PROGRESS_FILE = "_PROGRESS"
 
 
+@dataclass(frozen=True)
+class JobFolders:
+    """Base class for the paths through which a job's stages hand their results on."""
+
+    @classmethod
+    def below(cls, output: str) -> Self:
+        """All paths below one folder, each named after its field."""
+        return cls(*(f"{output}/{field.name}" for field in fields(cls)))
+
+
 def run_stages_in_turn(
-    spark: SparkSession, output: str, stages: Mapping[str, Callable[[], object]], arguments: object, resume: bool = False
+    spark: SparkSession,
+    output: str,
+    stages: Mapping[str, Callable[[], object]],
+    arguments: object,
+    resume: bool = False,
 ) -> None:
     """Run ``stages`` in order; the first failure ends the run.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gramloom.jobs.counting import RawCorpus, count_corpus
-from gramloom.jobs.progress import run_stages_in_turn
+from gramloom.jobs.progress import JobFolders, run_stages_in_turn
 from gramloom.jobs.stages import publication_order, read_probability_lines
 from gramloom.operators.counts import COUNTS_SCHEMA, NgramCounts, count_ngrams
 from gramloom.operators.groups import rank_within
@@ -20,7 +20,7 @@ from gramloom.sources.text_files import write_lines
 
 
 @dataclass(frozen=True)
-class ModelFolders:
+class ModelFolders(JobFolders):
     """The outputs of :func:`publish_model` below one folder."""
 
     counts: str
@@ -28,11 +28,6 @@ class ModelFolders:
     quarantine: str
     model: str
 
-    @classmethod
-    def below(cls, output: str) -> ModelFolders:
-        """Each output gets the name of its field."""
-        return cls(*(f"{output}/{name}" for name in cls.__dataclass_fields__))
-
 
 def publish_model(spark: SparkSession, corpus: RawCorpus, output: str, resume: bool = False) -> ModelFolders:
     """Go from raw files to a Parquet count table and the model as ordered ``w1 w2 w3<TAB>p`` text.

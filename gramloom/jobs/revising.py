@@ -28,7 +28,7 @@ class YearlyCountStore:
     def load(self, yearly: DataFrame) -> None:
         """Start over from rows of ``ngram``, ``pub_year`` and ``total``."""
         rows = yearly.selectExpr(
-            *NGRAM_YEAR, "CAST(NULL AS BIGINT) AS revision_id", "CAST(NULL AS TIMESTAMP) AS issued_at", "total AS new_count"
+            *NGRAM_YEAR, "bigint(NULL) AS revision_id", "timestamp(NULL) AS issued_at", "total AS new_count"
         )
         self.table.replace(self.table.next_version(), rows)
 

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from gramloom.functions.text import joined
 from gramloom.jobs.counting import RawCorpus, count_corpus
-from gramloom.jobs.progress import run_stages_in_turn
+from gramloom.jobs.progress import JobFolders, run_stages_in_turn
 from gramloom.operators.counts import NgramCounts
 from gramloom.operators.model import CONTEXT, collapse_ties, likeliest_first
 from gramloom.operators.stored_counts import CountLines, count_lines
-from gramloom.operators.words import keep_parsed
+from gramloom.operators.tuning import keep_parsed
 from gramloom.sources.stage_lines import (
     parse_probability_lines,
     probability_line,
@@ -32,7 +32,7 @@ logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class StageFolders:
+class StageFolders(JobFolders):
     """The outputs of the three stages below one folder."""
 
     count_lines: str
@@ -42,11 +42,6 @@ class StageFolders:
     malformed: str
     ordered: str
 
-    @classmethod
-    def below(cls, output: str) -> StageFolders:
-        """Each output gets the name of its field."""
-        return cls(*(f"{output}/{name}" for name in cls.__dataclass_fields__))
-
 
 def run_count_stage(spark: SparkSession, corpus: RawCorpus, output: str) -> StageFolders:
     """Filter and sum the raw n-grams, then write the count lines and the corpus total."""
@@ -58,7 +53,12 @@ def run_count_stage(spark: SparkSession, corpus: RawCorpus, output: str) -> Stag
 
 
 def run_probability_stage(
-    spark: SparkSession, lines_path: str, total_path: str, output: str, complete: bool = False, cap_unigram: bool = False
+    spark: SparkSession,
+    lines_path: str,
+    total_path: str,
+    output: str,
+    complete: bool = False,
+    cap_unigram: bool = False,
 ) -> StageFolders:
     """Pair each trigram's count line with its suffix's, write the probabilities, and report malformed lines."""
     folders = StageFolders.below(output)
@@ -87,7 +87,9 @@ def run_all_stages(
     folders = StageFolders.below(output)
     stages = {
         "count": lambda: run_count_stage(spark, corpus, output),
-        "probability": lambda: run_probability_stage(spark, folders.count_lines, folders.corpus_total, output, complete),
+        "probability": lambda: run_probability_stage(
+            spark, folders.count_lines, folders.corpus_total, output, complete
+        ),
         "order": lambda: run_order_stage(spark, folders.probabilities, output, complete),
     }
     run_stages_in_turn(spark, output, stages, (corpus, complete), resume)

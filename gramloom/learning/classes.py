@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gramloom.functions.vectors import vector_sum
 from gramloom.operators.counts import NgramCounts
+from gramloom.operators.tuning import broadcast_if_small
 from gramloom.sources.scratch import materialize
 from gramloom.sources.tables import literal_table
 
@@ -90,7 +91,7 @@ def _reassign(links: DataFrame, current: WordClasses) -> DataFrame:
     gains = literal_table(links.sparkSession, rows, "leads BOOLEAN, neighbour_class INT, gains ARRAY<DOUBLE>")
     return (
         links.join(current.assignment.toDF("neighbour", "neighbour_class"), "neighbour")
-        .join(gains, ["leads", "neighbour_class"])
+        .join(broadcast_if_small(gains), ["leads", "neighbour_class"])
         .groupBy("word")
         .agg(vector_sum("gains", len(joint), "total").alias("gains"))
         .selectExpr("word", "int(array_position(gains, array_max(gains))) - 1 AS word_class")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gramloom.operators.model import CONTEXT, best_continuations
+from gramloom.operators.tuning import broadcast_if_small
 from gramloom.sources.tables import literal_table
 
 # ``agreement`` is the number of typed letters that fit the suggestion, or CONTRADICTED if one does not.
@@ -44,7 +45,8 @@ def fit_confidence(training: DataFrame) -> DataFrame:
     """The ``confidence`` of every possible cell, also of those that no training request fell into."""
     grid = list(product(range(CONTRADICTED, MAX_AGREEMENT + 1), range(STRENGTHS)))
     observed = training.groupBy(*CELL).agg(F.count("*").alias("requests"), F.count_if("hit").alias("hits"))
-    cells = literal_table(training.sparkSession, grid, "agreement INT, strength INT").join(observed, CELL, "left").fillna(0)
+    all_cells = literal_table(training.sparkSession, grid, "agreement INT, strength INT")
+    cells = all_cells.join(observed, CELL, "left").fillna(0)
     cells = cells.withColumn("confidence", training.agg(F.expr("(count_if(hit) + 1) / (count(*) + 2)")).scalar())
     for depth in range(1, len(CELL) + 1):
         level = Window.partitionBy(*CELL[:depth])
@@ -55,7 +57,7 @@ def fit_confidence(training: DataFrame) -> DataFrame:
 
 def predict_confidence(suggestions: DataFrame, cells: DataFrame) -> DataFrame:
     """Add the ``confidence`` of each suggestion's cell."""
-    return suggestions.join(cells, CELL)
+    return suggestions.join(broadcast_if_small(cells), CELL)
 
 
 def confidence_error(training: DataFrame, held_out: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gramloom.operators.counts import NgramCounts
+from gramloom.operators.tuning import broadcast_if_small
 from gramloom.sources.scratch import materialize
 
 
@@ -16,7 +17,7 @@ def decade_curves(by_decade: NgramCounts, min_count: int) -> DataFrame:
     totals = materialize(by_decade.corpus_totals().where("c0 > 0"))
     words = (
         by_decade.of("word")
-        .join(totals, "decade")
+        .join(broadcast_if_small(totals), "decade")
         .groupBy("word")
         .agg(
             F.sum("total").alias("total"),

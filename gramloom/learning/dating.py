@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from gramloom.functions.text import tokens
 from gramloom.functions.vectors import vector_sum
-from gramloom.operators.words import WordFilter, keep_parsed
+from gramloom.operators.tuning import broadcast_if_small, keep_parsed
+from gramloom.operators.words import WordFilter
 from gramloom.sources.scratch import materialize
 from gramloom.sources.tables import literal_table, write_table
 
@@ -39,15 +40,17 @@ def train_dating_model(yearly_words: DataFrame, passages: DataFrame, words: Word
     """
     spark = passages.sparkSession
     dated = passages.where("pub_year BETWEEN 0 AND 9999")
-    written = dated.select(F.explode(tokens(F.col("text"))).alias("word"), "pub_year").groupBy("word", "pub_year").count()
-    uses = materialize(yearly_words.select("word", "pub_year", "total").union(keep_parsed(written, words.is_good("word"))))
+    written = dated.select(F.explode(tokens(F.col("text"))).alias("word"), "pub_year")
+    in_passages = keep_parsed(written.groupBy("word", "pub_year").count(), words.is_good("word"))
+    uses = materialize(yearly_words.select("word", "pub_year", "total").union(in_passages))
     uses_per_year = dict(uses.where("total > 0").groupBy("pub_year").sum("total").collect()) or {FALLBACK_YEAR: 1}
     texts_per_year = dict(dated.groupBy("pub_year").count().collect()) or uses_per_year
 
     anchors = _place_anchors(uses_per_year)
     nearness = [(year, _nearness(year, anchors).tolist()) for year in uses_per_year]
+    kernel = literal_table(spark, nearness, "pub_year INT, nearness ARRAY<DOUBLE>")
     profiles = (
-        uses.join(literal_table(spark, nearness, "pub_year INT, nearness ARRAY<DOUBLE>"), "pub_year")
+        uses.join(broadcast_if_small(kernel), "pub_year")
         .groupBy("word")
         .agg(vector_sum("nearness", ANCHORS, "total").alias("near"), F.sum("total").alias("total"))
     )
@@ -89,8 +92,8 @@ def predict_years(passages: DataFrame, folder: str) -> DataFrame:
 def dating_error(predictions: DataFrame, training: DataFrame, held_out: DataFrame) -> DataFrame:
     """One row: the mean absolute ``error`` on dated held-out passages, and that of the training passages' median."""
     median_year = training.agg(F.median("pub_year")).scalar()
-    checked = predictions.join(held_out.where("pub_year IS NOT NULL"), "passage_id").withColumn("median_year", median_year)
-    return checked.selectExpr(
+    checked = predictions.join(held_out.where("pub_year IS NOT NULL"), "passage_id")
+    return checked.withColumn("median_year", median_year).selectExpr(
         "count(*) AS passages",
         "avg(abs(predicted_year - pub_year)) AS error",
         "avg(abs(median_year - pub_year)) AS baseline_error",

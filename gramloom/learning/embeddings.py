@@ -33,7 +33,8 @@ def learn_vectors(counts: NgramCounts, size: int, iterations: int = 2, seed: int
         products = cells.join(vectors.toDF(given, "vector"), given).groupBy(F.col(wanted).alias("word"))
         return materialize(products.agg(vector_sum("vector", size, "value").alias("vector")))
 
-    noise = F.transform(F.sequence(F.lit(1), F.lit(size)), lambda index: F.xxhash64(F.lit(seed), index, "second") / 2.0**63)
+    indices = F.sequence(F.lit(1), F.lit(size))
+    noise = F.transform(indices, lambda index: F.xxhash64(F.lit(seed), index, "second") / 2.0**63)
     as_second = cells.select("second").distinct().withColumn("vector", noise)
     for _ in range(iterations):
         as_first = _orthonormalise(multiply(as_second, "second", "first"), size)
@@ -66,10 +67,14 @@ def _orthonormalise(vectors: DataFrame, size: int) -> DataFrame:
 
 
 def word_order_accuracy(vectors: DataFrame, passages: DataFrame, size: int) -> DataFrame:
-    """One row: at how many ``positions`` two different words with vectors meet, and the ``share`` that scores
-    higher as written than swapped."""
+    """One row: the ``share`` of neighbouring words that score higher as written than swapped.
+
+    It is taken over the ``positions`` at which two different words meet that both have vectors.
+    """
     adjacent = positions(passages, tokens(F.col("text"))).where("w1 != w2").groupBy("w1", "w2").count()
-    rows = adjacent.join(vectors.toDF("w1", "first_1", "second_1"), "w1").join(vectors.toDF("w2", "first_2", "second_2"), "w2")
+    of_w1 = vectors.selectExpr("word AS w1", "as_first AS first_1", "as_second AS second_1")
+    of_w2 = vectors.selectExpr("word AS w2", "as_first AS first_2", "as_second AS second_2")
+    rows = adjacent.join(of_w1, "w1").join(of_w2, "w2")
     in_order = dot("first_1", "second_2", size) > dot("first_2", "second_1", size)
     return rows.agg(
         F.expr("coalesce(sum(count), 0) AS positions"),

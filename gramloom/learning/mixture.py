@@ -39,9 +39,8 @@ def fit_weights(counts: NgramCounts, passages: DataFrame, words: WordFilter, ite
 
 def _improve(evidence: DataFrame, weights: list[float]) -> tuple[list[float], float]:
     """The next weights, and the perplexity under the given ones."""
-    # An array literal is passed by reference, so all iterations share their generated code.
-    parts = evidence.withColumn("weights", F.lit(weights)).selectExpr("*", "explode(array(weights)) AS w")
-    mixed = parts.selectExpr("repeats", "w[0] * r1 AS r1", "w[1] * r2 AS r2", "w[2] * r3 AS r3")
+    parts = ((weight * F.col(name)).alias(name) for name, weight in zip(_RATIOS, weights, strict=True))
+    mixed = evidence.select("repeats", *parts)
     means = (f"sum(repeats * {name} / (r1 + r2 + r3)) / sum(repeats)" for name in _RATIOS)
     *next_weights, mean_log = mixed.selectExpr(*means, "sum(repeats * ln(r1 + r2 + r3)) / sum(repeats)").first()
     return next_weights, math.exp(-mean_log)

@@ -23,10 +23,6 @@ def order_profile(counts: DataFrame) -> DataFrame:
     return orders.join(profile, "n", "left").fillna(0)
 
 
-def _spelt_out(counts: NgramCounts) -> DataFrame:
-    return counts.table.select(joined(*WORDS).alias("ngram"), "total")
-
-
 def absent_parts(counts: NgramCounts) -> DataFrame:
     """Each uncounted ``ngram`` that trigrams need in some ``role``, with their number and summed count."""
     parts = counts.of(*WORDS).select(
@@ -41,7 +37,7 @@ def absent_parts(counts: NgramCounts) -> DataFrame:
         .groupBy("ngram", "role")
         .agg(F.count("*").alias("trigrams"), F.sum("total").alias("weight"))
     )
-    return needed.join(_spelt_out(NgramCounts(counts.table.where("n < 3"))), "ngram", "left_anti")
+    return needed.join(counts.spelt_out(max_order=2), "ngram", "left_anti")
 
 
 def counted_above_parts(counts: NgramCounts) -> DataFrame:
@@ -52,7 +48,7 @@ def counted_above_parts(counts: NgramCounts) -> DataFrame:
         F.expr("IF(n = 2, w1, concat_ws(' ', w1, w2)) AS prefix"),
         joined("w2", "w3").alias("suffix"),
     )
-    parts = _spelt_out(NgramCounts(counts.table.where("n < 3"))).toDF("subgram", "subgram_total")
+    parts = counts.spelt_out(max_order=2).toDF("subgram", "subgram_total")
     return (
         sides.unpivot(["ngram", "total"], None, "side", "subgram")
         .join(parts, "subgram")

@@ -8,7 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gramloom.operators.words import WORDS, WordFilter
+from gramloom.functions.text import joined
+from gramloom.operators.tuning import broadcast_if_small
+from gramloom.operators.words import MAX_ORDER, WORDS, WordFilter
 from gramloom.sources.scratch import materialize
 
 COUNTS_SCHEMA = "n INT, w1 STRING, w2 STRING, w3 STRING, total BIGINT"
@@ -58,6 +60,10 @@ class NgramCounts:
         renamed = (f"{stored} AS {name}" for stored, name in zip(WORDS, words, strict=False))
         return self.table.where(f"n = {len(words)}").selectExpr(*self.by, *renamed, f"total AS {total}")
 
+    def spelt_out(self, max_order: int = MAX_ORDER) -> DataFrame:
+        """The n-grams of up to ``max_order`` words as ``ngram`` text, to look up several orders in one join."""
+        return self.table.where(F.col("n") <= max_order).select(*self.by, joined(*WORDS).alias("ngram"), "total")
+
     def attach(self, rows: DataFrame, name: str, *words: str, required: bool = False) -> DataFrame:
         """Add the count of the n-gram in the columns ``words`` as ``name``.
 
@@ -74,7 +80,8 @@ class NgramCounts:
         """Add ``c0``."""
         if not self.by:
             return rows.withColumn("c0", self.corpus_totals().scalar())
-        return rows.join(materialize(self.corpus_totals()), list(self.by), "left").fillna(0, ["c0"])
+        totals = broadcast_if_small(materialize(self.corpus_totals()))
+        return rows.join(totals, list(self.by), "left").fillna(0, ["c0"])
 
     def attach_pair_counts(self, rows: DataFrame) -> DataFrame:
         """Add ``n1``, ``n2``, ``c0`` and ``c1`` for any words ``w2``, ``w3``, seen or not."""

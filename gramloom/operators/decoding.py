@@ -6,7 +6,7 @@ Python, on one stretch or token at a time, so nothing larger than a single passa
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gramloom.functions.interpolation import trigram_score
@@ -17,7 +17,8 @@ from gramloom.operators.model import CONTEXT, SUFFIX
 from gramloom.operators.running_text import good_windows
 from gramloom.operators.shortest_paths import cheapest_readings, cheapest_split
 from gramloom.operators.spelling import one_edit_neighbours, unknown_only
-from gramloom.operators.words import WORDS, WordFilter, keep_parsed
+from gramloom.operators.tuning import keep_parsed
+from gramloom.operators.words import WORDS, WordFilter
 from gramloom.sources.scratch import materialize
 
 # The tokens as written at a position (t3) and at the two before it.
@@ -37,6 +38,7 @@ def decode_passages(
     cost = -F.log(F.greatest(trigram_score(), F.lit(min_score)))
 
     def cost_map(rows: DataFrame, n: int, name: str) -> DataFrame:
+        """The costs of the readings of ``n`` tokens; a count that ``rows`` lacks is that of an unseen n-gram."""
         unseen = {count: F.lit(0) for count in ("n2", "n3", "c1", "c2") if count not in rows.columns}
         costs = F.to_json(F.map_from_entries(F.sort_array(F.collect_list(F.struct(joined(*WORDS[-n:]), cost)))))
         return aggregate_groups(counts.attach_corpus_total(rows).withColumns(unseen), _WRITTEN[-n:], costs.alias(name))
@@ -52,31 +54,32 @@ def decode_passages(
 def _steps_of_runs(windows: DataFrame) -> DataFrame:
     """One row per token of a run. A window adds its last token; the first of a run adds the other two as well."""
     in_order = Window.partitionBy("passage_id").orderBy("position")
-    position, nothing = F.col("position"), F.lit(None).cast("string")
+    position = F.col("position")
     opens_run = ~F.lag(position).over(in_order).eqNullSafe(position - 1)
-    openings = windows.withColumn("run_start", F.when(opens_run, position))
-    marked = openings.withColumn("run_start", F.max("run_start").over(in_order))
-    padded = [nothing, nothing, *map(F.col, WORDS)]
-
-    def step(offset: int) -> Column:
-        written = (token.alias(name) for token, name in zip(padded[offset:], _WRITTEN, strict=False))
-        return F.struct((position + offset).alias("position"), *written)
-
-    added = F.when(position > F.col("run_start"), F.array(step(2))).otherwise(F.array(step(0), step(1), step(2)))
-    return marked.select("passage_id", "run_start", F.inline(added))
+    return (
+        windows.withColumn("opens_run", opens_run)
+        .withColumn("run_start", F.max(F.when(F.col("opens_run"), position)).over(in_order))
+        .selectExpr("*", "stack(3, 0, NULL, NULL, w1, 1, NULL, w1, w2, 2, w1, w2, w3) AS (place, t1, t2, t3)")
+        .where("opens_run OR place = 2")
+        .selectExpr("passage_id", "run_start", "position + place AS position", *_WRITTEN)
+    )
 
 
 def _options(counts: NgramCounts, steps: DataFrame) -> DataFrame:
     """The words ``w3`` that each token ``t3`` may be read as, with their counts ``n1``."""
     written = steps.select("t3").distinct()
     changed = one_edit_neighbours(written, counts.of("w3").where("total > 0").select("w3"))
-    return counts.attach(written.selectExpr("t3", "t3 AS w3").union(changed), "n1", "w3").select("t3", "w3", "n1")
+    return counts.attach(written.selectExpr("t3", "t3 AS w3").union(changed), "n1", "w3")
+
+
+def _as_middle_word(options: DataFrame) -> DataFrame:
+    return options.selectExpr("t3 AS t2", "w3 AS w2", "n1 AS c1")
 
 
 def _seen_pairs(counts: NgramCounts, steps: DataFrame, options: DataFrame) -> DataFrame:
     """The readings of two neighbouring tokens that the corpus has as a bigram."""
     written = steps.where("t1 IS NOT NULL").select("t2", "t3").distinct()
-    readings = written.join(options.toDF("t2", "w2", "c1"), "t2").join(options.toDF("t3", "w3", "n1"), "t3")
+    readings = written.join(_as_middle_word(options), "t2").join(options, "t3")
     return counts.attach(readings, "n2", *SUFFIX, required=True)
 
 
@@ -90,10 +93,10 @@ def _seen_triples(counts: NgramCounts, steps: DataFrame, options: DataFrame) ->
         written.select("t1", "t2")
         .distinct()
         .join(options.selectExpr("t3 AS t1", "w3 AS w1"), "t1")
-        .join(options.toDF("t2", "w2", "c1"), "t2")
+        .join(_as_middle_word(options), "t2")
         .join(aggregate_groups(counts.of(*WORDS), CONTEXT, F.count("*").alias("trigrams")), CONTEXT)
     )
-    readings = written.join(beginnings, ["t1", "t2"]).join(options.toDF("t3", "w3", "n1"), "t3")
+    readings = written.join(beginnings, ["t1", "t2"]).join(options, "t3")
     seen = counts.attach(readings, "n3", *WORDS, required=True)
     return counts.attach(counts.attach(seen, "n2", *SUFFIX), "c2", *CONTEXT)
 
@@ -102,7 +105,8 @@ def split_unknown_tokens(counts: NgramCounts, passages: DataFrame, words: WordFi
     """Cut each unknown token into the known words whose unigram probabilities have the greatest product."""
     written = passages.select(F.explode(tokens(F.col("text"))).alias("token"))
     tallied = keep_parsed(written.groupBy("token").agg(F.count("*").alias("occurrences")), words.is_good("token"))
-    unknown = materialize(unknown_only(tallied, counts, "token").withColumn("token_id", F.monotonically_increasing_id()))
+    numbered = unknown_only(tallied, counts, "token").withColumn("token_id", F.monotonically_increasing_id())
+    unknown = materialize(numbered)
     known = counts.of("piece").where("total > 0")
     word_lengths = known.agg(F.collect_set(F.length("piece"))).scalar()
     substrings = (
@@ -113,6 +117,7 @@ def split_unknown_tokens(counts: NgramCounts, passages: DataFrame, words: WordFi
         .selectExpr("token_id", "start", "start + letters AS end", "substring(token, start + 1, letters) AS piece")
     )
     costs = counts.attach_corpus_total(known).selectExpr("piece", "ln(c0 / total) AS cost")
-    found = substrings.join(costs, "piece").groupBy("token_id").agg(F.expr("collect_list(struct(start, end, cost)) AS found"))
+    known_pieces = substrings.join(costs, "piece")
+    found = known_pieces.groupBy("token_id").agg(F.expr("collect_list(struct(start, end, cost)) AS found"))
     solved = unknown.join(found, "token_id").withColumn("best", cheapest_split(F.col("token"), F.col("found")))
     return keep_parsed(solved, F.isnotnull("best.pieces")).select("token", "occurrences", "best.*")

@@ -7,19 +7,21 @@ from pyspark.sql import functions as F
 
 from gramloom.functions.interpolation import bigram_score, trigram_score, unigram_score
 from gramloom.functions.periods import decade_of, utc_day
-from gramloom.functions.text import tokens
+from gramloom.functions.text import tokens, word_count
 from gramloom.operators.counts import NgramCounts
 from gramloom.operators.model import CONTEXT, known_contexts, ranked_model
-from gramloom.operators.running_text import good_windows, positions
+from gramloom.operators.running_text import good_windows, token_ngrams
+from gramloom.operators.tuning import forget_partitioning
 from gramloom.operators.words import WORDS, WordFilter
-from gramloom.sources.scratch import materialize
 
 UNDATED = -1
 
 
 def score_passages(counts: NgramCounts, passages: DataFrame, words: WordFilter) -> DataFrame:
     """Per passage: its ``windows`` of three good words, those that score 0, and the others' ``log_prob``."""
-    scored = counts.attach_all_counts(good_windows(passages, words, "passage_id")).withColumn("q", trigram_score())
+    windows = good_windows(passages, words, "passage_id")
+    scores = counts.attach_all_counts(windows.select(*WORDS).distinct()).select(*WORDS, trigram_score().alias("q"))
+    scored = windows.join(forget_partitioning(scores, "w2"), list(WORDS))
     sums = scored.groupBy("passage_id").agg(
         F.count("*").alias("windows"),
         F.expr("count_if(q = 0) AS zero_windows"),
@@ -54,14 +56,15 @@ def perplexity_by_decade(counts: NgramCounts, passages: DataFrame, words: WordFi
 def coverage_by_book(counts: NgramCounts, passages: DataFrame, words: WordFilter) -> DataFrame:
     """Per book: its tokens, its good words, pairs and triples, and how many of each the corpus has counted."""
     books = passages.where("book_id IS NOT NULL")
-    good_run = F.when(~words.is_good("w1"), 0).when(~words.is_good("w2"), 1).when(~words.is_good("w3"), 2).otherwise(3)
-    rows = positions(books, tokens(F.col("text")), "book_id").withColumn("good_run", good_run)
-    tallies = [F.count("*").alias("tokens")]
+    good = token_ngrams(books, words, "book_id").groupBy("book_id", "ngram").count()
+    known = counts.spelt_out().where("total > 0")
+    rows = good.join(known, "ngram", "left").withColumn("n", word_count(F.col("ngram")))
+    tallies = []
     for n, name in enumerate(("words", "pairs", "triples"), start=1):
-        rows = counts.attach(rows, f"n{n}", *WORDS[:n])
-        tallies.append(F.expr(f"count_if(good_run >= {n}) AS {name}"))
-        tallies.append(F.expr(f"count_if(good_run >= {n} AND n{n} > 0) AS known_{name}"))
-    return books.select("book_id").distinct().join(rows.groupBy("book_id").agg(*tallies), "book_id", "left").fillna(0)
+        tallies.append(F.expr(f"sum(count) FILTER (WHERE n = {n}) AS {name}"))
+        tallies.append(F.expr(f"sum(count) FILTER (WHERE n = {n} AND total IS NOT NULL) AS known_{name}"))
+    lengths = books.groupBy("book_id").agg(F.sum(F.array_size(tokens(F.col("text")))).alias("tokens"))
+    return lengths.join(rows.groupBy("book_id").agg(*tallies), "book_id", "left").fillna(0)
 
 
 def leave_one_decade_out(by_decade: NgramCounts) -> DataFrame:
@@ -70,18 +73,16 @@ def leave_one_decade_out(by_decade: NgramCounts) -> DataFrame:
     No model is built per fold. Each n-gram is stored once with a map of its counts per decade (1,000 at most),
     and a fold's count is the overall count less that decade's.
     """
-    spread = materialize(
-        by_decade.table.groupBy("n", *WORDS).agg(
-            F.expr("struct(sum(total) AS overall, map_from_entries(collect_list(struct(decade, total))) AS decades) AS total")
-        )
-    )
-    histories = NgramCounts(spread)
+    per_decade = F.map_from_entries(F.collect_list(F.struct("decade", "total")))
+    history = F.struct(F.sum("total").alias("overall"), per_decade.alias("decades"))
+    histories = NgramCounts.store(by_decade.table.groupBy("n", *WORDS).agg(history.alias("total")))
     rows = histories.of(*WORDS).selectExpr(*WORDS, "total.overall", "explode(total.decades) AS (decade, weight)")
     for name, part in {"n1": ["w3"], "c1": ["w2"], "n2": ["w2", "w3"], "c2": CONTEXT}.items():
         elsewhere = F.expr("coalesce(total.overall, 0) - coalesce(total.decades[decade], 0)")
         rows = rows.join(histories.of(*part), part, "left").withColumn(name, elsewhere).drop("total")
     overall_c0 = by_decade.of("w1").agg(F.expr("coalesce(sum(total), 0)")).scalar()
-    rows = by_decade.attach_corpus_total(rows).withColumns({"n3": F.expr("overall - weight"), "c0": overall_c0 - F.col("c0")})
+    outside_fold = {"n3": F.expr("overall - weight"), "c0": overall_c0 - F.col("c0")}
+    rows = by_decade.attach_corpus_total(rows).withColumns(outside_fold)
     return (
         rows.withColumn("q", trigram_score())
         .groupBy("decade")
@@ -98,7 +99,7 @@ def daily_accuracy(counts: NgramCounts, requests: DataFrame) -> DataFrame:
     """Per UTC day: how often the word that a user chose was the model's first, or among its first five."""
     answered = requests.where("requested_at IS NOT NULL AND chosen IS NOT NULL")
     choices = (
-        answered.select("request_id", utc_day(F.col("requested_at")).alias("day"), *CONTEXT, F.col("chosen").alias("w3"))
+        answered.withColumns({"day": utc_day(F.col("requested_at")), "w3": F.col("chosen")})
         .groupBy("day", *WORDS)
         .agg(F.count_distinct("request_id").alias("times"))
     )

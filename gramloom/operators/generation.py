@@ -99,7 +99,8 @@ def _ticket_tables(model: DataFrame) -> tuple[DataFrame, DataFrame]:
     A walk that has ended has no urn; it goes back to its starting context so that ended walks stay spread out.
     """
     scaled = with_group_totals(model, CONTEXT, F.max("p").alias("top_p"))
-    weighted = materialize(scaled.select(*CONTEXT, "w3", F.ceil(F.expr("p / top_p") * _TICKETS_OF_LIKELIEST).alias("weight")))
+    weight = F.ceil(F.expr("p / top_p") * _TICKETS_OF_LIKELIEST)
+    weighted = materialize(scaled.select(*CONTEXT, "w3", weight.alias("weight")))
     urn = F.expr("struct(sum(weight) AS tickets, sum(weight) DIV count(*) + 1 AS slot_width) AS urn")
     urns = materialize(aggregate_groups(weighted, CONTEXT, urn))
     numbered = running_totals(weighted.join(urns, CONTEXT), CONTEXT, ["w3"], {"end": F.col("weight")}, census=weighted)

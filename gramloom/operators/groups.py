@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gramloom.operators.tuning import broadcast_if_small, shuffle_tasks
 from gramloom.sources.scratch import materialize
 
 # Groups with more rows than this session setting allows are ranked by several tasks.
@@ -20,7 +21,6 @@ DEFAULT_HOT_GROUP_ROWS = 100_000
 # A group at the limit leaves about this many rows in the sample that looks for hot groups.
 _SAMPLED_ROWS_AT_LIMIT = 100
 
-_MAX_BROADCAST_KEYS = 1_000_000
 _SALTS = 1024
 
 Ordering = Sequence[Column | str]
@@ -31,11 +31,6 @@ def hot_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
 
 
-def shuffle_tasks(spark: SparkSession) -> int:
-    """The full width of a shuffle. Naming it keeps Spark from merging small partitions that are about to grow."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def aggregate_groups(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """``groupBy(keys).agg(...)`` for use next to a join on the same keys.
 
@@ -121,10 +116,7 @@ def _hot_groups(census: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
     sizes = census.select(*keys).sample(fraction=fraction, seed=0).groupBy(*keys).count()
     hot = sizes.where(F.col("count") > limit * fraction).select(*keys)
-    if hot.isEmpty():
-        return None
-    hot = materialize(hot)
-    return F.broadcast(hot) if hot.count() <= _MAX_BROADCAST_KEYS else hot
+    return None if hot.isEmpty() else broadcast_if_small(materialize(hot))
 
 
 def _sum_in_order(rows: DataFrame, keys: Sequence[str], order: Ordering, weights: Mapping[str, Column]) -> DataFrame:
@@ -137,7 +129,8 @@ def _sum_across_ranges(
 ) -> DataFrame:
     """Sum within evenly sized ranges of the order, then add what the group holds in earlier ranges.
 
-    Range bounds come from a sample, so the assignment is stored before two plans rely on it.
+    Range bounds come from a sample, so the assignment is stored before two plans rely on it. Only the first group
+    of a range can have begun earlier, which bounds the broadcast offsets to one row per range.
     """
     ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
     slices = [*keys, "_range"]
@@ -146,6 +139,8 @@ def _sum_across_ranges(
         ranged.groupBy(*slices)
         .agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
         .select(*slices, *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in weights))
+        .dropna(how="all", subset=[f"_before_{name}" for name in weights])
     )
-    totals = [(F.col(name) + F.coalesce(f"_before_{name}", F.lit(0))).alias(name) for name in weights]
-    return _sum_in_order(ranged, slices, order, weights).join(offsets, slices).select(*rows.columns, *totals)
+    by_range = ranged.repartitionById(shuffle_tasks(rows.sparkSession), "_range")
+    local = _sum_in_order(by_range, slices, order, weights).join(F.broadcast(offsets), slices, "left")
+    return local.select(*rows.columns, *(F.expr(f"{name} + coalesce(_before_{name}, 0) AS {name}") for name in weights))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from gramloom.functions.hebrew import plain_form
 from gramloom.operators.counts import count_ngrams, keep_accepted, tally
 from gramloom.operators.records import is_fatal, judge_records
-from gramloom.operators.words import WORDS, WordFilter, keep_parsed
+from gramloom.operators.tuning import keep_parsed
+from gramloom.operators.words import WORDS, WordFilter
 
 
 def fatal_records(records: DataFrame) -> DataFrame:
@@ -22,6 +23,13 @@ def verdicts_per_file(records: DataFrame, words: WordFilter) -> DataFrame:
     return judge_records(records, words).groupBy("source_file", "verdict").agg(F.count("*").alias("line_count"))
 
 
+def summing_gain_per_file(records: DataFrame, words: WordFilter) -> DataFrame:
+    """Per file: its accepted lines, the ``ngrams`` left once they are summed in place, and the ``reduction``."""
+    per_file = count_ngrams(records, words, ["source_file"]).groupBy("source_file")
+    sizes = per_file.agg(F.sum("line_count").alias("line_count"), F.count("*").alias("ngrams"))
+    return sizes.withColumn("reduction", F.expr("line_count / ngrams"))
+
+
 def repeated_years(records: DataFrame, words: WordFilter) -> DataFrame:
     """The n-gram years that several lines give, and the ``excess`` owed to records that came more than once."""
     per_record = tally(records, ["pub_year", "source_file", "record_no"]).where("line_count > 0")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gramloom.functions.interpolation import bigram_score, count_weight, trigram_probability
 from gramloom.operators.counts import NgramCounts
 from gramloom.operators.groups import aggregate_groups, best_of, rank_within, top_per_group, top_with_total
+from gramloom.operators.tuning import broadcast_if_small, forget_partitioning
 from gramloom.operators.words import WORDS
 
 CONTEXT = ["w1", "w2"]
@@ -45,12 +46,12 @@ def continuations(counts: NgramCounts, drop_missing: bool = False) -> DataFrame:
 
 def probabilities(counts: NgramCounts, drop_missing: bool = False) -> DataFrame:
     """The model proper: ``w1``, ``w2``, ``w3`` and ``p``."""
-    return continuations(counts, drop_missing).select(*counts.by, *WORDS, "p")
+    return forget_partitioning(continuations(counts, drop_missing).select(*counts.by, *WORDS, "p"), "w2")
 
 
 def ranked_model(counts: NgramCounts, drop_missing: bool = False) -> DataFrame:
     """The model with each continuation's ``rank`` in its context."""
-    model = probabilities(counts, drop_missing)
+    model = continuations(counts, drop_missing).select(*counts.by, *WORDS, "p")
     return rank_within(model, [*counts.by, *CONTEXT], likeliest_first(), census=counts.of(*WORDS))
 
 
@@ -100,7 +101,8 @@ def leading_continuations(model: DataFrame, k: int) -> DataFrame:
 
 def continuations_of_pairs(model: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
     """The ``k`` likeliest continuations of each listed pair; a pair without any gets one row of rank 0."""
-    top = top_per_group(model.join(pairs, CONTEXT, "left_semi"), CONTEXT, likeliest_first(), k)
+    listed = model.join(broadcast_if_small(pairs), CONTEXT, "left_semi")
+    top = top_per_group(listed, CONTEXT, likeliest_first(), k)
     return pairs.join(top, CONTEXT, "left").select(*pairs.columns, F.expr("coalesce(rank, 0) AS rank"), "w3", "p")
 
 

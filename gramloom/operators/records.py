@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from gramloom.functions.numbers import parse_count, parse_signed_int
 from gramloom.functions.periods import decade_of
 from gramloom.functions.text import first_field, last_field, tab_fields, trim_padding, word_count
-from gramloom.operators.words import MAX_ORDER, WordFilter, keep_parsed, split_words
+from gramloom.operators.tuning import keep_parsed
+from gramloom.operators.words import MAX_ORDER, WordFilter, split_words
 
 ACCEPTED = "accepted"
 
@@ -43,7 +44,6 @@ class LineFormat:
 
 
 LAST_FIELD = LineFormat()
-OCCURRENCES = LineFormat(count_field=3, field_count=5)
 
 
 def parse_lines(lines: DataFrame, line_format: LineFormat = LAST_FIELD) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from gramloom.operators.counts import NgramCounts, tally
 from gramloom.operators.groups import aggregate_groups, best_of
 from gramloom.operators.model import CONTEXT, probabilities
-from gramloom.operators.words import WordFilter, keep_parsed, split_words
+from gramloom.operators.tuning import keep_parsed
+from gramloom.operators.words import WordFilter, split_words
 
 NGRAM_YEAR = ["ngram", "pub_year"]
 
@@ -48,10 +49,14 @@ def changed_best_words(records: DataFrame, revisions: DataFrame, words: WordFilt
         F.sum("total").alias("before"),
         F.expr("sum(CASE WHEN revision_id IS NULL THEN total WHEN new_count >= 0 THEN new_count END) AS after"),
     )
-    editions = words.keep_good_ngrams(totals).selectExpr("*", "stack(2, false, before, true, after) AS (revised, total)")
+    side_by_side = "stack(2, false, before, true, after) AS (revised, total)"
+    editions = words.keep_good_ngrams(totals).selectExpr("*", side_by_side)
     model = probabilities(NgramCounts.store(editions.where("total IS NOT NULL"), ["revised"]))
     revised, p = F.col("revised"), F.col("p")
     best = aggregate_groups(
-        model, CONTEXT, best_of("w3", F.when(~revised, p)).alias("old_w3"), best_of("w3", F.when(revised, p)).alias("new_w3")
+        model,
+        CONTEXT,
+        best_of("w3", F.when(~revised, p)).alias("old_w3"),
+        best_of("w3", F.when(revised, p)).alias("new_w3"),
     )
     return best.where("old_w3 IS DISTINCT FROM new_w3")

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gramloom.operators.counts import NgramCounts
-from gramloom.operators.groups import aggregate_groups, rank_within, shuffle_tasks, top_per_group, with_group_totals
+from gramloom.operators.groups import aggregate_groups, rank_within, top_per_group, with_group_totals
+from gramloom.operators.tuning import shuffle_tasks
 from gramloom.sources.scratch import materialize
 
 # A follower's words are matched in blocks of about this many, each of which can go to a task of its own.

@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gramloom.operators.tuning import broadcast_if_small
 from gramloom.operators.words import WORDS
 from gramloom.sources.scratch import materialize
 
@@ -77,7 +78,7 @@ def heavy_hitters(records: DataFrame, share: float) -> DataFrame:
     summaries = weighted.mapInArrow(summarise, "n INT, ngram STRING, weight BIGINT")
     merged = materialize(summaries.groupBy("ngram", "n").agg(F.sum("weight").alias("estimate")))
     order_totals = merged.where("ngram IS NULL").selectExpr("n", "estimate AS order_total")
-    candidates = merged.where("ngram IS NOT NULL").join(order_totals, "n")
+    candidates = merged.where("ngram IS NOT NULL").join(broadcast_if_small(order_totals), "n")
     heavy = candidates.where(F.col("estimate") >= 0.75 * share * F.col("order_total"))
     return heavy.select("ngram", "n", "estimate", "order_total")
 
@@ -95,7 +96,7 @@ def probability_quantiles(continuations: DataFrame, percents: Sequence[int], acc
 
 @dataclass(frozen=True)
 class CountMin:
-    """A count-min sketch of trigram counts, held as a table of at most ``depth * width`` cells without any words.
+    """A count-min sketch of trigram counts, held as a table of ``depth * width`` cells without any words.
 
     An estimate is never too low. It is too high by more than a fraction ``f`` of the total with probability at most
     ``(f * width) ** -depth``: 0.13% for the defaults and ``f`` = 0.00001.
@@ -109,10 +110,11 @@ class CountMin:
         return F.explode(F.array(*cells)).alias("cell")
 
     def summarise(self, trigrams: DataFrame) -> DataFrame:
-        """The non-empty cells for rows of ``w1``, ``w2``, ``w3`` and ``total``. Summaries merge by adding cells."""
-        return trigrams.select(self._cells(), "total").groupBy("cell").agg(F.sum("total").alias("cell_total"))
+        """All cells for rows of ``w1``, ``w2``, ``w3`` and ``total``. Summaries merge by adding their cells."""
+        filled = trigrams.select(self._cells(), "total").groupBy("cell").agg(F.sum("total").alias("cell_total"))
+        return trigrams.sparkSession.range(self.depth * self.width).toDF("cell").join(filled, "cell", "left").fillna(0)
 
     def estimate(self, summary: DataFrame, trigrams: DataFrame) -> DataFrame:
         """Add an ``estimate`` to distinct rows of ``w1``, ``w2``, ``w3``, from a summary of the same shape."""
-        probes = trigrams.select("*", self._cells()).join(summary, "cell", "left")
+        probes = trigrams.select("*", self._cells()).join(summary.where("cell_total > 0"), "cell", "left")
         return probes.groupBy(*trigrams.columns).agg(F.expr("min(coalesce(cell_total, 0)) AS estimate"))

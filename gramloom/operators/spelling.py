@@ -12,26 +12,38 @@ from pyspark.sql import functions as F
 
 from gramloom.operators.counts import NgramCounts
 from gramloom.operators.graphs import connected_components
-from gramloom.operators.groups import best_of, shuffle_tasks, with_group_totals
+from gramloom.operators.groups import best_of, with_group_totals
 from gramloom.operators.model import CONTEXT, best_continuations, probabilities
 from gramloom.operators.running_text import good_windows
+from gramloom.operators.tuning import shuffle_tasks
 from gramloom.operators.words import WORDS, WordFilter
 from gramloom.sources.scratch import materialize
 
 
-def _patterns(words: DataFrame, column: str) -> DataFrame:
+def _longest_with_partner(words: DataFrame) -> int:
+    """The greatest length at which two different words of a one-column table are within a letter of each other.
+
+    A word's patterns grow with the square of its length, and this spares them for a stray run of countless letters.
+    """
+    lengths = words.toDF("word").distinct().selectExpr("explode(array(length(word), length(word) + 1)) AS letters")
+    return lengths.groupBy("letters").count().where("count > 1").agg(F.max("letters")).first()[0] or 0
+
+
+def _patterns(words: DataFrame, column: str, max_letters: int) -> DataFrame:
     """The patterns of the distinct words. Even places are the gaps of a word and odd places its letters."""
-    spread = words.select(column).distinct().repartition(shuffle_tasks(words.sparkSession))
+    distinct = words.select(column).where(F.length(column) <= max_letters).distinct()
+    spread = distinct.repartition(shuffle_tasks(words.sparkSession))
     places = spread.selectExpr(column, f"explode(sequence(0, 2 * length({column}))) AS place")
     return places.selectExpr(column, f"overlay({column}, ' ', int(place DIV 2) + 1, place % 2) AS pattern")
 
 
 def one_edit_neighbours(words: DataFrame, dictionary: DataFrame) -> DataFrame:
     """All pairs of a ``word`` of ``words`` and a ``neighbour`` from ``dictionary``; both have one column."""
-    entries = dictionary.toDF("neighbour")
-    longest = entries.agg(F.max(F.length("neighbour"))).scalar()
-    asked = words.toDF("word").where(F.length("word") <= longest + 1)
-    matches = _patterns(asked, "word").join(_patterns(entries, "neighbour").hint("merge"), "pattern")
+    longest = _longest_with_partner(words.union(dictionary))
+    asked = _patterns(words.toDF("word"), "word", longest)
+    known = _patterns(dictionary.toDF("neighbour"), "neighbour", longest)
+    # The planner takes the patterns to be as small as their words, and would broadcast them.
+    matches = asked.join(known.hint("merge"), "pattern")
     return matches.where("word != neighbour").select("word", "neighbour").distinct()
 
 
@@ -58,7 +70,8 @@ def variant_groups(counts: NgramCounts, min_letters: int) -> DataFrame:
     The words of a pattern are all neighbours of each other, so linking them to the smallest connects them as well.
     """
     words = counts.of("word").where(F.length("word") >= min_letters)
-    links = _patterns(words, "word").select("word", F.min("word").over(Window.partitionBy("pattern")).alias("smallest"))
+    patterns = _patterns(words, "word", _longest_with_partner(words.select("word")))
+    links = patterns.select("word", F.min("word").over(Window.partitionBy("pattern")).alias("smallest"))
     roots = connected_components(links).toDF("word", "root")
     grouped = words.join(roots, "word", "left").withColumn("root", F.coalesce("root", "word"))
     return with_group_totals(

@@ -29,8 +29,12 @@ class CountLines:
 
     def __init__(self, lines: DataFrame) -> None:
         parsed = parse_count_lines(lines).withColumn("malformed_line", F.when(F.isnull("values"), F.col("line")))
-        self._entries = materialize(
-            parsed.groupBy(*WORDS, "malformed_line").agg(F.max("values").alias("values"), F.count("*").alias("copies"))
+        entries = parsed.groupBy(*WORDS, "malformed_line")
+        self._entries = materialize(entries.agg(F.max("values").alias("values"), F.count("*").alias("copies")))
+        usable = self._entries.where("values IS NOT NULL")
+        self._pairs = usable.where("w1 IS NULL").selectExpr(*SUFFIX, "values.first AS n1", "values.second AS n2")
+        self._triples = usable.where("w1 IS NOT NULL").selectExpr(
+            *WORDS, "values.first AS n3", "values.second AS c1", "values.third AS c2"
         )
 
     def malformed(self) -> DataFrame:
@@ -39,12 +43,16 @@ class CountLines:
 
     def probabilities(self, corpus_total: int, one_per_suffix: bool = False, cap_unigram: bool = False) -> DataFrame:
         """``p`` and the six counts of the trigrams whose suffix has a line of its own."""
-        usable = self._entries.where("values IS NOT NULL")
-        pairs = usable.where("w1 IS NULL").selectExpr(*SUFFIX, "values.first AS n1", "values.second AS n2")
-        triples = usable.where("w1 IS NOT NULL").selectExpr(
-            *WORDS, "values.first AS n3", "values.second AS c1", "values.third AS c2"
-        )
-        if one_per_suffix:
-            triples = first_per_suffix(triples)
-        rows = triples.join(pairs, SUFFIX).withColumn("c0", F.lit(corpus_total).cast("bigint"))
+        triples = first_per_suffix(self._triples) if one_per_suffix else self._triples
+        rows = triples.join(self._pairs, SUFFIX).withColumn("c0", F.lit(corpus_total).cast("bigint"))
         return rows.withColumn("p", trigram_probability(cap_unigram))
+
+    def conflicts(self) -> DataFrame:
+        """The words and pairs for which the lines give different counts, as lines of different runs would."""
+        claims = self._pairs.selectExpr("stack(2, w3, n1, concat_ws(' ', w2, w3), n2) AS (ngram, claimed)").union(
+            self._triples.selectExpr("stack(2, w2, c1, concat_ws(' ', w1, w2), c2)")
+        )
+        ranges = claims.groupBy("ngram").agg(
+            F.count("*").alias("mentions"), F.min("claimed").alias("smallest"), F.max("claimed").alias("largest")
+        )
+        return ranges.where("smallest < largest")

@@ -89,7 +89,11 @@ def drifting_contexts(records: DataFrame, words: WordFilter, first_new_year: int
     tallied = (
         of_order(records, 3)
         .groupBy("ngram")
-        .agg(F.sum(count).alias("total"), F.sum(F.when(~is_new, count)).alias("old"), F.sum(F.when(is_new, count)).alias("new"))
+        .agg(
+            F.sum(count).alias("total"),
+            F.sum(F.when(~is_new, count)).alias("old"),
+            F.sum(F.when(is_new, count)).alias("new"),
+        )
     )
     trigrams = materialize(keep_accepted(tallied, words).select(*WORDS, "old", "new").fillna(0))
     rows = with_group_totals(trigrams, CONTEXT, F.sum("old").alias("old_total"), F.sum("new").alias("new_total"))

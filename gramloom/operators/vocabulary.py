@@ -19,7 +19,8 @@ def numbered_vocabulary(counts: NgramCounts, min_count: int = 1) -> DataFrame:
     ``share`` is a word's part of the corpus, and ``coverage`` that of all words up to it.
     """
     words = counts.of("word").where(F.col("total") >= min_count)
-    numbered = overall_running_totals(words, [F.desc("total"), "word"], {"word_id": F.lit(1), "covered": F.col("total")})
+    sums = {"word_id": F.lit(1), "covered": F.col("total")}
+    numbered = overall_running_totals(words, [F.desc("total"), "word"], sums)
     return counts.attach_corpus_total(numbered).selectExpr(
         "word", "word_id", "total", "total / c0 AS share", "covered / c0 AS coverage"
     )
@@ -47,4 +48,5 @@ def most_connected_words(counts: NgramCounts, k: int) -> DataFrame:
     order = F.expr("struct(-(predecessors + followers), -total, word)")
     top = counts.attach(neighbours, "total", "word").orderBy(order).limit(k)
     listed = top.agg(F.sort_array(F.collect_list(F.struct(order.alias("order"), *top.columns))).alias("top"))
-    return listed.selectExpr("posexplode(top) AS (index, entry)").selectExpr("index + 1 AS rank", "entry.*").drop("order")
+    entries = listed.selectExpr("posexplode(top) AS (index, entry)")
+    return entries.selectExpr("index + 1 AS rank", "entry.*").drop("order")

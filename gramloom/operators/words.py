@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gramloom.functions.hebrew import HEBREW_STOP_WORDS, HEBREW_WORD
+from gramloom.operators.tuning import keep_parsed
 
 WORDS = ("w1", "w2", "w3")
 MAX_ORDER = len(WORDS)
@@ -26,16 +27,6 @@ def split_words(rows: DataFrame) -> DataFrame:
     return split.selectExpr("*", "size(_words) AS n", *words).drop("_words")
 
 
-def keep_parsed(rows: DataFrame, condition: Column) -> DataFrame:
-    """Filter on columns that were costly to parse.
-
-    ``where`` is pushed below the parsing and repeats it for every mention of a column, although no scan can use
-    such a condition. Exploding a list of one or no elements filters in place.
-    """
-    marked = rows.withColumn("_kept", condition)
-    return marked.withColumn("_kept", F.expr("explode(IF(_kept, array(true), NULL))")).drop("_kept")
-
-
 @dataclass(frozen=True, eq=False)
 class WordFilter:
     """A word is good if it matches ``pattern`` in full and is not a stop word.

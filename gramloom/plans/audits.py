@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gramloom.jobs.importing import check_counts
 from gramloom.operators import count_audits, line_audits, model_audits
+from gramloom.operators.records import judge_records
+from gramloom.operators.stored_counts import CountLines
 from gramloom.operators.vocabulary import most_connected_words
 from gramloom.plans.dataset import Dataset
 from gramloom.sources.scratch import output_folder
@@ -22,6 +24,19 @@ def line_rejection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_audits.verdicts_per_file(data.records(), data.words)
 
 
+def line_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each raw line was read and judged, to follow up on the rejection report."""
+    data = Dataset(spark, data_dir)
+    judged = judge_records(data.records(), data.words)
+    return judged.select("source_file", "record_no", "ngram", "n", "pub_year", "ngram_count", "verdict")
+
+
+def local_aggregation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per file how many fewer records cross the network when lines are summed before the shuffle."""
+    data = Dataset(spark, data_dir)
+    return line_audits.summing_gain_per_file(data.records(), data.words)
+
+
 def repeated_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find n-gram years that several lines give, and how far repeated deliveries inflate them."""
     data = Dataset(spark, data_dir)
@@ -55,6 +70,11 @@ def count_order_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_audits.counted_above_parts(Dataset(spark, data_dir).counts())
 
 
+def count_line_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find words and pairs on whose count the stored count lines disagree, before probabilities are made of them."""
+    return CountLines(Dataset(spark, data_dir).texts("count_lines")).conflicts()
+
+
 def context_probability_mass(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per context how much probability its continuations hold and how uncertain the next word is."""
     return model_audits.context_mass(Dataset(spark, data_dir).model())

@@ -1,6 +1,6 @@
 """What the queries of :mod:`gramloom.plans.audits` return, in SQL."""
 
-from gramloom.plans.dataset_sql import COUNTS, MODEL, RECORDS, is_good
+from gramloom.plans.dataset_sql import COUNTS, COUNT_LINE_ENTRIES, MODEL, RECORDS, is_good
 
 STRICT_COUNT_CHECK = f"""
     WITH {RECORDS}
@@ -8,18 +8,23 @@ STRICT_COUNT_CHECK = f"""
     WHERE n <= 3 AND NOT (regexp_full_match(count_text, '[+-]?[0-9]+') AND try_cast(count_text AS INT) IS NOT NULL)
     GROUP BY ALL"""
 
-LINE_REJECTION_REPORT = f"""
-    WITH {RECORDS},
-    judged AS (
-        SELECT source_file,
-               CASE WHEN line IS NULL THEN 'null_line'
-                    WHEN n > 3 THEN 'too_long'
-                    WHEN ngram_count IS NULL THEN 'bad_count'
-                    WHEN list_has_any(words, (SELECT list(word) FROM stop_words)) THEN 'stop_word'
-                    WHEN NOT list_bool_and([regexp_full_match(piece, '[א-ת]+') FOR piece IN words]) THEN 'bad_word'
-                    ELSE 'accepted' END AS verdict
-        FROM records)
-    SELECT source_file, verdict, count(*) AS line_count FROM judged GROUP BY ALL"""
+LINE_VERDICTS = f"""
+    WITH {RECORDS}
+    SELECT source_file, record_no, ngram, n, pub_year, ngram_count,
+           CASE WHEN line IS NULL THEN 'null_line'
+                WHEN n > 3 THEN 'too_long'
+                WHEN ngram_count IS NULL THEN 'bad_count'
+                WHEN list_has_any(words, (SELECT list(word) FROM stop_words)) THEN 'stop_word'
+                WHEN NOT list_bool_and([regexp_full_match(piece, '[א-ת]+') FOR piece IN words]) THEN 'bad_word'
+                ELSE 'accepted' END AS verdict
+    FROM records"""
+
+LINE_REJECTION_REPORT = f"SELECT source_file, verdict, count(*) AS line_count FROM ({LINE_VERDICTS}) GROUP BY ALL"
+
+LOCAL_AGGREGATION_REPORT = f"""
+    WITH {RECORDS}
+    SELECT source_file, count(*) AS line_count, count(DISTINCT ngram) AS ngrams, line_count / ngrams AS reduction
+    FROM accepted GROUP BY source_file"""
 
 REPEATED_RECORD_REPORT = f"""
     WITH {RECORDS}
@@ -33,7 +38,8 @@ POINTED_WORD_RECOVERY = rf"""
     WITH {RECORDS},
     plain AS (
         SELECT ngram AS written, ngram_count,
-               regexp_replace(nfc_normalize(ngram), '[\x{{0591}}-\x{{05C7}}\x{{200E}}\x{{200F}}\x{{FEFF}}]', '', 'g') AS bare
+               regexp_replace(nfc_normalize(ngram), '[\x{{0591}}-\x{{05C7}}\x{{200E}}\x{{200F}}\x{{FEFF}}]', '', 'g')
+                   AS bare
         FROM records WHERE ngram_count IS NOT NULL)
     SELECT bare AS ngram, count(DISTINCT written) FILTER (written != bare) AS spellings,
            (sum(ngram_count) FILTER (written != bare))::BIGINT AS recovered, sum(ngram_count)::BIGINT AS total
@@ -77,10 +83,18 @@ COUNT_ORDER_VIOLATIONS = f"""
         FROM counts WHERE n > 1)
     SELECT s.*, c.total AS subgram_total FROM sides s JOIN counts c ON c.ngram = s.subgram WHERE s.total > c.total"""
 
+COUNT_LINE_CONFLICTS = f"""
+    WITH {COUNT_LINE_ENTRIES},
+    claims AS (
+        SELECT unnest([words[-2], words[-1] || ' ' || words[-2]]) AS ngram, unnest(numbers[-2:]) AS claimed
+        FROM entries)
+    SELECT ngram, count(*) AS mentions, min(claimed) AS smallest, max(claimed) AS largest
+    FROM claims GROUP BY ngram HAVING count(DISTINCT claimed) > 1"""
+
 CONTEXT_PROBABILITY_MASS = f"""
     WITH {MODEL}
-    SELECT w1, w2, count(*) AS continuations, sum(p) AS mass, max(p) AS top_p, count(*) FILTER (p > 1.000001) AS over_one,
-           exp(-sum(part * ln(part))) AS branching
+    SELECT w1, w2, count(*) AS continuations, sum(p) AS mass, max(p) AS top_p,
+           count(*) FILTER (p > 1.000001) AS over_one, exp(-sum(part * ln(part))) AS branching
     FROM (SELECT *, nullif(p, 0) / sum(p) OVER (PARTITION BY w1, w2) AS part FROM model) GROUP BY w1, w2"""
 
 SPARSE_MODEL_LOSS = f"""

@@ -8,6 +8,7 @@ from gramloom.jobs.exporting import export_by_source, export_yearly_records, rea
 from gramloom.jobs.importing import import_lines
 from gramloom.operators import running_text, vocabulary
 from gramloom.operators.count_audits import order_profile
+from gramloom.operators.counts import NgramCounts
 from gramloom.plans.dataset import Dataset
 from gramloom.sources.scratch import output_folder, scratch_path
 from gramloom.sources.tables import write_table
@@ -31,6 +32,11 @@ def ngram_order_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_profile(Dataset(spark, data_dir).summed())
 
 
+def corpus_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sum of the accepted unigram counts alone, to check a side file against."""
+    return NgramCounts(Dataset(spark, data_dir).summed(1)).corpus_totals().toDF("corpus_total")
+
+
 def text_ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count n-grams over documents, conversations and benchmark items as one corpus."""
     data = Dataset(spark, data_dir)
@@ -48,7 +54,9 @@ def vocabulary_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary.numbered_vocabulary(Dataset(spark, data_dir).counts(1))
 
 
-def encoded_ngram_counts(spark: SparkSession, data_dir: str, output: str | None = None, min_count: int = 20) -> DataFrame:
+def encoded_ngram_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None, min_count: int = 20
+) -> DataFrame:
     """Recount all n-grams over a closed, numbered vocabulary, and store the two side by side."""
     counts, folder = Dataset(spark, data_dir).counts(), output_folder(spark, output)
     words = write_table(vocabulary.numbered_vocabulary(counts, min_count), f"{folder}/vocabulary")

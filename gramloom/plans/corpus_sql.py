@@ -13,6 +13,8 @@ NGRAM_ORDER_PROFILE = f"""
            coalesce(max(total), 0) AS largest
     FROM (VALUES (1), (2), (3)) orders(n) LEFT JOIN counts USING (n) GROUP BY n"""
 
+CORPUS_TOTAL = f"WITH {RECORDS} SELECT coalesce(sum(ngram_count), 0)::BIGINT AS corpus_total FROM accepted WHERE n = 1"
+
 _ALL_TEXTS = """(SELECT 1 AS source, text FROM documents UNION ALL SELECT 2, text FROM conversations
                  UNION ALL SELECT 3, text FROM benchmark)"""
 
@@ -24,7 +26,8 @@ TEXT_NGRAM_COUNTS = f"""
 PASSAGE_NGRAM_RECORDS = f"""
     SELECT array_to_string(gram, ' ') AS ngram, pub_year, count(*) AS occurrences, count(DISTINCT passage_id) AS pages,
            count(DISTINCT book_id) AS books
-    FROM (SELECT passage_id, book_id, pub_year, unnest([pieces[i:i + n - 1] FOR i IN range(1, len(pieces) - n + 2)]) AS gram
+    FROM (SELECT passage_id, book_id, pub_year,
+                 unnest([pieces[i:i + n - 1] FOR i IN range(1, len(pieces) - n + 2)]) AS gram
           FROM (SELECT *, {tokens("text")} AS pieces, unnest([1, 2, 3]) AS n FROM passages WHERE pub_year IS NOT NULL))
     GROUP BY ALL"""
 

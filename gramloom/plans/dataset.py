@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from gramloom.operators.counts import NgramCounts, count_ngrams
 from gramloom.operators.model import probabilities
 from gramloom.operators.records import LAST_FIELD, LineFormat, of_order, parse_lines
+from gramloom.operators.tuning import spread_if_small
 from gramloom.operators.words import WordFilter
-from gramloom.sources.tables import read_table, spread_if_small
+from gramloom.sources.tables import read_table
 
 
 class Dataset:

@@ -69,7 +69,8 @@ def counts(source: str = "accepted", corpus: str = "0") -> str:
     """``counts`` of the ``ngram`` and ``ngram_count`` of ``source``, apart for each non-null ``corpus``."""
     return f"""
     counts AS (
-        SELECT *, string_split(ngram, ' ') AS words, len(words)::INT AS n, words[1] AS w1, words[2] AS w2, words[3] AS w3
+        SELECT *, string_split(ngram, ' ') AS words, len(words)::INT AS n,
+               words[1] AS w1, words[2] AS w2, words[3] AS w3
         FROM (SELECT {corpus} AS corpus, ngram, sum(ngram_count)::BIGINT AS total, count(*) AS line_count
               FROM {source} GROUP BY ALL)
         WHERE corpus IS NOT NULL),
@@ -104,7 +105,7 @@ MODEL = f"{COUNTS}, {MODEL_OF_COUNTS}"
 TOKENS = f"""
     tokens AS (
         SELECT *, {is_good("token")} AS good
-        FROM (SELECT passage_id, book_id, pub_year, unnest(pieces) AS token, generate_subscripts(pieces, 1)::INT AS position
+        FROM (SELECT passage_id, pub_year, unnest(pieces) AS token, generate_subscripts(pieces, 1)::INT AS position
               FROM (SELECT *, {tokens("text")} AS pieces FROM passages))),
     windows AS (
         SELECT 0 AS corpus, a.passage_id, a.pub_year, a.position, a.token AS w1, b.token AS w2, c.token AS w3
@@ -115,6 +116,16 @@ TOKENS = f"""
 
 SCORED_WINDOWS = f"{COUNTS}, {TOKENS}, scored AS (SELECT *, {TRIGRAM_SCORE} AS q FROM ({with_six_counts('windows')}))"
 
+COUNT_LINE_ENTRIES = f"""
+    parsed AS (
+        SELECT {tokens(trimmed("fields[1]"))} AS words,
+               [{unsigned("text", "BIGINT")} FOR text IN {tokens(trimmed("fields[2]"))}][1:len(words)] AS numbers
+        FROM (SELECT string_split(rtrim(line, chr(9)), chr(9)) AS fields FROM count_lines)
+        WHERE len(fields) IN (2, 3)),
+    entries AS (
+        SELECT words, max(numbers) AS numbers FROM parsed
+        WHERE len(words) IN (2, 3) AND list_count(numbers) = len(words) GROUP BY words)"""
+
 REQUESTS = "requests AS (SELECT DISTINCT * FROM suggest_requests)"
 
 WINNING_REVISIONS = f"""

@@ -47,7 +47,8 @@ DECADE_CROSS_VALIDATION = f"""
         FROM (SELECT DISTINCT decade AS fold FROM accepted) JOIN accepted ON decade != fold),
     {counts("training", "fold")},
     tested AS (SELECT decade AS corpus, w1, w2, w3, ngram_count FROM accepted WHERE n = 3 AND decade IS NOT NULL)
-    SELECT corpus AS decade, sum(ngram_count)::BIGINT AS weight, sum(if(n3 = 0, ngram_count, 0))::BIGINT AS unseen_weight,
+    SELECT corpus AS decade, sum(ngram_count)::BIGINT AS weight,
+           sum(if(n3 = 0, ngram_count, 0))::BIGINT AS unseen_weight,
            sum(if(q = 0, ngram_count, 0))::BIGINT AS zero_weight,
            exp(-sum(ngram_count * ln(nullif(q, 0))) / nullif(weight - zero_weight, 0)) AS perplexity
     FROM (SELECT *, {TRIGRAM_SCORE} AS q FROM ({with_six_counts("tested")})) GROUP BY corpus"""
@@ -55,7 +56,8 @@ DECADE_CROSS_VALIDATION = f"""
 SUGGESTION_ACCURACY = f"""
     WITH {MODEL}, {REQUESTS}
     SELECT make_timestamp(epoch_us(requested_at))::DATE AS day, count(*) AS requests, count(best.w3) AS covered,
-           count(*) FILTER (m.rank = 1) AS top1, count(*) FILTER (m.rank <= 5) AS top5, avg(coalesce(1 / m.rank, 0)) AS mrr
+           count(*) FILTER (m.rank = 1) AS top1, count(*) FILTER (m.rank <= 5) AS top5,
+           avg(coalesce(1 / m.rank, 0)) AS mrr
     FROM requests r
     LEFT JOIN model m ON m.w1 = r.w1 AND m.w2 = r.w2 AND m.w3 = r.chosen
     LEFT JOIN (SELECT * FROM model WHERE rank = 1) best ON best.w1 = r.w1 AND best.w2 = r.w2

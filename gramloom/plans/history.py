@@ -32,7 +32,9 @@ def decade_collocations(spark: SparkSession, data_dir: str, k: int = 100, min_co
     return trends.collocations(Dataset(spark, data_dir).counts(1, 2, by=["decade"]), k, min_count)
 
 
-def continuation_drift(spark: SparkSession, data_dir: str, first_new_year: int = 1950, min_count: int = 10) -> DataFrame:
+def continuation_drift(
+    spark: SparkSession, data_dir: str, first_new_year: int = 1950, min_count: int = 10
+) -> DataFrame:
     """Find contexts whose next words changed between older and newer books."""
     data = Dataset(spark, data_dir)
     return trends.drifting_contexts(data.records(), data.words, first_new_year, min_count)

@@ -4,17 +4,21 @@ from gramloom.plans.dataset_sql import DECADE_COUNTS, MODEL_OF_COUNTS, RECORDS,
 
 _YEARLY = f"""{RECORDS},
     yearly AS (
-        SELECT ngram, n, pub_year, sum(ngram_count)::BIGINT AS total FROM accepted WHERE pub_year IS NOT NULL GROUP BY ALL)"""
+        SELECT ngram, n, pub_year, sum(ngram_count)::BIGINT AS total
+        FROM accepted WHERE pub_year IS NOT NULL GROUP BY ALL)"""
 
 YEARLY_NGRAM_FREQUENCY = f"""
     WITH {_YEARLY}
     SELECT ngram, pub_year, total, share,
-           sum(share) OVER (PARTITION BY ngram ORDER BY pub_year RANGE BETWEEN 3 PRECEDING AND 3 FOLLOWING) / 7 AS smoothed
+           sum(share) OVER (PARTITION BY ngram ORDER BY pub_year RANGE BETWEEN 3 PRECEDING AND 3 FOLLOWING) / 7
+               AS smoothed
     FROM (SELECT *, {ratio("total", "sum(total) OVER (PARTITION BY n, pub_year)")} AS share FROM yearly)"""
 
 NGRAM_LIFESPANS = f"""
     WITH {_YEARLY},
-    active AS (SELECT *, pub_year - row_number() OVER (PARTITION BY ngram ORDER BY pub_year) AS run FROM yearly WHERE total > 0)
+    active AS (
+        SELECT *, pub_year - row_number() OVER (PARTITION BY ngram ORDER BY pub_year) AS run
+        FROM yearly WHERE total > 0)
     SELECT ngram, min(pub_year) AS first_year, max(pub_year) AS last_year, count(*)::INT AS active_years,
            first(pub_year ORDER BY total DESC, pub_year) AS peak_year, max(run_length)::INT AS longest_run
     FROM (SELECT *, count(*) OVER (PARTITION BY ngram, run) AS run_length FROM active) GROUP BY ngram"""
@@ -50,7 +54,8 @@ DECADE_COLLOCATIONS = f"""
 CONTINUATION_DRIFT = f"""
     WITH {RECORDS},
     periods AS (
-        SELECT w1, w2, w3, sum(if(pub_year < 1950, ngram_count, 0)) AS older, sum(if(pub_year >= 1950, ngram_count, 0)) AS newer
+        SELECT w1, w2, w3, sum(if(pub_year < 1950, ngram_count, 0)) AS older,
+               sum(if(pub_year >= 1950, ngram_count, 0)) AS newer
         FROM accepted WHERE n = 3 AND pub_year IS NOT NULL GROUP BY ALL),
     contexts AS (
         SELECT w1, w2, sum(older)::BIGINT AS old_total, sum(newer)::BIGINT AS new_total

@@ -32,7 +32,8 @@ SIMILAR_WORDS = f"""
 SIMILAR_WORD_PAIRS = f"""
     WITH {COUNTS},
     members AS (
-        SELECT w1 AS word, w2 AS follower, count(*) OVER (PARTITION BY w1) AS size FROM counts WHERE n = 2 QUALIFY size >= 5)
+        SELECT w1 AS word, w2 AS follower, count(*) OVER (PARTITION BY w1) AS size
+        FROM counts WHERE n = 2 QUALIFY size >= 5)
     SELECT a.word AS word_a, b.word AS word_b, count(*) / (a.size + b.size - count(*)) AS jaccard
     FROM members a JOIN members b ON a.follower = b.follower AND a.word < b.word
     GROUP BY a.word, b.word, a.size, b.size HAVING 5 * count(*) >= 2 * (a.size + b.size - count(*))"""

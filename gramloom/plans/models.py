@@ -34,11 +34,23 @@ def trigram_model_drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.ranked_model(Dataset(spark, data_dir).counts(), drop_missing=True)
 
 
-def trigram_model_by_occurrences(spark: SparkSession, data_dir: str, count_field: int = 3, field_count: int = 5) -> DataFrame:
+def trigram_model_by_occurrences(
+    spark: SparkSession, data_dir: str, count_field: int = 3, field_count: int = 5
+) -> DataFrame:
     """The ranked model from a chosen field of the raw lines; by default the occurrences instead of the books."""
     return model.ranked_model(Dataset(spark, data_dir, LineFormat(count_field, field_count)).counts())
 
 
+def one_trigram_per_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first rule of the sparse model alone: of the trigrams with one ending, keep the bytewise first."""
+    return model.first_per_suffix(Dataset(spark, data_dir).model())
+
+
+def one_trigram_per_tie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The second rule of the sparse model alone: of a context's equally likely words, keep the bytewise first."""
+    return model.collapse_ties(Dataset(spark, data_dir).model())
+
+
 def trigram_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each probability by its six counts, two weights and three relative frequencies."""
     return model.explain_probabilities(Dataset(spark, data_dir).counts())
@@ -70,7 +82,9 @@ def kneser_ney_model(spark: SparkSession, data_dir: str, discount: float = 0.75)
     return smoothing.kneser_ney(Dataset(spark, data_dir).counts(3), discount)
 
 
-def pruned_trigram_model(spark: SparkSession, data_dir: str, output: str | None = None, min_gain: float = 5.0) -> DataFrame:
+def pruned_trigram_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, min_gain: float = 5.0
+) -> DataFrame:
     """Store only the trigrams that add much over the bigram estimate, and report how many those are."""
     folder = output_folder(spark, output)
     gains = materialize(smoothing.gain_over_bigrams(Dataset(spark, data_dir).counts()))

@@ -19,12 +19,20 @@ TRIGRAM_MODEL = f"WITH {MODEL} {_RANKED}"
 
 TRIGRAM_MODEL_DROP_MISSING = f"WITH {MODEL} {_RANKED} WHERE has_context"
 
-TRIGRAM_MODEL_BY_OCCURRENCES = f"WITH {records('if(len(fields) = 5, fields[3], NULL)')}, {counts()}, {MODEL_OF_COUNTS} {_RANKED}"
+TRIGRAM_MODEL_BY_OCCURRENCES = f"""
+    WITH {records("if(len(fields) = 5, fields[3], NULL)")}, {counts()}, {MODEL_OF_COUNTS} {_RANKED}"""
 
 DOCUMENT_TRIGRAM_MODEL = f"""
-    WITH {prose_ngrams("(SELECT 1 AS source, text FROM documents)")}, {counts("occurrences")}, {MODEL_OF_COUNTS} {_RANKED}"""
+    WITH {prose_ngrams("(SELECT 1 AS source, text FROM documents)")}, {counts("occurrences")}, {MODEL_OF_COUNTS}
+    {_RANKED}"""
 
-DECADE_TRIGRAM_MODELS = f"WITH {DECADE_COUNTS}, {MODEL_OF_COUNTS} SELECT corpus AS decade, w1, w2, w3, p, rank FROM model"
+DECADE_TRIGRAM_MODELS = f"""
+    WITH {DECADE_COUNTS}, {MODEL_OF_COUNTS} SELECT corpus AS decade, w1, w2, w3, p, rank FROM model"""
+
+ONE_TRIGRAM_PER_SUFFIX = f"""
+    WITH {MODEL} SELECT w1, w2, w3, p FROM model QUALIFY w1 = min(w1) OVER (PARTITION BY w2, w3)"""
+
+ONE_TRIGRAM_PER_TIE = f"WITH {MODEL} SELECT w1, w2, min(w3) AS w3, p FROM model GROUP BY w1, w2, p"
 
 TRIGRAM_COMPONENTS = f"""
     WITH {MODEL}
@@ -67,8 +75,8 @@ PRUNED_TRIGRAM_MODEL = f"""
 
 def _extension_of(below: str, n: int) -> str:
     return f"""
-        SELECT c.ngram, c.n, (c.total - 0.5) / sum(c.total) OVER (PARTITION BY h.ngram) AS p, h.ngram AS history,
-               s.p AS shorter_p
+        SELECT c.ngram, c.n, c.total - 0.5 AS part, sum(c.total) OVER (PARTITION BY h.ngram)::BIGINT AS whole,
+               h.ngram AS history, s.part AS shorter_part, s.whole AS shorter_whole
         FROM counts c JOIN {below} h ON h.ngram = array_to_string(c.words[:-2], ' ')
                       JOIN {below} s ON s.ngram = array_to_string(c.words[2:], ' ')
         WHERE c.n = {n} AND c.total > 0"""
@@ -76,12 +84,15 @@ def _extension_of(below: str, n: int) -> str:
 
 BACKOFF_MODEL = f"""
     WITH {COUNTS},
-    unigrams AS (SELECT ngram, n, total / sum(total) OVER () AS p FROM counts WHERE n = 1 AND total > 0),
+    unigrams AS (
+        SELECT ngram, n, total AS part, sum(total) OVER ()::BIGINT AS whole FROM counts WHERE n = 1 AND total > 0),
     bigrams AS ({_extension_of("unigrams", 2)}),
     trigrams AS ({_extension_of("bigrams", 3)}),
     entries AS (FROM unigrams UNION ALL BY NAME FROM bigrams UNION ALL BY NAME FROM trigrams),
-    weights AS (
-        SELECT history AS ngram, (1 - fsum(p)) / (1 - fsum(shorter_p)) AS backoff
-        FROM entries GROUP BY history HAVING 1 - fsum(shorter_p) >= 1e-9)
-    SELECT ngram, n, p, CASE WHEN n < 3 THEN coalesce(backoff, 1) END AS backoff
-    FROM entries LEFT JOIN weights USING (ngram)"""
+    histories AS (
+        SELECT history AS ngram, (whole - sum(part)) / whole AS spare,
+               (shorter_whole - sum(shorter_part)) / shorter_whole AS shorter_spare
+        FROM entries GROUP BY history, whole, shorter_whole)
+    SELECT ngram, n, part / whole AS p,
+           CASE WHEN n < 3 THEN if(shorter_spare >= 1e-9, spare / shorter_spare, 1) END AS backoff
+    FROM entries LEFT JOIN histories USING (ngram)"""

@@ -21,7 +21,9 @@ def word_pair_report(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
     return model.continuations_of_pairs(data.model(), data.table("word_pairs"), k)
 
 
-def completion_index(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 3, max_prefix: int = 3) -> DataFrame:
+def completion_index(
+    spark: SparkSession, data_dir: str, output: str | None = None, k: int = 3, max_prefix: int = 3
+) -> DataFrame:
     """Store the best words per context and typed prefix, sorted so that a lookup by context reads few row groups."""
     index = materialize(suggestions.prefix_index(Dataset(spark, data_dir).model(), k, max_prefix))
     return write_table(index.orderBy(*model.CONTEXT, "prefix"), f"{output_folder(spark, output)}/completion_index")

@@ -3,7 +3,8 @@
 from gramloom.plans.dataset_sql import COUNTS, MODEL, REQUESTS
 
 TOP_CONTINUATIONS = f"""
-    WITH {MODEL} SELECT w1, w2, rank, w3, p, count(*) OVER (PARTITION BY w1, w2) AS candidates FROM model QUALIFY rank <= 5"""
+    WITH {MODEL}
+    SELECT w1, w2, rank, w3, p, count(*) OVER (PARTITION BY w1, w2) AS candidates FROM model QUALIFY rank <= 5"""
 
 WORD_PAIR_REPORT = f"""
     WITH {MODEL}
@@ -22,7 +23,8 @@ BACKOFF_SUGGESTIONS = f"""
         SELECT request_id, m.w3 AS word, 3 AS level, p AS score
         FROM asked a JOIN model m ON m.w1 = a.w1 AND m.w2 = a.w2 AND starts_with(m.w3, typed)
         UNION ALL
-        SELECT request_id, c.w2, 2, total FROM asked a JOIN counts c ON c.n = 2 AND c.w1 = a.w2 AND starts_with(c.w2, typed)
+        SELECT request_id, c.w2, 2, total
+        FROM asked a JOIN counts c ON c.n = 2 AND c.w1 = a.w2 AND starts_with(c.w2, typed)
         UNION ALL
         SELECT request_id, c.w1, 1, total FROM asked a JOIN counts c ON c.n = 1 AND starts_with(c.w1, typed)),
     highest AS (SELECT request_id, word, max(level) AS level, arg_max(score, level) AS score FROM offers GROUP BY ALL)

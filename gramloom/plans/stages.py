@@ -35,7 +35,9 @@ def _as_text_files(data: Dataset, table: str, *order: str) -> str:
     return path
 
 
-def sparse_trigram_model(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
+def sparse_trigram_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """Run all three stages: one trigram per two-word ending, and equal probabilities of a context collapsed."""
     corpus = _as_sequence_files(Dataset(spark, data_dir), strict)
     folders = stages.run_all_stages(spark, corpus, output_folder(spark, output))
@@ -66,7 +68,8 @@ def probability_stage_capped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every trigram of the stored count lines, capping the unigram share in case the total is stale."""
     data = Dataset(spark, data_dir)
     first = data.table("total_lines").orderBy("line_no").first()
-    model = CountLines(data.texts("count_lines")).probabilities(parse_corpus_total(first and first.line), cap_unigram=True)
+    corpus_total = parse_corpus_total(first.line if first else None)
+    model = CountLines(data.texts("count_lines")).probabilities(corpus_total, cap_unigram=True)
     return model.selectExpr(*WORDS, "p", "n1 > c0 AS capped")
 
 
@@ -75,7 +78,8 @@ def order_stage(spark: SparkSession, data_dir: str, output: str | None = None) -
     lines = _as_text_files(Dataset(spark, data_dir), "probability_lines")
     folders = stages.run_order_stage(spark, lines, output_folder(spark, output))
     ordered = stages.read_probability_lines(spark, folders.ordered).select(*WORDS, "p")
-    return overall_running_totals(ordered, stages.publication_order(), {"position": F.lit(1)}).select("position", *WORDS, "p")
+    numbered = overall_running_totals(ordered, stages.publication_order(), {"position": F.lit(1)})
+    return numbered.select("position", *WORDS, "p")
 
 
 def stage_record_report(spark: SparkSession, data_dir: str) -> DataFrame:

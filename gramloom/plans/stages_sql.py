@@ -2,6 +2,7 @@
 
 from gramloom.plans.dataset_sql import (
     COUNTS,
+    COUNT_LINE_ENTRIES,
     MODEL,
     TRIGRAM_SCORE,
     blend,
@@ -9,7 +10,6 @@ from gramloom.plans.dataset_sql import (
     ratio,
     tokens,
     trimmed,
-    unsigned,
     with_six_counts,
 )
 
@@ -31,18 +31,11 @@ COUNT_STAGE = f"""
     SELECT *, coalesce((SELECT total FROM corpus_totals), 0) AS corpus_total FROM lines"""
 
 _PAIRED_COUNT_LINES = f"""
-    parsed AS (
-        SELECT {tokens(trimmed("fields[1]"))} AS words,
-               [{unsigned("text", "BIGINT")} FOR text IN {tokens(trimmed("fields[2]"))}][1:len(words)] AS numbers
-        FROM (SELECT string_split(rtrim(line, chr(9)), chr(9)) AS fields FROM count_lines)
-        WHERE len(fields) IN (2, 3)),
-    entries AS (
-        SELECT words, max(numbers) AS numbers FROM parsed
-        WHERE len(words) IN (2, 3) AND list_count(numbers) = len(words) GROUP BY words),
+    {COUNT_LINE_ENTRIES},
     paired AS (
         SELECT t.words[3] AS w1, t.words[2] AS w2, t.words[1] AS w3, s.numbers[1] AS n1, s.numbers[2] AS n2,
                t.numbers[1] AS n3, t.numbers[2] AS c1, t.numbers[3] AS c2,
-               coalesce((SELECT nullif({trimmed("line")}, '') FROM total_lines ORDER BY line_no LIMIT 1)::BIGINT, 1) AS c0
+               coalesce((SELECT nullif({trimmed("arg_min(line, line_no)")}, '') FROM total_lines)::BIGINT, 1) AS c0
         FROM entries t JOIN entries s ON s.words = t.words[1:2] WHERE len(t.words) = 3)"""
 
 PROBABILITY_STAGE = f"""

@@ -30,7 +30,8 @@ def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the current corrections from a feed with late, repeated and withdrawing rows."""
     data = Dataset(spark, data_dir)
-    return replay(data.table("ngram_revisions"), CurrentRevisions(spark, output_folder(spark), data.words), "arrived_at")
+    job = CurrentRevisions(spark, output_folder(spark), data.words)
+    return replay(data.table("ngram_revisions"), job, "arrived_at")
 
 
 def stream_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def scratch_path(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the intermediate tables made inside the block at its end, so that a long-running job does not pile them up."""
+    """Free the block's intermediate tables at its end, so that a long-running job does not pile them up."""
     with files.temporary_folder(spark, shared_folder(spark)) as folder:
         token = _scope.set(folder)
         try:

@@ -48,7 +48,8 @@ def parse_count_lines(lines: DataFrame) -> DataFrame:
         F.when(F.size("words") == 3, third).alias("third"),
     )
     complete = F.expr("first IS NOT NULL AND second IS NOT NULL AND (n = 2 OR third IS NOT NULL)")
-    return typed.select("line", "w1", "w2", "w3", F.when(complete, F.struct("first", "second", "third")).alias("values"))
+    values = F.when(complete, F.struct("first", "second", "third"))
+    return typed.select("line", "w1", "w2", "w3", values.alias("values"))
 
 
 def probability_line(p_text: Column) -> Column:
@@ -62,7 +63,8 @@ def parse_probability_lines(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     has_two_fields = F.octet_length(line) - F.octet_length(F.replace(line, F.lit("\t"))) == 1
     parts = trimmed.select(F.when(has_two_fields, tokens(line)).alias("parts"))
-    named = parts.select(*(F.get("parts", index).alias(name) for index, name in enumerate(("w1", "w2", "w3", "p_text"))))
+    names = ("w1", "w2", "w3", "p_text")
+    named = parts.select(*(F.get("parts", index).alias(name) for index, name in enumerate(names)))
     return named.withColumn("p", parse_finite_double(F.col("p_text")))
 
 

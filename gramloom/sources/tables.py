@@ -30,9 +30,6 @@ SCHEMAS = {
     "benchmark": "item_id BIGINT, text STRING",
 }
 
-# Up to this much input per core, a scan may have too few row groups to keep all cores busy.
-SMALL_INPUT_BYTES_PER_CORE = 64 * 2**20
-
 
 def table_path(folder: str, name: str) -> str:
     """Where a data folder keeps a table, as one file or a folder of files."""
@@ -59,10 +56,3 @@ def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Da
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Deal a small scan out to all cores before costly per-row work; a large one is parallel as it is."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores) if size < cores * SMALL_INPUT_BYTES_PER_CORE else rows

@@ -10,6 +10,7 @@ from gramloom.jobs.counting import QUARANTINE_SCHEMA, count_and_quarantine
 from gramloom.operators.counts import COUNTS_SCHEMA, NgramCounts, count_ngrams
 from gramloom.operators.model import best_continuations, probabilities
 from gramloom.operators.records import parse_lines
+from gramloom.operators.tuning import broadcast_if_small
 from gramloom.operators.words import WORDS, WordFilter
 from gramloom.streaming.base import StreamingJob
 
@@ -18,6 +19,10 @@ def _add_counts(rows: DataFrame) -> DataFrame:
     return rows.groupBy("n", *WORDS).agg(F.sum("total").alias("total"))
 
 
+def _add_totals(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("coalesce(sum(c0), 0) AS c0")
+
+
 class RunningCounts(StreamingJob):
     """Keeps the n-gram counts, the corpus total and a quarantine of lines with a bad count."""
 
@@ -25,7 +30,7 @@ class RunningCounts(StreamingJob):
         super().__init__(spark, folder)
         self.words = words
         self.counts = self._table("counts", COUNTS_SCHEMA, _add_counts)
-        self.corpus_total = self._table("corpus_total", "c0 BIGINT", lambda rows: rows.selectExpr("coalesce(sum(c0), 0) AS c0"))
+        self.corpus_total = self._table("corpus_total", "c0 BIGINT", _add_totals)
         self.quarantine = self._table("quarantine", QUARANTINE_SCHEMA)
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
@@ -79,7 +84,7 @@ class FileLoader(StreamingJob):
         return rows.groupBy("ngram").agg(F.sum("total").alias("total"), F.sum("records").alias("records"))
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
-        fresh = rows.join(self.ledger.read(before=batch_id), "source_file", "left_anti")
+        fresh = rows.join(broadcast_if_small(self.ledger.read(before=batch_id)), "source_file", "left_anti")
         counts = count_ngrams(parse_lines(fresh.distinct()), self.words)
         self.counts.apply(batch_id, counts.selectExpr("ngram", "total", "line_count AS records"))
         self.ledger.apply(batch_id, fresh.select("source_file", F.lit(batch_id).cast("bigint").alias("run")).distinct())

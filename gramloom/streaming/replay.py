@@ -26,7 +26,8 @@ def replay(table: DataFrame, job: StreamingJob, arrival: str, deliveries: int =
     """
     spark = table.sparkSession
     pending, inbox = scratch_path(spark), scratch_path(spark)
-    table.withColumn("delivery", delivery_number(table, arrival, deliveries)).write.partitionBy("delivery").parquet(pending)
+    numbered = table.withColumn("delivery", delivery_number(table, arrival, deliveries))
+    numbered.write.partitionBy("delivery").parquet(pending)
     files.make_folder(spark, inbox)
     stream = spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(inbox)
     for delivery in range(deliveries):

@@ -42,7 +42,8 @@ class HourlyCoverage(DeduplicatingJob):
         super().__init__(spark, folder)
         self.contexts = contexts.select(*CONTEXT, F.lit(True).alias("known"))
         self.late_after_minutes = late_after_minutes
-        self.hours = self._table("hours", "hour_start TIMESTAMP, requests BIGINT, covered BIGINT, late BIGINT", self._add)
+        schema = "hour_start TIMESTAMP, requests BIGINT, covered BIGINT, late BIGINT"
+        self.hours = self._table("hours", schema, self._add)
 
     @staticmethod
     def _add(rows: DataFrame) -> DataFrame:
@@ -50,10 +51,11 @@ class HourlyCoverage(DeduplicatingJob):
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
         delay = F.unix_micros("arrived_at") - F.unix_micros("requested_at")
+        is_late = delay > self.late_after_minutes * MICROS_PER_MINUTE
         asked = (
             rows.where("requested_at IS NOT NULL")
             .groupBy(utc_hour(F.col("requested_at")).alias("hour_start"), *CONTEXT)
-            .agg(F.count("*").alias("requests"), F.count_if(delay > self.late_after_minutes * MICROS_PER_MINUTE).alias("late"))
+            .agg(F.count("*").alias("requests"), F.count_if(is_late).alias("late"))
         )
         covered = asked.join(self.contexts, CONTEXT, "left").withColumn("covered", F.expr("IF(known, requests, 0)"))
         self.hours.apply(batch_id, self._add(covered))

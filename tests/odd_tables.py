@@ -27,15 +27,17 @@ START = datetime(2024, 3, 4, 22, tzinfo=UTC)
 
 ODD_LINES = [
     None, "", "\t\t", " ", "אב", "7", "אב\t5", "אב\t1950", "אב\t1950\t\t", "\tאב\t1950\t3", "אב\t1950\t7\t\t",
-    "אב\t1950\t7\t ", " אב בג \t1950\t 2 ", "\x01אב\x00\t1950\t3\r", "אב\t1950\t3\x7f", "אב\n\t1950\t3\n", "אב\nבג\t1950\t3",
+    "אב\t1950\t7\t ", " אב בג \t1950\t 2 ", "\x01אב\x00\t1950\t3\r", "אב\t1950\t3\x7f", "אב\n\t1950\t3\n",
+    "אב\nבג\t1950\t3",
     "אב  בג\t1950\t2", "אב של בג\t1950\t2", "של לא\t1950\t4", "של של\t1950\t5", "של\t1950\tbad", "אב ,\t1950\t2",
     "'\t1950\t2", "\\\t1950\t2", "${x}\t1950\t2", "אב x\t1950\t2", '"אב\t1950\t2', "אב בג גד זח\t1950\tbad",
     "אב בג גד זח\t1950\t2", "אב\t19??\t3", "אב\t 1950\t3", "אב\t\t3", "אב\t19500\t3", "אב\t0007\t3", "אב\t1950\t\t3",
     "אב\t1950\t+4", "אב\t1950\t004", "אב\t1950\t" + "0" * 30 + "4", "אב\t1950\t4.0", "אב\t1950\t-4", "אב\t1950\t-0",
     "אב\t1950\t+", "אב\t1950\t٤", "אב\t1950\t2147483648", "אב\t1950\t" + "9" * 40, "זח\t1960\t2147483647",
     "זח\t1960\t1\t1\t2147483647", "אב\t1950\t3\t2\tbad", "אב\t1950\tbad\t2\t1", "אב\t1950\t9\t3\t2\t1",
-    f"{BYTE_ORDER_MARK}אב\t1950\t2", f"אב{NO_BREAK_SPACE}\t1950\t2", f"א{QAMATS}ב בג\t1950\t2", f"א{BET_WITH_DAGESH}\t1950\t3",
-    f"{ALTERNATIVE_AYIN}ב\t1950\t3", f"{RIGHT_TO_LEFT_MARK} אב\t1950\t3", f"ש{QAMATS}ל\t1950\t3", f"ת{QAMATS}ת\t1950\t0",
+    f"{BYTE_ORDER_MARK}אב\t1950\t2", f"אב{NO_BREAK_SPACE}\t1950\t2", f"א{QAMATS}ב בג\t1950\t2",
+    f"א{BET_WITH_DAGESH}\t1950\t3", f"{ALTERNATIVE_AYIN}ב\t1950\t3", f"{RIGHT_TO_LEFT_MARK} אב\t1950\t3",
+    f"ש{QAMATS}ל\t1950\t3", f"ת{QAMATS}ת\t1950\t0",
     f"{ZERO_WORD}\t1950\t0", "אב בג גד\t1700\t0",
 ]
 
@@ -48,7 +50,8 @@ ODD_COUNT_LINES = [
 
 ODD_PROBABILITY_LINES = [
     None, "", "a b c", "a b\t0.5", "a b c 0.5", "a b c\t\t0.5", "a b c\t0.5\tnote", "\t a b c\t0.5\t", "a b d\t5.0E-1",
-    "a b c\t.25", "a b e\t1.", "a b f\t0,25", "a b g\tn/a", "a b h\tNaN", "a b i\tInfinity", "a b j\t1e999", "a b k\t1d",
+    "a b c\t.25", "a b e\t1.", "a b f\t0,25", "a b g\tn/a", "a b h\tNaN", "a b i\tInfinity", "a b j\t1e999",
+    "a b k\t1d",
     "a b l\t0.0", "a b m\t-0.0", "a b n\t-2", "a b\to 3 extra", "a b p 0.75\tnote", "a b c d\t0.5", "a\x01 b c\t0.5",
     "\U0001f600 b c\t0.5", f"{BET_WITH_DAGESH} b c\t0.5",
 ]
@@ -129,12 +132,13 @@ def _revisions(rng: random.Random) -> list[tuple]:
 
 
 def _passages(rng: random.Random) -> list[tuple]:
-    oddities = ["של", ",", "אב.", f"אב{NO_BREAK_SPACE}בג", "אבה", "בגד", "ד", "אבגד", "גדאבזח", "דהוקרש", LONG_WORD + "אב"]
+    oddities = ["של", ",", "אב.", f"אב{NO_BREAK_SPACE}בג", "אבה", "בגד", "ד"]
+    oddities += ["אבגד", "גדאבזח", "דהוקרש", LONG_WORD + "אב"]
     texts = [None, "", " \n", "אב", "אב בג", "אב\tבג\x0bגד\r\nאב  בג"]
     for _ in range(60):
         pieces = (rng.choice(oddities) if rng.random() < 0.3 else _ngram(rng, 1) for _ in range(rng.randint(3, 7)))
         texts.append(" ".join(pieces))
-    rows = [(number, rng.choice([None, 1, 2]), rng.choice([None, -3, *YEARS]), text) for number, text in enumerate(texts)]
+    rows = [(key, rng.choice([None, 1, 2]), rng.choice([None, -3, *YEARS]), text) for key, text in enumerate(texts)]
     return [*rows, (-5, 3, 1950, None), (-6, 1, 1950, texts[-1])]
 
 
@@ -142,8 +146,11 @@ def _requests(rng: random.Random) -> list[tuple]:
     rows = []
     for request_id in range(-10, 300):
         asked = START + timedelta(minutes=rng.randrange(240))
-        arrived = asked + rng.choice([timedelta(0), timedelta(minutes=10), timedelta(minutes=10, microseconds=1), timedelta(2)])
-        w1, w2, chosen = (rng.choice([None, "", " אב", "של"]) if rng.random() < 0.1 else _ngram(rng, 1) for _ in range(3))
+        arrived = asked + timedelta(seconds=rng.choice([0, 600, 600.000001, 172_800]))
+        w1, w2, chosen = (
+            rng.choice([None, "", " אב", "של"]) if rng.random() < 0.1 else _ngram(rng, 1) for _ in range(3)
+        )
         typed = rng.choice([None, "", "", "א", "אב", "אבגד", "ב", "%", "_", "\\", LONG_WORD, LONG_WORD + "א"])
-        rows.append((request_id, rng.choice([None, 1, 2, 3]), rng.choice([asked] * 9 + [None]), arrived, w1, w2, typed, chosen))
+        device_id, requested_at = rng.choice([None, 1, 2, 3]), rng.choice([asked] * 9 + [None])
+        rows.append((request_id, device_id, requested_at, arrived, w1, w2, typed, chosen))
     return _with_repeats(rng, rows)

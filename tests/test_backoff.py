@@ -46,7 +46,10 @@ def test_arpa_text_holds_the_model(spark, folder, tmp_path):
     assert [lines[0] for lines in sections] == ["\\1-grams:", "\\2-grams:", "\\3-grams:"]
     assert end == ["\\end\\"]
     entries = [(n, line.split("\t")) for n, lines in enumerate(sections, start=1) for line in lines[1:]]
-    parsed = [(fields[1], n, 10 ** float(fields[0]), 10 ** float(fields[2]) if n < 3 else None) for n, fields in entries]
+    parsed = [
+        (ngram, n, 10 ** float(log_p), 10 ** float(*log_backoff) if n < 3 else None)
+        for n, (log_p, ngram, *log_backoff) in entries
+    ]
     assert_same_rows(parsed, rows)
     Decoder(rows).assert_normalised()
 

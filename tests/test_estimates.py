@@ -35,7 +35,8 @@ def test_distinct_counts_are_close_for_any_range_of_decades(spark, corpus, tmp_p
         assert row.distinct_ngrams == distinct(row.n, row.decade, row.decade)
         assert row.cumulative_ngrams == distinct(row.n, 0, row.decade)
     stored = spark.read.parquet(f"{tmp_path}/distinct_sketches")
-    assert dict(sketches.distinct_between(stored, 1900, 1950).collect()) == {n: distinct(n, 1900, 1950) for n in (1, 2, 3)}
+    mid_century = dict(sketches.distinct_between(stored, 1900, 1950).collect())
+    assert mid_century == {n: distinct(n, 1900, 1950) for n in (1, 2, 3)}
 
 
 def assert_heavy_hitters(rows, counts, share):
@@ -59,7 +60,7 @@ def test_heavy_ngrams_are_all_found(spark, corpus):
 def test_heavy_hitters_survive_constant_eviction(spark, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
     rng = random.Random(0)
-    records = [(1, rng.choice("abcde") if rng.random() < 0.3 else str(number), rng.randint(0, 9)) for number in range(8000)]
+    records = [(1, rng.choice("abcde") if rng.random() < 0.3 else str(key), rng.randint(0, 9)) for key in range(8000)]
     counts = Counter()
     for _, ngram, count in records:
         counts[ngram] += count
@@ -79,7 +80,8 @@ def test_quantiles_lie_near_their_positions(spark, corpus):
     assert len(rows) == len(bands) * len(estimates.SERVING_PERCENTS)
     for row in rows:
         values = sorted(bands[row.band])
-        first, last = bisect_left(values, row.estimate * (1 - 1e-12)) + 1, bisect_right(values, row.estimate * (1 + 1e-12))
+        first = bisect_left(values, row.estimate * (1 - 1e-12)) + 1
+        last = bisect_right(values, row.estimate * (1 + 1e-12))
         slack = 0.001 * len(values) + 1
         assert row.trigrams == len(values) and first <= last
         assert first - slack <= len(values) * row.percent / 100 <= last + slack
@@ -93,7 +95,9 @@ def test_sketched_counts_are_never_low_and_rarely_high(spark, corpus, tmp_path):
     allowed = math.ceil(0.00001 * sum(corpus.of_order(3).values()))
     assert min(excesses) >= 0
     assert sum(excess <= allowed for excess in excesses) >= 0.99 * len(rows)
-    assert spark.read.parquet(f"{tmp_path}/count_sketch").columns == ["cell", "cell_total"]
+    stored = spark.read.parquet(f"{tmp_path}/count_sketch")
+    assert stored.columns == ["cell", "cell_total"]
+    assert stored.count() == sketches.CountMin.depth * sketches.CountMin.width
 
 
 def test_a_crowded_sketch_keeps_its_size(spark):

@@ -22,26 +22,28 @@ def test_lines_are_cut_as_python_cuts_them(spark, lines):
     line = F.col("line")
     table = literal_table(spark, [(text,) for text in lines], "line STRING")
 
-    rows = table.select(trim_padding(line), first_field(line), last_field(line), word_count(line), tokens(line)).collect()
+    cut = table.select(trim_padding(line), first_field(line), last_field(line), word_count(line), tokens(line))
 
-    for text, row in zip(lines, rows, strict=True):
-        fields = text.rstrip("\t").split("\t")
-        assert row == (text.strip(PADDING), fields[0], fields[-1], text.count(" ") + 1, re.findall(r"\S+", text, re.ASCII))
+    for text, row in zip(lines, cut.collect(), strict=True):
+        fields, pieces = text.rstrip("\t").split("\t"), re.findall(r"\S+", text, re.ASCII)
+        assert row == (text.strip(PADDING), fields[0], fields[-1], text.count(" ") + 1, pieces)
 
 
 def test_plain_form_yields_the_same_hebrew_as_decomposition(spark):
     texts = [f"א{chr(code)}" for code in range(0x10000) if unicodedata.category(chr(code)) != "Cs"]
     decomposed = {text: re.sub(INVISIBLE_MARKS, "", unicodedata.normalize("NFD", text)) for text in texts}
-    table = literal_table(spark, [(text,) for text in texts], "text STRING").withColumn("plain", plain_form(F.col("text")))
+    table = literal_table(spark, [(text,) for text in texts], "text STRING")
 
-    hebrew = dict(table.where(F.col("plain").rlike(r"\A[א-ת ]+\z")).collect())
+    stripped = table.withColumn("plain", plain_form(F.col("text")))
+    hebrew = dict(stripped.where(F.col("plain").rlike(r"\A[א-ת ]+\z")).collect())
 
     assert hebrew == {text: plain for text, plain in decomposed.items() if re.fullmatch("[א-ת ]+", plain)}
 
 
 def test_fractions_too_close_for_doubles_are_told_apart(spark):
     top = 2**63 - 1
-    fractions = [(top, top - 1), (top - 1, top - 2), (top - 1, top), (top - 2, top - 1), (1, top), (top, 1), (1, 3), (2, 6)]
+    fractions = [(top, top - 1), (top - 1, top - 2), (top - 1, top), (top - 2, top - 1)]
+    fractions += [(1, top), (top, 1), (1, 3), (2, 6)]
     table = literal_table(spark, fractions, "a BIGINT, b BIGINT")
 
     ordered = table.orderBy(exact_fraction_key(F.col("a"), F.col("b")), F.desc("a")).collect()

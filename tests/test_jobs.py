@@ -12,8 +12,8 @@ from gramloom.jobs.counting import BadCountError, RawCorpus
 from gramloom.jobs.importing import import_lines
 from gramloom.jobs.progress import read_progress
 from gramloom.jobs.revising import YearlyCountStore
-from gramloom.plans import corpus as corpus_plans
 from gramloom.plans import history_sql, models, stages_sql
+from gramloom.plans import corpus as corpus_plans
 from gramloom.plans import stages as stage_plans
 from gramloom.plans.dataset import Dataset
 from gramloom.sources.tables import table_path
@@ -165,7 +165,8 @@ def test_pruning_reports_the_sizes_before_and_after(spark, odd_dir, output):
     pruned = models.pruned_trigram_model(spark, odd_dir, output)
 
     before = sum(map(len, Corpus(odd_dir).model.values()))
-    assert json.loads(Path(output, "report.json").read_text()) == {"trigrams_before": before, "trigrams_after": pruned.count()}
+    report = json.loads(Path(output, "report.json").read_text())
+    assert report == {"trigrams_before": before, "trigrams_after": pruned.count()}
 
 
 def test_revisions_merge_in_any_order_and_any_number_of_times(spark, odd_dir, output):

@@ -56,7 +56,8 @@ def test_vectors_reproduce_a_vocabulary_smaller_than_their_size(spark, odd_dir):
     vectors = learning.word_vectors(spark, odd_dir).collect()
 
     scores = np.array([row.as_first for row in vectors]) @ np.array([row.as_second for row in vectors]).T
-    assert scores == pytest.approx(np.log1p([[corpus.count(a.word, b.word) for b in vectors] for a in vectors]), abs=1e-6)
+    counts = [[corpus.count(a.word, b.word) for b in vectors] for a in vectors]
+    assert scores == pytest.approx(np.log1p(counts), abs=1e-6)
 
 
 def mutual_information(bigrams, classes):
@@ -78,7 +79,8 @@ def test_classes_carry_far_more_information_than_arbitrary_ones(spark, corpus, t
     assert set(classes.values()) <= set(range(16))
     assert quality >= 3 * mutual_information(bigrams, {word: index % 16 for index, word in enumerate(sorted(classes))})
     assert report_in(tmp_path) == {"mutual_information": pytest.approx(quality)}
-    assert sum(row.total for row in spark.read.parquet(f"{tmp_path}/class_transitions").collect()) == sum(bigrams.values())
+    transitions = spark.read.parquet(f"{tmp_path}/class_transitions").collect()
+    assert sum(row.total for row in transitions) == sum(bigrams.values())
 
 
 def test_classes_cover_a_vocabulary_of_odd_rows(spark, odd_dir):
@@ -160,7 +162,8 @@ def test_clusters_are_tight_and_settled(spark, request, tables, tmp_path):
 
     rows = learning.usage_curve_clusters(spark, corpus.folder, str(tmp_path)).collect()
 
-    assert_same_rows((row[:2] for row in rows), ((word, use.total()) for word, use in uses.items() if use.total() >= 50))
+    common = [(word, use.total()) for word, use in uses.items() if use.total() >= 50]
+    assert_same_rows((row[:2] for row in rows), common)
     curves = np.array([[uses[row.word][decade] / decade_totals[decade] for decade in decades] for row in rows])
     curves /= curves.sum(axis=1, keepdims=True)
     clusters, own = np.unique([row.cluster for row in rows], return_inverse=True)

@@ -95,6 +95,13 @@ def test_neighbours_are_exactly_one_edit_apart(spark):
     assert_same_rows(found, [pair for pair in product(words, words) if one_edit_apart(*pair)])
 
 
+def test_long_words_are_compared_in_full_and_a_stray_giant_costs_nothing(spark):
+    long, giant = "אב" * 400, "ג" * 2_000_000
+    table = literal_table(spark, [(long,), (long + "ד",), (giant,)], "word STRING")
+
+    assert_same_rows(one_edit_neighbours(table, table).collect(), [(long, long + "ד"), (long + "ד", long)])
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "small_dir"])
 def test_variant_groups_are_the_chains_of_neighbours(spark, request, tables):
     corpus = Corpus(request.getfixturevalue(tables))
@@ -104,7 +111,7 @@ def test_variant_groups_are_the_chains_of_neighbours(spark, request, tables):
             merged = groups[a] | groups[b]
             groups.update(dict.fromkeys(merged, merged))
     expected = [
-        (word, min(group, key=lambda member: (-corpus.count(member), member)), len(group), sum(map(corpus.count, group)))
+        (word, max(sorted(group), key=corpus.count), len(group), sum(map(corpus.count, group)))
         for word, group in groups.items()
     ]
 

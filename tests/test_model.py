@@ -83,7 +83,8 @@ def test_running_text_gives_proper_probabilities_however_it_is_split(spark):
     texts = [(" ".join(rng.choices("abcdef", k=rng.randrange(40))),) for _ in range(30)]
     table = literal_table(spark, texts, "text STRING")
 
-    whole, split = (sorted(ranked_model(NgramCounts.store(count_prose(table.repartition(n)))).collect()) for n in (1, 7))
+    counted_in_parts = (NgramCounts.store(count_prose(table.repartition(parts))) for parts in (1, 7))
+    whole, split = (sorted(ranked_model(counts).collect()) for counts in counted_in_parts)
 
     assert whole == split
     assert all(0 < row.p <= 1 for row in whole)

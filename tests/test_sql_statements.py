@@ -27,8 +27,11 @@ from tests.comparing import assert_matches_sql
 
 STATEMENTS = {
     audits.context_probability_mass: audits_sql.CONTEXT_PROBABILITY_MASS,
+    audits.count_line_conflicts: audits_sql.COUNT_LINE_CONFLICTS,
     audits.count_order_violations: audits_sql.COUNT_ORDER_VIOLATIONS,
     audits.line_rejection_report: audits_sql.LINE_REJECTION_REPORT,
+    audits.line_verdicts: audits_sql.LINE_VERDICTS,
+    audits.local_aggregation_report: audits_sql.LOCAL_AGGREGATION_REPORT,
     audits.missing_subgrams: audits_sql.MISSING_SUBGRAMS,
     audits.pointed_word_recovery: audits_sql.POINTED_WORD_RECOVERY,
     audits.repeated_record_report: audits_sql.REPEATED_RECORD_REPORT,
@@ -36,6 +39,7 @@ STATEMENTS = {
     audits.stop_word_candidates: audits_sql.STOP_WORD_CANDIDATES,
     audits.stop_word_impact: audits_sql.STOP_WORD_IMPACT,
     audits.strict_count_check: audits_sql.STRICT_COUNT_CHECK,
+    corpus.corpus_total: corpus_sql.CORPUS_TOTAL,
     corpus.encoded_ngram_counts: corpus_sql.ENCODED_NGRAM_COUNTS,
     corpus.ngram_counts: corpus_sql.NGRAM_COUNTS,
     corpus.ngram_file_import: corpus_sql.NGRAM_FILE_IMPORT,
@@ -64,6 +68,8 @@ STATEMENTS = {
     models.document_trigram_model: models_sql.DOCUMENT_TRIGRAM_MODEL,
     models.good_turing_counts: models_sql.GOOD_TURING_COUNTS,
     models.kneser_ney_model: models_sql.KNESER_NEY_MODEL,
+    models.one_trigram_per_suffix: models_sql.ONE_TRIGRAM_PER_SUFFIX,
+    models.one_trigram_per_tie: models_sql.ONE_TRIGRAM_PER_TIE,
     models.pruned_trigram_model: models_sql.PRUNED_TRIGRAM_MODEL,
     models.ranked_continuations: models_sql.TRIGRAM_MODEL,
     models.trigram_components: models_sql.TRIGRAM_COMPONENTS,

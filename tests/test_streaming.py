@@ -24,7 +24,8 @@ from tests.odd_tables import START
 
 DISTINCT_RECORD_COUNTS = f"""
     WITH {RECORDS}
-    SELECT ngram, sum(ngram_count)::BIGINT AS total, count(*) AS records FROM (SELECT DISTINCT * FROM accepted) GROUP BY ngram"""
+    SELECT ngram, sum(ngram_count)::BIGINT AS total, count(*) AS records
+    FROM (SELECT DISTINCT * FROM accepted) GROUP BY ngram"""
 
 
 class Inbox:
@@ -110,17 +111,19 @@ def test_a_file_counts_once_through_redelivery_and_a_stop(spark, data, tmp_path,
     assert sorted(job.ledger.read().collect()) == sorted((source, int(source >= "2")) for source in sources)
 
 
-FEEDS = {
-    "revisions": ("ngram_revisions", CurrentRevisions, lambda data: [data.words], streams_sql.CURRENT_REVISIONS),
-    "answers": ("suggest_requests", Suggester, lambda data: [materialize(data.model())], streams_sql.ANSWERED_REQUESTS),
-    "hours": ("suggest_requests", HourlyCoverage, lambda data: [known_contexts(data.counts())], streams_sql.HOURLY_COVERAGE),
-    "trigrams": ("suggest_requests", NewTrigrams, lambda data: [data.counts().of(*WORDS), data.words], streams_sql.NEW_TRIGRAMS),
+# Each job with what it is given besides its folder, and the statement of its final table.
+DEDUPLICATING_JOBS = {
+    CurrentRevisions: (lambda data: [data.words], streams_sql.CURRENT_REVISIONS),
+    Suggester: (lambda data: [materialize(data.model())], streams_sql.ANSWERED_REQUESTS),
+    HourlyCoverage: (lambda data: [known_contexts(data.counts())], streams_sql.HOURLY_COVERAGE),
+    NewTrigrams: (lambda data: [data.counts().of(*WORDS), data.words], streams_sql.NEW_TRIGRAMS),
 }
 
 
-@pytest.mark.parametrize("feed", FEEDS)
-def test_late_and_repeated_rows_count_once_through_a_stop(spark, data, tmp_path, crash, feed):
-    table, job_type, arguments, statement = FEEDS[feed]
+@pytest.mark.parametrize("job_type", DEDUPLICATING_JOBS)
+def test_late_and_repeated_rows_count_once_through_a_stop(spark, data, tmp_path, crash, job_type):
+    arguments, statement = DEDUPLICATING_JOBS[job_type]
+    table = "ngram_revisions" if job_type is CurrentRevisions else "suggest_requests"
     rows, inbox = data.table(table), Inbox(spark, tmp_path, table)
     job = job_type(spark, f"{tmp_path}/job", *arguments(data))
 
