@@ -15,14 +15,14 @@ LATIN_WORD = "[a-zà-öø-ÿ]+"
 def trim_padding(text: Column) -> Column:
     """Strip padding from both ends.
 
-    Trimming a set of characters is slow and few values need it, so the two ends are tested first.
+    Trimming a set of characters is slow and few values need it, so the first and last byte are tested beforehand.
     """
-    unpadded = (text >= "!") & (F.substring(text, -1, 1) >= "!")
+    unpadded = (text >= "!") & (F.substring(text.cast("binary"), -1, 1) >= F.lit(b"!"))
     return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(PADDING)))
 
 
 def _without_trailing_tabs(line: Column) -> Column:
-    return F.when(line.endswith("\t"), F.rtrim(line, F.lit("\t"))).otherwise(line)
+    return F.when(line.endswith("\t"), F.regexp_replace(line, r"(?<!\t)\t++\z", "")).otherwise(line)
 
 
 def tab_fields(line: Column) -> Column:

@@ -1,42 +1,54 @@
 """Hadoop SequenceFiles of (long, text) records, the form in which n-gram corpora are published.
 
 Spark has no DataFrame source for them, and ``SparkContext.sequenceFile`` would pickle every record through a
-Python worker. These functions make the calls that a Java or Scala job would make, so the records stay in the JVM.
+Python worker. These functions make the calls that a Scala job would make, so the records stay in the JVM.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
-def read_sequence_files(spark: SparkSession, *paths: str) -> DataFrame:
-    """Read files or folders as one input of ``record_no``, ``source_file`` (the file's path) and ``line``."""
-    jvm = spark._jvm
-    text = jvm.java.lang.Class.forName("org.apache.hadoop.io.Text")
-    input_format = jvm.java.lang.Class.forName("org.apache.hadoop.mapred.SequenceFileAsTextInputFormat")
-    encoders = jvm.org.apache.spark.sql.Encoders
-    records = spark._jsc.hadoopFile(",".join(paths), input_format, text, text, spark.sparkContext.defaultParallelism)
-    pairs = spark._jsparkSession.createDataset(records.rdd(), encoders.tuple(encoders.bean(text), encoders.bean(text)))
-    return DataFrame(pairs.toDF(), spark).select(
-        _content("_1").cast("bigint").alias("record_no"),
-        F.input_file_name().alias("source_file"),
-        _content("_2").alias("line"),
-    )
+def _encoders(spark: SparkSession):
+    """The JVM encoders of a record's key, of its value, and of the pair."""
+    encoders = spark._jvm.org.apache.spark.sql.Encoders
+    key, value = encoders.LONG(), encoders.STRING()
+    return key, value, encoders.tuple(key, value)
 
 
-def _content(text: str) -> Column:
-    """Hadoop reuses the buffer of a ``Text``, so only its first ``length`` bytes belong to the record."""
-    return F.substring(f"{text}.bytes", 1, F.col(f"{text}.length")).cast("string")
+def read_sequence_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """Read files or folders as one input of ``record_no``, ``source_file`` (the file's path) and ``line``.
+
+    In Scala: ``sc.sequenceFile[Long, String](paths).toDF``.
+    """
+    key, value, pair = _encoders(spark)
+    converters = spark._jvm.org.apache.spark.WritableConverter
+    records = spark._jsc.sc().sequenceFile(
+        ",".join(paths),
+        spark.sparkContext.defaultParallelism,
+        key.clsTag(),
+        value.clsTag(),
+        converters.longWritableConverterFn(),
+        converters.stringWritableConverterFn(),
+    )
+    pairs = DataFrame(spark._jsparkSession.createDataset(records, pair).toDF(), spark)
+    return pairs.selectExpr("_1 AS record_no", "input_file_name() AS source_file", "_2 AS line")
 
 
 def write_sequence_files(lines: DataFrame, path: str) -> None:
-    """Write ``record_no`` and ``line`` into a new folder, one file per partition. Null lines have no record."""
-    spark_api = lines.sparkSession._jvm.org.apache.spark
-    key, value = spark_api.sql.Encoders.LONG(), spark_api.sql.Encoders.STRING()
+    """Write ``record_no`` and ``line`` into a new folder, one file per partition. Null lines have no record.
+
+    In Scala: ``lines.as[(Long, String)].rdd.saveAsSequenceFile(path)``.
+    """
+    jvm = lines.sparkSession._jvm
+    key, value, pair = _encoders(lines.sparkSession)
     present = lines.where("line IS NOT NULL").select("record_no", "line")
-    records = getattr(present._jdf, "as")(spark_api.sql.Encoders.tuple(key, value)).rdd()
-    writables = spark_api.WritableFactory
-    spark_api.rdd.RDD.rddToSequenceFileRDDFunctions(
-        records, key.clsTag(), value.clsTag(), writables.longWritableFactory(), writables.stringWritableFactory()
-    ).saveAsSequenceFile(path, lines.sparkSession._jvm.scala.Option.empty())
+    factories = jvm.org.apache.spark.WritableFactory
+    records = jvm.org.apache.spark.rdd.RDD.rddToSequenceFileRDDFunctions(
+        getattr(present._jdf, "as")(pair).rdd(),
+        key.clsTag(),
+        value.clsTag(),
+        factories.longWritableFactory(),
+        factories.stringWritableFactory(),
+    )
+    records.saveAsSequenceFile(path, jvm.scala.Option.empty())
