@@ -24,7 +24,7 @@ def split_words(rows: DataFrame) -> DataFrame:
     """Add the number of words ``n`` of ``ngram`` and the words ``w1``, ``w2``, ``w3``, null beyond ``n``."""
     split = rows.withColumn("_words", F.split("ngram", " "))
     words = (f"get(_words, {index}) AS {name}" for index, name in enumerate(WORDS))
-    return split.selectExpr("*", "size(_words) AS n", *words).drop("_words")
+    return split.selectExpr("*", "array_size(_words) AS n", *words).drop("_words")
 
 
 @dataclass(frozen=True, eq=False)

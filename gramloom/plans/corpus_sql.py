@@ -1,6 +1,6 @@
 """What the queries of :mod:`gramloom.plans.corpus` return, in SQL."""
 
-from gramloom.plans.dataset_sql import COUNTS, RECORDS, prose_ngrams, tokens
+from gramloom.plans.dataset_sql import COUNTS, RECORDS, grams, prose_ngrams, tokens
 
 NGRAM_FILE_IMPORT = f"WITH {RECORDS} SELECT source_file, record_no, n, w1, w2, w3, pub_year, ngram_count FROM accepted"
 
@@ -23,13 +23,13 @@ TEXT_NGRAM_COUNTS = f"""
     SELECT ngram, len(string_split(ngram, ' '))::INT AS n, count(*) AS total, count(DISTINCT source)::INT AS sources
     FROM occurrences GROUP BY ngram"""
 
+_DATED_PASSAGES = f"""
+    SELECT passage_id, book_id, pub_year, {tokens("text")} AS pieces FROM passages WHERE pub_year IS NOT NULL"""
+
 PASSAGE_NGRAM_RECORDS = f"""
     SELECT array_to_string(gram, ' ') AS ngram, pub_year, count(*) AS occurrences, count(DISTINCT passage_id) AS pages,
            count(DISTINCT book_id) AS books
-    FROM (SELECT passage_id, book_id, pub_year,
-                 unnest([pieces[i:i + n - 1] FOR i IN range(1, len(pieces) - n + 2)]) AS gram
-          FROM (SELECT *, {tokens("text")} AS pieces, unnest([1, 2, 3]) AS n FROM passages WHERE pub_year IS NOT NULL))
-    GROUP BY ALL"""
+    FROM ({grams(_DATED_PASSAGES)}) GROUP BY ALL"""
 
 _VOCABULARY = """
     vocabulary AS (

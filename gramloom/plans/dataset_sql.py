@@ -135,12 +135,19 @@ WINNING_REVISIONS = f"""
         QUALIFY row_number() OVER (PARTITION BY ngram, pub_year ORDER BY issued_at DESC, revision_id DESC) = 1)"""
 
 
+def grams(tokenised: str) -> str:
+    """A query with one list ``gram`` per run of one to three of the ``pieces`` of ``tokenised``."""
+    return f"""SELECT * EXCLUDE (ahead, n), [ahead[1], ahead[2], ahead[3]][:n] AS gram
+               FROM (SELECT *, unnest([1, 2, 3]) AS n
+                     FROM (SELECT * EXCLUDE pieces, unnest(list_zip(pieces, pieces[2:], pieces[3:])) AS ahead
+                           FROM ({tokenised})))
+               WHERE list_count(gram) = n"""
+
+
 def prose_ngrams(texts: str) -> str:
     """``occurrences``, one per n-gram position in the ``text`` of ``texts``, which also has a ``source``."""
+    tokenised = f"SELECT source, regexp_extract_all(lower(text), '[a-zà-öø-ÿ]+') AS pieces FROM {texts}"
     return f"""
     occurrences AS (
-        SELECT source, array_to_string(gram, ' ') AS ngram, 1 AS ngram_count
-        FROM (SELECT source, unnest([pieces[i:i + n - 1] FOR i IN range(1, len(pieces) - n + 2)]) AS gram
-              FROM (SELECT source, regexp_extract_all(lower(text), '[a-zà-öø-ÿ]+') AS pieces, unnest([1, 2, 3]) AS n
-                    FROM {texts}))
+        SELECT source, array_to_string(gram, ' ') AS ngram, 1 AS ngram_count FROM ({grams(tokenised)})
         WHERE NOT list_has_any(gram, ['the', 'of', 'and', 'de', 'la', 'der']))"""

@@ -1,11 +1,13 @@
 """Parquet tables that change in numbered, all-or-nothing steps.
 
-Each version's files go to a folder of their own and become visible when an empty marker file follows them.
-A writer that stops in between leaves the last complete table readable. There is one writer at a time.
+Every attempt at a version writes to a new folder, which becomes visible when an empty marker of its name follows.
+A writer that stops in between leaves the last complete table readable. Nothing is ever overwritten or deleted.
+There is one writer at a time.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -17,6 +19,11 @@ from gramloom.sources.tables import literal_table
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
 
+def _version_of(name: str) -> int:
+    """Folders and markers are named ``<version>.<attempt>.<kind>``, so that they sort by version."""
+    return int(name.partition(".")[0])
+
+
 @dataclass(frozen=True, eq=False)
 class VersionedTable:
     """A table that is its last snapshot plus the changes since.
@@ -34,7 +41,7 @@ class VersionedTable:
 
     def next_version(self) -> int:
         """The number after the last committed one."""
-        return max(self._commits(), default=-1) + 1
+        return max(map(_version_of, self._names("commits")), default=-1) + 1
 
     def apply(self, version: int, changes: DataFrame) -> None:
         """Merge ``changes`` in as ``version``. A version that is already committed is left as it is."""
@@ -54,27 +61,29 @@ class VersionedTable:
         return self.merge(rows) if self.merge else rows
 
     def superseded_folders(self) -> list[str]:
-        """Folders that new readers no longer need. They are left in place for readers that are still running."""
-        return [self._folder(version) for version in sorted(self._commits().keys() - self._layers())]
+        """Folders of old versions and failed attempts. They are left in place for readers that are still running."""
+        live, upcoming = self._layers(), self.next_version()
+        unused = (name for name in self._names("data") if name not in live and _version_of(name) < upcoming)
+        return [self._folder(name) for name in unused]
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/data/{version:010d}"
+    def _folder(self, name: str) -> str:
+        return f"{self.path}/data/{name}"
 
-    def _commits(self) -> dict[int, str]:
-        markers = (name.split(".") for name in files.list_names(self.spark, f"{self.path}/commits"))
-        return {int(version): kind for version, kind in markers}
+    def _names(self, part: str) -> list[str]:
+        return files.list_names(self.spark, f"{self.path}/{part}")
 
-    def _layers(self, before: int | None = None) -> list[int]:
-        commits = {version: kind for version, kind in self._commits().items() if before is None or version < before}
-        last_snapshot = max((version for version, kind in commits.items() if kind == _SNAPSHOT), default=0)
-        return [version for version in commits if version >= last_snapshot]
+    def _layers(self, before: int | None = None) -> list[str]:
+        commits = [name for name in self._names("commits") if before is None or _version_of(name) < before]
+        last_snapshot = max((index for index, name in enumerate(commits) if name.endswith(_SNAPSHOT)), default=0)
+        return commits[last_snapshot:]
 
-    def _scan(self, versions: list[int]) -> DataFrame:
-        if not versions:
+    def _scan(self, layers: list[str]) -> DataFrame:
+        if not layers:
             return literal_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, versions))
+        return self.spark.read.schema(self.schema).parquet(*map(self._folder, layers))
 
     def _commit(self, version: int, rows: DataFrame, kind: str) -> None:
         if version >= self.next_version():
-            rows.write.mode("overwrite").parquet(self._folder(version))
-            files.write_side_file(self.spark, f"{self.path}/commits/{version:010d}.{kind}", "")
+            name = f"{version:010d}.{uuid.uuid4().hex}.{kind}"
+            rows.write.parquet(self._folder(name))
+            files.write_side_file(self.spark, f"{self.path}/commits/{name}", "")
