@@ -1,4 +1,4 @@
-"""Iterative graph algorithms. Every iteration is stored, so a lost executor costs one iteration at most."""
+"""Iterative graph algorithms. Their state is stored as they go, so a lost executor costs a few iterations at most."""
 
 from __future__ import annotations
 
@@ -6,43 +6,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gramloom.operators.groups import aggregate_groups, hot_group_rows, with_group_totals
+from gramloom.operators.tuning import tasks_for
 from gramloom.sources.scratch import materialize
 
+_ITERATIONS_PER_JOB = 4
+
+# The id of the extra node that stands for all nodes at once.
+_EVERYONE = -1
+
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The ``score`` of every ``node`` for ``edges`` of ``source``, ``target`` and positive ``weight``.
 
-    Nodes without outgoing edges hand their score to all nodes alike, so the scores always add up to 1.
-    The edges are partitioned once, those of a hub in several blocks. After that only scores travel.
+    Random jumps, and nodes without outgoing edges, give all nodes the same amount. That even part of the scores is
+    held by one extra node, so an iteration needs no global sum: it is one join and one aggregation. The edges are
+    partitioned once, those of a hub in several blocks, and after that only scores travel.
     """
-    blocks = F.ceil(F.count("*") / hot_group_rows(edges.sparkSession)).alias("blocks")
-    weighted = with_group_totals(edges, ["source"], F.sum("weight").alias("outgoing"), blocks)
-    stored = materialize(weighted.selectExpr("source AS node", "target", "weight / outgoing AS chance", "blocks"))
-    ends = stored.selectExpr("stack(2, node, blocks, target, 0L) AS (node, blocks)")
-    nodes = materialize(ends.groupBy("node").agg(F.max("blocks").alias("blocks")))
-    even_share = 1 / max(nodes.count(), 1)
-    steps = stored.selectExpr("node", "pmod(xxhash64(target), blocks) AS block", "target", "chance")
-    steps = steps.repartition("node", "block").persist()
+    spark, block_rows = edges.sparkSession, hot_group_rows(edges.sparkSession)
+    nodes = materialize(_numbered_nodes(edges, block_rows))
+    size = max(nodes.count(), 1)
+    everyone = f"named_struct('id', {_EVERYONE}L, 'blocks', {size // block_rows + 1}L)"
+    moves = _moves(edges, nodes, everyone, size).repartition(tasks_for(edges), "id", "block").persist()
+    jump = F.when(F.col("place.id") == _EVERYONE, (1 - damping) / size).otherwise(0.0)
+    held = spark.range(1, numPartitions=1).select(F.expr(everyone).alias("place"), F.lit(1 / size).alias("amount"))
     try:
-        scores = nodes.withColumn("score", F.lit(even_share))
-        for _ in range(iterations):
-            scores = materialize(_walk_one_step(scores, steps, even_share, damping))
+        for iteration in range(1, iterations + 1):
+            leaving = held.selectExpr("place.id", "explode(sequence(0, place.blocks - 1)) AS block", "amount")
+            arriving = moves.join(leaving.hint("shuffle_hash"), ["id", "block"]).groupBy("place")
+            held = arriving.agg((jump + damping * F.expr("sum(amount * chance)")).alias("amount"))
+            if iteration % _ITERATIONS_PER_JOB == 0 or iteration == iterations:
+                held = materialize(held)
     finally:
-        steps.unpersist()
-    return scores.select("node", "score")
-
-
-def _walk_one_step(scores: DataFrame, steps: DataFrame, even_share: float, damping: float) -> DataFrame:
-    leaving = scores.where("blocks > 0").selectExpr("node", "score", "explode(sequence(0, blocks - 1)) AS block")
-    flows = steps.join(leaving.hint("shuffle_hash"), ["node", "block"]).selectExpr("target", "0L", "score * chance")
-    stranded = scores.where("blocks = 0").selectExpr("coalesce(sum(score), 0)").scalar()
-    score = (1 - damping) * even_share + damping * (F.col("inflow") + stranded * even_share)
-    return (
-        scores.selectExpr("node", "blocks", "0D AS flow")
-        .union(flows)
-        .groupBy("node")
-        .agg(F.expr("max(blocks) AS blocks"), F.expr("sum(flow) AS inflow"))
-        .select("node", "blocks", score.alias("score"))
+        moves.unpersist()
+    even_part = held.where(F.col("place.id") == _EVERYONE).agg(F.sum("amount")).scalar()
+    score = even_part + F.coalesce("amount", F.lit(0.0))
+    return nodes.join(held, "place", "left").select("node", score.alias("score"))
+
+
+def _numbered_nodes(edges: DataFrame, block_rows: int) -> DataFrame:
+    """Each ``node`` with its ``outgoing`` weight and its ``place``: an ``id`` and its number of edge ``blocks``."""
+    ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
+    degrees = ends.groupBy("node").agg(F.sum("weight").alias("outgoing"), F.count("weight").alias("degree"))
+    place = f"struct(monotonically_increasing_id() AS id, degree DIV {block_rows} + 1 AS blocks) AS place"
+    return degrees.selectExpr("node", "outgoing", place)
+
+
+def _moves(edges: DataFrame, nodes: DataFrame, everyone: str, size: int) -> DataFrame:
+    """The ``chance`` of going from a ``block`` of the node ``id`` to a ``place``.
+
+    Dead ends lead to the extra node, whose own moves are those of all nodes together. Its idle move to itself keeps
+    it in play in a graph without dead ends.
+    """
+    sources = nodes.selectExpr("node AS source", "outgoing", "place AS origin")
+    along_edges = edges.join(sources, "source").join(nodes.selectExpr("node AS target", "place"), "target")
+    dead_ends = sources.where("outgoing IS NULL").select("origin", F.expr(everyone), F.lit(1 / size))
+    of_nodes = along_edges.selectExpr("origin", "place", "weight / outgoing AS chance").union(dead_ends)
+    idle = edges.sparkSession.range(1, numPartitions=1).selectExpr(everyone, everyone, "0D")
+    together = of_nodes.union(idle).groupBy("place").agg(F.sum("chance").alias("chance"))
+    return of_nodes.union(together.selectExpr(everyone, "place", "chance")).selectExpr(
+        "origin.id", "pmod(xxhash64(place.id), origin.blocks) AS block", "place", "chance"
     )
 
 

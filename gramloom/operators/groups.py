@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gramloom.operators.tuning import broadcast_if_small, shuffle_tasks
+from gramloom.operators.tuning import broadcast_if_small, tasks_for
 from gramloom.sources.scratch import materialize
 
 # Groups with more rows than this session setting allows are ranked by several tasks.
@@ -141,6 +141,6 @@ def _sum_across_ranges(
         .select(*slices, *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in weights))
         .dropna(how="all", subset=[f"_before_{name}" for name in weights])
     )
-    by_range = ranged.repartitionById(shuffle_tasks(rows.sparkSession), "_range")
+    by_range = ranged.repartitionById(tasks_for(ranged), "_range")
     local = _sum_in_order(by_range, slices, order, weights).join(F.broadcast(offsets), slices, "left")
     return local.select(*rows.columns, *(F.expr(f"{name} + coalesce(_before_{name}, 0) AS {name}") for name in weights))

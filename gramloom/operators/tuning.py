@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 8 * 2**20
+MIN_BYTES_PER_TASK = 2**18
 
 # Up to this much input per core, a scan may have too few row groups to keep all cores busy.
 SMALL_INPUT_BYTES_PER_CORE = 64 * 2**20
@@ -31,6 +32,13 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(stored: DataFrame) -> int:
+    """A fixed width for shuffling a stored table: the full one, unless the table is too small to be worth it."""
+    spark = stored.sparkSession
+    worthwhile = max(spark.sparkContext.defaultParallelism, _size_in_bytes(stored) // MIN_BYTES_PER_TASK)
+    return min(shuffle_tasks(spark), worthwhile)
+
+
 def keep_parsed(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter on columns that were costly to parse.
 

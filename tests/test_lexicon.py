@@ -10,6 +10,7 @@ import pytest
 
 from gramloom.operators import similarity
 from gramloom.operators.graphs import connected_components
+from gramloom.operators.groups import HOT_GROUP_SETTING
 from gramloom.operators.spelling import one_edit_neighbours
 from gramloom.plans import lexicon, lexicon_sql
 from gramloom.sources.tables import literal_table
@@ -128,7 +129,8 @@ def test_components_of_long_chains_and_a_hub(spark):
     assert_same_rows(found, [*expected, (9999, 2000)])
 
 
-def test_centrality_follows_the_random_walk(spark, small_dir):
+def test_centrality_follows_the_random_walk(spark, configure, small_dir):
+    configure(HOT_GROUP_SETTING, 10)
     edges = Corpus(small_dir).seen(2)
     outgoing = Counter()
     for (source, _), count in edges.items():
@@ -153,6 +155,12 @@ def test_centrality_counts_loops_and_ignores_unseen_bigrams(spark, tmp_path):
     assert_same_rows(scores, [("אב", 0.075 + 0.85 * (0.375 + 0.25)), ("גד", 0.075 + 0.85 * (0.125 + 0.25))])
 
 
+def test_centrality_without_dead_ends(spark, tmp_path):
+    folder = write_tables(tmp_path, ngram_lines=as_records(lines_of({"אב גד": 3, "גד גד": 1})))
+
+    assert_same_rows(lexicon.word_centrality(spark, folder, iterations=3).collect(), [("אב", 0.075), ("גד", 0.925)])
+
+
 def test_matching_in_blocks_loses_no_pair(spark, small_dir, monkeypatch):
     monkeypatch.setattr(similarity, "BLOCK_ROWS", 2)
 
