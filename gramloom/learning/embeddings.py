@@ -29,16 +29,18 @@ def learn_vectors(counts: NgramCounts, size: int, iterations: int = 2, seed: int
         raise ValueError("iterations must be at least 1")
     cells = counts.of("first", "second").where("total > 0").withColumn("value", F.log1p("total"))
 
-    def multiply(vectors: DataFrame, given: str, wanted: str) -> DataFrame:
-        products = cells.join(vectors.toDF(given, "vector"), given).groupBy(F.col(wanted).alias("word"))
-        return materialize(products.agg(vector_sum("vector", size, "value").alias("vector")))
-
-    indices = F.sequence(F.lit(1), F.lit(size))
-    noise = F.transform(indices, lambda index: F.xxhash64(F.lit(seed), index, "second") / 2.0**63)
-    as_second = cells.select("second").distinct().withColumn("vector", noise)
-    for _ in range(iterations):
-        as_first = _orthonormalise(multiply(as_second, "second", "first"), size)
-        as_second = multiply(as_first, "first", "second")
+    def sum_per(word: str, cells_with_vectors: DataFrame) -> DataFrame:
+        per_word = cells_with_vectors.groupBy(word)
+        return materialize(per_word.agg(vector_sum("vector", size, "value").alias("vector")))
+
+    def sweep(cells_with_second_vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+        basis = _orthonormalise(sum_per("first", cells_with_second_vectors), size)
+        return basis, sum_per("second", cells.join(basis, "first"))
+
+    noise = F.array(*(F.expr(f"xxhash64({seed}, {index}, second) / pow(2, 63)") for index in range(size)))
+    as_first, as_second = sweep(cells.withColumn("vector", noise))
+    for _ in range(iterations - 1):
+        as_first, as_second = sweep(cells.join(_orthonormalise(as_second, size), "second"))
     zeros = F.array_repeat(F.lit(0.0), size)
     both = as_first.toDF("word", "as_first").join(as_second.toDF("word", "as_second"), "word", "full")
     return both.select("word", *(F.coalesce(side, zeros).alias(side) for side in ("as_first", "as_second")))

@@ -45,7 +45,8 @@ def nearest_by_cosine(counts: NgramCounts, asked: DataFrame, k: int) -> DataFram
         .groupBy("word", "neighbour")
         .agg(F.expr("sum(value * asked_value) AS cosine"))
     )
-    top = top_per_group(cosines, ["word"], [F.round("cosine", 9).desc(), "neighbour"], k)
+    # Cosines that agree to nine decimals count as tied, since their last digits depend on the order of summing.
+    top = top_per_group(cosines, ["word"], [F.rint(F.col("cosine") * 1e9).desc(), "neighbour"], k)
     return top.select("word", "rank", "neighbour", "cosine")
 
 
