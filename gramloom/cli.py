@@ -15,17 +15,37 @@ from gramloom.functions.hebrew import HEBREW_WORD
 from gramloom.functions.text import tokens
 from gramloom.jobs import importing, publishing, stages
 from gramloom.jobs.counting import RawCorpus
+from gramloom.operators.model import known_contexts, probabilities
 from gramloom.operators.records import LineFormat
-from gramloom.operators.words import WordFilter
+from gramloom.operators.words import WORDS, WordFilter
 from gramloom.plans.catalog import QUERIES
 from gramloom.session import build_session
 from gramloom.sources.raw_files import RAW_FORMATS
+from gramloom.sources.scratch import materialize
 from gramloom.sources.tables import SCHEMAS, write_table
 from gramloom.sources.text_files import read_lines
-from gramloom.streaming.counts import FileLoader
+from gramloom.streaming.base import StreamingJob
+from gramloom.streaming.counts import FileLoader, ModelRefresh, RunningCounts
+from gramloom.streaming.requests import HourlyCoverage, NewTrigrams, Suggester
+from gramloom.streaming.revisions import CurrentRevisions
 
 Handler = Callable[[SparkSession, argparse.Namespace], int | None]
 
+_CORPUS_FOLLOWERS = {
+    "files": FileLoader,
+    "counts": RunningCounts,
+    "best-words": ModelRefresh,
+    "revisions": CurrentRevisions,
+}
+_REQUEST_FOLLOWERS = ("suggestions", "coverage", "new-trigrams")
+
+_FLAGS = {
+    "--strict": "fail on a line whose count is not an integer",
+    "--resume": "skip the stages that a stopped run with the same arguments finished",
+    "--complete": "keep every trigram instead of one per ending and per tie",
+    "--cap-unigram": "never let a word's share of the corpus exceed 1",
+}
+
 
 def _word_filter(spark: SparkSession, options: argparse.Namespace) -> WordFilter:
     if not options.stop_words:
@@ -79,10 +99,28 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     importing.import_lines(corpus.lines(spark), corpus.words, options.output, corpus.line_format)
 
 
-def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Add the Parquet files that are new in a landing folder to a stored count table."""
-    loader = FileLoader(spark, options.output, _word_filter(spark, options))
-    loader.catch_up(spark.readStream.schema(SCHEMAS["ngram_lines"]).parquet(options.landing))
+def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep a table current from the Parquet files that arrive in a landing folder."""
+    job = _streaming_job(spark, options)
+    stream = spark.readStream.schema(SCHEMAS[job.input_table]).parquet(options.landing)
+    if options.every:
+        job.writer(stream).trigger(processingTime=options.every).start().awaitTermination()
+    else:
+        job.catch_up(stream)
+
+
+def _streaming_job(spark: SparkSession, options: argparse.Namespace) -> StreamingJob:
+    words = _word_filter(spark, options)
+    if options.job in _CORPUS_FOLLOWERS:
+        return _CORPUS_FOLLOWERS[options.job](spark, options.output, words)
+    if not options.model:
+        raise SystemExit(f"the job {options.job} needs --model")
+    counts = publishing.read_counts(spark, publishing.ModelFolders.below(options.model))
+    if options.job == "suggestions":
+        return Suggester(spark, options.output, materialize(probabilities(counts)))
+    if options.job == "coverage":
+        return HourlyCoverage(spark, options.output, materialize(known_contexts(counts)))
+    return NewTrigrams(spark, options.output, counts.of(*WORDS), words)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -114,14 +152,6 @@ def _add_corpus_options(parser: argparse.ArgumentParser) -> None:
     _add_word_options(parser)
 
 
-_FLAGS = {
-    "--strict": "fail on a line whose count is not an integer",
-    "--resume": "skip the stages that a stopped run with the same arguments finished",
-    "--complete": "keep every trigram instead of one per ending and per tie",
-    "--cap-unigram": "never let a word's share of the corpus exceed 1",
-}
-
-
 def build_parser() -> argparse.ArgumentParser:
     """The parser; each sub-command sets ``handler`` to the function that runs it."""
     parser = argparse.ArgumentParser(prog="gramloom", description="N-gram language models on Spark.")
@@ -144,9 +174,12 @@ def build_parser() -> argparse.ArgumentParser:
     command("order", _order, "--complete").add_argument("lines", help="the probability lines")
     _add_corpus_options(command("check", _check))
     _add_corpus_options(command("import", _import))
-    load = command("load", _load)
-    load.add_argument("landing", help="the folder in which files of record_no, source_file and line arrive")
-    _add_word_options(load)
+    follow = command("follow", _follow)
+    follow.add_argument("job", choices=[*_CORPUS_FOLLOWERS, *_REQUEST_FOLLOWERS])
+    follow.add_argument("landing", help="the folder in which raw lines, revisions or requests arrive")
+    follow.add_argument("--model", help="the output of the model command, for the jobs that follow requests")
+    follow.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '10 minutes' (default: catch up once)")
+    _add_word_options(follow)
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")
     query.add_argument("data_dir", help="the folder with the input tables")

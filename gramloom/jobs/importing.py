@@ -42,8 +42,9 @@ def import_lines(
         F.when(accepted, "accepted").otherwise("quarantined").alias("status"),
     )
     stored = write_table(rows, f"{output}/records", partition_by=["status", "n"])
-    lines_read, lines_stored = read.get["lines"], stored.count()
-    if lines_read != lines_stored:
+    lines_stored = stored.count()
+    # A retried stage can inflate the observed number, so only a recount fails the import.
+    if read.get["lines"] != lines_stored and (lines_read := lines.count()) != lines_stored:
         raise RuntimeError(f"{lines_read} lines were read, but {lines_stored} are accepted or quarantined")
     return ImportedLines(
         accepted=stored.where("status = 'accepted'").select(*origin, *typed),

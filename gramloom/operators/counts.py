@@ -15,6 +15,9 @@ from gramloom.sources.scratch import materialize
 
 COUNTS_SCHEMA = "n INT, w1 STRING, w2 STRING, w3 STRING, total BIGINT"
 
+# The shorter n-grams whose counts go into a trigram's score, by the name of each count.
+PARTS_OF_TRIGRAM = {"c1": ["w2"], "n1": ["w3"], "n2": ["w2", "w3"], "c2": ["w1", "w2"]}
+
 
 def tally(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``total`` and ``line_count`` of the usable counts per ``ngram`` and ``by``, whatever the words are."""
@@ -26,6 +29,7 @@ def tally(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def keep_accepted(tallied: DataFrame, words: WordFilter, by: Sequence[str] = ()) -> DataFrame:
     """The rows of a tally that have a count, good words and no null in ``by``, with the words split out."""
     usable = " AND ".join(f"{column} IS NOT NULL" for column in ("total", *by))
+    # Making the n-gram depend on the sum also keeps later filters on its words from being pushed down to every line.
     return words.keep_good_ngrams(tallied.withColumn("ngram", F.expr(f"IF({usable}, ngram, NULL)")))
 
 
@@ -83,13 +87,8 @@ class NgramCounts:
         totals = broadcast_if_small(materialize(self.corpus_totals()))
         return rows.join(totals, list(self.by), "left").fillna(0, ["c0"])
 
-    def attach_pair_counts(self, rows: DataFrame) -> DataFrame:
-        """Add ``n1``, ``n2``, ``c0`` and ``c1`` for any words ``w2``, ``w3``, seen or not."""
-        rows = self.attach(rows, "c1", "w2")
-        rows = self.attach(rows, "n1", "w3")
-        return self.attach_corpus_total(self.attach(rows, "n2", "w2", "w3"))
-
     def attach_all_counts(self, rows: DataFrame) -> DataFrame:
         """Add all six counts for any words ``w1``, ``w2``, ``w3``, seen or not."""
-        rows = self.attach(self.attach_pair_counts(rows), "c2", "w1", "w2")
-        return self.attach(rows, "n3", *WORDS)
+        for name, words in PARTS_OF_TRIGRAM.items():
+            rows = self.attach(rows, name, *words)
+        return self.attach_corpus_total(self.attach(rows, "n3", *WORDS))

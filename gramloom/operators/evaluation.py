@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gramloom.functions.interpolation import bigram_score, trigram_score, unigram_score
 from gramloom.functions.periods import decade_of, utc_day
 from gramloom.functions.text import tokens, word_count
-from gramloom.operators.counts import NgramCounts
+from gramloom.operators.counts import PARTS_OF_TRIGRAM, NgramCounts
 from gramloom.operators.model import CONTEXT, known_contexts, ranked_model
 from gramloom.operators.running_text import good_windows, token_ngrams
 from gramloom.operators.tuning import forget_partitioning
@@ -77,7 +77,7 @@ def leave_one_decade_out(by_decade: NgramCounts) -> DataFrame:
     history = F.struct(F.sum("total").alias("overall"), per_decade.alias("decades"))
     histories = NgramCounts.store(by_decade.table.groupBy("n", *WORDS).agg(history.alias("total")))
     rows = histories.of(*WORDS).selectExpr(*WORDS, "total.overall", "explode(total.decades) AS (decade, weight)")
-    for name, part in {"n1": ["w3"], "c1": ["w2"], "n2": ["w2", "w3"], "c2": CONTEXT}.items():
+    for name, part in PARTS_OF_TRIGRAM.items():
         elsewhere = F.expr("coalesce(total.overall, 0) - coalesce(total.decades[decade], 0)")
         rows = rows.join(histories.of(*part), part, "left").withColumn(name, elsewhere).drop("total")
     overall_c0 = by_decade.of("w1").agg(F.expr("coalesce(sum(total), 0)")).scalar()

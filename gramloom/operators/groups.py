@@ -23,7 +23,7 @@ _SAMPLED_ROWS_AT_LIMIT = 100
 
 _SALTS = 1024
 
-Ordering = Sequence[Column | str]
+Columns = Sequence[Column | str]
 
 
 def hot_group_rows(spark: SparkSession) -> int:
@@ -51,7 +51,7 @@ def best_of(item: Column | str, score: Column) -> Column:
     return F.min_by(item, F.when(score.isNotNull(), F.struct(-score, item)))
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: Ordering, k: int) -> DataFrame:
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Columns, k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``rank``.
 
     Spark applies the limit before the shuffle as well, so each map task passes on ``k`` rows per group at most.
@@ -78,7 +78,7 @@ def top_with_total(rows: DataFrame, keys: Sequence[str], item: str, score: str,
     return cut(survivors, keys, F.expr("IF(rank = 1, group_total, 0)"))
 
 
-def rank_within(rows: DataFrame, keys: Sequence[str], order: Ordering, census: DataFrame | None = None) -> DataFrame:
+def rank_within(rows: DataFrame, keys: Sequence[str], order: Columns, census: DataFrame | None = None) -> DataFrame:
     """Number all rows of each group from 1 as ``rank``; see :func:`running_totals`."""
     ranked = running_totals(rows, keys, order, {"rank": F.lit(1)}, census)
     return ranked.withColumn("rank", F.col("rank").cast("int"))
@@ -87,7 +87,7 @@ def rank_within(rows: DataFrame, keys: Sequence[str], order: Ordering, census: D
 def running_totals(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Ordering,
+    order: Columns,
     weights: Mapping[str, Column],
     census: DataFrame | None = None,
 ) -> DataFrame:
@@ -100,12 +100,12 @@ def running_totals(
     if hot is None:
         return _sum_in_order(rows, keys, order, weights)
     rows = materialize(rows)
-    ordinary = _sum_in_order(rows.join(hot, list(keys), "left_anti"), keys, order, weights)
+    ordinary = _sum_in_order(rows.join(hot, list(keys), "left_anti"), [F.struct(*keys)], order, weights)
     split = _sum_across_ranges(rows.join(hot, list(keys), "left_semi"), keys, order, weights)
     return ordinary.unionByName(split).select(*rows.columns, *weights)
 
 
-def overall_running_totals(rows: DataFrame, order: Ordering, weights: Mapping[str, Column]) -> DataFrame:
+def overall_running_totals(rows: DataFrame, order: Columns, weights: Mapping[str, Column]) -> DataFrame:
     """:func:`running_totals` with the whole table as one group, for example to number it without gaps."""
     return _sum_across_ranges(rows.withColumn("_all", F.lit(0)), ["_all"], order, weights).drop("_all")
 
@@ -119,13 +119,13 @@ def _hot_groups(census: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return None if hot.isEmpty() else broadcast_if_small(materialize(hot))
 
 
-def _sum_in_order(rows: DataFrame, keys: Sequence[str], order: Ordering, weights: Mapping[str, Column]) -> DataFrame:
+def _sum_in_order(rows: DataFrame, keys: Columns, order: Columns, weights: Mapping[str, Column]) -> DataFrame:
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return rows.withColumns({name: F.sum(weight).over(so_far) for name, weight in weights.items()})
 
 
 def _sum_across_ranges(
-    rows: DataFrame, keys: Sequence[str], order: Ordering, weights: Mapping[str, Column]
+    rows: DataFrame, keys: Sequence[str], order: Columns, weights: Mapping[str, Column]
 ) -> DataFrame:
     """Sum within evenly sized ranges of the order, then add what the group holds in earlier ranges.
 

@@ -20,6 +20,9 @@ from gramloom.sources.versioned import VersionedTable
 class StreamingJob(ABC):
     """Keeps tables below ``folder`` current. The checkpoint lies there too, so the two cannot get out of step."""
 
+    # The input table whose schema the stream has.
+    input_table: str
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder

@@ -26,6 +26,8 @@ def _add_totals(rows: DataFrame) -> DataFrame:
 class RunningCounts(StreamingJob):
     """Keeps the n-gram counts, the corpus total and a quarantine of lines with a bad count."""
 
+    input_table = "ngram_lines"
+
     def __init__(self, spark: SparkSession, folder: str, words: WordFilter) -> None:
         super().__init__(spark, folder)
         self.words = words
@@ -50,6 +52,8 @@ class ModelRefresh(StreamingJob):
     stored counts; raw lines are never read again.
     """
 
+    input_table = "ngram_lines"
+
     def __init__(self, spark: SparkSession, folder: str, words: WordFilter) -> None:
         super().__init__(spark, folder)
         self.words = words
@@ -73,6 +77,8 @@ class FileLoader(StreamingJob):
     therefore arrive in the same batch.
     """
 
+    input_table = "ngram_lines"
+
     def __init__(self, spark: SparkSession, folder: str, words: WordFilter) -> None:
         super().__init__(spark, folder)
         self.words = words

@@ -16,6 +16,7 @@ from gramloom.streaming.base import DeduplicatingJob
 class Suggester(DeduplicatingJob):
     """Answers every request once from ``model`` and appends the answers to a table."""
 
+    input_table = "suggest_requests"
     id_column = "request_id"
 
     def __init__(self, spark: SparkSession, folder: str, model: DataFrame) -> None:
@@ -36,6 +37,7 @@ class HourlyCoverage(DeduplicatingJob):
     No hour is ever closed: a late request adds to the hour in which it was made.
     """
 
+    input_table = "suggest_requests"
     id_column = "request_id"
 
     def __init__(self, spark: SparkSession, folder: str, contexts: DataFrame, late_after_minutes: int = 10) -> None:
@@ -70,6 +72,7 @@ class NewTrigrams(DeduplicatingJob):
     The table has a row per trigram and device, which counts devices exactly without gathering them in one row.
     """
 
+    input_table = "suggest_requests"
     id_column = "request_id"
 
     def __init__(self, spark: SparkSession, folder: str, trigrams: DataFrame, words: WordFilter) -> None:

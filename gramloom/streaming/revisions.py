@@ -17,6 +17,7 @@ def _upsert(rows: DataFrame) -> DataFrame:
 class CurrentRevisions(DeduplicatingJob):
     """Keeps the winning revision of every n-gram year, withdrawals included, and how many it has had."""
 
+    input_table = "ngram_revisions"
     id_column = "revision_id"
 
     def __init__(self, spark: SparkSession, folder: str, words: WordFilter) -> None:

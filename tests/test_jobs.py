@@ -20,7 +20,7 @@ from gramloom.sources.tables import table_path
 from tests.brute_force import Corpus
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql, text_of
 from tests.odd_tables import lines_of
-from tests.test_model import BASE, BASE_MODEL, TIED
+from tests.small_corpora import BASE, BASE_MODEL, TIED
 
 
 def text_corpus(path, lines, **options):

@@ -123,8 +123,7 @@ DEDUPLICATING_JOBS = {
 @pytest.mark.parametrize("job_type", DEDUPLICATING_JOBS)
 def test_late_and_repeated_rows_count_once_through_a_stop(spark, data, tmp_path, crash, job_type):
     arguments, statement = DEDUPLICATING_JOBS[job_type]
-    table = "ngram_revisions" if job_type is CurrentRevisions else "suggest_requests"
-    rows, inbox = data.table(table), Inbox(spark, tmp_path, table)
+    rows, inbox = data.table(job_type.input_table), Inbox(spark, tmp_path, job_type.input_table)
     job = job_type(spark, f"{tmp_path}/job", *arguments(data))
 
     inbox.deliver(rows.where(F.col(job.id_column) >= 100))
