@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from gramloom.functions.text import word_count
 from gramloom.operators.groups import overall_running_totals
-from gramloom.operators.tuning import broadcast_if_small
+from gramloom.operators.tuning import broadcast_if_small, shuffle_tasks
 from gramloom.sources.raw_files import ORDERS, order_folder
 from gramloom.sources.scratch import materialize
 from gramloom.sources.sequence_files import read_sequence_files, write_sequence_files
 from gramloom.sources.tables import write_table
 from gramloom.sources.text_files import write_lines
 
-RECORDS_PER_PART = 5_000_000
-
 
 def export_by_folder(lines: DataFrame, root: str) -> list[str]:
     """Write SequenceFiles into the new folders ``1gram``, ``2gram`` and ``3gram``, and return their paths.
@@ -30,12 +28,13 @@ def export_by_folder(lines: DataFrame, root: str) -> list[str]:
     return [order_folder(root, n) for n in ORDERS]
 
 
-def export_by_source(lines: DataFrame, root: str, records_per_part: int = RECORDS_PER_PART) -> None:
+def export_by_source(lines: DataFrame, root: str, records_per_part: int | None = None) -> None:
     """Write SequenceFiles that each hold records of one ``source_file``; a large source gets several.
 
     The files go to the new folder ``parts``. The table ``sources`` beside it says whose each one is, so a source
-    may have a name that no file could have.
+    may have a name that no file could have. By default a file holds at most one task's even share of the records.
     """
+    records_per_part = records_per_part or lines.count() // shuffle_tasks(lines.sparkSession) + 1
     sizes = materialize(lines.groupBy("source_file").agg(F.ceil(F.count("*") / records_per_part).alias("parts")))
     numbered = overall_running_totals(sizes, ["source_file"], {"end": F.col("parts")})
     sources = write_table(numbered.selectExpr("source_file", "end - parts AS first_part", "parts"), f"{root}/sources")

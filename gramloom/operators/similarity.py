@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gramloom.operators.counts import NgramCounts
 from gramloom.operators.groups import aggregate_groups, rank_within, top_per_group, with_group_totals
-from gramloom.operators.tuning import shuffle_tasks
+from gramloom.operators.tuning import broadcast_if_small, shuffle_tasks
 from gramloom.sources.scratch import materialize
 
 # A follower's words are matched in blocks of about this many, each of which can go to a task of its own.
@@ -33,14 +33,18 @@ def nearest_by_cosine(counts: NgramCounts, asked: DataFrame, k: int) -> DataFram
     """For each ``word`` of ``asked``, the ``k`` words whose log-scaled follower counts have the greatest cosine.
 
     The dot products are summed over shared followers only, so the work is linear in the number of bigrams for a
-    given list of words.
+    given list of words. Words with the same single follower tie in every comparison, so only the bytewise first
+    ``k + 1`` of them can rank (one may be the asked word itself); that spares a common follower its crowd.
     """
     cells = counts.of("neighbour", "follower").where("total > 0").withColumn("value", F.log1p("total"))
-    scaled = with_group_totals(cells, ["neighbour"], F.expr("sqrt(sum(value * value)) AS norm"))
-    profiles = materialize(scaled.selectExpr("neighbour", "follower", "value / norm AS value"))
-    wanted = profiles.toDF("word", "follower", "asked_value").join(asked, "word", "left_semi")
+    norm, size = F.expr("sqrt(sum(value * value)) AS norm"), F.count("*").alias("size")
+    scaled = with_group_totals(cells, ["neighbour"], norm, size)
+    profiles = materialize(scaled.selectExpr("neighbour", "follower", "value / norm AS value", "size"))
+    as_asked = profiles.selectExpr("neighbour AS word", "follower", "value AS asked_value")
+    wanted = as_asked.join(broadcast_if_small(asked), "word", "left_semi")
+    first_of_tied = top_per_group(profiles.where("size = 1"), ["follower"], ["neighbour"], k + 1).drop("rank")
     cosines = (
-        _match_on_follower(profiles, wanted, "neighbour")
+        _match_on_follower(profiles.where("size > 1").union(first_of_tied), wanted, "neighbour")
         .where("word != neighbour")
         .groupBy("word", "neighbour")
         .agg(F.expr("sum(value * asked_value) AS cosine"))

@@ -161,6 +161,15 @@ def test_centrality_without_dead_ends(spark, tmp_path):
     assert_same_rows(lexicon.word_centrality(spark, folder, iterations=3).collect(), [("אב", 0.075), ("גד", 0.925)])
 
 
+def test_a_crowd_of_tied_words_ranks_by_its_bytes(spark, tmp_path):
+    crowd = ["".join(letters) for letters in product("אבגדהו", repeat=2)]
+    counts = {f"{word} חט": count for count, word in enumerate(crowd, start=1)} | {"תת חט": 9, "תת שש": 1}
+    pairs = [(1, crowd[0], crowd[-1]), (2, "תת", None)]
+    folder = write_tables(tmp_path, ngram_lines=as_records(lines_of(counts)), word_pairs=pairs)
+
+    assert assert_matches_sql(lexicon.similar_words(spark, folder), lexicon_sql.SIMILAR_WORDS, folder) == 30
+
+
 def test_matching_in_blocks_loses_no_pair(spark, small_dir, monkeypatch):
     monkeypatch.setattr(similarity, "BLOCK_ROWS", 2)
 
