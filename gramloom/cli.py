@@ -22,7 +22,7 @@ from gramloom.plans.catalog import QUERIES
 from gramloom.session import build_session
 from gramloom.sources.raw_files import RAW_FORMATS
 from gramloom.sources.scratch import materialize
-from gramloom.sources.tables import SCHEMAS, write_table
+from gramloom.sources.tables import write_table
 from gramloom.sources.text_files import read_lines
 from gramloom.streaming.base import StreamingJob
 from gramloom.streaming.counts import FileLoader, ModelRefresh, RunningCounts
@@ -102,7 +102,7 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> None:
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a table current from the Parquet files that arrive in a landing folder."""
     job = _streaming_job(spark, options)
-    stream = spark.readStream.schema(SCHEMAS[job.input_table]).parquet(options.landing)
+    stream = job.watch(options.landing)
     if options.every:
         job.writer(stream).trigger(processingTime=options.every).start().awaitTermination()
     else:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from gramloom.sources.scratch import scratch_path, scratch_scope
+from gramloom.sources.tables import SCHEMAS
 from gramloom.sources.versioned import VersionedTable
 
 
@@ -35,6 +36,12 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as of the last complete batch."""
 
+    def watch(self, landing: str) -> DataFrame:
+        """The stream of the Parquet files that arrive anywhere below ``landing``."""
+        reader = self.spark.readStream.schema(SCHEMAS[self.input_table])
+        # Spark would otherwise pass over a file that is dated a week before the newest, as copies from an archive are.
+        return reader.options(recursiveFileLookup=True, maxFileAge="36500d").parquet(landing)
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job as a writer; choose a trigger and start it."""
         return self._writer(stream, self.apply_batch)
@@ -73,8 +80,11 @@ class DeduplicatingJob(StreamingJob):
         return self._writer(first_copies, self._apply_stored)
 
     def _apply_stored(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the batch first: its state is then updated exactly once, and its joins run in the job's own
-        session, which splits hot keys, whereas a stateful stream's session does not."""
+        """Store the batch before applying it.
+
+        Its state is then updated exactly once, and its joins run in the job's own session, which splits hot keys,
+        whereas the session of a stateful stream does not.
+        """
         path = scratch_path(self.spark)
         rows.write.parquet(path)
         self.apply_batch(self.spark.read.schema(rows.schema).parquet(path), batch_id)

@@ -29,7 +29,7 @@ def replay(table: DataFrame, job: StreamingJob, arrival: str, deliveries: int =
     numbered = table.withColumn("delivery", delivery_number(table, arrival, deliveries))
     numbered.write.partitionBy("delivery").parquet(pending)
     files.make_folder(spark, inbox)
-    stream = spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(inbox)
+    stream = job.watch(inbox)
     for delivery in range(deliveries):
         if files.exists(spark, f"{pending}/delivery={delivery}"):
             files.move(spark, f"{pending}/delivery={delivery}", f"{inbox}/{delivery}")

@@ -1,7 +1,9 @@
 """Streaming jobs under repeated deliveries and stops at the worst moments."""
 
+import os
 from datetime import timedelta
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -111,6 +113,20 @@ def test_a_file_counts_once_through_redelivery_and_a_stop(spark, data, tmp_path,
     assert sorted(job.ledger.read().collect()) == sorted((source, int(source >= "2")) for source in sources)
 
 
+def test_a_file_that_arrives_with_an_old_date_is_still_read(spark, data, tmp_path):
+    lines, inbox = data.table("ngram_lines"), Inbox(spark, tmp_path, "ngram_lines")
+    job = FileLoader(spark, f"{tmp_path}/job", data.words)
+    inbox.deliver(lines.where("source_file < '2'"))
+    job.catch_up(job.watch(inbox.path))
+
+    lines.where("source_file >= '2'").write.parquet(f"{inbox.path}/from_the_archive")
+    for part in Path(inbox.path, "from_the_archive").iterdir():
+        os.utime(part, (START.timestamp(), START.timestamp()))
+    job.catch_up(job.watch(inbox.path))
+
+    assert_matches_sql(job.result(), DISTINCT_RECORD_COUNTS, data.folder)
+
+
 # Each job with what it is given besides its folder, and the statement of its final table.
 DEDUPLICATING_JOBS = {
     CurrentRevisions: (lambda data: [data.words], streams_sql.CURRENT_REVISIONS),
@@ -120,14 +136,15 @@ DEDUPLICATING_JOBS = {
 }
 
 
+@pytest.mark.parametrize("marked", [False, True], ids=["before the commit", "after the commit"])
 @pytest.mark.parametrize("job_type", DEDUPLICATING_JOBS)
-def test_late_and_repeated_rows_count_once_through_a_stop(spark, data, tmp_path, crash, job_type):
+def test_late_and_repeated_rows_count_once_through_a_stop(spark, data, tmp_path, crash, job_type, marked):
     arguments, statement = DEDUPLICATING_JOBS[job_type]
     rows, inbox = data.table(job_type.input_table), Inbox(spark, tmp_path, job_type.input_table)
     job = job_type(spark, f"{tmp_path}/job", *arguments(data))
 
     inbox.deliver(rows.where(F.col(job.id_column) >= 100))
-    crash(job, inbox.stream, marked=True)
+    crash(job, inbox.stream, marked=marked)
     inbox.deliver(rows.where(F.col(job.id_column) < 150))
     job.catch_up(inbox.stream)
 
