@@ -21,10 +21,16 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if _size_in_bytes(stored) <= MAX_BROADCAST_BYTES else stored
 
 
-def spread_if_small(rows: DataFrame) -> DataFrame:
+def may_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table is small enough to broadcast, in a session that has not turned broadcasts off."""
+    turned_off = stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return not turned_off and _size_in_bytes(stored) <= MAX_BROADCAST_BYTES
+
+
+def spread_if_small(rows: DataFrame, bytes_per_core: int = SMALL_INPUT_BYTES_PER_CORE) -> DataFrame:
     """Deal a small scan out to all cores before costly per-row work; a large one is parallel as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if _size_in_bytes(rows) < cores * SMALL_INPUT_BYTES_PER_CORE else rows
+    return rows.repartition(cores) if _size_in_bytes(rows) < cores * bytes_per_core else rows
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
