@@ -17,8 +17,8 @@ BYTES = 8
 
 _PAIRS_AT_ONCE = 2**19
 
-# How many of the following entries of a list each entry meets, pass by pass. Pairs that earlier passes have connected
-# are skipped, so the last pass, which is exhaustive, finds little left to do in a crowd of near copies.
+# How many of the following entries of a list each entry meets, pass by pass. Only the last pass is exhaustive and has
+# whole tallies to filter by. It skips the pairs that the earlier ones connected, which in a crowd of near copies is most.
 _REACHES = (1, 16, None)
 
 
@@ -68,8 +68,9 @@ def _connect(
     anchor_bytes = np.bitwise_count(masks) // 8
     for reach in _REACHES:
         for left, right, tally in _tallies(terms, rows, labels, reach):
-            enough = anchor_bytes[left] + tally >= BYTES - max_distance
-            left, right = left[enough], right[enough]
+            if reach is None:
+                enough = anchor_bytes[left] + tally >= BYTES - max_distance
+                left, right = left[enough], right[enough]
             near = np.bitwise_count(fingerprints[left] ^ fingerprints[right]) <= max_distance
             labels = _unite(labels, left[near], right[near])
     return labels
