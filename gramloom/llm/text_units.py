@@ -85,13 +85,14 @@ def cut_spans(text: str, spans: Iterable[Span]) -> tuple[str, list[Span]]:
 
 
 def _word_ranges(words: list[str], breaks: list[int], units: Units) -> list[Span]:
-    """The units as ranges of words, in order. Stretches also start and end with each line that is too short alone."""
+    """The units as ranges of words, in order. Stretches also start and end with the text and its short lines."""
     lines = [(first, last) for first, last in itertools.pairwise([0, *breaks, len(words)]) if first < last]
     ranges = {(first, last) for first, last in lines if last - first >= units.min_words}
     if units.passage_words and len(words) >= units.passage_words:
         length = 2 * units.passage_words // 3
-        at_short_lines = [edge for line in lines if line not in ranges for edge in (line[0], line[1] - length)]
-        anchors = [*_winnow(words, length, units.passage_words - length + 1), *at_short_lines]
+        framed = [(0, len(words)), *(line for line in lines if line not in ranges)]
+        anchors = [start for first, last in framed for start in (first, last - length)]
+        anchors += _winnow(words, length, units.passage_words - length + 1)
         ranges.update((first, first + length) for first in anchors if 0 <= first <= len(words) - length)
     return sorted(ranges)
 
