@@ -10,6 +10,7 @@ from __future__ import annotations
 import gzip
 import itertools
 import posixpath
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -99,7 +100,7 @@ def _index_entries(file: pa.NativeFile) -> Iterator[tuple[int, int, str]]:
     """The index counts offsets within a WARC member. As that is stored, they map straight to offsets in the package."""
     members = [member for member in list_members(file) if not member.name.endswith("/")]
     warcs = {posixpath.basename(member.name): member for member in members if member.name.startswith("archive/")}
-    indexes = [m for m in members if m.name.startswith("indexes/") and m.name.removesuffix(".gz").endswith((".cdx", ".cdxj"))]
+    indexes = [member for member in members if re.fullmatch(r"indexes/.*\.cdxj?(\.gz)?", member.name)]
     if warcs and not indexes:
         raise ArchiveError("the package has no CDXJ index")
     if any(member.method != STORED for member in warcs.values()):

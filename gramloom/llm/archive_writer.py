@@ -31,6 +31,7 @@ PAGE_ID_FIELD = "WARC-Page-ID"
 ORIGINAL_PAGE_ID_FIELD = "WARC-Refers-To-Page-ID"
 
 _WARC_NAME = "data.warc.gz"
+_HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 
 # A package's index is sorted in memory, which this bounds.
 _RECORDS_PER_ARCHIVE = 100_000
@@ -77,7 +78,8 @@ def _revisits(payloads: DataFrame, min_bytes: int) -> DataFrame:
     """The ``key`` of each revisit, with the key, id and URL of its response. Only digests are shuffled."""
     eligible = payloads.where(F.length("payload") >= min_bytes)
     digests = materialize(eligible.select("key", "page_id", "url", F.unhex(F.sha2("payload", 256)).alias("digest")))
-    groups = digests.groupBy("digest").agg(F.min(F.struct("key", "page_id", "url")).alias("original"), F.expr("count(*) n"))
+    original = F.min(F.struct("key", "page_id", "url")).alias("original")
+    groups = digests.groupBy("digest").agg(original, F.count("*").alias("n"))
     copies = look_up(digests, materialize(groups.where("n > 1")), ["digest"], "inner", spread_by=["key"])
     return copies.where("key != original.key").selectExpr(
         "key", "original.key AS original_key", "original.page_id AS original_id", "original.url AS original_url"
@@ -124,7 +126,7 @@ class _PackageWriter:
         resources = [
             _add_member(package, f"archive/{_WARC_NAME}", records()),
             _add_member(package, "indexes/index.cdxj", ["".join(sorted(index)).encode()]),
-            _add_member(package, "pages/pages.jsonl", ["".join(json.dumps(entry) + "\n" for entry in listing).encode()]),
+            _add_member(package, "pages/pages.jsonl", (f"{json.dumps(entry)}\n".encode() for entry in listing)),
         ]
         description = {"profile": "data-package", "wacz_version": "1.1.1", "created": date, "resources": resources}
         _add_member(package, "datapackage.json", [json.dumps(description).encode()])
@@ -132,8 +134,7 @@ class _PackageWriter:
 
     def _record(self, page: _Page, uri: str, digest: str, date: str) -> bytes:
         """A revisit keeps the HTTP header and the digest of its payload, but not the payload."""
-        http_header = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(page.payload)}"
-        block = f"{http_header}\r\n\r\n".encode()
+        block = _HTTP_HEADER % len(page.payload)
         fields = {
             "WARC-Type": "response",
             "WARC-Record-ID": self._record_id(page.key),

@@ -18,7 +18,7 @@ BYTES = 8
 _PAIRS_AT_ONCE = 2**19
 
 # How many of the following entries of a list each entry meets, pass by pass. Only the last pass is exhaustive and has
-# whole tallies to filter by. It skips the pairs that the earlier ones connected, which in a crowd of near copies is most.
+# whole tallies to filter by. It skips the pairs that the earlier ones connected: in a crowd of near copies, most.
 _REACHES = (1, 16, None)
 
 
@@ -30,7 +30,8 @@ def covering_masks(shared_bytes: int, anchor_bytes: int) -> list[int]:
     while uncovered:
         best = max(anchors, key=lambda anchor: sum(anchor <= positions for positions in uncovered))
         uncovered = [positions for positions in uncovered if not best <= positions]
-        masks.append(int.from_bytes(bytes(255 * (position in best) for position in range(BYTES)), "little", signed=True))
+        mask = bytes(255 * (position in best) for position in range(BYTES))
+        masks.append(int.from_bytes(mask, "little", signed=True))
     return masks
 
 

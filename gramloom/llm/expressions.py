@@ -22,7 +22,7 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def running_sums(values: Column) -> Column:
-    """The prefix sums of an array of integers, in ``n log n`` steps where appending to an array would take ``n * n``."""
+    """The prefix sums of an array of integers, in ``n log n`` steps where appending would take ``n * n``."""
 
     def double_reach(sums: Column, step: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), step)

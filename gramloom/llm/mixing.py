@@ -70,7 +70,8 @@ def _plan(table: KeyedTable, mixture: Mixture) -> DataFrame:
     size = F.regexp_count(or_empty("text"), F.lit(WORD)).cast("long")
     texts = table.select("doc_id", "source", "text")
     sizes = materialize(texts.select("key", "doc_id", F.struct("source").alias("origin"), size.alias("size")))
-    sources = materialize(sizes.groupBy("origin").agg(F.sum("size").alias("source_size"), F.count("*").alias("members")))
+    totals = [F.sum("size").alias("source_size"), F.count("*").alias("members")]
+    sources = materialize(sizes.groupBy("origin").agg(*totals))
     targets = materialize(_with_targets(materialize(_with_weights(sources, mixture.weights)), mixture))
 
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)

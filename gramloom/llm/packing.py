@@ -65,13 +65,14 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """The sequences of packed, tokenized pieces: ``sequence_id``, ``ids``, and the pieces' ``doc_ids`` and ``offsets``."""
+    """Each ``sequence_id`` of packed, tokenized pieces with its ``ids``, and their ``doc_ids`` and ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda start, more: F.concat(start, more))
     return (
         packed.groupBy("sequence_id")
         .agg(pieces.alias("pieces"))
-        .select("sequence_id", joined.alias("ids"), F.expr("pieces.doc_id AS doc_ids"), F.expr("pieces.offset AS offsets"))
+        .withColumn("ids", joined)
+        .selectExpr("sequence_id", "ids", "pieces.doc_id AS doc_ids", "pieces.offset AS offsets")
     )
 
 
@@ -81,7 +82,8 @@ def _places(items: DataFrame, shards: int, capacity: int, evolution: Evolution)
     members = F.sort_array(F.collect_list(F.struct("length", "item")), asc=False)
     problems = materialize(items.groupBy(shard).agg(members.alias("members")))
     solved = problems.join(_best_packings(problems, shards, capacity, evolution), "shard")
-    binned = solved.select("shard", F.inline(F.arrays_zip("members", "packing"))).select("shard", "packing", "members.*")
+    zipped = solved.select("shard", F.inline(F.arrays_zip("members", "packing")))
+    binned = zipped.select("shard", "packing", "members.*")
     sequence = Window.partitionBy("shard", "packing").orderBy(F.desc("length"), "item")
     offset = F.sum("length").over(sequence) - F.col("length")
     return binned.select("item", F.first("item").over(sequence).alias("sequence_id"), offset.alias("offset"))

@@ -156,7 +156,9 @@ def find_personal_data(
     return texts.select("doc_id", personal_data_spans(F.col("text"), recognizers, min_score).alias("spans"))
 
 
-def personal_data_spans(text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = 0.5) -> Column:
+def personal_data_spans(
+    text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = 0.5
+) -> Column:
     """The spans of :func:`find_personal_data` for any text column."""
 
     def search(whole: Column) -> Column:

@@ -136,7 +136,8 @@ def _scope_fences(sketches: DataFrame, rules: QualityRules) -> DataFrame:
     margin = rules.fence * F.greatest(F.col("q3") - F.col("q1"), min_spread)
     fence = F.struct(F.when(two_sided, F.col("q1") - margin).alias("low"), (F.col("q3") + margin).alias("high"))
     large_enough = quartiles.where((F.col("count") >= rules.min_peers) | (F.size("scope") == 0))
-    return large_enough.groupBy("scope").agg(F.map_from_entries(F.collect_list(F.struct("signal", fence))).alias("fences"))
+    fences = F.map_from_entries(F.collect_list(F.struct("signal", fence)))
+    return large_enough.groupBy("scope").agg(fences.alias("fences"))
 
 
 def _by_signal(rules: QualityRules, values: Sequence[Column]) -> Column:

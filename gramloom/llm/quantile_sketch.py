@@ -33,7 +33,7 @@ def merge_sketches(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def sketch_quantiles(sketches: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
-    """Per sketch its ``count`` and, under each name in ``shares``, the least value that so many values do not exceed."""
+    """Per sketch its ``count`` and, under each name in ``shares``, the least value that covers that share."""
     group = Window.partitionBy(*keys)
     ranked = sketches.withColumns(
         {"_reached": F.sum("count").over(group.orderBy("bucket")), "_total": F.sum("count").over(group)}

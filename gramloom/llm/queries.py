@@ -44,7 +44,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     core = [recognizer.kind for recognizer in CORE_RECOGNIZERS]
     return find_personal_data(read_corpus_table(spark, data_dir)).select(
@@ -70,7 +71,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_corpus_table(spark, data_dir), in_fold("doc_id", 5, 0)
     model = fit_quality_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= GOOD_QUALITY_SCORE).cast("int")
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    scored = score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,18 +110,18 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per piece of each document, its place in a training sequence and a checksum of its token ids."""
-    return sequence_layout(read_corpus_table(spark, data_dir), tokenizer_dir)
+    return pack_pieces(token_pieces(read_corpus_table(spark, data_dir), tokenizer_dir).drop("ids"), SEQUENCE_TOKENS)
 
 
-def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """:func:`packed_sequences` for any documents. The tokenizer's folder defaults to ``$TOKENIZER_DIR``."""
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of some documents, with ``ids_crc32``. The tokenizer's folder defaults to ``$TOKENIZER_DIR``."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = tokenize_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.select(*pieces.columns[:-1], F.crc32("ids").alias("ids_crc32"), "ids")
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its text without the long lines and passages that stood earlier in the corpus, and their spans."""
     cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir))
-    removed_chars = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    removed_chars = F.expr("aggregate(removed, 0L, (total, span) -> total + span.end - span.start)")
     return cleaned.withColumns({"removed_chars": removed_chars, "changed": F.size("removed") > 0})

@@ -39,7 +39,8 @@ class Units:
     passage_words: int | None = 50
 
     def __post_init__(self) -> None:
-        if self.kind not in _SEPARATORS or self.min_words < 1 or (self.passage_words is not None and self.passage_words < 2):
+        has_valid_passages = self.passage_words is None or self.passage_words >= 2
+        if self.kind not in _SEPARATORS or self.min_words < 1 or not has_valid_passages:
             raise ValueError("units are lines or paragraphs, with min_words >= 1 and passage_words >= 2 or None")
 
 

@@ -83,7 +83,8 @@ def read_member(file: pa.NativeFile, member: Member) -> Iterator[bytes]:
         raise ArchiveError(f"{member.name} uses the unknown compression method {member.method}")
     start = data_offset(file, member)
     end = start + member.stored_bytes
-    parts = (read_range(file, offset, min(_BYTES_AT_ONCE, end - offset)) for offset in range(start, end, _BYTES_AT_ONCE))
+    offsets = range(start, end, _BYTES_AT_ONCE)
+    parts = (read_range(file, offset, min(_BYTES_AT_ONCE, end - offset)) for offset in offsets)
     return parts if member.method == STORED else inflate(parts, -zlib.MAX_WBITS)
 
 

@@ -64,14 +64,15 @@ def test_the_report_matches_its_sql(spark, medium_dir):
 
 
 def test_nothing_is_normalised_but_null(spark):
-    rows = by_id(find_exact_copies(numbered(spark, ["é", "é", "É", "é ", "é", None, ""])))
+    rows = by_id(find_exact_copies(numbered(spark, ["é", "e\u0301", "É", "é ", "é", None, ""])))
 
     assert [rows[number].keep_id for number in range(7)] == [0, 1, 2, 3, 0, 5, 5]
 
 
 def test_a_hot_text_with_spilling_tries_and_no_broadcast(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    docs = spark.range(3000).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'hot', repeat(string(id DIV 3), 20) || '.') AS text")
+    text = "IF(id % 3 = 0, 'hot', repeat(string(id DIV 3) || '.', 20)) AS text"
+    docs = spark.range(3000).selectExpr("id AS doc_id", text)
 
     found = find_exact_copies(docs, "largest", trie_bytes=20_000)
 

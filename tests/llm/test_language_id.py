@@ -15,7 +15,8 @@ from tests.llm.samples import SYLLABLES, by_id, documents, numbered, odd_rows, p
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_language_model(documents(spark, [(0, prose(i, lang=lang), lang) for lang in SYLLABLES for i in range(10)]))
+    examples = [(0, prose(number, lang=lang), lang) for lang in SYLLABLES for number in range(10)]
+    return fit_language_model(documents(spark, examples))
 
 
 @pytest.mark.parametrize(("classes", "distance"), [(2, 1), (3, 2), (4, 4), (5, 8), (6, 8), (40, 12)])
@@ -81,7 +82,7 @@ def test_held_out_documents_are_identified_without_their_labels(spark, medium_di
 
 
 def test_texts_without_letters_are_undetermined(spark, model):
-    rows = identify_languages(numbered(spark, [None, "", " \n", "12 ½ !?", "😀 ́"]), model).collect()
+    rows = identify_languages(numbered(spark, [None, "", " \n", "12 ½ !?", "😀 \u0301"]), model).collect()
 
     assert [row[1:] for row in rows] == [("und", 0.0, None, True)] * 5
 

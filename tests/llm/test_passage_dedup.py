@@ -38,7 +38,9 @@ def test_lines_equal_a_scan_with_a_set(spark, configure, threshold):
 
 
 def test_units_are_normalised_and_offsets_count_code_points(spark):
-    rows = by_id(remove_repeated_passages(numbered(spark, ["Café  Straße", "😀😀\n\tCAFÉ STRASSE\r\n\nend"]), EVERY_LINE))
+    texts = ["Café  Straße", "😀😀\n\tCAFE\N{COMBINING ACUTE ACCENT} STRASSE\r\n\nend"]
+
+    rows = by_id(remove_repeated_passages(numbered(spark, texts), EVERY_LINE))
 
     assert (rows[1].text, rows[1].removed) == ("😀😀\r\n\nend", [(2, 17)])
 
@@ -69,7 +71,7 @@ def test_a_text_that_repeats_itself_keeps_its_first_stretch(spark):
     assert cleaned(spark, ["la " * 5000, f"{lines}\n{lines}"]) == [" ".join(["la"] * 33), lines]
 
 
-@given(st.text(st.sampled_from("ab \n ́İ\x1c¨😀"), max_size=60))
+@given(st.text(st.sampled_from("ab \n\u2000\u0301İ\x1c¨😀"), max_size=60))
 def test_only_whole_words_that_stood_earlier_are_cut(text):
     repeats = [span for digest, *span in digest_units(text, Units(min_words=1, passage_words=3)) if digest is None]
 

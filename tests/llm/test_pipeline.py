@@ -35,7 +35,7 @@ def test_an_empty_corpus_gives_no_sequences(spark, no_docs, tmp_path):
 
     packed = corpus_pipeline.run(spark, str(tmp_path))
 
-    assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "ids", "sequence_id", "offset"]
     assert packed.isEmpty()
 
 

@@ -3,7 +3,6 @@ import zlib
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from gramloom.llm.chain_crf import Chains, fit_chain_crf, forward_backward
 from gramloom.llm.expressions import in_fold
@@ -69,7 +68,7 @@ def test_the_same_line_is_judged_by_its_neighbours(model):
 
 def test_held_out_documents_are_classified_well_without_their_labels(spark, medium_dir, tmp_path):
     labels = read_corpus_table(spark, medium_dir, "labels")
-    flipped = labels.withColumn("quality", F.when(in_fold("doc_id", 5, 0), 1 - labels.quality).otherwise(labels.quality))
+    flipped = labels.withColumn("quality", (labels.quality + in_fold("doc_id", 5, 0).cast("int")) % 2)
     flipped.write.parquet(f"{tmp_path}/labels.parquet")
     read_corpus_table(spark, medium_dir).select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
 
@@ -77,7 +76,8 @@ def test_held_out_documents_are_classified_well_without_their_labels(spark, medi
 
     truth = dict(labels.select("doc_id", "quality").collect())
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in scores if row.held_out and truth.get(row.doc_id) == label]) > 0.9
+        checked = [row for row in scores if row.held_out and truth.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in checked]) > 0.9
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in scores)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scores)
     assert_same_rows(quality_scores(spark, str(tmp_path)).collect(), scores)
