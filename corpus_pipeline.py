@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from gramloom.llm.exact_dedup import drop_exact_copies
 from gramloom.llm.mixing import mix_sources
 from gramloom.llm.near_dedup import drop_near_copies
+from gramloom.llm.packing import pack_pieces
 from gramloom.llm.quality_rules import drop_low_quality
-from gramloom.llm.queries import KEPT_COPY, MIXTURE, NEAR_COPIES, read_corpus_table, sequence_layout
+from gramloom.llm.queries import KEPT_COPY, MIXTURE, NEAR_COPIES, SEQUENCE_TOKENS, read_corpus_table, token_pieces
 from gramloom.sources.scratch import materialize
 
 
@@ -37,8 +38,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row its place in a sequence; a document that the mix repeats is placed as often."""
-    return sequence_layout(docs)
+    """Give the token ids of each row their places in sequences; a document that the mix repeats is placed as often."""
+    return pack_pieces(token_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
