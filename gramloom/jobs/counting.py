@@ -4,21 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gramloom.operators.records import LAST_FIELD, LineFormat, has_bad_count, is_fatal, parse_lines
 from gramloom.operators.tuning import keep_parsed
 from gramloom.operators.words import WORDS, WordFilter, split_words
-from gramloom.sources.raw_files import read_raw_lines
+from gramloom.sources.raw_files import files_fingerprint, read_raw_lines
 from gramloom.sources.scratch import materialize
+from gramloom.sources.tables import observed_number
 
 QUARANTINE_SCHEMA = "source_file STRING, record_no BIGINT, line STRING, fatal BOOLEAN, copies BIGINT"
 
 
 class BadCountError(ValueError):
-    """A strict run met a line whose count is not an integer."""
+    """A strict run met a line without a usable count."""
 
 
 @dataclass(frozen=True)
@@ -35,32 +37,43 @@ class RawCorpus:
         """All files as one input."""
         return read_raw_lines(spark, self.paths, self.file_format)
 
+    def fingerprint(self, spark: SparkSession) -> tuple:
+        """A value that changes with everything that the counts depend on: the files and how they are read."""
+        reading = (self.file_format, self.words.fingerprint(), self.line_format, self.strict)
+        return files_fingerprint(spark, self.paths), list(self.paths), *reading
 
-def count_and_quarantine(
-    lines: DataFrame, words: WordFilter, line_format: LineFormat = LAST_FIELD
-) -> tuple[DataFrame, DataFrame]:
-    """The accepted counts (``n``, words, ``total``) and the lines with a bad count, from a single scan.
 
-    Each bad line forms a group of its own in the aggregation that sums the others.
-    """
+class CountedLines(NamedTuple):
+    """The accepted ``counts`` (``n``, words, ``total``), the lines with a bad count, and the numbers of lines."""
+
+    counts: DataFrame
+    quarantined: DataFrame
+    figures: dict[str, int]
+
+
+def count_and_quarantine(lines: DataFrame, words: WordFilter, line_format: LineFormat = LAST_FIELD) -> CountedLines:
+    """Count and set aside in a single scan: each bad line forms a group of its own in the aggregation."""
     bad_line = F.when(has_bad_count(), F.struct("source_file", "record_no", "line", is_fatal().alias("fatal")))
+    sums = {"records_in": F.sum("copies"), "quarantined": F.sum(F.when(F.isnotnull("bad_line"), F.col("copies")))}
     tallied = (
         parse_lines(lines, line_format)
         .groupBy("ngram", bad_line.alias("bad_line"))
         .agg(F.sum("ngram_count").alias("total"), F.count("*").alias("copies"))
+        .observe(seen := Observation(), *(total.alias(name) for name, total in sums.items()))
     )
     kept = keep_parsed(split_words(tallied), F.isnotnull("bad_line") | words.accepts_ngram())
-    stored = materialize(kept.drop("ngram"))
-    return (
+    stored = materialize(kept.drop("ngram"), partition_by=["n"])
+    return CountedLines(
         stored.where("total IS NOT NULL").select("n", *WORDS, "total"),
         stored.where("total IS NULL").select("bad_line.*", "copies"),
+        {name: observed_number(seen, name) for name in sums},
     )
 
 
-def count_corpus(spark: SparkSession, corpus: RawCorpus, quarantine_path: str) -> DataFrame:
-    """Count a corpus and write its quarantine. A strict run fails after that, so the culprits can be looked up."""
-    counts, quarantined = count_and_quarantine(corpus.lines(spark), corpus.words, corpus.line_format)
-    quarantined.write.mode("overwrite").parquet(quarantine_path)
-    if corpus.strict and (culprit := quarantined.where("fatal").first()):
-        raise BadCountError(f"{culprit.source_file}: no integer count in {culprit.line!r}; see {quarantine_path}")
-    return counts
+def count_corpus(spark: SparkSession, corpus: RawCorpus, quarantine_path: str) -> CountedLines:
+    """Count a corpus and write its quarantine. If that holds any line, a strict run then fails and names one."""
+    counted = count_and_quarantine(corpus.lines(spark), corpus.words, corpus.line_format)
+    counted.quarantined.write.mode("overwrite").parquet(quarantine_path)
+    if corpus.strict and (culprit := counted.quarantined.first()):
+        raise BadCountError(f"{culprit.source_file}: no usable count in {culprit.line!r}; see {quarantine_path}")
+    return counted

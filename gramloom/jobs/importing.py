@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from gramloom.operators.line_audits import fatal_records
+from gramloom.operators.line_audits import bad_count_records
 from gramloom.operators.records import ACCEPTED, LAST_FIELD, LineFormat, judge_records, parse_lines
 from gramloom.operators.words import WORDS, WordFilter
 from gramloom.sources import files
+from gramloom.sources.scratch import materialize
 from gramloom.sources.tables import write_table
 
 
@@ -52,8 +53,18 @@ def import_lines(
     )
 
 
-def check_counts(lines: DataFrame, output: str, line_format: LineFormat = LAST_FIELD) -> DataFrame:
-    """Store the records that would stop a strict run, and a ``verdict`` file that says ``pass`` or ``fail``."""
-    fatal = write_table(fatal_records(parse_lines(lines, line_format)), f"{output}/fatal_records")
-    files.write_side_file(lines.sparkSession, f"{output}/verdict", "pass" if fatal.isEmpty() else "fail")
-    return fatal
+def check_counts(
+    lines: DataFrame, output: str, line_format: LineFormat = LAST_FIELD
+) -> tuple[DataFrame, dict[str, int]]:
+    """Store and return the records whose count is no integer, and the figures that go into ``report.json``.
+
+    The ``verdict`` file says ``fail`` if there are such records, and else ``pass``. Negative counts do not enter the
+    verdict. As they stop a strict run too, the report gives their number.
+    """
+    bad = materialize(bad_count_records(parse_lines(lines, line_format)))
+    fatal = write_table(bad.where("fatal").drop("fatal"), f"{output}/fatal_records")
+    copies = dict(bad.groupBy("fatal").sum("copies").collect())
+    figures = {"fatal_lines": copies.get(True, 0), "negative_counts": copies.get(False, 0)}
+    files.write_side_file(lines.sparkSession, f"{output}/verdict", "fail" if figures["fatal_lines"] else "pass")
+    files.write_report(lines.sparkSession, output, figures)
+    return fatal, figures

@@ -17,6 +17,9 @@ logger = logging.getLogger(__name__)
 
 PROGRESS_FILE = "_PROGRESS"
 
+# What a stage reports: at least its number of ``records_out``.
+Figures = dict[str, int]
+
 
 @dataclass(frozen=True)
 class JobFolders:
@@ -31,31 +34,33 @@ class JobFolders:
 def run_stages_in_turn(
     spark: SparkSession,
     output: str,
-    stages: Mapping[str, Callable[[], object]],
-    arguments: object,
+    stages: Mapping[str, Callable[[], Figures]],
+    inputs: tuple,
     resume: bool = False,
 ) -> None:
-    """Run ``stages`` in order; the first failure ends the run.
+    """Run ``stages`` in order and keep their figures in ``report.json``; the first failure ends the run.
 
-    The record is reset before anything else is written, so it never vouches for an earlier run's output.
-    With ``resume``, stages that a run with the same ``arguments`` finished are skipped. That is only right if the
-    input files have not changed since.
+    A stage that does not say how many records it took in is given those that the stage before put out. Record and
+    report are reset before anything else is written, so they never vouch for an earlier run's output. With ``resume``,
+    stages are skipped that a run with equal ``inputs`` finished, so those must cover all that the output depends on.
     """
-    fingerprint = hashlib.sha256(repr(arguments).encode()).hexdigest()
+    fingerprint = hashlib.sha256(repr(inputs).encode()).hexdigest()
     recorded = read_progress(spark, output) if resume else {}
-    finished = recorded["finished"] if recorded.get("arguments") == fingerprint else []
+    finished = recorded["finished"] if recorded.get("inputs") == fingerprint else {}
 
     def record() -> None:
-        progress = json.dumps({"arguments": fingerprint, "finished": finished})
+        progress = json.dumps({"inputs": fingerprint, "finished": finished})
         files.write_side_file(spark, f"{output}/{PROGRESS_FILE}", progress)
+        files.write_report(spark, output, finished)
 
     record()
+    handed_on = None
     for name, stage in stages.items():
         if name not in finished:
             logger.info("running stage %s", name)
-            stage()
-            finished.append(name)
+            finished[name] = {"records_in": handed_on} | stage()
             record()
+        handed_on = finished[name]["records_out"]
 
 
 def read_progress(spark: SparkSession, output: str) -> dict:

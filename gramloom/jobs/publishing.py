@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gramloom.jobs.counting import RawCorpus, count_corpus
-from gramloom.jobs.progress import JobFolders, run_stages_in_turn
+from gramloom.jobs.progress import Figures, JobFolders, run_stages_in_turn
 from gramloom.jobs.stages import publication_order, read_probability_lines
 from gramloom.operators.counts import COUNTS_SCHEMA, NgramCounts, count_ngrams
 from gramloom.operators.groups import rank_within
@@ -39,21 +39,23 @@ def publish_model(spark: SparkSession, corpus: RawCorpus, output: str, resume: b
         "counts": lambda: store_counts(spark, corpus, folders),
         "model": lambda: store_model(spark, folders),
     }
-    run_stages_in_turn(spark, output, stages, corpus, resume)
+    run_stages_in_turn(spark, output, stages, corpus.fingerprint(spark), resume)
     return folders
 
 
-def store_counts(spark: SparkSession, corpus: RawCorpus, folders: ModelFolders) -> None:
+def store_counts(spark: SparkSession, corpus: RawCorpus, folders: ModelFolders) -> Figures:
     """Write the quarantine, the count table and the corpus total."""
-    summed = count_corpus(spark, corpus, folders.quarantine)
-    counts = NgramCounts(write_table(summed, folders.counts, partition_by=["n"]))
-    write_corpus_total(spark, folders.corpus_total, counts.corpus_totals().first().c0)
+    counted = count_corpus(spark, corpus, folders.quarantine)
+    stored = write_table(counted.counts, folders.counts, partition_by=["n"])
+    ngrams, corpus_total = stored.selectExpr("count(*)", "coalesce(sum(total) FILTER (WHERE n = 1), 0)").first()
+    write_corpus_total(spark, folders.corpus_total, corpus_total)
+    return counted.figures | {"records_out": ngrams}
 
 
-def store_model(spark: SparkSession, folders: ModelFolders) -> None:
+def store_model(spark: SparkSession, folders: ModelFolders) -> Figures:
     """Write the model of the stored counts, with enough digits for every probability to read back unchanged."""
-    model = probabilities(read_counts(spark, folders))
-    write_lines(model, probability_line(F.col("p").cast("string")), folders.model, publication_order())
+    model, line = probabilities(read_counts(spark, folders)), probability_line(F.col("p").cast("string"))
+    return {"records_out": write_lines(model, line, folders.model, publication_order())}
 
 
 def read_counts(spark: SparkSession, folders: ModelFolders) -> NgramCounts:
@@ -73,7 +75,8 @@ def publish_decade_models(records: DataFrame, words: WordFilter, output: str) ->
     return write_table(ranked_model(counts), f"{output}/decade_models", partition_by=["decade"])
 
 
-def rebuild_decade_model(records: DataFrame, words: WordFilter, output: str, decade: int) -> None:
-    """Replace one decade's partition, with an empty one if it has no continuations left."""
+def rebuild_decade_model(records: DataFrame, words: WordFilter, output: str, decade: int) -> DataFrame:
+    """Replace one decade's partition, with an empty one if it has no continuations left, and return its rows."""
     counts = NgramCounts.store(count_ngrams(records.where(F.col("decade") == decade), words))
-    write_table(ranked_model(counts), f"{output}/decade_models/decade={decade}")
+    stored = write_table(ranked_model(counts), f"{output}/decade_models/decade={decade:d}")
+    return stored.select(F.lit(decade).alias("decade"), "*")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gramloom.functions.text import joined
 from gramloom.jobs.counting import RawCorpus, count_corpus
-from gramloom.jobs.progress import JobFolders, run_stages_in_turn
+from gramloom.jobs.progress import Figures, JobFolders, run_stages_in_turn
 from gramloom.operators.counts import NgramCounts
 from gramloom.operators.model import CONTEXT, collapse_ties, likeliest_first
 from gramloom.operators.stored_counts import CountLines, count_lines
@@ -43,13 +43,14 @@ class StageFolders(JobFolders):
     ordered: str
 
 
-def run_count_stage(spark: SparkSession, corpus: RawCorpus, output: str) -> StageFolders:
+def run_count_stage(spark: SparkSession, corpus: RawCorpus, output: str) -> Figures:
     """Filter and sum the raw n-grams, then write the count lines and the corpus total."""
     folders = StageFolders.below(output)
-    counts = NgramCounts(count_corpus(spark, corpus, folders.quarantine))
-    write_lines(count_lines(counts), F.col("line"), folders.count_lines)
+    counted = count_corpus(spark, corpus, folders.quarantine)
+    counts = NgramCounts(counted.counts)
+    written = write_lines(count_lines(counts), F.col("line"), folders.count_lines)
     write_corpus_total(spark, folders.corpus_total, counts.corpus_totals().first().c0)
-    return folders
+    return counted.figures | {"records_out": written}
 
 
 def run_probability_stage(
@@ -59,7 +60,7 @@ def run_probability_stage(
     output: str,
     complete: bool = False,
     cap_unigram: bool = False,
-) -> StageFolders:
+) -> Figures:
     """Pair each trigram's count line with its suffix's, write the probabilities, and report malformed lines."""
     folders = StageFolders.below(output)
     corpus_total = read_corpus_total(spark, total_path)
@@ -67,17 +68,15 @@ def run_probability_stage(
     if malformed := write_table(lines.malformed(), folders.malformed).count():
         logger.warning("%d different count lines are malformed; see %s", malformed, folders.malformed)
     model = lines.probabilities(corpus_total, one_per_suffix=not complete, cap_unigram=cap_unigram)
-    write_lines(model, probability_line(F.col("p").cast("string")), folders.probabilities)
-    return folders
+    return {"records_out": write_lines(model, probability_line(F.col("p").cast("string")), folders.probabilities)}
 
 
-def run_order_stage(spark: SparkSession, lines_path: str, output: str, complete: bool = False) -> StageFolders:
+def run_order_stage(spark: SparkSession, lines_path: str, output: str, complete: bool = False) -> Figures:
     """Write probability lines in :func:`publication_order`, each probability spelt as it came."""
     folders = StageFolders.below(output)
     model = read_probability_lines(spark, lines_path)
     rows = model if complete else collapse_ties(model)
-    write_lines(rows, probability_line(F.col("p_text")), folders.ordered, publication_order())
-    return folders
+    return {"records_out": write_lines(rows, probability_line(F.col("p_text")), folders.ordered, publication_order())}
 
 
 def run_all_stages(
@@ -92,7 +91,7 @@ def run_all_stages(
         ),
         "order": lambda: run_order_stage(spark, folders.probabilities, output, complete),
     }
-    run_stages_in_turn(spark, output, stages, (corpus, complete), resume)
+    run_stages_in_turn(spark, output, stages, (corpus.fingerprint(spark), complete), resume)
     return folders
 
 

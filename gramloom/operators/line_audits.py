@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from gramloom.functions.hebrew import plain_form
 from gramloom.operators.counts import count_ngrams, keep_accepted, tally
-from gramloom.operators.records import is_fatal, judge_records
+from gramloom.operators.records import has_bad_count, is_fatal, judge_records
 from gramloom.operators.tuning import keep_parsed
 from gramloom.operators.words import WORDS, WordFilter
 
 
-def fatal_records(records: DataFrame) -> DataFrame:
-    """The records that would stop a strict run, with their ``count_text`` and number of ``copies``."""
-    fatal = keep_parsed(records, is_fatal())
-    return fatal.groupBy("source_file", "record_no", "count_text").agg(F.count("*").alias("copies"))
+def bad_count_records(records: DataFrame) -> DataFrame:
+    """The records that would stop a strict run: their ``count_text``, ``fatal`` unless negative, and ``copies``."""
+    bad = keep_parsed(records, has_bad_count()).withColumn("fatal", is_fatal())
+    return bad.groupBy("source_file", "record_no", "count_text", "fatal").agg(F.count("*").alias("copies"))
 
 
 def verdicts_per_file(records: DataFrame, words: WordFilter) -> DataFrame:
@@ -24,7 +24,7 @@ def verdicts_per_file(records: DataFrame, words: WordFilter) -> DataFrame:
 
 
 def summing_gain_per_file(records: DataFrame, words: WordFilter) -> DataFrame:
-    """Per file: its accepted lines, the ``ngrams`` left once they are summed in place, and the ``reduction``."""
+    """Per file: its accepted lines, their distinct ``ngrams``, and the ratio of the two as ``reduction``."""
     per_file = count_ngrams(records, words, ["source_file"]).groupBy("source_file")
     sizes = per_file.agg(F.sum("line_count").alias("line_count"), F.count("*").alias("ngrams"))
     return sizes.withColumn("reduction", F.expr("line_count / ngrams"))

@@ -84,7 +84,7 @@ def has_bad_count() -> Column:
 
 
 def is_fatal() -> Column:
-    """Whether a record stops a strict run: its count is no 32-bit integer at all, not even a negative one."""
+    """Whether a record's count is bad beyond repair: no 32-bit integer at all, not even a negative one."""
     return F.isnull(parse_signed_int(F.col("count_text"))) & (word_count(F.col("ngram")) <= MAX_ORDER)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gramloom.functions.hebrew import HEBREW_STOP_WORDS, HEBREW_WORD
 from gramloom.operators.tuning import keep_parsed
+from gramloom.sources.tables import checksum
 
 WORDS = ("w1", "w2", "w3")
 MAX_ORDER = len(WORDS)
@@ -46,6 +47,11 @@ class WordFilter:
             return cls(table.dropna(), pattern)
         return cls(sorted({word for (word,) in head if word is not None}), pattern)
 
+    def fingerprint(self) -> tuple:
+        """A value that changes with the pattern and with any stop word, however the list is held."""
+        is_table = isinstance(self.stop_words, DataFrame)
+        return self.pattern, checksum(self.stop_words) if is_table else sorted(self.stop_words)
+
     @cached_property
     def _stop_list_sql(self) -> str:
         """One SQL fragment instead of a JVM call per word and test; all but letters and digits are escaped."""

@@ -14,8 +14,9 @@ from gramloom.sources.scratch import output_folder
 
 
 def strict_count_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Find every line whose count would stop a strict run, and write a pass or fail verdict."""
-    return check_counts(Dataset(spark, data_dir).table("ngram_lines"), output_folder(spark, output))
+    """Find every line whose count is no integer, write a pass or fail verdict, and report the negative counts."""
+    fatal, _ = check_counts(Dataset(spark, data_dir).table("ngram_lines"), output_folder(spark, output))
+    return fatal
 
 
 def line_rejection_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def line_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def local_aggregation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per file how many fewer records cross the network when lines are summed before the shuffle."""
+    """Measure per file the accepted lines per distinct n-gram, which is how far summing can shrink them."""
     data = Dataset(spark, data_dir)
     return line_audits.summing_gain_per_file(data.records(), data.words)
 

@@ -13,15 +13,15 @@ from gramloom.functions.text import first_field, last_field
 from gramloom.jobs import stages
 from gramloom.jobs.counting import RawCorpus
 from gramloom.jobs.exporting import export_by_folder
-from gramloom.operators.groups import overall_running_totals, rank_within
+from gramloom.operators.groups import rank_within
 from gramloom.operators.model import CONTEXT, likeliest_first
 from gramloom.operators.model_audits import records_per_stage
 from gramloom.operators.stored_counts import CountLines
 from gramloom.operators.words import WORDS
 from gramloom.plans.dataset import Dataset
 from gramloom.sources.scratch import output_folder, scratch_path
-from gramloom.sources.stage_lines import parse_corpus_total, read_corpus_total
-from gramloom.sources.text_files import read_lines, write_lines
+from gramloom.sources.stage_lines import parse_corpus_total, parse_probability_lines, read_corpus_total
+from gramloom.sources.text_files import read_lines, read_numbered_lines, write_lines
 
 
 def _as_sequence_files(data: Dataset, strict: bool) -> RawCorpus:
@@ -47,8 +47,8 @@ def sparse_trigram_model(
 
 def count_stage(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
     """Filter and sum the raw n-grams, and write the count lines and the corpus total."""
-    corpus = _as_sequence_files(Dataset(spark, data_dir), strict)
-    folders = stages.run_count_stage(spark, corpus, output_folder(spark, output))
+    folders = stages.StageFolders.below(output := output_folder(spark, output))
+    stages.run_count_stage(spark, _as_sequence_files(Dataset(spark, data_dir), strict), output)
     return read_lines(spark, folders.count_lines).select(
         first_field(F.col("line")).alias("line_key"),
         last_field(F.col("line")).alias("line_value"),
@@ -60,7 +60,8 @@ def probability_stage(spark: SparkSession, data_dir: str, output: str | None = N
     """Turn stored count lines into probabilities, one for each two-word ending."""
     data = Dataset(spark, data_dir)
     lines, total = _as_text_files(data, "count_lines"), _as_text_files(data, "total_lines", "line_no")
-    folders = stages.run_probability_stage(spark, lines, total, output_folder(spark, output))
+    folders = stages.StageFolders.below(output := output_folder(spark, output))
+    stages.run_probability_stage(spark, lines, total, output)
     return stages.read_probability_lines(spark, folders.probabilities).select(*WORDS, "p")
 
 
@@ -75,11 +76,9 @@ def probability_stage_capped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_stage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Sort stored probability lines by context and descending probability, and number them."""
-    lines = _as_text_files(Dataset(spark, data_dir), "probability_lines")
-    folders = stages.run_order_stage(spark, lines, output_folder(spark, output))
-    ordered = stages.read_probability_lines(spark, folders.ordered).select(*WORDS, "p")
-    numbered = overall_running_totals(ordered, stages.publication_order(), {"position": F.lit(1)})
-    return numbered.select("position", *WORDS, "p")
+    folders = stages.StageFolders.below(output := output_folder(spark, output))
+    stages.run_order_stage(spark, _as_text_files(Dataset(spark, data_dir), "probability_lines"), output)
+    return parse_probability_lines(read_numbered_lines(spark, folders.ordered), "position").drop("p_text")
 
 
 def stage_record_report(spark: SparkSession, data_dir: str) -> DataFrame:

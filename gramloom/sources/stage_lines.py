@@ -57,14 +57,14 @@ def probability_line(p_text: Column) -> Column:
     return F.concat_ws("\t", joined("w1", "w2", "w3"), p_text)
 
 
-def parse_probability_lines(lines: DataFrame) -> DataFrame:
-    """``w1``, ``w2``, ``w3``, ``p`` and its spelling ``p_text``; ``p`` is null on a malformed line."""
-    trimmed = lines.select(trim_padding(F.col("line")).alias("line"))
+def parse_probability_lines(lines: DataFrame, *kept: str) -> DataFrame:
+    """The ``kept`` columns, ``w1``, ``w2``, ``w3``, ``p_text`` and its value ``p``, null on a malformed line."""
+    trimmed = lines.select(*kept, trim_padding(F.col("line")).alias("line"))
     line = F.col("line")
     has_two_fields = F.octet_length(line) - F.octet_length(F.replace(line, F.lit("\t"))) == 1
-    parts = trimmed.select(F.when(has_two_fields, tokens(line)).alias("parts"))
+    parts = trimmed.select(*kept, F.when(has_two_fields, tokens(line)).alias("parts"))
     names = ("w1", "w2", "w3", "p_text")
-    named = parts.select(*(F.get("parts", index).alias(name) for index, name in enumerate(names)))
+    named = parts.select(*kept, *(F.get("parts", index).alias(name) for index, name in enumerate(names)))
     return named.withColumn("p", parse_finite_double(F.col("p_text")))
 
 

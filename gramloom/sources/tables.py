@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -56,3 +57,13 @@ def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Da
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def checksum(rows: DataFrame) -> int:
+    """A number that changes with the content of a table, but not with the order of its rows."""
+    return int(rows.agg(F.sum(F.xxhash64("*").cast("decimal(38, 0)"))).first()[0] or 0)
+
+
+def observed_number(observation: Observation, name: str) -> int:
+    """An observed count or sum; 0 if there were no rows, in which case Spark may have pruned the observation."""
+    return observation.get[name] or 0 if observation._jo.getRow().length() else 0

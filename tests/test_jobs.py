@@ -12,14 +12,15 @@ from gramloom.jobs.counting import BadCountError, RawCorpus
 from gramloom.jobs.importing import import_lines
 from gramloom.jobs.progress import read_progress
 from gramloom.jobs.revising import YearlyCountStore
-from gramloom.plans import history_sql, models, stages_sql
+from gramloom.operators.words import MAX_INLINE_STOP_WORDS, WordFilter
+from gramloom.plans import audits, history_sql, models, stages_sql
 from gramloom.plans import corpus as corpus_plans
 from gramloom.plans import stages as stage_plans
 from gramloom.plans.dataset import Dataset
-from gramloom.sources.tables import table_path
+from gramloom.sources.tables import literal_table, table_path
 from tests.brute_force import Corpus
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql, text_of
-from tests.odd_tables import lines_of
+from tests.odd_tables import as_records, lines_of, write_tables
 from tests.small_corpora import BASE, BASE_MODEL, TIED
 
 
@@ -32,6 +33,10 @@ def model_in(folder):
     return [(trigram, float(p)) for trigram, p in (line.split("\t") for line in text_of(folder).splitlines())]
 
 
+def report_in(folder):
+    return json.loads(Path(folder, "report.json").read_text())
+
+
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
@@ -75,11 +80,28 @@ def test_a_strict_run_stops_at_the_first_stage(spark, tmp_path, output):
         stages.run_all_stages(spark, corpus, output)
 
     assert [path.name for path in Path(output).iterdir() if path.is_dir()] == ["quarantine"]
-    assert read_progress(spark, output)["finished"] == []
+    assert read_progress(spark, output)["finished"] == {}
+
+
+@pytest.mark.parametrize("query", [stage_plans.count_stage, stage_plans.sparse_trigram_model])
+def test_a_negative_count_fails_a_strict_run(spark, tmp_path, query):
+    folder = write_tables(tmp_path, ngram_lines=as_records([*lines_of(BASE), "ילד\t1990\t-4"]))
+
+    with pytest.raises(BadCountError, match="t-4"):
+        query(spark, folder, strict=True)
+
 
+def test_the_count_check_reports_negative_counts_beside_its_verdict(spark, tmp_path, output):
+    folder = write_tables(tmp_path, ngram_lines=as_records([*lines_of(BASE), "ילד\t1990\t-4"]) * 2)
 
-def test_a_strict_run_passes_overlong_lines_and_negative_counts(spark, tmp_path, output):
-    corpus = text_corpus(tmp_path / "lines", [*lines_of(BASE), "א ב ג ד\t1990\tbad", "ילד\t1990\t-4"], strict=True)
+    assert audits.strict_count_check(spark, folder, output).isEmpty()
+
+    assert Path(output, "verdict").read_text() == "pass"
+    assert report_in(output) == {"fatal_lines": 0, "negative_counts": 2}
+
+
+def test_a_strict_run_passes_overlong_lines(spark, tmp_path, output):
+    corpus = text_corpus(tmp_path / "lines", [*lines_of(BASE), "א ב ג ד\t1990\tbad"], strict=True)
 
     folders = publishing.publish_model(spark, corpus, output)
 
@@ -101,6 +123,44 @@ def test_a_resumed_run_skips_what_is_finished_unless_its_arguments_changed(spark
     counting.assert_called_once()
 
 
+@pytest.mark.parametrize("listed", [100, MAX_INLINE_STOP_WORDS + 100])
+def test_resuming_after_a_change_to_the_stop_list_equals_a_fresh_run(spark, tmp_path, output, listed):
+    corpus = text_corpus(tmp_path / "lines", lines_of(BASE))
+
+    for last_word in ("absent", "ספר"):
+        stop_list = literal_table(spark, [(word,) for word in (*map(str, range(listed)), last_word)], "word STRING")
+        folders = publishing.publish_model(spark, replace(corpus, words=WordFilter.from_table(stop_list)), output, True)
+
+    assert Path(folders.corpus_total).read_text() == "26"
+    assert dict(model_in(folders.model)).keys() == BASE_MODEL.keys() - {"ספר טוב חדש"}
+
+
+def test_resuming_after_a_change_to_an_input_file_equals_a_fresh_run(spark, tmp_path, output):
+    for books in (4, 9):
+        corpus = text_corpus(tmp_path / "lines", lines_of(BASE | {"ספר": books}))
+        folders = stages.run_all_stages(spark, corpus, output, resume=True)
+
+    assert Path(folders.corpus_total).read_text() == "35"
+
+
+def test_a_run_reports_the_records_of_each_stage(spark, tmp_path, output):
+    corpus = text_corpus(tmp_path / "lines", [*lines_of(TIED), "ילד\t1990\tbad", "של\t1990\t1", "ספר\t1991\t0"])
+
+    stages.run_all_stages(spark, corpus, output)
+    stages.run_all_stages(spark, corpus, output, resume=True)
+    assert report_in(output) == {
+        "count": {"records_in": 13, "quarantined": 1, "records_out": 5},
+        "probability": {"records_in": 5, "records_out": 2},
+        "order": {"records_in": 2, "records_out": 1},
+    }
+
+    publishing.publish_model(spark, corpus, output, resume=True)
+    assert report_in(output) == {
+        "counts": {"records_in": 13, "quarantined": 1, "records_out": 10},
+        "model": {"records_in": 10, "records_out": 2},
+    }
+
+
 def test_the_probability_stage_needs_its_total(spark, tmp_path, output):
     with pytest.raises(FileNotFoundError):
         stages.run_probability_stage(spark, str(tmp_path), f"{tmp_path}/absent", output)
@@ -149,7 +209,8 @@ def test_rebuilding_a_decade_leaves_the_others_alone(spark, odd_dir, output):
     publishing.rebuild_decade_model(data.records(1), data.words, output, 1950)
     assert_same_rows(stored(), [row for row in before if row.decade != 1950])
 
-    publishing.rebuild_decade_model(data.records(), data.words, output, 1950)
+    rebuilt = models.decade_trigram_models(spark, odd_dir, output, decade=1950)
+    assert_same_rows(rebuilt.collect(), [row for row in before if row.decade == 1950])
     assert_same_rows(stored(), before)
 
 
@@ -165,8 +226,7 @@ def test_pruning_reports_the_sizes_before_and_after(spark, odd_dir, output):
     pruned = models.pruned_trigram_model(spark, odd_dir, output)
 
     before = sum(map(len, Corpus(odd_dir).model.values()))
-    report = json.loads(Path(output, "report.json").read_text())
-    assert report == {"trigrams_before": before, "trigrams_after": pruned.count()}
+    assert report_in(output) == {"trigrams_before": before, "trigrams_after": pruned.count()}
 
 
 def test_revisions_merge_in_any_order_and_any_number_of_times(spark, odd_dir, output):
