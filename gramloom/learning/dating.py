@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from gramloom.functions.text import tokens
 from gramloom.functions.vectors import vector_sum
-from gramloom.operators.tuning import broadcast_if_small, keep_parsed
+from gramloom.operators.groups import overall_running_totals
+from gramloom.operators.lookups import look_up
+from gramloom.operators.tuning import keep_parsed
 from gramloom.operators.words import WordFilter
 from gramloom.sources.scratch import materialize
 from gramloom.sources.tables import literal_table, write_table
@@ -34,23 +36,19 @@ _ANCHORS_SCHEMA = "years ARRAY<DOUBLE>, log_priors ARRAY<DOUBLE>"
 
 
 def train_dating_model(yearly_words: DataFrame, passages: DataFrame, words: WordFilter, folder: str) -> None:
-    """Learn from rows of ``word``, ``pub_year`` and ``total`` and from dated passages, and store the model.
-
-    Only four-digit years are used, so each summary by year has 10,000 rows at most.
-    """
+    """Learn from rows of ``word``, ``pub_year`` and ``total`` and from passages of any year, and store the model."""
     spark = passages.sparkSession
-    dated = passages.where("pub_year BETWEEN 0 AND 9999")
+    dated = passages.where("pub_year IS NOT NULL")
     written = dated.select(F.explode(tokens(F.col("text"))).alias("word"), "pub_year")
     in_passages = keep_parsed(written.groupBy("word", "pub_year").count(), words.is_good("word"))
-    uses = materialize(yearly_words.select("word", "pub_year", "total").union(in_passages))
-    uses_per_year = dict(uses.where("total > 0").groupBy("pub_year").sum("total").collect()) or {FALLBACK_YEAR: 1}
-    texts_per_year = dict(dated.groupBy("pub_year").count().collect()) or uses_per_year
+    uses = materialize(yearly_words.select("word", "pub_year", "total").union(in_passages).where("total > 0"))
+    uses_per_year = materialize(uses.groupBy("pub_year").agg(F.sum("total").alias("total")))
+    texts_per_year = uses_per_year if dated.isEmpty() else dated.groupBy("pub_year").agg(F.count("*").alias("total"))
 
     anchors = _place_anchors(uses_per_year)
-    nearness = [(year, _nearness(year, anchors).tolist()) for year in uses_per_year]
-    kernel = literal_table(spark, nearness, "pub_year INT, nearness ARRAY<DOUBLE>")
+    kernel = materialize(_with_nearness(uses_per_year, anchors).drop("total"))
     profiles = (
-        uses.join(broadcast_if_small(kernel), "pub_year")
+        look_up(uses, kernel, ["pub_year"], "inner", spread_by=["word"])
         .groupBy("word")
         .agg(vector_sum("nearness", ANCHORS, "total").alias("near"), F.sum("total").alias("total"))
     )
@@ -60,7 +58,7 @@ def train_dating_model(yearly_words: DataFrame, passages: DataFrame, words: Word
         lambda near, usual: F.log((near / usual + PSEUDO_USES) / (F.col("total") + PSEUDO_USES)) * _UNITS_PER_NAT,
     )
     write_table(profiles.select("word", evidence.cast("array<bigint>").alias("evidence")), f"{folder}/words")
-    priors = [(anchors.tolist(), np.log(_shares(texts_per_year, anchors)).tolist())]
+    priors = [(anchors, np.log(_shares(texts_per_year, anchors)).tolist())]
     write_table(literal_table(spark, priors, _ANCHORS_SCHEMA), f"{folder}/anchors")
 
 
@@ -68,9 +66,10 @@ def predict_years(passages: DataFrame, folder: str) -> DataFrame:
     """A ``predicted_year`` per ``passage_id`` from the stored model; a text without known words gets the prior mean."""
     spark = passages.sparkSession
     years, log_priors = spark.read.schema(_ANCHORS_SCHEMA).parquet(f"{folder}/anchors").first()
+    written = passages.select("passage_id", F.explode(tokens(F.col("text"))).alias("word"))
+    known = spark.read.schema(_WORDS_SCHEMA).parquet(f"{folder}/words")
     evidence = (
-        passages.select("passage_id", F.explode(tokens(F.col("text"))).alias("word"))
-        .join(spark.read.schema(_WORDS_SCHEMA).parquet(f"{folder}/words"), "word")
+        look_up(written, known, ["word"], "inner", spread_by=["passage_id"])
         .groupBy("passage_id")
         .agg(vector_sum("evidence", len(years)).alias("evidence"))
     )
@@ -100,21 +99,27 @@ def dating_error(predictions: DataFrame, training: DataFrame, held_out: DataFram
     )
 
 
-def _place_anchors(weight_per_year: dict[int, int]) -> np.ndarray:
-    """Span all but a thousandth at either end, so that a few misprinted years cannot stretch the scale."""
-    first, last = np.quantile(
-        list(weight_per_year), [0.001, 0.999], weights=list(weight_per_year.values()), method="inverted_cdf"
-    )
-    return np.linspace(first, last, ANCHORS)
+def _place_anchors(per_year: DataFrame) -> list[float]:
+    """Span all but a thousandth of the ``total`` at either end, so that a few misprints cannot stretch the scale."""
+    running = overall_running_totals(per_year, ["pub_year"], {"reached": F.col("total")})
+    shares = running.withColumn("share", F.col("reached") / per_year.agg(F.sum("total")).scalar())
+    ends = (f"coalesce(min(pub_year) FILTER (WHERE share >= {share}), {FALLBACK_YEAR})" for share in (0.001, 0.999))
+    return np.linspace(*shares.selectExpr(*ends).first(), ANCHORS).tolist()
 
 
-def _nearness(year: int, anchors: np.ndarray) -> np.ndarray:
-    exponents = -0.5 * ((anchors - year) / BANDWIDTH) ** 2
-    weights = np.exp(exponents - exponents.max())
-    return weights / weights.sum()
+def _with_nearness(per_year: DataFrame, anchors: list[float]) -> DataFrame:
+    """Add how each ``pub_year`` is shared among the anchors. A year far from all goes to the nearest."""
+    exponents = F.transform(F.lit(anchors), lambda anchor: -0.5 * ((anchor - F.col("pub_year")) / BANDWIDTH) ** 2)
+    return (
+        per_year.withColumn("exponents", exponents)
+        .withColumn("weights", F.expr("transform(exponents, x -> exp(x - array_max(exponents)))"))
+        .withColumn("nearness", F.expr("transform(weights, x -> x / aggregate(weights, 0D, (a, b) -> a + b))"))
+        .drop("exponents", "weights")
+    )
 
 
-def _shares(weight_per_year: dict[int, int], anchors: np.ndarray) -> np.ndarray:
-    """Each anchor's part of the weight; none is 0."""
-    mass = sum(weight * _nearness(year, anchors) for year, weight in sorted(weight_per_year.items())) + 1 / ANCHORS
+def _shares(per_year: DataFrame, anchors: list[float]) -> np.ndarray:
+    """Each anchor's part of the ``total``; none is 0."""
+    (sums,) = _with_nearness(per_year, anchors).agg(vector_sum("nearness", ANCHORS, "total")).first()
+    mass = np.array([weight or 0.0 for weight in sums]) + 1 / ANCHORS
     return mass / mass.sum()

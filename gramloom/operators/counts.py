@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gramloom.functions.text import joined
+from gramloom.operators.lookups import look_up
 from gramloom.operators.tuning import broadcast_if_small
 from gramloom.operators.words import MAX_ORDER, WORDS, WordFilter
 from gramloom.sources.scratch import materialize
@@ -76,6 +77,14 @@ class NgramCounts:
         matched = rows.join(self.of(*words, total=name), [*self.by, *words], "inner" if required else "left")
         return matched if required else matched.withColumn(name, F.expr(f"coalesce({name}, 0)"))
 
+    def attach_evenly(self, rows: DataFrame, parts: Mapping[str, Sequence[str]]) -> DataFrame:
+        """:meth:`attach` for each of ``parts``, to a stored table in which a few words may fill most of the rows."""
+        attached = rows
+        for name, words in parts.items():
+            keys = [*self.by, *words]
+            attached = look_up(attached, self.of(*words, total=name), keys, spread_by=rows.columns, census=rows)
+        return attached.fillna(0, list(parts))
+
     def corpus_totals(self) -> DataFrame:
         """The sum ``c0`` of the unigram counts, one row per corpus."""
         return self.of("w1").groupBy(*self.by).agg(F.expr("coalesce(sum(total), 0) AS c0"))
@@ -88,7 +97,6 @@ class NgramCounts:
         return rows.join(totals, list(self.by), "left").fillna(0, ["c0"])
 
     def attach_all_counts(self, rows: DataFrame) -> DataFrame:
-        """Add all six counts for any words ``w1``, ``w2``, ``w3``, seen or not."""
-        for name, words in PARTS_OF_TRIGRAM.items():
-            rows = self.attach(rows, name, *words)
-        return self.attach_corpus_total(self.attach(rows, "n3", *WORDS))
+        """Add all six counts to distinct rows with any words ``w1``, ``w2``, ``w3``, seen or not."""
+        with_parts = self.attach_evenly(materialize(rows), PARTS_OF_TRIGRAM)
+        return self.attach_corpus_total(self.attach(with_parts, "n3", *WORDS))

@@ -6,6 +6,8 @@ Python, on one stretch or token at a time, so nothing larger than a single passa
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from gramloom.functions.interpolation import trigram_score
 from gramloom.functions.text import joined, tokens
 from gramloom.operators.counts import NgramCounts
 from gramloom.operators.groups import aggregate_groups
+from gramloom.operators.lookups import look_up
 from gramloom.operators.model import CONTEXT, SUFFIX
 from gramloom.operators.running_text import good_windows
 from gramloom.operators.shortest_paths import cheapest_readings, cheapest_split
@@ -35,20 +38,28 @@ def decode_passages(
     """
     steps = materialize(_steps_of_runs(good_windows(passages, words, "passage_id")))
     options = materialize(_options(counts, steps))
-    cost = -F.log(F.greatest(trigram_score(), F.lit(min_score)))
+    pairs = materialize(_pair_readings(counts, steps, options))
+    triples = materialize(_triple_readings(counts, steps, options, pairs))
+    levels = {
+        "triples": (3, counts.attach_evenly(triples, {"n2": SUFFIX})),
+        "pairs": (2, pairs.where("n2 IS NOT NULL")),
+        "options": (1, options),
+    }
+    # Every token has options and few have triples, so in this order the maps cross the fewest shuffles.
+    lattice = steps
+    for name, (n, readings) in levels.items():
+        costs = materialize(_cost_maps(counts, readings, n, min_score).withColumnRenamed("costs", name))
+        lattice = look_up(lattice, costs, _WRITTEN[-n:], spread_by=["passage_id", "position"], census=steps)
+    return cheapest_readings(lattice.withColumnRenamed("t3", "token"), change_cost)
 
-    def cost_map(rows: DataFrame, n: int, name: str) -> DataFrame:
-        """The costs of the readings of ``n`` tokens; a count that ``rows`` lacks is that of an unseen n-gram."""
-        unseen = {count: F.lit(0) for count in ("n2", "n3", "c1", "c2") if count not in rows.columns}
-        costs = F.to_json(F.map_from_entries(F.sort_array(F.collect_list(F.struct(joined(*WORDS[-n:]), cost)))))
-        return aggregate_groups(counts.attach_corpus_total(rows).withColumns(unseen), _WRITTEN[-n:], costs.alias(name))
 
-    lattice = (
-        steps.join(cost_map(options, 1, "options"), "t3")
-        .join(cost_map(_seen_pairs(counts, steps, options), 2, "pairs"), _WRITTEN[1:], "left")
-        .join(cost_map(_seen_triples(counts, steps, options), 3, "triples"), _WRITTEN, "left")
-    )
-    return cheapest_readings(lattice.withColumnRenamed("t3", "token"), change_cost)
+def _cost_maps(counts: NgramCounts, readings: DataFrame, n: int, min_score: float) -> DataFrame:
+    """Per ``n`` tokens, the ``costs`` of their readings as JSON. A count that is not given is that of unseen words."""
+    unseen = {count: F.lit(0) for count in ("n2", "n3", "c1", "c2") if count not in readings.columns}
+    cost = -F.log(F.greatest(trigram_score(), F.lit(min_score)))
+    costs = F.to_json(F.map_from_entries(F.sort_array(F.collect_list(F.struct(joined(*WORDS[-n:]), cost)))))
+    complete = counts.attach_corpus_total(readings).withColumns(unseen)
+    return aggregate_groups(complete, _WRITTEN[-n:], costs.alias("costs"))
 
 
 def _steps_of_runs(windows: DataFrame) -> DataFrame:
@@ -72,33 +83,50 @@ def _options(counts: NgramCounts, steps: DataFrame) -> DataFrame:
     return counts.attach(written.selectExpr("t3", "t3 AS w3").union(changed), "n1", "w3")
 
 
-def _as_middle_word(options: DataFrame) -> DataFrame:
-    return options.selectExpr("t3 AS t2", "w3 AS w2", "n1 AS c1")
+def _pair_readings(counts: NgramCounts, steps: DataFrame, options: DataFrame) -> DataFrame:
+    """The readings of two neighbouring tokens that the corpus has: as a bigram with ``n2``, or as ``is_context``."""
+    roles = [F.expr("max(IF(n = 2, total, NULL)) AS n2"), F.expr("max(n = 3) AS is_context")]
+    stored = materialize(counts.table.where("n > 1").groupBy(*CONTEXT).agg(*roles).toDF(*SUFFIX, "n2", "is_context"))
+    written = materialize(steps.where("t2 IS NOT NULL").select("t2", "t3").distinct())
+    firsts = options.selectExpr("t3 AS t2", "w3 AS w2", "n1 AS c1")
+    return follow_readings(written, firsts, options, stored, ["w2"])
 
 
-def _seen_pairs(counts: NgramCounts, steps: DataFrame, options: DataFrame) -> DataFrame:
-    """The readings of two neighbouring tokens that the corpus has as a bigram."""
-    written = steps.where("t1 IS NOT NULL").select("t2", "t3").distinct()
-    readings = written.join(_as_middle_word(options), "t2").join(options, "t3")
-    return counts.attach(readings, "n2", *SUFFIX, required=True)
+def _triple_readings(counts: NgramCounts, steps: DataFrame, options: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The readings of three neighbouring tokens that the corpus has as a trigram."""
+    written = materialize(steps.where("t1 IS NOT NULL").select(*_WRITTEN).distinct())
+    firsts = pairs.where("is_context").selectExpr(
+        "t2 AS t1", "t3 AS t2", "w2 AS w1", "w3 AS w2", "n1 AS c1", "coalesce(n2, 0) AS c2"
+    )
+    return follow_readings(written, firsts, options, counts.of(*WORDS, total="n3"), CONTEXT)
 
 
-def _seen_triples(counts: NgramCounts, steps: DataFrame, options: DataFrame) -> DataFrame:
-    """The readings of three neighbouring tokens that the corpus has as a trigram.
+def follow_readings(
+    written: DataFrame, firsts: DataFrame, options: DataFrame, stored: DataFrame, history: Sequence[str]
+) -> DataFrame:
+    """The readings of ``written`` token sequences that are ``stored`` n-grams, with the columns of all four tables.
 
-    The first two words must begin some trigram before the third is tried, which rules out most combinations.
+    ``firsts`` reads all tokens but the last as the words ``history``, and ``options`` reads a last token ``t3`` as
+    ``w3``. Readings that begin or end no n-gram are dropped first. Each beginning then tries whichever are fewer, its
+    stored followers or the last token's readings, so the readings of two tokens are not multiplied out.
     """
-    written = steps.where("t1 IS NOT NULL").select(*_WRITTEN).distinct()
-    beginnings = (
-        written.select("t1", "t2")
-        .distinct()
-        .join(options.selectExpr("t3 AS t1", "w3 AS w1"), "t1")
-        .join(_as_middle_word(options), "t2")
-        .join(aggregate_groups(counts.of(*WORDS), CONTEXT, F.count("*").alias("trigrams")), CONTEXT)
-    )
-    readings = written.join(beginnings, ["t1", "t2"]).join(options, "t3")
-    seen = counts.attach(readings, "n3", *WORDS, required=True)
-    return counts.attach(counts.attach(seen, "n2", *SUFFIX), "c2", *CONTEXT)
+    degrees = materialize(stored.groupBy(*history).agg(F.count("*").alias("followers")))
+    endings = materialize(options.join(stored.select("w3").distinct(), "w3"))
+    choices = materialize(endings.groupBy("t3").agg(F.count("*").alias("choices")))
+    beginnings = materialize(firsts.join(degrees, list(history)))
+
+    first_tokens = [token for token in written.columns if token != "t3"]
+    sized = look_up(written, choices, ["t3"], "inner", spread_by=written.columns)
+    paths = materialize(look_up(sized, beginnings, first_tokens, "inner", spread_by=written.columns, census=written))
+    whole_path = [*written.columns, *history]
+
+    most_choices = choices.agg(F.max("choices")).first()[0] or 0
+    few = look_up(stored, degrees.where(F.col("followers") <= most_choices), history, "left_semi", spread_by=["w3"])
+    by_follower = look_up(paths.where("followers <= choices"), materialize(few), history, "inner", spread_by=whole_path)
+    by_choice = look_up(paths.where("followers > choices"), endings, ["t3"], "inner", spread_by=whole_path)
+    found = look_up(by_follower, endings, ["t3", "w3"], "inner", spread_by=whole_path)
+    confirmed = look_up(by_choice, stored, [*history, "w3"], "inner", spread_by=whole_path)
+    return found.unionByName(confirmed).drop("followers", "choices")
 
 
 def split_unknown_tokens(counts: NgramCounts, passages: DataFrame, words: WordFilter) -> DataFrame:

@@ -9,19 +9,20 @@ from gramloom.functions.interpolation import bigram_score, trigram_score, unigra
 from gramloom.functions.periods import decade_of, utc_day
 from gramloom.functions.text import tokens, word_count
 from gramloom.operators.counts import PARTS_OF_TRIGRAM, NgramCounts
+from gramloom.operators.lookups import look_up
 from gramloom.operators.model import CONTEXT, known_contexts, ranked_model
 from gramloom.operators.running_text import good_windows, token_ngrams
-from gramloom.operators.tuning import forget_partitioning
 from gramloom.operators.words import WORDS, WordFilter
+from gramloom.sources.scratch import materialize
 
 UNDATED = -1
 
 
 def score_passages(counts: NgramCounts, passages: DataFrame, words: WordFilter) -> DataFrame:
     """Per passage: its ``windows`` of three good words, those that score 0, and the others' ``log_prob``."""
-    windows = good_windows(passages, words, "passage_id")
+    windows = materialize(good_windows(passages, words, "passage_id"))
     scores = counts.attach_all_counts(windows.select(*WORDS).distinct()).select(*WORDS, trigram_score().alias("q"))
-    scored = windows.join(forget_partitioning(scores, "w2"), list(WORDS))
+    scored = look_up(windows, materialize(scores), WORDS, "inner", spread_by=["passage_id", "position"])
     sums = scored.groupBy("passage_id").agg(
         F.count("*").alias("windows"),
         F.expr("count_if(q = 0) AS zero_windows"),
@@ -79,7 +80,8 @@ def leave_one_decade_out(by_decade: NgramCounts) -> DataFrame:
     rows = histories.of(*WORDS).selectExpr(*WORDS, "total.overall", "explode(total.decades) AS (decade, weight)")
     for name, part in PARTS_OF_TRIGRAM.items():
         elsewhere = F.expr("coalesce(total.overall, 0) - coalesce(total.decades[decade], 0)")
-        rows = rows.join(histories.of(*part), part, "left").withColumn(name, elsewhere).drop("total")
+        rows = look_up(rows, histories.of(*part), part, spread_by=WORDS, census=histories.of(*WORDS))
+        rows = rows.withColumn(name, elsewhere).drop("total")
     overall_c0 = by_decade.of("w1").agg(F.expr("coalesce(sum(total), 0)")).scalar()
     outside_fold = {"n3": F.expr("overall - weight"), "c0": overall_c0 - F.col("c0")}
     rows = by_decade.attach_corpus_total(rows).withColumns(outside_fold)

@@ -61,21 +61,34 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Columns, k: int)
     return rows.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= k)
 
 
-def top_with_total(rows: DataFrame, keys: Sequence[str], item: str, score: str, k: int, weight: Column) -> DataFrame:
+def top_with_total(
+    rows: DataFrame, keys: Sequence[str], item: str, score: str, k: int, weight: Column, census: DataFrame | None = None
+) -> DataFrame:
     """Each group's ``k`` items of highest score, with their ``rank`` and the uncut ``group_total`` of ``weight``.
 
     One pass yields both: salted slices of a group are cut and summed first, then only their survivors meet.
+    Given a ``census``, as in :func:`running_totals`, only hot groups are sliced and the others take a single window.
     """
 
-    def cut(candidates: DataFrame, partition: Sequence[str], addend: Column) -> DataFrame:
+    def cut(candidates: DataFrame, partition: Columns, addend: Column) -> DataFrame:
         ordered = Window.partitionBy(*partition).orderBy(F.desc(score), item)
         everything = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         columns = {"rank": F.row_number().over(ordered), "group_total": F.sum(addend).over(everything)}
         return candidates.withColumns(columns).where(F.col("rank") <= k)
 
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(item), _SALTS)).repartition(*keys, "_salt")
-    survivors = cut(salted, [*keys, "_salt"], weight).drop("_salt")
-    return cut(survivors, keys, F.expr("IF(rank = 1, group_total, 0)"))
+    def cut_in_slices(candidates: DataFrame) -> DataFrame:
+        salted = candidates.withColumn("_salt", F.pmod(F.xxhash64(item), _SALTS)).repartition(*keys, "_salt")
+        survivors = cut(salted, [*keys, "_salt"], weight).drop("_salt")
+        return cut(survivors, keys, F.expr("IF(rank = 1, group_total, 0)"))
+
+    if census is None:
+        return cut_in_slices(rows)
+    if (hot := _hot_groups(census, keys)) is None:
+        return cut(rows, keys, weight)
+    rows = materialize(rows)
+    ordinary = cut(rows.join(hot, list(keys), "left_anti"), [F.struct(*keys)], weight)
+    both = ordinary.unionByName(cut_in_slices(rows.join(hot, list(keys), "left_semi")))
+    return both.select(*rows.columns, "rank", "group_total")
 
 
 def rank_within(rows: DataFrame, keys: Sequence[str], order: Columns, census: DataFrame | None = None) -> DataFrame:

@@ -9,10 +9,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gramloom.operators.tuning import may_broadcast, shuffle_tasks
+from gramloom.sources.scratch import materialize
 from gramloom.sources.tables import literal_table
 
 # Keys are counted in hash buckets, so the census is bounded by the width of the shuffle, whatever the data.
@@ -39,10 +40,8 @@ def look_up(
     """
     if may_broadcast(stored):
         return rows.join(F.broadcast(stored), list(keys), how)
-    tasks = shuffle_tasks(rows.sparkSession)
-    as_in_rows = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
-    bucket = F.pmod(F.xxhash64(*as_in_rows), F.lit(tasks * _BUCKETS_PER_TASK))
-    crowded = _crowded_buckets(rows if census is None else census, bucket, tasks * _SLICES_PER_TASK)
+    bucket = _bucket_of(rows, keys)
+    crowded = _crowded_buckets(rows if census is None else census, bucket)
     if not crowded:
         return rows.join(stored, list(keys), how)
     plan = F.broadcast(literal_table(rows.sparkSession, crowded, "_bucket BIGINT, _slices BIGINT"))
@@ -57,8 +56,29 @@ def look_up(
     return dealt.join(copied, [*keys, "_slice"], how).drop("_slice")
 
 
-def _crowded_buckets(census: DataFrame, bucket: Column, slices: int) -> list[tuple[int, int]]:
-    """The buckets that hold more than one of ``slices`` equal parts of the rows, each with its number of parts."""
+def with_group_minimum(stored: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
+    """Give each row of a stored table, as ``name``, the least ``column`` of the rows with its non-null ``keys``.
+
+    Most rows are shuffled once, for a window. Only those of crowded keys take an aggregate and a lookup instead.
+    """
+    bucket = _bucket_of(stored, keys)
+    crowded = [number for number, _ in _crowded_buckets(stored, bucket)]
+    ordinary = stored.where(~bucket.isin(crowded)).withColumn(name, F.min(column).over(Window.partitionBy(*keys)))
+    if not crowded:
+        return ordinary
+    rest = stored.where(bucket.isin(crowded))
+    minima = materialize(rest.groupBy(*keys).agg(F.min(column).alias(name)))
+    return ordinary.unionByName(look_up(rest, minima, keys, "inner", spread_by=stored.columns))
+
+
+def _bucket_of(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Keys are hashed in the types that ``rows`` has, so that both sides of a join agree."""
+    typed = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+    return F.pmod(F.xxhash64(*typed), F.lit(shuffle_tasks(rows.sparkSession) * _BUCKETS_PER_TASK))
+
+
+def _crowded_buckets(census: DataFrame, bucket: Column) -> list[tuple[int, int]]:
+    """The buckets that hold more than one slice of the rows, each with its number of slices."""
     sizes = census.groupBy(bucket).count().collect()
-    part = math.ceil(sum(size for _, size in sizes) / slices)
-    return [(number, math.ceil(size / part)) for number, size in sizes if size > part]
+    slice_rows = math.ceil(sum(size for _, size in sizes) / (shuffle_tasks(census.sparkSession) * _SLICES_PER_TASK))
+    return [(number, math.ceil(size / slice_rows)) for number, size in sizes if size > slice_rows]

@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gramloom.functions.interpolation import bigram_score, count_weight, trigram_probability
-from gramloom.operators.counts import NgramCounts
+from gramloom.operators.counts import PARTS_OF_TRIGRAM, NgramCounts
 from gramloom.operators.groups import aggregate_groups, best_of, rank_within, top_per_group, top_with_total
-from gramloom.operators.tuning import broadcast_if_small, forget_partitioning
+from gramloom.operators.lookups import look_up
+from gramloom.operators.tuning import broadcast_if_small, forget_partitioning, may_broadcast
 from gramloom.operators.words import WORDS
+from gramloom.sources.scratch import materialize
 
 CONTEXT = ["w1", "w2"]
 SUFFIX = ["w2", "w3"]
@@ -49,6 +51,21 @@ def probabilities(counts: NgramCounts, drop_missing: bool = False) -> DataFrame:
     return forget_partitioning(continuations(counts, drop_missing).select(*counts.by, *WORDS, "p"), "w2")
 
 
+def probabilities_of(counts: NgramCounts, trigrams: DataFrame) -> DataFrame:
+    """Add ``p`` to those of some counted ``trigrams``, with their ``n3``, that are continuations.
+
+    If they are few, the other counts are filtered by them as they are scanned, and no whole order is shuffled.
+    """
+    rows = chosen = materialize(trigrams)
+    for name, words in PARTS_OF_TRIGRAM.items():
+        keys, part, how = [*counts.by, *words], counts.of(*words, total=name), "inner" if words == SUFFIX else "left"
+        if may_broadcast(chosen) and not may_broadcast(part):
+            part = materialize(part.join(F.broadcast(chosen), keys, "left_semi"))
+        rows = look_up(rows, part, keys, how, spread_by=chosen.columns, census=chosen)
+    complete = counts.attach_corpus_total(rows.fillna(0, list(PARTS_OF_TRIGRAM)))
+    return complete.select(*chosen.columns, trigram_probability().alias("p"))
+
+
 def ranked_model(counts: NgramCounts, drop_missing: bool = False) -> DataFrame:
     """The model with each continuation's ``rank`` in its context."""
     model = continuations(counts, drop_missing).select(*counts.by, *WORDS, "p")
@@ -93,15 +110,21 @@ def best_continuations(model: DataFrame, keys: Sequence[str] = tuple(CONTEXT)) -
     return aggregate_groups(model, keys, best_of("w3", F.col("p")).alias("w3"), F.max("p").alias("p"))
 
 
-def leading_continuations(model: DataFrame, k: int) -> DataFrame:
+def leading_continuations(counts: NgramCounts, k: int) -> DataFrame:
     """The ``k`` likeliest continuations of every context, and how many ``candidates`` it has in all."""
-    top = top_with_total(model, CONTEXT, item="w3", score="p", k=k, weight=F.lit(1))
+    model = continuations(counts).select(*WORDS, "p")
+    top = top_with_total(model, CONTEXT, item="w3", score="p", k=k, weight=F.lit(1), census=counts.of(*WORDS))
     return top.select(*CONTEXT, "rank", "w3", "p", F.col("group_total").alias("candidates"))
 
 
-def continuations_of_pairs(model: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
+def trigrams_of_pairs(counts: NgramCounts, pairs: DataFrame) -> DataFrame:
+    """The counted trigrams, with ``n3``, whose context is listed. A short list is applied in the scan."""
+    return counts.of(*WORDS, total="n3").join(broadcast_if_small(pairs), CONTEXT, "left_semi")
+
+
+def continuations_of_pairs(counts: NgramCounts, pairs: DataFrame, k: int) -> DataFrame:
     """The ``k`` likeliest continuations of each listed pair; a pair without any gets one row of rank 0."""
-    listed = model.join(broadcast_if_small(pairs), CONTEXT, "left_semi")
+    listed = probabilities_of(counts, trigrams_of_pairs(counts, pairs))
     top = top_per_group(listed, CONTEXT, likeliest_first(), k)
     return pairs.join(top, CONTEXT, "left").select(*pairs.columns, F.expr("coalesce(rank, 0) AS rank"), "w3", "p")
 

@@ -7,34 +7,54 @@ joining on patterns finds all neighbours without hot keys and without comparing
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gramloom.operators.counts import NgramCounts
 from gramloom.operators.graphs import connected_components
 from gramloom.operators.groups import best_of, with_group_totals
-from gramloom.operators.model import CONTEXT, best_continuations, probabilities
+from gramloom.operators.lookups import look_up
+from gramloom.operators.model import CONTEXT, best_continuations, probabilities_of
 from gramloom.operators.running_text import good_windows
-from gramloom.operators.tuning import shuffle_tasks
+from gramloom.operators.tuning import broadcast_if_small, shuffle_tasks
 from gramloom.operators.words import WORDS, WordFilter
 from gramloom.sources.scratch import materialize
 
+_DIGEST_LETTERS = 64
+
 
 def _longest_with_partner(words: DataFrame) -> int:
     """The greatest length at which two different words of a one-column table are within a letter of each other.
 
-    A word's patterns grow with the square of its length, and this spares them for a stray run of countless letters.
+    Making a word's patterns takes the square of its length, which this spares a stray run of countless letters.
     """
     lengths = words.toDF("word").distinct().selectExpr("explode(array(length(word), length(word) + 1)) AS letters")
     return lengths.groupBy("letters").count().where("count > 1").agg(F.max("letters")).first()[0] or 0
 
 
+def _handle(text: Column) -> Column:
+    """A stand-in of bounded size: a short text itself, and else its SHA-256, which is longer than any short text."""
+    return F.when(F.length(text) < _DIGEST_LETTERS, text).otherwise(F.sha2(text, 256))
+
+
 def _patterns(words: DataFrame, column: str, max_letters: int) -> DataFrame:
-    """The patterns of the distinct words. Even places are the gaps of a word and odd places its letters."""
+    """The handles of the distinct words and of their patterns. Even places are a word's gaps, odd ones its letters."""
     distinct = words.select(column).where(F.length(column) <= max_letters).distinct()
-    spread = distinct.repartition(shuffle_tasks(words.sparkSession))
-    places = spread.selectExpr(column, f"explode(sequence(0, 2 * length({column}))) AS place")
-    return places.selectExpr(column, f"overlay({column}, ' ', int(place DIV 2) + 1, place % 2) AS pattern")
+    spread = distinct.repartition(shuffle_tasks(words.sparkSession)).withColumn("handle", _handle(F.col(column)))
+    places = spread.withColumn("place", F.expr(f"explode(sequence(0, 2 * length({column})))"))
+    blanked = places.selectExpr("handle", f"overlay({column}, ' ', int(place DIV 2) + 1, place % 2) AS pattern")
+    return blanked.select(F.col("handle").alias(column), _handle(F.col("pattern")).alias("pattern"))
+
+
+def _spelt_out(handles: DataFrame, words: DataFrame) -> DataFrame:
+    """Turn the handles in all columns back into the ``words`` of a one-column table that they stand for."""
+    long_words = words.toDF("spelling").where(F.length("spelling") >= _DIGEST_LETTERS).distinct()
+    spellings = broadcast_if_small(materialize(long_words.withColumn("handle", _handle(F.col("spelling")))))
+    rows = handles
+    for column in handles.columns:
+        rows = rows.join(spellings.withColumnRenamed("handle", column), column, "left")
+        rows = rows.withColumn(column, F.coalesce("spelling", column)).drop("spelling")
+    return rows.select(*handles.columns)
 
 
 def one_edit_neighbours(words: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -43,13 +63,13 @@ def one_edit_neighbours(words: DataFrame, dictionary: DataFrame) -> DataFrame:
     asked = _patterns(words.toDF("word"), "word", longest)
     known = _patterns(dictionary.toDF("neighbour"), "neighbour", longest)
     # The planner takes the patterns to be as small as their words, and would broadcast them.
-    matches = asked.join(known.hint("merge"), "pattern")
-    return matches.where("word != neighbour").select("word", "neighbour").distinct()
+    matches = asked.join(known.hint("merge"), "pattern").where("word != neighbour")
+    return _spelt_out(matches.select("word", "neighbour").distinct(), words.union(dictionary))
 
 
 def unknown_only(rows: DataFrame, counts: NgramCounts, column: str) -> DataFrame:
     """The rows whose word in ``column`` has no positive count."""
-    return rows.join(counts.of(column).where("total > 0"), column, "left_anti")
+    return look_up(rows, counts.of(column).where("total > 0"), [column], "left_anti", spread_by=rows.columns)
 
 
 def propose_corrections(counts: NgramCounts, passages: DataFrame, words: WordFilter) -> DataFrame:
@@ -59,9 +79,12 @@ def propose_corrections(counts: NgramCounts, passages: DataFrame, words: WordFil
     suspects = materialize(unknown_only(suspects, counts, "word"))
     neighbours = one_edit_neighbours(suspects.select("word"), counts.of(*WORDS).select("w3")).toDF("word", "w3")
     case = [*CONTEXT, "word"]
-    candidates = suspects.select(*case).distinct().join(neighbours, "word")
-    best = best_continuations(candidates.join(probabilities(counts).where("p > 0"), list(WORDS)), case)
-    return suspects.join(best, case).selectExpr("passage_id", "position", "word", "w3 AS correction", "p")
+    cases = suspects.select(*case).distinct()
+    candidates = look_up(cases, materialize(neighbours), ["word"], "inner", spread_by=CONTEXT, census=suspects)
+    seen = counts.attach(candidates, "n3", *WORDS, required=True)
+    best = materialize(best_continuations(probabilities_of(counts, seen).where("p > 0"), case))
+    corrected = look_up(suspects, best, case, "inner", spread_by=["passage_id", "position"])
+    return corrected.selectExpr("passage_id", "position", "word", "w3 AS correction", "p")
 
 
 def variant_groups(counts: NgramCounts, min_letters: int) -> DataFrame:
@@ -72,8 +95,9 @@ def variant_groups(counts: NgramCounts, min_letters: int) -> DataFrame:
     words = counts.of("word").where(F.length("word") >= min_letters)
     patterns = _patterns(words, "word", _longest_with_partner(words.select("word")))
     links = patterns.select("word", F.min("word").over(Window.partitionBy("pattern")).alias("smallest"))
-    roots = connected_components(links).toDF("word", "root")
-    grouped = words.join(roots, "word", "left").withColumn("root", F.coalesce("root", "word"))
+    roots = connected_components(links).toDF("handle", "root")
+    rooted = words.withColumn("handle", _handle(F.col("word"))).join(roots, "handle", "left")
+    grouped = rooted.withColumn("root", F.coalesce("root", "handle"))
     return with_group_totals(
         grouped,
         ["root"],

@@ -15,8 +15,8 @@ from gramloom.sources.stage_lines import format_count_lines, parse_count_lines
 
 def count_lines(counts: NgramCounts) -> DataFrame:
     """One ``line`` per bigram and trigram, carrying the counts of its parts; an absent part counts 0."""
-    pairs = counts.attach(counts.of(*SUFFIX, total="n2"), "n1", "w3")
-    triples = counts.attach(counts.attach(counts.of(*WORDS, total="n3"), "c1", "w2"), "c2", *CONTEXT)
+    pairs = counts.attach_evenly(counts.of(*SUFFIX, total="n2"), {"n1": ["w3"]})
+    triples = counts.attach_evenly(counts.of(*WORDS, total="n3"), {"c1": ["w2"], "c2": CONTEXT})
     return format_count_lines(pairs, triples)
 
 

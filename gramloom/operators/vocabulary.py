@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gramloom.operators.counts import NgramCounts
 from gramloom.operators.groups import overall_running_totals
-from gramloom.operators.words import WORDS
+from gramloom.operators.lookups import look_up
+from gramloom.operators.words import MAX_ORDER, WORDS
 
 UNKNOWN_WORD_ID = 0
 NO_WORD_ID = -1
 
+_IDS = ("id1", "id2", "id3")
+
 
 def numbered_vocabulary(counts: NgramCounts, min_count: int = 1) -> DataFrame:
     """The words counted at least ``min_count`` times, with a ``word_id`` from 1 by descending count.
@@ -27,14 +32,21 @@ def numbered_vocabulary(counts: NgramCounts, min_count: int = 1) -> DataFrame:
 
 
 def encode_counts(counts: NgramCounts, vocabulary: DataFrame) -> DataFrame:
-    """The counts by word ids ``id1`` to ``id3``; words outside the vocabulary merge into one unknown word."""
-    rows, ids = counts.table, []
-    for position, word in enumerate(WORDS, start=1):
-        ids.append(f"id{position}")
-        fallback = F.when(F.isnull(word), NO_WORD_ID).otherwise(UNKNOWN_WORD_ID)
-        rows = rows.join(vocabulary.selectExpr(f"word AS {word}", "word_id"), word, "left")
-        rows = rows.withColumn(ids[-1], F.coalesce("word_id", fallback)).drop("word_id")
-    return rows.groupBy(*ids).agg(F.count("*").alias("ngrams"), F.sum("total").alias("total"))
+    """The counts by word ids ``id1`` to ``id3``; words outside the stored ``vocabulary`` merge into one unknown word.
+
+    Each order is encoded apart, so that only the words which an n-gram has are looked up.
+    """
+
+    def encoded(words: tuple[str, ...]) -> DataFrame:
+        rows = ngrams = counts.of(*words)
+        for word, name in zip(words, _IDS, strict=False):
+            numbers = vocabulary.selectExpr(f"word AS {word}", f"word_id AS {name}")
+            rows = look_up(rows, numbers, [word], spread_by=words, census=ngrams).fillna(UNKNOWN_WORD_ID, [name])
+        absent = {name: F.lit(NO_WORD_ID).cast("bigint") for name in _IDS[len(words) :]}
+        return rows.withColumns(absent).select(*_IDS, "total")
+
+    orders = reduce(DataFrame.union, (encoded(WORDS[:n]) for n in range(1, MAX_ORDER + 1)))
+    return orders.groupBy(*_IDS).agg(F.count("*").alias("ngrams"), F.sum("total").alias("total"))
 
 
 def most_connected_words(counts: NgramCounts, k: int) -> DataFrame:

@@ -12,13 +12,13 @@ from gramloom.sources.tables import write_table
 
 def top_continuations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The likeliest next words of every context."""
-    return model.leading_continuations(Dataset(spark, data_dir).model(), k)
+    return model.leading_continuations(Dataset(spark, data_dir).counts(), k)
 
 
 def word_pair_report(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The likeliest next words of each pair that an analyst has listed."""
     data = Dataset(spark, data_dir)
-    return model.continuations_of_pairs(data.model(), data.table("word_pairs"), k)
+    return model.continuations_of_pairs(data.counts(), data.table("word_pairs"), k)
 
 
 def completion_index(

@@ -1,19 +1,23 @@
-"""The corpus and its model in plain Python, for checking the queries that SQL cannot state."""
+"""The corpus and its model in plain Python, for checking queries without Spark or SQL."""
 
 from __future__ import annotations
 
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import cached_property
+from operator import itemgetter
 
 import pyarrow.parquet as pq
 
-from gramloom.sources.tables import table_path
+from gramloom.sources.tables import SCHEMAS, table_path
 
 PADDING = "".join(map(chr, range(33)))
 
+# The words, the year and the count of a raw line.
+Record = tuple[tuple[str, ...], int | None, int | None]
+
 
 def tokens(text: str | None) -> list[str]:
     return re.findall(r"\S+", text or "", re.ASCII)
@@ -34,28 +38,81 @@ def one_edit_apart(a: str, b: str) -> bool:
     return any(long[:index] + long[index + 1 :] == short for index in range(len(long)))
 
 
+def ngrams(words: Sequence[str], *orders: int) -> list[tuple[str, ...]]:
+    return [tuple(words[start : start + n]) for n in orders for start in range(len(words) - n + 1)]
+
+
+def grouped(pairs: Iterable[tuple]) -> dict[object, list]:
+    groups = defaultdict(list)
+    for key, value in pairs:
+        groups[key].append(value)
+    return dict(groups)
+
+
+def summed(pairs: Iterable[tuple]) -> Counter:
+    return Counter({key: sum(values) for key, values in grouped(pairs).items()})
+
+
+def best_first(scores: Mapping) -> list[tuple]:
+    """The rank, item and score of each entry, by falling score and then by item."""
+    return [(rank, *entry) for rank, entry in enumerate(sorted(scores.items(), key=lambda e: (-e[1], e[0])), start=1)]
+
+
+def parse_line(line: str) -> Record:
+    fields = line.rstrip("\t").split("\t")
+    words, count = tuple(fields[0].strip(PADDING).split(" ")), fields[-1].strip(PADDING)
+    has_count = re.fullmatch(r"\+?[0-9]+", count) and int(count) < 2**31
+    dated = len(fields) > 2 and re.fullmatch("[0-9]{4}", fields[1])
+    return words, int(fields[1]) if dated else None, int(count) if has_count else None
+
+
+def latest_revisions(corpus: Corpus) -> dict[tuple, tuple[dict, int]]:
+    """For each n-gram and year that is revised, the winning revision and how many different ones there are."""
+    revisions = corpus.table("ngram_revisions")
+    keyed = (((tuple((row["ngram"] or "").split(" ")), row["pub_year"]), row) for row in revisions)
+    return {
+        key: (max(rows, key=itemgetter("issued_at", "revision_id")), len({row["revision_id"] for row in rows}))
+        for key, rows in grouped(keyed).items()
+        if corpus.accepts(key[0]) and key[1] is not None
+    }
+
+
 class Corpus:
-    def __init__(self, folder: str) -> None:
+    """The tables of a data folder, with the accepted ``records`` of its raw lines unless others are given."""
+
+    def __init__(self, folder: str, records: list[Record] | None = None) -> None:
         self.folder = folder
         self.stop_words = {row["word"] for row in self.table("stop_words")}
-        self.records = list(self._accepted())
-        self.counts = Counter()
-        for words, _, count in self.records:
-            self.counts[words] += count
+        if records is None:
+            records = self._accepted(parse_line(row["line"] or "") for row in self.table("ngram_lines"))
+        self.records = records
+        self.counts = summed((words, count) for words, _, count in records)
         self.total = sum(self.of_order(1).values())
 
-    def _accepted(self) -> Iterator[tuple[tuple[str, ...], int | None, int]]:
-        for row in self.table("ngram_lines"):
-            fields = (row["line"] or "").rstrip("\t").split("\t")
-            words, count = tuple(fields[0].strip(PADDING).split(" ")), fields[-1].strip(PADDING)
-            has_count = re.fullmatch(r"\+?[0-9]+", count) and int(count) < 2**31
-            if has_count and len(words) <= 3 and all(map(self.is_good, words)):
-                dated = len(fields) > 2 and re.fullmatch("[0-9]{4}", fields[1])
-                yield words, int(fields[1]) if dated else None, int(count)
+    def _accepted(self, records: Iterable[Record]) -> list[Record]:
+        return [record for record in records if record[2] is not None and self.accepts(record[0])]
+
+    def with_records(self, records: Iterable[Record]) -> Corpus:
+        return Corpus(self.folder, self._accepted(records))
 
     def table(self, name: str) -> list[dict]:
         return pq.read_table(table_path(self.folder, name)).to_pylist()
 
+    def rows(self, name: str) -> list[tuple]:
+        columns = [column.split()[0] for column in SCHEMAS[name].split(",")]
+        return [tuple(row[column] for column in columns) for row in self.table(name)]
+
+    def prose_ngrams(self, name: str) -> Iterator[tuple[str, ...]]:
+        for row in self.table(name):
+            words = re.findall("[a-zà-öø-ÿ]+", (row["text"] or "").lower())
+            yield from filter({"the", "of", "and", "de", "la", "der"}.isdisjoint, ngrams(words, 1, 2, 3))
+
+    def good_ngrams(self, text: str | None, *orders: int) -> list[tuple[str, ...]]:
+        return list(filter(self.accepts, ngrams(tokens(text), *orders)))
+
+    def accepts(self, words: Sequence[str]) -> bool:
+        return len(words) <= 3 and all(map(self.is_good, words))
+
     def is_good(self, word: str) -> bool:
         return bool(re.fullmatch("[א-ת]+", word)) and word not in self.stop_words
 
@@ -72,10 +129,13 @@ class Corpus:
         c = self.count
         return ratio(c(w3), self.total), ratio(c(w2, w3), c(w2)), ratio(c(w1, w2, w3), c(w1, w2))
 
+    def bigram_score(self, w2: str, w3: str) -> float:
+        (unigram, bigram, _), pair_weight = self.ratios("", w2, w3), weight(self.count(w2, w3))
+        return pair_weight * bigram + (1 - pair_weight) * unigram
+
     def score(self, w1: str, w2: str, w3: str) -> float:
-        unigram, bigram, trigram = self.ratios(w1, w2, w3)
-        pair_weight, own_weight = weight(self.count(w2, w3)), weight(self.count(w1, w2, w3))
-        return own_weight * trigram + (1 - own_weight) * (pair_weight * bigram + (1 - pair_weight) * unigram)
+        own_weight = weight(self.count(w1, w2, w3))
+        return own_weight * self.ratios(w1, w2, w3)[2] + (1 - own_weight) * self.bigram_score(w2, w3)
 
     @cached_property
     def model(self) -> dict[tuple[str, str], dict[str, float]]:
@@ -86,9 +146,22 @@ class Corpus:
                 contexts[w1, w2][w3] = self.score(w1, w2, w3) if has_divisors else 0.0
         return dict(contexts)
 
+    @cached_property
+    def ranked(self) -> dict[tuple[str, str], list[tuple[int, str, float]]]:
+        return {context: best_first(words) for context, words in self.model.items()}
+
+    def best(self, w1: str, w2: str) -> str | None:
+        return self.ranked[w1, w2][0][1] if (w1, w2) in self.ranked else None
+
+    @cached_property
+    def yearly(self) -> Counter:
+        return summed(((words, year), count) for words, year, count in self.records if year is not None)
+
+    @cached_property
+    def decades(self) -> dict[int, Corpus]:
+        dated = grouped((record[1] // 10 * 10, record) for record in self.records if record[1] is not None)
+        return {decade: Corpus(self.folder, records) for decade, records in dated.items()}
+
     def windows(self) -> Iterator[tuple[str, str, str]]:
         for passage in self.table("passages"):
-            pieces = tokens(passage["text"])
-            for window in zip(pieces, pieces[1:], pieces[2:], strict=False):
-                if all(map(self.is_good, window)):
-                    yield window
+            yield from self.good_ngrams(passage["text"], 3)

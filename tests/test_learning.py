@@ -116,6 +116,15 @@ def test_dating_depends_on_the_text_alone_and_not_on_held_out_years(spark, odd_d
     assert_same_rows(learning.passage_dating(spark, write_tables(tmp_path, **tables)).collect(), rows)
 
 
+@pytest.mark.parametrize("year", [-400, 12_000])
+def test_dating_learns_from_passages_of_any_year(spark, tmp_path, year):
+    passages = [(key, 1, (year, 1900)[key % 2], ("אב " * 30, "גד " * 30)[key % 2]) for key in range(20)]
+
+    rows = learning.passage_dating(spark, write_tables(tmp_path, passages=passages)).collect()
+
+    assert [row.predicted_year for row in sorted(rows)] == pytest.approx([row[2] for row in passages], abs=1)
+
+
 def expected_suggestions(corpus):
     requests = {row["request_id"]: row for row in corpus.table("suggest_requests") if row["chosen"] is not None}
     for request_id, request in requests.items():

@@ -8,13 +8,14 @@ from itertools import combinations, groupby, pairwise, product
 
 import pytest
 
-from gramloom.operators import similarity
+from gramloom.operators import decoding, similarity
 from gramloom.operators.graphs import connected_components
 from gramloom.operators.groups import HOT_GROUP_SETTING
+from gramloom.operators.lookups import look_up
 from gramloom.operators.spelling import one_edit_neighbours
 from gramloom.plans import lexicon, lexicon_sql
 from gramloom.sources.tables import literal_table
-from tests.brute_force import Corpus, one_edit_apart, tokens
+from tests.brute_force import Corpus, ngrams, one_edit_apart, tokens
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.odd_tables import as_records, lines_of, write_tables
 
@@ -34,8 +35,9 @@ def cost_of_reading(corpus, run, reading, change_cost):
     return change_cost * changes - sum(math.log(max(corpus.score(*triple), 1e-12)) for triple in triples)
 
 
-@pytest.mark.parametrize("change_cost", [5.0, 0.25])
-def test_decoding_finds_the_cheapest_of_all_readings(spark, odd_dir, change_cost):
+@pytest.mark.parametrize(("change_cost", "broadcast_limit"), [(5.0, "10m"), (0.25, "-1")])
+def test_decoding_finds_the_cheapest_of_all_readings(spark, configure, odd_dir, change_cost, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     corpus = Corpus(odd_dir)
     runs = dict(runs_of(corpus))
     decoded = lexicon.passage_decoding(spark, odd_dir, change_cost).collect()
@@ -50,6 +52,31 @@ def test_decoding_finds_the_cheapest_of_all_readings(spark, odd_dir, change_cost
     assert any(tuple(row.reading.split(" ")) != runs[row.passage_id, row.position] for row in decoded)
 
 
+def test_decoding_a_dense_vocabulary_does_not_multiply_out_the_readings(spark, tmp_path, monkeypatch):
+    """Every three-letter word of ten letters is known, so that each token has 28 readings."""
+    generator, words = random.Random(0), ["".join(letters) for letters in product("אבגדהוזחטי", repeat=3)]
+    runs = [generator.choices(words, k=3) for _ in range(300)]
+    counts = dict.fromkeys(words, 50) | {" ".join(ngram): 9 for run in runs for ngram in ngrams(run, 2, 3)}
+    # Each text has its first letter deliberately misread.
+    texts = [(key, 1, 1990, "א" + " ".join(run)[1:]) for key, run in enumerate(runs)]
+    corpus = Corpus(write_tables(tmp_path, ngram_lines=as_records(lines_of(counts)), passages=texts))
+    joined = []
+
+    def noted_look_up(*given, **named):
+        joined.append(look_up(*given, **named))
+        return joined[-1]
+
+    monkeypatch.setattr(decoding, "look_up", noted_look_up)
+
+    decoded = sorted(lexicon.passage_decoding(spark, corpus.folder).collect())
+
+    assert max(rows.count() for rows in joined) < 2 * len(runs) * 28 * 28 / 20
+    for row in decoded[:3]:
+        run = tokens(texts[row.passage_id][3])
+        options = [[word for word in words if word == token or one_edit_apart(token, word)] for token in run]
+        assert row.cost == pytest.approx(min(cost_of_reading(corpus, run, reading, 5) for reading in product(*options)))
+
+
 def test_decoding_reaches_the_end_of_a_long_text(spark, tmp_path):
     counts = {"אבג": 50, "דהו": 50, "אבג דהו": 40, "דהו אבג": 40, "אבג דהו אבג": 30, "דהו אבג דהו": 30}
     clean = ["אבג", "דהו"] * 5_000
