@@ -40,8 +40,8 @@ _CORPUS_FOLLOWERS = {
 _REQUEST_FOLLOWERS = ("suggestions", "coverage", "new-trigrams")
 
 _FLAGS = {
-    "--strict": "fail on a line whose count is not an integer",
-    "--resume": "skip the stages that a stopped run with the same arguments finished",
+    "--strict": "fail if any line is set aside for a bad count",
+    "--resume": "skip the stages that a stopped run with the same input files and settings finished",
     "--complete": "keep every trigram instead of one per ending and per tie",
     "--cap-unigram": "never let a word's share of the corpus exceed 1",
 }
@@ -88,9 +88,10 @@ def _order(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> int:
-    """List the lines that would stop a strict run; the exit status is 1 if there are any."""
+    """Look for lines that would stop a strict run; the exit status is 1 if there are any."""
     corpus = _corpus(spark, options)
-    return 0 if importing.check_counts(corpus.lines(spark), options.output, corpus.line_format).isEmpty() else 1
+    _, figures = importing.check_counts(corpus.lines(spark), options.output, corpus.line_format)
+    return int(any(figures.values()))
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -117,7 +118,7 @@ def _streaming_job(spark: SparkSession, options: argparse.Namespace) -> Streamin
         raise SystemExit(f"the job {options.job} needs --model")
     counts = publishing.read_counts(spark, publishing.ModelFolders.below(options.model))
     if options.job == "suggestions":
-        return Suggester(spark, options.output, materialize(probabilities(counts)))
+        return Suggester(spark, options.output, probabilities(counts))
     if options.job == "coverage":
         return HourlyCoverage(spark, options.output, materialize(known_contexts(counts)))
     return NewTrigrams(spark, options.output, counts.of(*WORDS), words)

@@ -1,4 +1,7 @@
-"""Backfills: each query replays a stored table through a streaming job in a new folder and returns its table."""
+"""Backfills: each query replays a stored table through a streaming job and returns its table.
+
+The job's tables and its checkpoint go to ``output``, or else to a new folder.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gramloom.operators.model import known_contexts
 from gramloom.operators.words import WORDS
 from gramloom.plans.dataset import Dataset
+from gramloom.sources import files
 from gramloom.sources.scratch import output_folder
 from gramloom.sources.tables import write_table
 from gramloom.streaming.counts import ModelRefresh, RunningCounts
@@ -15,41 +19,51 @@ from gramloom.streaming.requests import HourlyCoverage, NewTrigrams, Suggester
 from gramloom.streaming.revisions import CurrentRevisions
 
 
-def stream_ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _unused_folder(spark: SparkSession, output: str | None) -> str:
+    """A backfill on top of another job's tables would count their rows again."""
+    folder = output_folder(spark, output)
+    if files.exists(spark, f"{folder}/checkpoint"):
+        raise FileExistsError(f"{folder} already holds a streaming job; choose a new folder for a backfill")
+    return folder
+
+
+def stream_ngram_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep running n-gram counts and the corpus total while raw lines stream in."""
     data = Dataset(spark, data_dir)
-    return replay(data.table("ngram_lines"), RunningCounts(spark, output_folder(spark), data.words), "record_no")
+    job = RunningCounts(spark, _unused_folder(spark, output), data.words)
+    return replay(data.table("ngram_lines"), job, "record_no")
 
 
-def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_model_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a published table of each context's best next word current while raw lines stream in."""
     data = Dataset(spark, data_dir)
-    return replay(data.table("ngram_lines"), ModelRefresh(spark, output_folder(spark), data.words), "record_no")
+    job = ModelRefresh(spark, _unused_folder(spark, output), data.words)
+    return replay(data.table("ngram_lines"), job, "record_no")
 
 
-def stream_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_revision_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the current corrections from a feed with late, repeated and withdrawing rows."""
     data = Dataset(spark, data_dir)
-    job = CurrentRevisions(spark, output_folder(spark), data.words)
+    job = CurrentRevisions(spark, _unused_folder(spark, output), data.words)
     return replay(data.table("ngram_revisions"), job, "arrived_at")
 
 
-def stream_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_suggestions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Answer a stream of requests from the stored model, each exactly once."""
-    data, folder = Dataset(spark, data_dir), output_folder(spark)
-    job = Suggester(spark, folder, write_table(data.model(), f"{folder}/model"))
+    data = Dataset(spark, data_dir)
+    job = Suggester(spark, _unused_folder(spark, output), data.model())
     return replay(data.table("suggest_requests"), job, "arrived_at")
 
 
-def stream_hourly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_coverage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Monitor per hour how many requests have a context that the model knows."""
-    data, folder = Dataset(spark, data_dir), output_folder(spark)
+    data, folder = Dataset(spark, data_dir), _unused_folder(spark, output)
     job = HourlyCoverage(spark, folder, write_table(known_contexts(data.counts(2, 3)), f"{folder}/contexts"))
     return replay(data.table("suggest_requests"), job, "arrived_at")
 
 
-def stream_new_trigrams(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_trigrams(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Collect the trigrams that users write but the corpus lacks, as candidates for the next model."""
     data = Dataset(spark, data_dir)
-    job = NewTrigrams(spark, output_folder(spark), data.counts(3).of(*WORDS), data.words)
+    job = NewTrigrams(spark, _unused_folder(spark, output), data.counts(3).of(*WORDS), data.words)
     return replay(data.table("suggest_requests"), job, "arrived_at")

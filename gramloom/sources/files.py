@@ -92,6 +92,27 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+class OwnPaths:
+    """Paths that did not exist until this object claimed them, and that it alone may therefore remove."""
+
+    def __init__(self) -> None:
+        self._claimed: set[str] = set()
+
+    def claim(self, spark: SparkSession, path: str) -> str:
+        """Reserve an unused path, and return it."""
+        if exists(spark, path):
+            raise FileExistsError(path)
+        self._claimed.add(path)
+        return path
+
+    def release(self, spark: SparkSession, path: str) -> None:
+        """Remove a file or folder if it was claimed here, and otherwise leave it."""
+        if path in self._claimed:
+            file_system, location = _locate(spark, path)
+            file_system.delete(location, True)
+            self._claimed.remove(path)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename within one file system."""
     file_system, location = _locate(spark, source)

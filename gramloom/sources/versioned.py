@@ -1,36 +1,66 @@
 """Parquet tables that change in numbered, all-or-nothing steps.
 
 Every attempt at a version writes to a new folder, which becomes visible when an empty marker of its name follows.
-A writer that stops in between leaves the last complete table readable. Nothing is ever overwritten or deleted.
-There is one writer at a time.
+A writer that stops in between leaves the last complete table readable. Nothing is ever overwritten, and a writer
+removes only superseded versions that it wrote itself. There is one writer at a time.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gramloom.sources import files
 from gramloom.sources.tables import literal_table
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+# How many of a table's latest versions stay readable. A reader must finish before that many more are committed.
+RETENTION_SETTING = "spark.gramloom.retainedVersions"
+DEFAULT_RETAINED_VERSIONS = 5
+
+# Folders and markers are named ``<version>.<attempt>.<kind>``, so that they sort by version. A layer holds the whole
+# table, the changes of its version, or those of all versions since the one that its kind names.
+_SNAPSHOT, _CHANGES, _SINCE = "snapshot", "changes", "since-"
 
 
 def _version_of(name: str) -> int:
-    """Folders and markers are named ``<version>.<attempt>.<kind>``, so that they sort by version."""
     return int(name.partition(".")[0])
 
 
+def _first_version_of(name: str) -> int:
+    kind = name.rpartition(".")[2]
+    return 0 if kind == _SNAPSHOT else _version_of(name) if kind == _CHANGES else int(kind.removeprefix(_SINCE))
+
+
+def _live_layers(commits: list[str]) -> list[str]:
+    """Those of the sorted ``commits`` that no later one includes."""
+    layers = []
+    for name in reversed(commits):
+        if not layers or _version_of(name) < _first_version_of(layers[0]):
+            layers.insert(0, name)
+    return layers
+
+
+def _worth_folding(layers: list[str], version: int) -> list[str]:
+    """The newest layers, back to where one spans more versions than all that came after it.
+
+    Old, large layers are thus rewritten ever more rarely, and a row only a logarithmic number of times.
+    """
+    start = len(layers) - 1
+    while start and 2 * _version_of(layers[start - 1]) - _first_version_of(layers[start - 1]) < version:
+        start -= 1
+    return layers[start:]
+
+
 @dataclass(frozen=True, eq=False)
 class VersionedTable:
-    """A table that is its last snapshot plus the changes since.
+    """A table that is made of layers of changes.
 
     ``merge`` reduces rows of one key to one and must accept its own output; without it, changes are appended.
-    Applying changes costs only their own size. They are merged on reading, and folded into a new snapshot once
-    ``max_layers`` versions lie on top of each other.
+    Applying changes costs only their own size. They are merged on reading, and the newest layers are folded into one
+    whenever there would be more than ``max_layers``.
     """
 
     spark: SparkSession
@@ -38,6 +68,7 @@ class VersionedTable:
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
     max_layers: int = 16
+    _written: files.OwnPaths = field(default_factory=files.OwnPaths, init=False, repr=False)
 
     def next_version(self) -> int:
         """The number after the last committed one."""
@@ -45,45 +76,54 @@ class VersionedTable:
 
     def apply(self, version: int, changes: DataFrame) -> None:
         """Merge ``changes`` in as ``version``. A version that is already committed is left as it is."""
-        layers = self._layers()
-        if self.merge and len(layers) >= self.max_layers:
-            self._commit(version, self.merge(self._scan(layers).unionByName(changes)), _SNAPSHOT)
-        else:
+        layers = _live_layers(self._names("commits"))
+        if len(layers) < self.max_layers:
             self._commit(version, changes, _CHANGES)
+        else:
+            folded = _worth_folding(layers, version)
+            rows = self._merged(self._scan(folded).unionByName(changes))
+            self._commit(version, rows, f"{_SINCE}{_first_version_of(folded[0])}")
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table as ``version``, unless that is already committed."""
         self._commit(version, rows, _SNAPSHOT)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was ``before`` a version. Later commits do not change the result."""
-        rows = self._scan(self._layers(before))
-        return self.merge(rows) if self.merge else rows
-
-    def superseded_folders(self) -> list[str]:
-        """Folders of old versions and failed attempts. They are left in place for readers that are still running."""
-        live, upcoming = self._layers(), self.next_version()
-        unused = (name for name in self._names("data") if name not in live and _version_of(name) < upcoming)
-        return [self._folder(name) for name in unused]
-
-    def _folder(self, name: str) -> str:
-        return f"{self.path}/data/{name}"
+        """The table as it is now, or as it was ``before`` one of its retained versions."""
+        commits = self._names("commits")
+        earlier = [name for name in commits if before is None or _version_of(name) < before]
+        if len(commits) - len(earlier) >= self._retained_versions():
+            raise ValueError(f"{self.path} does not retain its state before version {before}; see {RETENTION_SETTING}")
+        return self._merged(self._scan(_live_layers(earlier)))
+
+    def superseded_paths(self) -> list[str]:
+        """The markers and folders that no retained version needs: those of earlier writers and of failed attempts."""
+        commits = self._names("commits")
+        states = (commits[: len(commits) - age] for age in range(min(self._retained_versions(), len(commits))))
+        needed, upcoming = {name for state in states for name in _live_layers(state)}, self.next_version()
+        found = [*(("commits", name) for name in commits), *(("data", name) for name in self._names("data"))]
+        unused = ((part, name) for part, name in found if name not in needed and _version_of(name) < upcoming)
+        return [f"{self.path}/{part}/{name}" for part, name in unused]
+
+    def _retained_versions(self) -> int:
+        """At least two, because a batch that is repeated reads the state before its own version."""
+        return max(int(self.spark.conf.get(RETENTION_SETTING, str(DEFAULT_RETAINED_VERSIONS))), 2)
 
     def _names(self, part: str) -> list[str]:
         return files.list_names(self.spark, f"{self.path}/{part}")
 
-    def _layers(self, before: int | None = None) -> list[str]:
-        commits = [name for name in self._names("commits") if before is None or _version_of(name) < before]
-        last_snapshot = max((index for index, name in enumerate(commits) if name.endswith(_SNAPSHOT)), default=0)
-        return commits[last_snapshot:]
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self.merge(rows) if self.merge else rows
 
     def _scan(self, layers: list[str]) -> DataFrame:
         if not layers:
             return literal_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, layers))
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/data/{name}" for name in layers))
 
     def _commit(self, version: int, rows: DataFrame, kind: str) -> None:
         if version >= self.next_version():
             name = f"{version:010d}.{uuid.uuid4().hex}.{kind}"
-            rows.write.parquet(self._folder(name))
-            files.write_side_file(self.spark, f"{self.path}/commits/{name}", "")
+            rows.write.parquet(self._written.claim(self.spark, f"{self.path}/data/{name}"))
+            files.write_side_file(self.spark, self._written.claim(self.spark, f"{self.path}/commits/{name}"), "")
+            for path in self.superseded_paths():
+                self._written.release(self.spark, path)

@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from gramloom.session import STATE_STORE_SETTINGS, set_unless_chosen
 from gramloom.sources.scratch import scratch_path, scratch_scope
 from gramloom.sources.tables import SCHEMAS
 from gramloom.sources.versioned import VersionedTable
@@ -67,17 +68,13 @@ class DeduplicatingJob(StreamingJob):
 
     id_column: str
 
-    def writer(self, stream: DataFrame, horizon: str | None = None) -> DataStreamWriter:
-        """The job as a writer.
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """The job as a writer. Ids are remembered for good, so no row is ever too late.
 
-        Ids are remembered for good, so no row is ever too late. A ``horizon`` such as ``"7 days"`` bounds that state
-        instead, at the price of dropping rows whose ``arrived_at`` lags further than that behind the newest.
+        That state outgrows any heap, so a new checkpoint keeps it in RocksDB unless the session names a store.
         """
-        if horizon:
-            first_copies = stream.withWatermark("arrived_at", horizon).dropDuplicatesWithinWatermark([self.id_column])
-        else:
-            first_copies = stream.dropDuplicates([self.id_column])
-        return self._writer(first_copies, self._apply_stored)
+        set_unless_chosen(stream.sparkSession, STATE_STORE_SETTINGS)
+        return self._writer(stream.dropDuplicates([self.id_column]), self._apply_stored)
 
     def _apply_stored(self, rows: DataFrame, batch_id: int) -> None:
         """Store the batch before applying it.

@@ -12,6 +12,7 @@ from gramloom.operators.model import best_continuations, probabilities
 from gramloom.operators.records import parse_lines
 from gramloom.operators.tuning import broadcast_if_small
 from gramloom.operators.words import WORDS, WordFilter
+from gramloom.sources.scratch import materialize
 from gramloom.streaming.base import StreamingJob
 
 
@@ -36,7 +37,7 @@ class RunningCounts(StreamingJob):
         self.quarantine = self._table("quarantine", QUARANTINE_SCHEMA)
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
-        counts, quarantined = count_and_quarantine(rows, self.words)
+        counts, quarantined, _ = count_and_quarantine(rows, self.words)
         self.quarantine.apply(batch_id, quarantined)
         self.counts.apply(batch_id, counts)
         self.corpus_total.apply(batch_id, NgramCounts(counts).corpus_totals())
@@ -48,8 +49,8 @@ class RunningCounts(StreamingJob):
 class ModelRefresh(StreamingJob):
     """Publishes each context's best next word after every batch.
 
-    Any new unigram moves the corpus total and with it every probability, so the whole table is rebuilt from the
-    stored counts; raw lines are never read again.
+    A batch appends only its own counts. But any new unigram moves the corpus total and with it every probability, so
+    the published table is rebuilt from the stored counts; raw lines are never read again.
     """
 
     input_table = "ngram_lines"
@@ -57,12 +58,11 @@ class ModelRefresh(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, words: WordFilter) -> None:
         super().__init__(spark, folder)
         self.words = words
-        self.counts = self._table("counts", COUNTS_SCHEMA)
+        self.counts = self._table("counts", COUNTS_SCHEMA, _add_counts)
         self.published = self._table("best_words", "w1 STRING, w2 STRING, w3 STRING, p DOUBLE")
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
-        added = count_ngrams(parse_lines(rows), self.words).select("n", *WORDS, "total")
-        self.counts.replace(batch_id, _add_counts(self.counts.read(before=batch_id).union(added)))
+        self.counts.apply(batch_id, count_ngrams(parse_lines(rows), self.words).select("n", *WORDS, "total"))
         self.published.replace(batch_id, best_continuations(probabilities(NgramCounts(self.counts.read()))))
 
     def result(self) -> DataFrame:
@@ -70,11 +70,10 @@ class ModelRefresh(StreamingJob):
 
 
 class FileLoader(StreamingJob):
-    """Adds whole source files to a count table, taking every record once however often it is delivered.
+    """Adds source files to a count table, taking every record once, however often and in whatever parts it comes.
 
-    The file source remembers which paths it has read, so a run opens only new files. The ledger remembers each
-    ``source_file``, so one that comes again under another path is passed over. All records of a source must
-    therefore arrive in the same batch.
+    The file source remembers which paths it has read, so a run opens only new files. The table ``loaded`` has a bit
+    for each record that was counted, in blocks of 64 numbers. The ledger lists the runs that added to each source.
     """
 
     input_table = "ngram_lines"
@@ -84,16 +83,25 @@ class FileLoader(StreamingJob):
         self.words = words
         self.counts = self._table("counts", "ngram STRING, total BIGINT, records BIGINT", self._add)
         self.ledger = self._table("ledger", "source_file STRING, run BIGINT", lambda rows: rows.distinct())
+        self.loaded = self._table("loaded", "source_file STRING, block BIGINT, bits BIGINT", self._unite)
+
+    @staticmethod
+    def _unite(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("source_file", "block").agg(F.bit_or("bits").alias("bits"))
 
     @staticmethod
     def _add(rows: DataFrame) -> DataFrame:
         return rows.groupBy("ngram").agg(F.sum("total").alias("total"), F.sum("records").alias("records"))
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
-        fresh = rows.join(broadcast_if_small(self.ledger.read(before=batch_id)), "source_file", "left_anti")
-        counts = count_ngrams(parse_lines(fresh.distinct()), self.words)
+        sources = broadcast_if_small(materialize(rows.select("source_file").distinct()))
+        known = self.loaded.read(before=batch_id).join(sources, "source_file", "left_semi")
+        placed = rows.distinct().selectExpr("*", "record_no >> 6 AS block", "1L << int(record_no & 63) AS bit")
+        fresh = materialize(placed.join(known, ["source_file", "block"], "left").where("coalesce(bits & bit, 0) = 0"))
+        counts = count_ngrams(parse_lines(fresh), self.words)
         self.counts.apply(batch_id, counts.selectExpr("ngram", "total", "line_count AS records"))
         self.ledger.apply(batch_id, fresh.select("source_file", F.lit(batch_id).cast("bigint").alias("run")).distinct())
+        self.loaded.apply(batch_id, self._unite(fresh.selectExpr("source_file", "block", "bit AS bits")))
 
     def result(self) -> DataFrame:
         return self.counts.read()

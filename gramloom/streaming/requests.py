@@ -10,22 +10,23 @@ from gramloom.functions.periods import MICROS_PER_MINUTE, utc_hour
 from gramloom.operators.model import CONTEXT
 from gramloom.operators.suggestions import best_suggestions
 from gramloom.operators.words import WORDS, WordFilter
+from gramloom.sources.served_model import ServedModel
 from gramloom.streaming.base import DeduplicatingJob
 
 
 class Suggester(DeduplicatingJob):
-    """Answers every request once from ``model`` and appends the answers to a table."""
+    """Stores ``model`` in its folder, answers every request once from it, and appends the answers to a table."""
 
     input_table = "suggest_requests"
     id_column = "request_id"
 
     def __init__(self, spark: SparkSession, folder: str, model: DataFrame) -> None:
         super().__init__(spark, folder)
-        self.model = model
+        self.model = ServedModel(model, f"{folder}/served_model")
         self.answers = self._table("answers", "request_id BIGINT, suggestion STRING, p DOUBLE")
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self.answers.apply(batch_id, best_suggestions(self.model, rows))
+        self.answers.apply(batch_id, best_suggestions(self.model.for_contexts(rows), rows))
 
     def result(self) -> DataFrame:
         return self.answers.read()

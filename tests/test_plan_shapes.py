@@ -7,11 +7,21 @@ from pyspark.sql import functions as F
 
 from gramloom.operators.counts import NgramCounts
 from gramloom.operators.groups import top_per_group, with_group_totals
-from gramloom.operators.model import CONTEXT, likeliest_first, probabilities, ranked_model
+from gramloom.operators.model import (
+    CONTEXT,
+    continuations_of_pairs,
+    leading_continuations,
+    likeliest_first,
+    probabilities,
+    ranked_model,
+    trigrams_of_pairs,
+)
 from gramloom.operators.model_audits import context_mass
 from gramloom.operators.tuning import broadcast_if_small
 from gramloom.plans.dataset import Dataset
 from gramloom.session import DEFAULT_SETTINGS
+from gramloom.sources.served_model import ServedModel
+from gramloom.sources.text_files import read_numbered_lines, write_lines
 
 
 def final_plan(rows):
@@ -52,8 +62,9 @@ def test_counting_reads_one_column_and_checks_words_after_summing(spark, odd_dir
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_ranking_reuses_the_shuffle_of_the_last_join(spark, odd_dir):
-    plan = final_plan(ranked_model(Dataset(spark, odd_dir).counts()))
+@pytest.mark.parametrize("rank", [ranked_model, lambda counts: leading_continuations(counts, 5)], ids=["all", "top"])
+def test_ranking_reuses_the_shuffle_of_the_last_join(spark, odd_dir, rank):
+    plan = final_plan(rank(Dataset(spark, odd_dir).counts()))
 
     assert "Exchange" not in plan[plan.index("Window") : plan.index("Join")]
     assert not re.search("Cartesian|NestedLoop|EvalPython|ngram_lines", plan)
@@ -74,6 +85,39 @@ def test_the_join_on_a_hot_context_is_split(hot_counts, build):
     assert re.search(r"Join\(skew=true\) \[w1#\d+, w2#\d+\]", final_plan(build(hot_counts)))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_listed_pairs_filter_the_trigrams_before_any_shuffle(spark, odd_dir):
+    data = Dataset(spark, odd_dir)
+    counts, pairs = data.counts(), data.table("word_pairs")
+
+    selection = final_plan(trigrams_of_pairs(counts, pairs))
+
+    assert re.search("BroadcastHashJoin.*LeftSemi", selection) and "Exchange hashpartitioning" not in selection
+    all_trigrams = r"PartitionFilters: \[[^]]* = 3\)"
+    assert re.search(all_trigrams, selection)
+    assert not re.search(all_trigrams, final_plan(continuations_of_pairs(counts, pairs, 5)))
+
+
+def test_ordered_lines_are_numbered_without_another_shuffle(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    assert write_lines(spark.range(1, 5001), F.col("id").cast("string"), str(tmp_path), ["id"]) == 5000
+
+    numbered = read_numbered_lines(spark, str(tmp_path))
+
+    assert not re.search("Exchange (hash|range|shuffle)|Sort|Window", final_plan(numbered))
+    assert sorted(numbered.collect()) == [(number, str(number)) for number in range(1, 5001)]
+
+
+def test_a_served_model_is_read_only_where_the_asked_contexts_lie(spark, hot_counts, tmp_path):
+    served = ServedModel(probabilities(hot_counts), str(tmp_path))
+
+    part = served.for_contexts(spark.range(1).selectExpr("'50' AS w1", "'b' AS w2"))
+
+    assert re.search(r"PushedFilters: \[[^]]*shard", final_plan(part))
+    assert [row[:3] for row in part.collect()] == [("50", "b", "50")]
+
+
 def test_top_rows_are_cut_before_the_shuffle(hot_counts):
     plan = final_plan(top_per_group(hot_counts.of("w1", "w2", "w3"), CONTEXT, ["w3"], 3))
 

@@ -1,6 +1,7 @@
 """Streaming jobs under repeated deliveries and stops at the worst moments."""
 
 import os
+from dataclasses import replace
 from datetime import timedelta
 from itertools import count
 from pathlib import Path
@@ -11,12 +12,14 @@ from pyspark.sql import functions as F
 
 from gramloom.operators.model import known_contexts
 from gramloom.operators.words import WORDS
-from gramloom.plans import streams_sql
+from gramloom.plans import streams, streams_sql
+from gramloom.plans.catalog import QUERIES
 from gramloom.plans.dataset import Dataset
 from gramloom.plans.dataset_sql import RECORDS
 from gramloom.sources import files
 from gramloom.sources.scratch import materialize
 from gramloom.sources.tables import SCHEMAS, literal_table
+from gramloom.sources.versioned import RETENTION_SETTING
 from gramloom.streaming.counts import FileLoader, ModelRefresh, RunningCounts
 from gramloom.streaming.requests import HourlyCoverage, NewTrigrams, Suggester
 from gramloom.streaming.revisions import CurrentRevisions
@@ -151,13 +154,49 @@ def test_late_and_repeated_rows_count_once_through_a_stop(spark, data, tmp_path,
     assert_matches_sql(job.result(), statement, data.folder)
 
 
-def test_a_horizon_bounds_the_remembered_ids(spark, data, tmp_path):
+def test_a_revision_that_is_a_month_late_still_wins(spark, data, tmp_path):
     inbox, job = Inbox(spark, tmp_path, "ngram_revisions"), CurrentRevisions(spark, f"{tmp_path}/job", data.words)
-    rows = [(day, START, START + timedelta(day), "אב", 1950, day) for day in (0, 0, 1, 30)]
-    inbox.deliver(literal_table(spark, rows, SCHEMAS["ngram_revisions"]))
 
-    query = job.writer(inbox.stream, horizon="7 days").trigger(availableNow=True).start()
-    query.awaitTermination()
+    for revision_id, day in enumerate((30, 31, 0)):
+        row = (revision_id, START, START + timedelta(day), "אב", 1950, 10 + revision_id)
+        inbox.deliver(literal_table(spark, [row], SCHEMAS["ngram_revisions"]))
+        job.catch_up(inbox.stream)
 
-    assert [(row.new_count, row.versions) for row in job.result().collect()] == [(30, 3)]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert [(row.new_count, row.versions) for row in job.result().collect()] == [(12, 3)]
+
+
+def test_a_source_that_is_split_over_batches_counts_every_record_once(spark, data, tmp_path):
+    inbox, job = Inbox(spark, tmp_path, "ngram_lines"), FileLoader(spark, f"{tmp_path}/job", data.words)
+
+    for numbers in ([0, 63, -1, 2**40], [1, 63, 64, -1, -64, 2**40]):
+        records = [(number, "one", "אב\t1950\t5") for number in numbers]
+        inbox.deliver(literal_table(spark, records, SCHEMAS["ngram_lines"]))
+        job.catch_up(inbox.stream)
+
+    assert job.result().collect() == [("אב", 35, 7)]
+
+
+def test_a_long_run_keeps_a_bounded_number_of_folders_and_markers(spark, configure, tmp_path):
+    configure("spark.sql.shuffle.partitions", 1)
+    configure(RETENTION_SETTING, 2)
+    requests = [(number, 1, START, START, "אב", "בג", "", None) for number in range(40)]
+    schema, landing = SCHEMAS["suggest_requests"], f"{tmp_path}/landing"
+    literal_table(spark, requests, schema).write.option("maxRecordsPerFile", 1).parquet(landing)
+    model = literal_table(spark, [("אב", "בג", "גד", 0.5)], "w1 STRING, w2 STRING, w3 STRING, p DOUBLE")
+    job = Suggester(spark, f"{tmp_path}/job", model)
+    job.answers = replace(job.answers, max_layers=6)
+
+    job.catch_up(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing))
+
+    assert job.answers.next_version() == 40
+    assert sorted(job.result().collect()) == [(number, "גד", 0.5) for number in range(40)]
+    assert all(len(files.list_names(spark, f"{job.answers.path}/{part}")) <= 7 for part in ("data", "commits"))
+
+
+def test_a_backfill_writes_to_its_output_but_not_on_top_of_another(spark, odd_dir, tmp_path):
+    result = streams.stream_ngram_counts(spark, odd_dir, str(tmp_path))
+
+    assert all(f"{tmp_path}/counts/" in path for path in result.inputFiles())
+    for name in (name for name in QUERIES if name.startswith("stream_")):
+        with pytest.raises(FileExistsError):
+            QUERIES[name](spark, odd_dir, output=str(tmp_path))
