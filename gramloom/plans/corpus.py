@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gramloom.functions.text import joined
 from gramloom.jobs.exporting import export_by_source, export_yearly_records, read_by_source
 from gramloom.jobs.importing import import_lines
+from gramloom.jobs.repairing import publish_repaired_counts
 from gramloom.operators import running_text, vocabulary
 from gramloom.operators.count_audits import order_profile
 from gramloom.operators.counts import NgramCounts
@@ -61,3 +63,9 @@ def encoded_ngram_counts(
     counts, folder = Dataset(spark, data_dir).counts(), output_folder(spark, output)
     words = write_table(vocabulary.numbered_vocabulary(counts, min_count), f"{folder}/vocabulary")
     return write_table(vocabulary.encode_counts(counts, words), f"{folder}/encoded_counts")
+
+
+def repaired_ngram_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Raise missing and undercounted parts just enough that no trigram is lost and no probability exceeds 1."""
+    repaired = publish_repaired_counts(Dataset(spark, data_dir).counts(), output_folder(spark, output))
+    return repaired.select(joined("w1", "w2", "w3").alias("ngram"), "n", "total", "repaired", "added")

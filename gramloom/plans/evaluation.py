@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gramloom.operators import evaluation
+from gramloom.operators.keystrokes import count_keystrokes
 from gramloom.plans.dataset import Dataset
+from gramloom.sources.files import write_report
+from gramloom.sources.scratch import materialize, output_folder
 
 
 def passage_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +38,13 @@ def suggestion_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the request log against the model: daily hits and mean reciprocal rank."""
     data = Dataset(spark, data_dir)
     return evaluation.daily_accuracy(data.counts(), data.table("suggest_requests"))
+
+
+def keystroke_savings(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 3) -> DataFrame:
+    """Count the keys that write each passage with suggestions before every letter, and report the share saved."""
+    data = Dataset(spark, data_dir)
+    typed = materialize(count_keystrokes(data.model(), data.texts(), data.words, k))
+    sums = typed.selectExpr("coalesce(sum(letters), 0) AS letters", "coalesce(sum(keystrokes), 0) AS keystrokes")
+    figures = sums.selectExpr("*", "1 - try_divide(keystrokes, letters) AS share_saved").first()
+    write_report(spark, output_folder(spark, output), figures.asDict())
+    return typed

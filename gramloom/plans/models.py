@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gramloom.jobs import publishing
+from gramloom.jobs import publishing, releasing
 from gramloom.jobs.counting import RawCorpus
 from gramloom.operators import backoff, model, smoothing
 from gramloom.operators.counts import NgramCounts
@@ -24,6 +24,15 @@ def trigram_model(spark: SparkSession, data_dir: str, output: str | None = None,
     return publishing.read_model(spark, publishing.publish_model(spark, corpus, output_folder(spark, output), resume))
 
 
+def gated_model_release(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Add the passages to the corpus, and publish the new model only if it predicts the logged requests no worse."""
+    data, folder = Dataset(spark, data_dir), output_folder(spark, output)
+    corpus = RawCorpus([table_path(data_dir, "ngram_lines")], "parquet", data.words)
+    report = releasing.release_model(corpus, data.texts(), data.table("suggest_requests"), folder)
+    hits = {name: F.lit(report[name]).cast("bigint") for name in ("old_hits", "new_hits")}
+    return releasing.released_model(spark, folder).read().withColumns(hits)
+
+
 def ranked_continuations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same ranked model as a DataFrame for further analysis, without publishing any files."""
     return model.ranked_model(Dataset(spark, data_dir).counts())
@@ -66,10 +75,14 @@ def bigram_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.ranked_bigram_model(Dataset(spark, data_dir).counts(1, 2))
 
 
-def decade_trigram_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a separate ranked model for every decade."""
-    data = Dataset(spark, data_dir)
-    return publishing.publish_decade_models(data.records(), data.words, output_folder(spark, output))
+def decade_trigram_models(
+    spark: SparkSession, data_dir: str, output: str | None = None, decade: int | None = None
+) -> DataFrame:
+    """Store a separate ranked model for every decade, or rebuild that of one ``decade`` and leave the others."""
+    data, folder = Dataset(spark, data_dir), output_folder(spark, output)
+    if decade is not None:
+        return publishing.rebuild_decade_model(data.records(), data.words, folder, decade)
+    return publishing.publish_decade_models(data.records(), data.words, folder)
 
 
 def good_turing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
