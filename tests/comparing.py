@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -26,6 +27,11 @@ def rows_of(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in columns), strict=True))
 
 
+def in_microseconds(value: object) -> object:
+    """A timestamp as :func:`rows_of` gives it, and any other value as it is."""
+    return pa.scalar(value).value if isinstance(value, datetime) else value
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
@@ -49,9 +55,9 @@ def _column_kinds(table: pa.Table) -> list[tuple[str, int]]:
     return [(field.name, field.type.id) for field in table.schema]
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
+def assert_matches_sql(result: DataFrame | pa.Table, statement: str, data_dir: str) -> int:
     """Compare names, types and rows; return the number of rows."""
-    actual, expected = result.toArrow(), run_sql(statement, data_dir)
+    actual, expected = result.toArrow() if isinstance(result, DataFrame) else result, run_sql(statement, data_dir)
     assert _column_kinds(actual) == _column_kinds(expected), f"{actual.schema} != {expected.schema}"
     assert_same_rows(rows_of(actual), rows_of(expected))
     return len(actual)

@@ -2,7 +2,9 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from functools import cache
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
@@ -21,6 +23,12 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def result_of(spark: SparkSession) -> Callable[[Callable, str], pa.Table]:
+    """Run a query over a data folder, once for all the tests that look at its rows."""
+    return cache(lambda query, folder: query(spark, folder).toArrow())
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""
@@ -39,13 +47,20 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the data folders sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def small_dir(data_root: str) -> str:
+    return f"{data_root}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def medium_dir(data_root: str) -> str:
+    return f"{data_root}/sf0.01"
 
 
 @pytest.fixture(scope="session")

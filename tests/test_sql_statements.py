@@ -101,13 +101,13 @@ with_statement = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query:
 
 
 @with_statement
-def test_odd_rows(spark, odd_dir, query):
-    assert assert_matches_sql(query(spark, odd_dir), STATEMENTS[query], odd_dir) > 0
+def test_odd_rows(result_of, odd_dir, query):
+    assert assert_matches_sql(result_of(query, odd_dir), STATEMENTS[query], odd_dir) > 0
 
 
 @with_statement
-def test_sample_corpus(spark, small_dir, query):
-    assert assert_matches_sql(query(spark, small_dir), STATEMENTS[query], small_dir) > 0
+def test_sample_corpus(result_of, small_dir, query):
+    assert assert_matches_sql(result_of(query, small_dir), STATEMENTS[query], small_dir) > 0
 
 
 @pytest.mark.parametrize("name", QUERIES)
