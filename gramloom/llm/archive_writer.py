@@ -24,7 +24,6 @@ from gramloom.operators.lookups import look_up
 from gramloom.operators.tuning import broadcast_if_small
 from gramloom.sources import files
 from gramloom.sources.scratch import materialize
-from gramloom.sources.tables import write_table
 
 # Extension fields that carry the id of a record's page, and in a revisit that of the page it refers to.
 PAGE_ID_FIELD = "WARC-Page-ID"
@@ -61,9 +60,9 @@ def write_archives(
     of rows that repeat the winning id exactly one is the response. A null or empty URL is written as ``about:blank``.
     Other columns are ignored, and an empty table gives no package.
 
-    The manifest has ``archive`` and ``records``, and is also stored as ``manifest`` in ``folder``, which Python on the
-    executors must be able to write. Only the packages that it lists count: a task that was lost or an earlier run may
-    have left others. A package is closed once it holds ``archive_bytes``. Records are dated ``captured_at``, or now.
+    The manifest has ``archive`` and ``records``. It is stored as ``manifest`` in ``folder``, which must not have one
+    yet and which Python on the executors must be able to write. Only the packages that it lists count, as a lost task
+    may leave others. A package is closed once it holds ``archive_bytes``. Records are dated ``captured_at``, or now.
     """
     rows = KeyedTable(pages, "page_id", descending=True).select("page_id", "url", "html")
     payloads = rows.select("key", "page_id", "url", or_empty("html").cast("binary").alias("payload"))
@@ -71,7 +70,8 @@ def write_archives(
     moment = (captured_at or datetime.now(UTC)).astimezone(UTC)
     writer = _PackageWriter(files.full_uri(pages.sparkSession, folder), archive_bytes, moment, uuid.uuid4())
     manifest = map_rows(payloads.join(revisits, "key", "left"), writer.write_all, "archive STRING, records BIGINT")
-    return write_table(manifest, f"{folder}/manifest")
+    manifest.write.parquet(f"{folder}/manifest")
+    return pages.sparkSession.read.schema(manifest.schema).parquet(f"{folder}/manifest")
 
 
 def _revisits(payloads: DataFrame, min_bytes: int) -> DataFrame:
