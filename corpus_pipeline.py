@@ -6,14 +6,17 @@ Null texts count as empty, ids may be null or repeated, and an empty table stays
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gramloom.llm.exact_dedup import drop_exact_copies
 from gramloom.llm.mixing import mix_sources
 from gramloom.llm.near_dedup import drop_near_copies
-from gramloom.llm.packing import pack_pieces
+from gramloom.llm.packing import assemble_sequences, pack_pieces
 from gramloom.llm.quality_rules import drop_low_quality
 from gramloom.llm.queries import KEPT_COPY, MIXTURE, NEAR_COPIES, SEQUENCE_TOKENS, read_corpus_table, token_pieces
+from gramloom.session import build_session
 from gramloom.sources.scratch import materialize
 
 
@@ -57,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Turn the documents of a data folder into a Parquet table of training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    options = parser.parse_args()
+    assemble_sequences(run(build_session(), options.data_dir)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
