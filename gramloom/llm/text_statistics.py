@@ -29,7 +29,7 @@ def text_statistics(text: Column) -> Column:
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(whole, F.lit(SYMBOL)),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": bind(_windows(words, WINDOW_WORDS), _words_in_repeated_windows),
+            "n_repeat_words": _words_in_repeated_windows(words),
             "n_lines": F.size(lines),
             "n_distinct_words": F.size(F.array_distinct(words)),
             "n_non_letters": F.regexp_count(whole, F.lit(_NEITHER_LETTER_NOR_SPACE)),
@@ -45,33 +45,50 @@ def text_statistics(text: Column) -> Column:
     return bind(or_empty(text), split)
 
 
-def _windows(words: Column, length: int) -> Column:
-    """Every run of ``length`` words, a power of two, joined by spaces. Each is made of two runs of half the length."""
+def _words_in_repeated_windows(words: Column) -> Column:
+    """Hashes show which windows may repeat, in most texts none. Only those are spelt out and compared exactly."""
+
+    def spelt_out(start: Column) -> Column:
+        return _entry(F.concat_ws(" ", *(F.get(words, start + step) for step in range(WINDOW_WORDS))), start)
+
+    def covered(starts: Column) -> Column:
+        steps = F.transform(starts, lambda start, index: F.get(starts, index + 1) - start)
+        return F.aggregate(steps, F.lit(0), lambda total, step: total + F.least(step, F.lit(WINDOW_WORDS)))
+
+    def count(hashes: Column) -> Column:
+        suspects = _repeated_starts(F.transform(hashes, _entry))
+        repeats = bind(F.sort_array(_repeated_starts(F.transform(suspects, spelt_out))), covered)
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(repeats)
+
+    return bind(_window_hashes(words, WINDOW_WORDS), count)
+
+
+def _window_hashes(words: Column, length: int) -> Column:
+    """A hash of every run of ``length`` words, a power of two, made from those of the two halves of the run."""
     if length == 1:
-        return words
+        return F.transform(words, lambda word: F.xxhash64(word))
     half = length // 2
 
     def paired(halves: Column) -> Column:
         count = F.greatest(F.size(halves) - half, F.lit(0))
-        return F.zip_with(F.slice(halves, 1, count), F.slice(halves, half + 1, count), lambda a, b: F.concat_ws(" ", a, b))
+        firsts, seconds = F.slice(halves, 1, count), F.slice(halves, half + 1, count)
+        return F.zip_with(firsts, seconds, lambda first, second: F.shiftleft(first, half).bitwiseXOR(second))
+
+    return bind(_window_hashes(words, half), paired)
+
 
-    return bind(_windows(words, half), paired)
+def _entry(window: Column, start: Column) -> Column:
+    return F.struct(window.alias("window"), start.alias("start"))
 
 
-def _words_in_repeated_windows(windows: Column) -> Column:
-    """Sorting brings equal windows together. Most texts have none, which a hash set shows without the sort."""
+def _repeated_starts(entries: Column) -> Column:
+    """The ``start`` of each entry whose ``window`` another has too. Sorting makes such entries neighbours."""
 
-    def repeated_starts(ordered: Column) -> Column:
+    def pick_twins(ordered: Column) -> Column:
         def has_twin(entry: Column, index: Column) -> Column:
             before, after = F.get(ordered, index - 1), F.get(ordered, index + 1)
             return (entry["window"] == before["window"]) | (entry["window"] == after["window"])
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
-
-    def covered(starts: Column) -> Column:
-        own_words = F.transform(starts, lambda start, index: F.least(F.get(starts, index + 1) - start, F.lit(WINDOW_WORDS)))
-        return F.aggregate(own_words, F.lit(0), lambda total, words: total + words)
+        return F.filter(ordered, has_twin)["start"]
 
-    entries = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-    all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-    return F.when(all_differ, 0).otherwise(bind(bind(F.sort_array(entries), repeated_starts), covered))
+    return bind(F.sort_array(entries), pick_twins)
