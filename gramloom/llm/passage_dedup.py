@@ -1,7 +1,8 @@
 """Removing lines, paragraphs and passages that the corpus already holds elsewhere.
 
-Only digests and offsets are shuffled. A text reports each of its units once, and tasks reduce a digest to its earliest
-document before the shuffle, so a licence that stands in every third document makes no task larger.
+Digests are shuffled once to find their earliest document, and texts once to meet their cuts. A text reports each of
+its units once, and common digests are reduced before the shuffle, so a licence that stands in every third document
+makes no task larger.
 """
 
 from __future__ import annotations
@@ -14,8 +15,7 @@ from pyspark.sql import functions as F
 from gramloom.llm.batches import map_rows
 from gramloom.llm.keyed import KeyedTable
 from gramloom.llm.text_units import Units, cut_spans, digest_units
-from gramloom.operators.lookups import look_up
-from gramloom.operators.tuning import broadcast_if_small
+from gramloom.operators.lookups import with_group_minimum
 from gramloom.sources.scratch import materialize
 
 
@@ -34,8 +34,8 @@ def remove_repeated_passages(docs: DataFrame, units: Units = Units()) -> DataFra
 
     texts = KeyedTable(docs).select("doc_id", "text")
     spans = F.collect_list(F.struct("start", "end")).alias("spans")
-    repeats = materialize(_later_occurrences(texts, units).groupBy("key").agg(spans))
-    marked = texts.join(broadcast_if_small(repeats), "key", "left").select("doc_id", "text", "spans.start", "spans.end")
+    repeats = _later_occurrences(texts, units).groupBy("key").agg(spans)
+    marked = texts.join(repeats, "key", "left").select("doc_id", "text", "spans.start", "spans.end")
     return map_rows(marked, cut, "doc_id BIGINT, text STRING, removed ARRAY<STRUCT<start: INT, end: INT>>")
 
 
@@ -49,7 +49,5 @@ def _later_occurrences(texts: DataFrame, units: Units) -> DataFrame:
 
     found = materialize(map_rows(texts.select("key", "text"), digests, "key BIGINT, digest BINARY, start INT, end INT"))
     firsts, within_text = found.where("digest IS NOT NULL"), found.where("digest IS NULL")
-    groups = firsts.groupBy("digest").agg(F.min("key").alias("owner"), F.count("*").alias("documents"))
-    owners = materialize(groups.where("documents > 1").select("digest", "owner"))
-    elsewhere = look_up(firsts, owners, ["digest"], "inner", spread_by=["key"]).where("key != owner")
+    elsewhere = with_group_minimum(firsts, ["digest"], "key", "owner").where("key != owner")
     return elsewhere.select("key", "start", "end").union(within_text.select("key", "start", "end"))
