@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gramloom.session import set_unless_chosen
+
 Item = TypeVar("Item")
 
 _ROWS_AT_ONCE = 512
-_OUTPUT_BATCH_BYTES = 4 * 2**20
+_BATCH_BYTES = 2 * 2**20
 _ROW_OVERHEAD_BYTES = 256
 
 
@@ -38,17 +40,29 @@ def row_bytes(row: tuple) -> int:
 
 
 def map_rows(rows: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
-    """``mapInArrow`` for work that turns the stream of a partition's rows into another stream of rows."""
+    """``mapInArrow`` for work that turns the stream of a partition's rows into another stream of rows.
+
+    Batches of Spark's usual size take several hundred megabytes outside an executor's heap when the rows are texts.
+    So a session that has not chosen a size is given a small one.
+    """
+    set_unless_chosen(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES)})
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(work(rows_of(batches)), row_bytes, _OUTPUT_BATCH_BYTES):
+        for chunk in chunks(work(rows_of(batches)), row_bytes, _BATCH_BYTES):
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
+        release_memory()
 
     return rows.mapInArrow(run, struct)
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. Python workers outlive their tasks, and each allocator would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of Arrow batches as tuples of Python values."""
     for batch in batches:

@@ -12,11 +12,11 @@ import itertools
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gramloom.llm.batches import map_rows
 from gramloom.llm.byte_index import BYTES, covering_masks, link_cells
 from gramloom.llm.expressions import or_empty
 from gramloom.llm.keyed import KeyedTable
@@ -61,21 +61,12 @@ def drop_near_copies(docs: DataFrame, settings: SimHash = SimHash()) -> DataFram
     return table.without(_verdicts(table, settings).where("NOT kept"))
 
 
-def simhash(text: Column | str, shingle_words: int) -> Column:
-    """The fingerprint of a text: the bits that are set in more than half of the XXH64 hashes of its shingles.
+def simhash(content: bytes, shingle_words: int) -> int:
+    """The signed fingerprint of a UTF-8 text: the bits that are set in more than half of its shingles' XXH64 hashes.
 
     A to Z are lower-cased, words are separated by ASCII white space, and repeated shingles count each time. A text
     with fewer words than a shingle is one shingle.
     """
-
-    @F.arrow_udf("long")
-    def fingerprints(contents: pa.Array) -> pa.Array:
-        return pa.array([_fingerprint(content.as_py(), shingle_words) for content in contents], pa.int64())
-
-    return fingerprints(or_empty(text).cast("binary"))
-
-
-def _fingerprint(content: bytes, shingle_words: int) -> int:
     words = content.lower().split()
     shifted = (itertools.islice(words, start, None) for start in range(min(shingle_words, len(words))))
     shingles = map(b" ".join, zip(*shifted))
@@ -85,10 +76,17 @@ def _fingerprint(content: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(majority).tobytes(), "big", signed=True)
 
 
+def _fingerprinted(texts: DataFrame, shingle_words: int) -> DataFrame:
+    return map_rows(
+        texts.select("key", "doc_id", or_empty("text").cast("binary").alias("content")),
+        lambda rows: ((key, doc_id, simhash(content, shingle_words)) for key, doc_id, content in rows),
+        "key BIGINT, doc_id BIGINT, fingerprint BIGINT",
+    )
+
+
 def _verdicts(table: KeyedTable, settings: SimHash) -> DataFrame:
     """Equal fingerprints are merged first, so exact copies, however many, enter the index once."""
-    fingerprint = simhash("text", settings.shingle_words).alias("fingerprint")
-    rows = materialize(table.select("doc_id", "text").select("key", "doc_id", fingerprint))
+    rows = materialize(_fingerprinted(table.select("doc_id", "text"), settings.shingle_words))
     summary = [F.min("owner").alias("owner"), F.min("least_id").alias("least_id"), F.sum("size").alias("size")]
     singles = rows.selectExpr("fingerprint", "key AS owner", "doc_id AS least_id", "1L AS size")
     distinct = materialize(singles.groupBy("fingerprint").agg(*summary))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Iterator, Sequence
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from gramloom.llm.batches import chunks, map_rows, row_bytes, share
+from gramloom.llm.batches import chunks, map_rows, release_memory, row_bytes, share
 from gramloom.llm.expressions import or_empty
 from gramloom.llm.keyed import pick
 
 ID_TYPE = np.dtype("<u4")
 
-_TEXT_BYTES_AT_ONCE = 6 * 2**20
+_TEXT_BYTES_AT_ONCE = 4 * 2**20
 _REMEMBERED_BYTES = 64 * 2**20
 
 # The steps of the tokenizers that treat every word alone: they lower-case, drop white space and split off punctuation.
@@ -54,14 +54,17 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_i
     """
     encoder = share(docs.sparkSession, Encoder(Path(tokenizer_path).read_text(encoding="utf-8")))
 
+    def pieces(doc_ids: Sequence[int | None], texts: Sequence[str]) -> Iterator[tuple]:
+        for doc_id, text_ids in zip(doc_ids, encoder.value.encode(texts)):
+            ids = np.append(text_ids, np.uint32(end_id)).astype(ID_TYPE, copy=False)
+            for number, start in enumerate(range(0, len(ids), max_tokens)):
+                piece = ids[start : start + max_tokens]
+                yield doc_id, number, start, len(piece), piece.tobytes()
+
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         for chunk in chunks(rows, row_bytes, _TEXT_BYTES_AT_ONCE):
-            doc_ids, texts = zip(*chunk)
-            for doc_id, text_ids in zip(doc_ids, encoder.value.encode(texts)):
-                ids = np.append(text_ids, end_id).astype(ID_TYPE)
-                for number, start in enumerate(range(0, len(ids), max_tokens)):
-                    piece = ids[start : start + max_tokens]
-                    yield doc_id, number, start, len(piece), piece.tobytes()
+            yield from pieces(*zip(*chunk))
+            release_memory()
 
     texts = pick(docs, "doc_id", "text").select("doc_id", or_empty("text").alias("text"))
     return map_rows(texts, cut, "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY")
@@ -77,13 +80,13 @@ class Encoder:
     def __init__(self, definition: str) -> None:
         self._definition = definition
         self._is_wordwise = _is_wordwise(json.loads(definition))
-        self._words = pa.array([], pa.string())
-        self._word_ids = pa.array([], pa.list_(pa.uint32()))
+        self._words = pa.chunked_array([], pa.string())
+        self._word_ids = pa.chunked_array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The ids of each text, exactly as the tokenizer gives them."""
         if not self._is_wordwise:
-            return [np.array(self._ids(text), np.uint32) for text in texts]
+            return [np.array(_ids(self._tokenizer, text), np.uint32) for text in texts]
         split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
         words = split.flatten().dictionary_encode()
         ids = self._look_up(words.dictionary).take(words.indices)
@@ -97,27 +100,24 @@ class Encoder:
         new = np.setdiff1d(np.arange(len(distinct)), known, assume_unique=True)
         new_words = distinct.take(new)
         new_ids = pa.array(map(self._encode_word, new_words.to_numpy(zero_copy_only=False)), self._word_ids.type)
-        ids = pa.concat_arrays([self._word_ids.filter(places.is_valid()), new_ids])
+        ids = pa.concat_arrays([*self._word_ids.filter(places.is_valid()).chunks, new_ids])
         if self._words.nbytes + self._word_ids.nbytes < _REMEMBERED_BYTES:
-            self._words = pa.concat_arrays([self._words, new_words])
-            self._word_ids = pa.concat_arrays([self._word_ids, new_ids])
+            self._words = pa.chunked_array([*self._words.chunks, new_words])
+            self._word_ids = pa.chunked_array([*self._word_ids.chunks, new_ids])
         return ids.take(np.argsort(np.concatenate([known, new])))
 
     def _encode_word(self, word: str) -> tuple[int, ...]:
         """Plain words go straight to the tokenizer's model, which takes a fifth of the time of all its steps."""
         plain = _PLAIN_WORD.fullmatch(word)
         if not plain:
-            return self._ids(word)
+            return _ids(self._tokenizer, word)
         letters = plain[1].lower()
         spelling = letters if letters.isascii() else self._byte_level.pre_tokenize_str(letters)[0][0]
         return *[token.id for token in self._tokenizer.model.tokenize(spelling)], *self._punctuation_ids(plain[2])
 
-    def _ids(self, text: str) -> tuple[int, ...]:
-        return tuple(self._tokenizer.encode(text, add_special_tokens=False).ids)
-
     @cached_property
     def _punctuation_ids(self) -> Callable[[str], tuple[int, ...]]:
-        return lru_cache(maxsize=1024)(self._ids)
+        return lru_cache(maxsize=1024)(partial(_ids, self._tokenizer))
 
     @cached_property
     def _byte_level(self) -> ByteLevel:
@@ -131,6 +131,10 @@ class Encoder:
         return tokenizer
 
 
+def _ids(tokenizer: Tokenizer, text: str) -> tuple[int, ...]:
+    return tuple(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
 def _is_wordwise(definition: dict) -> bool:
     """Whether the ids of a text are certain to be those of its words, one after the other."""
     return (
