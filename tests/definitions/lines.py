@@ -87,7 +87,7 @@ def pointed_word_recovery(corpus):
             yield " ".join(bare), len(dict(pointed)), *(sum(count for _, count in part) for part in (pointed, rows))
 
 
-def _scored_count_lines(corpus, largest_share):
+def _count_line_values(corpus):
     values = {}
     for _, line in corpus.rows("count_lines"):
         fields = (line or "").rstrip("\t").split("\t")
@@ -97,6 +97,18 @@ def _scored_count_lines(corpus, largest_share):
             if len(words) in (2, 3) and len(numbers) == len(words) and max(numbers) < 2**63:
                 ngram = tuple(reversed(words))
                 values[ngram] = max(numbers, values.get(ngram, []))
+    return values
+
+
+def count_line_conflicts(corpus):
+    claims = []
+    for ngram, values in _count_line_values(corpus).items():
+        claims += [(ngram[1:2], values[-2]), (ngram[:2], values[-1])]
+    return [(" ".join(w), len(said), min(said), max(said)) for w, said in grouped(claims).items() if len(set(said)) > 1]
+
+
+def _scored_count_lines(corpus, largest_share):
+    values = _count_line_values(corpus)
     c0 = int(min(corpus.rows("total_lines"))[1].strip(PADDING) or 1)
     for ngram in values:
         if len(ngram) == 3 and ngram[1:] in values:

@@ -7,8 +7,9 @@ import pytest
 from gramloom import NgramCounts, WordFilter, count_ngrams, parse_lines, ranked_model
 from gramloom.operators.model import collapse_ties, first_per_suffix, probabilities
 from gramloom.operators.running_text import count_prose
+from gramloom.plans import history
 from gramloom.sources.tables import literal_table
-from tests.odd_tables import lines_of
+from tests.odd_tables import START, as_records, lines_of, write_tables
 from tests.small_corpora import BASE, BASE_MODEL, TIED
 
 
@@ -73,3 +74,13 @@ def test_running_text_gives_proper_probabilities_however_it_is_split(spark):
 
     assert whole == split
     assert all(0 < row.p <= 1 for row in whole)
+
+
+@pytest.mark.parametrize(("new_count", "best_word"), [(-1, None), (None, None), (0, "חדש")])
+def test_a_negative_revision_withdraws_a_trigram_but_zero_keeps_it(spark, tmp_path, new_count, best_word):
+    revision = (1, START, START, "ספר טוב חדש", 1990, new_count)
+    folder = write_tables(tmp_path, ngram_lines=as_records(lines_of(BASE)), ngram_revisions=[revision])
+
+    changes = history.best_continuation_changes(spark, folder).collect()
+
+    assert changes == ([] if best_word == "חדש" else [("ספר", "טוב", "חדש", best_word)])
