@@ -44,29 +44,41 @@ class RawCorpus:
 
 
 class CountedLines(NamedTuple):
-    """The accepted ``counts`` (``n``, words, ``total``), the lines with a bad count, and the numbers of lines."""
+    """The accepted ``counts`` (``n``, words, ``total``), the lines with a bad count, and what they add up to."""
 
     counts: DataFrame
     quarantined: DataFrame
-    figures: dict[str, int]
+    line_figures: dict[str, int]
+    ngrams: int
+    corpus_total: int
 
 
 def count_and_quarantine(lines: DataFrame, words: WordFilter, line_format: LineFormat = LAST_FIELD) -> CountedLines:
-    """Count and set aside in a single scan: each bad line forms a group of its own in the aggregation."""
+    """Count and set aside in a single scan: each bad line forms a group of its own in the aggregation.
+
+    The result is stored sorted by order, so that a lookup skips the other orders. Its sums are observed in the tasks
+    that write it, of which Spark counts only one attempt each.
+    """
     bad_line = F.when(has_bad_count(), F.struct("source_file", "record_no", "line", is_fatal().alias("fatal")))
-    sums = {"records_in": F.sum("copies"), "quarantined": F.sum(F.when(F.isnotnull("bad_line"), F.col("copies")))}
     tallied = (
         parse_lines(lines, line_format)
         .groupBy("ngram", bad_line.alias("bad_line"))
         .agg(F.sum("ngram_count").alias("total"), F.count("*").alias("copies"))
-        .observe(seen := Observation(), *(total.alias(name) for name, total in sums.items()))
+        .observe(read := Observation(), F.sum("copies").alias("lines"))
+    )
+    kept = keep_parsed(split_words(tallied), F.isnotnull("bad_line") | words.accepts_ngram()).observe(
+        sums := Observation(),
+        F.expr("sum(IF(total IS NULL, copies, 0)) AS quarantined"),
+        F.expr("count(total) AS ngrams"),
+        F.expr("sum(IF(n = 1, total, 0)) AS corpus_total"),
     )
-    kept = keep_parsed(split_words(tallied), F.isnotnull("bad_line") | words.accepts_ngram())
-    stored = materialize(kept.drop("ngram"), partition_by=["n"])
+    stored = materialize(kept.drop("ngram").sortWithinPartitions("n"))
     return CountedLines(
         stored.where("total IS NOT NULL").select("n", *WORDS, "total"),
         stored.where("total IS NULL").select("bad_line.*", "copies"),
-        {name: observed_number(seen, name) for name in sums},
+        {"records_in": observed_number(read, "lines"), "quarantined": observed_number(sums, "quarantined")},
+        observed_number(sums, "ngrams"),
+        observed_number(sums, "corpus_total"),
     )
 
 

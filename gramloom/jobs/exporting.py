@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,13 +21,14 @@ def export_by_folder(lines: DataFrame, root: str) -> list[str]:
     """Write SequenceFiles into the new folders ``1gram``, ``2gram`` and ``3gram``, and return their paths.
 
     A line goes where its ``source_file`` says, and to the last folder if that names none. Readers take an
-    n-gram's order from its words, so a stray line does no harm.
+    n-gram's order from its words, so a stray line does no harm. The folders are written at the same time.
     """
     named = {n: F.col("source_file").startswith(f"{n}gram/") for n in ORDERS[:-1]}
     named[ORDERS[-1]] = ~(named[1] | named[2])
-    for n, belongs in named.items():
-        write_sequence_files(lines.where(belongs), order_folder(root, n))
-    return [order_folder(root, n) for n in ORDERS]
+    folders = [order_folder(root, n) for n in named]
+    with ThreadPoolExecutor(len(folders)) as pool:
+        list(pool.map(write_sequence_files, map(lines.where, named.values()), folders))
+    return folders
 
 
 def export_by_source(lines: DataFrame, root: str, records_per_part: int | None = None) -> None:

@@ -46,10 +46,9 @@ def publish_model(spark: SparkSession, corpus: RawCorpus, output: str, resume: b
 def store_counts(spark: SparkSession, corpus: RawCorpus, folders: ModelFolders) -> Figures:
     """Write the quarantine, the count table and the corpus total."""
     counted = count_corpus(spark, corpus, folders.quarantine)
-    stored = write_table(counted.counts, folders.counts, partition_by=["n"])
-    ngrams, corpus_total = stored.selectExpr("count(*)", "coalesce(sum(total) FILTER (WHERE n = 1), 0)").first()
-    write_corpus_total(spark, folders.corpus_total, corpus_total)
-    return counted.figures | {"records_out": ngrams}
+    write_table(counted.counts, folders.counts, partition_by=["n"])
+    write_corpus_total(spark, folders.corpus_total, counted.corpus_total)
+    return counted.line_figures | {"records_out": counted.ngrams}
 
 
 def store_model(spark: SparkSession, folders: ModelFolders) -> Figures:

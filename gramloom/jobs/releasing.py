@@ -45,9 +45,9 @@ def release_model(corpus: RawCorpus, passages: DataFrame, requests: DataFrame, o
     if new_hits >= old_hits:
         published.replace(published.next_version(), new_model)
 
-    ngrams, added = counted.counts.count(), from_books.count()
+    ngrams, added = counted.ngrams, from_books.count()
     report = {
-        "count": counted.figures | {"records_out": ngrams},
+        "count": counted.line_figures | {"records_out": ngrams},
         "old_model": {"records_in": ngrams, "records_out": old_model.count()},
         "new_books": {"records_in": passages.count(), "records_out": added},
         "new_model": {"records_in": ngrams + added, "records_out": new_model.count()},

@@ -47,10 +47,9 @@ def run_count_stage(spark: SparkSession, corpus: RawCorpus, output: str) -> Figu
     """Filter and sum the raw n-grams, then write the count lines and the corpus total."""
     folders = StageFolders.below(output)
     counted = count_corpus(spark, corpus, folders.quarantine)
-    counts = NgramCounts(counted.counts)
-    written = write_lines(count_lines(counts), F.col("line"), folders.count_lines)
-    write_corpus_total(spark, folders.corpus_total, counts.corpus_totals().first().c0)
-    return counted.figures | {"records_out": written}
+    written = write_lines(count_lines(NgramCounts(counted.counts)), F.col("line"), folders.count_lines)
+    write_corpus_total(spark, folders.corpus_total, counted.corpus_total)
+    return counted.line_figures | {"records_out": written}
 
 
 def run_probability_stage(

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gramloom.operators.tuning import broadcast_if_small, tasks_for
+from gramloom.operators.tuning import broadcast_if_small, size_in_bytes, tasks_for
 from gramloom.sources.scratch import materialize
 
 # Groups with more rows than this session setting allows are ranked by several tasks.
@@ -21,6 +21,9 @@ DEFAULT_HOT_GROUP_ROWS = 100_000
 # A group at the limit leaves about this many rows in the sample that looks for hot groups.
 _SAMPLED_ROWS_AT_LIMIT = 100
 
+# A table with no more than this many bytes per row of the limit fits one task whole, and is not searched.
+_BYTES_PER_ROW = 32
+
 _SALTS = 1024
 
 Columns = Sequence[Column | str]
@@ -126,6 +129,8 @@ def overall_running_totals(rows: DataFrame, order: Columns, weights: Mapping[str
 def _hot_groups(census: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys of the groups that are too large for one task. The sample picks a strategy, never a result."""
     limit = hot_group_rows(census.sparkSession)
+    if size_in_bytes(census) <= limit * _BYTES_PER_ROW:
+        return None
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
     sizes = census.select(*keys).sample(fraction=fraction, seed=0).groupBy(*keys).count()
     hot = sizes.where(F.col("count") > limit * fraction).select(*keys)

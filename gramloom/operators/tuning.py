@@ -12,25 +12,26 @@ MIN_BYTES_PER_TASK = 2**18
 SMALL_INPUT_BYTES_PER_CORE = 64 * 2**20
 
 
-def _size_in_bytes(rows: DataFrame) -> int:
+def size_in_bytes(rows: DataFrame) -> int:
+    """The planner's estimate, which for a stored table follows the size of its files."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a stored or literal table for broadcast if its size allows that; a larger one is shuffled as usual."""
-    return F.broadcast(stored) if _size_in_bytes(stored) <= MAX_BROADCAST_BYTES else stored
+    return F.broadcast(stored) if size_in_bytes(stored) <= MAX_BROADCAST_BYTES else stored
 
 
 def may_broadcast(stored: DataFrame) -> bool:
     """Whether a stored table is small enough to broadcast, in a session that has not turned broadcasts off."""
     turned_off = stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return not turned_off and _size_in_bytes(stored) <= MAX_BROADCAST_BYTES
+    return not turned_off and size_in_bytes(stored) <= MAX_BROADCAST_BYTES
 
 
 def spread_if_small(rows: DataFrame, bytes_per_core: int = SMALL_INPUT_BYTES_PER_CORE) -> DataFrame:
     """Deal a small scan out to all cores before costly per-row work; a large one is parallel as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if _size_in_bytes(rows) < cores * bytes_per_core else rows
+    return rows.repartition(cores) if size_in_bytes(rows) < cores * bytes_per_core else rows
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -41,7 +42,7 @@ def shuffle_tasks(spark: SparkSession) -> int:
 def tasks_for(stored: DataFrame) -> int:
     """A fixed width for shuffling a stored table: the full one, unless the table is too small to be worth it."""
     spark = stored.sparkSession
-    worthwhile = max(spark.sparkContext.defaultParallelism, _size_in_bytes(stored) // MIN_BYTES_PER_TASK)
+    worthwhile = max(spark.sparkContext.defaultParallelism, size_in_bytes(stored) // MIN_BYTES_PER_TASK)
     return min(shuffle_tasks(spark), worthwhile)
 
 

@@ -37,7 +37,7 @@ class RunningCounts(StreamingJob):
         self.quarantine = self._table("quarantine", QUARANTINE_SCHEMA)
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
-        counts, quarantined, _ = count_and_quarantine(rows, self.words)
+        counts, quarantined, *_ = count_and_quarantine(rows, self.words)
         self.quarantine.apply(batch_id, quarantined)
         self.counts.apply(batch_id, counts)
         self.corpus_total.apply(batch_id, NgramCounts(counts).corpus_totals())
