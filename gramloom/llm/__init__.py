@@ -1,6 +1,6 @@
 """Preparing text corpora for the training of language models: screen, deduplicate, mix and pack them.
 
-The operators take DataFrames with the columns ``doc_id`` and ``text``, some also ``lang`` and ``source``. They share
+The operators take DataFrames with an integer ``doc_id`` and a ``text``, some also ``lang`` and ``source``. They share
 these rules, and each states its own in addition:
 
 - A null text counts as empty. Texts are read whole, whatever their length.

@@ -71,7 +71,10 @@ class LanguageModel:
 
 
 def fit_language_model(docs: DataFrame) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of all rows that have a language and a letter; repeated rows count again."""
+    """Learn from the ``text`` and ``lang`` of all rows that have a language and a letter; repeated rows count again.
+
+    More than ``MAX_LANGUAGES`` different values of ``lang`` are an error, as the model would outgrow a broadcast.
+    """
     examples = pick(docs, "lang", "text").where(F.col("lang").isNotNull())
     languages, counts = _ngram_counts(examples)
     code = codewords(len(languages))
