@@ -77,12 +77,14 @@ class NgramCounts:
         matched = rows.join(self.of(*words, total=name), [*self.by, *words], "inner" if required else "left")
         return matched if required else matched.withColumn(name, F.expr(f"coalesce({name}, 0)"))
 
-    def attach_evenly(self, rows: DataFrame, parts: Mapping[str, Sequence[str]]) -> DataFrame:
+    def attach_evenly(
+        self, rows: DataFrame, parts: Mapping[str, Sequence[str]], required: Sequence[str] = ()
+    ) -> DataFrame:
         """:meth:`attach` for each of ``parts``, to a stored table in which a few words may fill most of the rows."""
         attached = rows
         for name, words in parts.items():
-            keys = [*self.by, *words]
-            attached = look_up(attached, self.of(*words, total=name), keys, spread_by=rows.columns, census=rows)
+            keys, how = [*self.by, *words], "inner" if name in required else "left"
+            attached = look_up(attached, self.of(*words, total=name), keys, how, spread_by=rows.columns, census=rows)
         return attached.fillna(0, list(parts))
 
     def corpus_totals(self) -> DataFrame:

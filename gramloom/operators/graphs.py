@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gramloom.operators.groups import aggregate_groups, hot_group_rows, with_group_totals
+from gramloom.operators.groups import hot_group_rows
+from gramloom.operators.lookups import look_up
 from gramloom.operators.tuning import tasks_for
 from gramloom.sources.scratch import materialize
 
@@ -72,7 +73,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest member, as ``root``, for each other ``node`` of a component; ``edges`` has two columns.
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014). They halve long chains, so the
-    number of iterations grows only with the logarithm of a component's size, and they never add edges.
+    number of iterations grows only with the logarithm of a component's size, and they never add edges. The links
+    of a hub, such as the root of a giant component, are dealt over many tasks.
     """
     first, second = edges.columns
     downhill = edges.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("root"))
@@ -82,15 +84,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links
 
 
+def with_lowest_neighbour(links: DataFrame, end: str) -> DataFrame:
+    """Give stored links from a ``node`` down to a ``root`` the ``lowest`` root that their ``end`` links to, or null."""
+    lowest = materialize(links.groupBy("node").agg(F.min("root")).toDF(end, "lowest"))
+    return look_up(links, lowest, [end], spread_by=links.columns)
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of each link down to that end's own smallest neighbour."""
-    lowest = aggregate_groups(links, ["node"], F.min("root").alias("lowest")).toDF("root", "lowest")
-    return links.join(lowest, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
+    return with_lowest_neighbour(links, "root").selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and all its smaller neighbours to the smallest of them."""
-    rows = with_group_totals(links, ["node"], F.min("root").alias("lowest"))
+    rows = with_lowest_neighbour(links, "node")
     return rows.selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 

@@ -29,9 +29,9 @@ def likeliest_first() -> list[Column]:
 
 
 def bigram_evidence(counts: NgramCounts, drop_missing: bool = False) -> DataFrame:
-    """Every counted bigram ``w2 w3`` with ``n1``, ``n2`` and ``c1``."""
-    pairs = counts.attach(counts.of(*SUFFIX, total="n2"), "c1", "w2", required=drop_missing)
-    return counts.attach(pairs, "n1", "w3")
+    """Every counted bigram ``w2 w3`` with ``n1``, ``n2`` and ``c1``. Those of a hot word go to several tasks."""
+    pairs = counts.of(*SUFFIX, total="n2")
+    return counts.attach_evenly(pairs, {"c1": ["w2"], "n1": ["w3"]}, required=["c1"] if drop_missing else [])
 
 
 def continuations(counts: NgramCounts, drop_missing: bool = False) -> DataFrame:

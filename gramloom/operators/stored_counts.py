@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gramloom.functions.interpolation import trigram_probability
 from gramloom.operators.counts import NgramCounts
+from gramloom.operators.lookups import look_up
 from gramloom.operators.model import CONTEXT, SUFFIX, first_per_suffix
 from gramloom.operators.words import WORDS
 from gramloom.sources.scratch import materialize
@@ -43,8 +44,11 @@ class CountLines:
 
     def probabilities(self, corpus_total: int, one_per_suffix: bool = False, cap_unigram: bool = False) -> DataFrame:
         """``p`` and the six counts of the trigrams whose suffix has a line of its own."""
-        triples = first_per_suffix(self._triples) if one_per_suffix else self._triples
-        rows = triples.join(self._pairs, SUFFIX).withColumn("c0", F.lit(corpus_total).cast("bigint"))
+        if one_per_suffix:
+            paired = first_per_suffix(self._triples).join(self._pairs, SUFFIX)
+        else:
+            paired = look_up(self._triples, self._pairs, SUFFIX, "inner", spread_by=["w1"])
+        rows = paired.withColumn("c0", F.lit(corpus_total).cast("bigint"))
         return rows.withColumn("p", trigram_probability(cap_unigram))
 
     def conflicts(self) -> DataFrame:
