@@ -14,6 +14,7 @@ from gramloom.operators.counts import COUNTS_SCHEMA, NgramCounts, count_ngrams
 from gramloom.operators.groups import rank_within
 from gramloom.operators.model import CONTEXT, likeliest_first, probabilities, ranked_model
 from gramloom.operators.words import WORDS, WordFilter
+from gramloom.sources.scratch import materialize, scratch_scope
 from gramloom.sources.stage_lines import probability_line, write_corpus_total
 from gramloom.sources.tables import write_table
 from gramloom.sources.text_files import write_lines
@@ -52,9 +53,14 @@ def store_counts(spark: SparkSession, corpus: RawCorpus, folders: ModelFolders)
 
 
 def store_model(spark: SparkSession, folders: ModelFolders) -> Figures:
-    """Write the model of the stored counts, with enough digits for every probability to read back unchanged."""
-    model, line = probabilities(read_counts(spark, folders)), probability_line(F.col("p").cast("string"))
-    return {"records_out": write_lines(model, line, folders.model, publication_order())}
+    """Write the model of the stored counts, with enough digits for every probability to read back unchanged.
+
+    A total sort reads its input twice, first to choose its ranges, so the joins are run once and stored before it.
+    """
+    line = probability_line(F.col("p").cast("string"))
+    with scratch_scope(spark):
+        model = materialize(probabilities(read_counts(spark, folders)))
+        return {"records_out": write_lines(model, line, folders.model, publication_order())}
 
 
 def read_counts(spark: SparkSession, folders: ModelFolders) -> NgramCounts:
