@@ -14,8 +14,9 @@ from tests import odd_tables
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
+    """A local session in which a failed task is tried once more, as on a cluster."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"},
     )
     session.sparkContext.setLogLevel("ERROR")
