@@ -20,6 +20,9 @@ Entry = tuple[bytes, int, "int | None", int]
 _RUN_SCHEMA = pa.schema({"content": pa.large_binary(), "key": pa.int64(), "id": pa.int64(), "copies": pa.int64()})
 _RUN_BATCH_BYTES = 2**18
 
+# How many runs are read at once, each with an open file and one batch in memory.
+MERGE_FAN_IN = 64
+
 # Roughly the memory of a node without its label.
 _NODE_BYTES = 320
 
@@ -111,8 +114,8 @@ def combine_nearby(entries: Iterable[Entry], memory_bytes: int) -> Iterator[Entr
 def combine_all(entries: Iterable[Entry], memory_bytes: int, spill_uri: str) -> Iterator[Entry]:
     """Merge all equal strings, spilling the largest subtree whenever the trie is full.
 
-    A spilled subtree is a sorted run, so at the end the runs of each subtree are merged as streams. They are written
-    to a new folder below ``spill_uri``, which is removed again.
+    A spilled subtree is a sorted run, so at the end the runs of each subtree are merged as streams, in several passes
+    if they are many. They are written to a new folder below ``spill_uri``, which is removed again.
     """
     trie, runs = RadixTrie(), _SpilledRuns(f"{spill_uri}/{uuid.uuid4().hex}")
     try:
@@ -122,14 +125,18 @@ def combine_all(entries: Iterable[Entry], memory_bytes: int, spill_uri: str) ->
                 largest = trie.prefixes()[0]
                 runs.write(largest, trie.take(largest))
         for prefix in sorted({*trie.prefixes(), *runs.paths}):
-            merged = heapq.merge(trie.take(prefix), *runs.read(prefix), key=itemgetter(0, 1))
-            for _, equal in itertools.groupby(merged, key=itemgetter(0)):
-                content, key, identifier, copies = next(equal)
-                yield content, key, identifier, copies + sum(other[3] for other in equal)
+            yield from _merged([trie.take(prefix), *runs.read(prefix)])
     finally:
         runs.discard()
 
 
+def _merged(runs: Iterable[Iterator[Entry]]) -> Iterator[Entry]:
+    """Sorted runs as one, in which each string stands once, with its smallest key and all its copies."""
+    for _, equal in itertools.groupby(heapq.merge(*runs, key=itemgetter(0, 1)), key=itemgetter(0)):
+        content, key, identifier, copies = next(equal)
+        yield content, key, identifier, copies + sum(other[3] for other in equal)
+
+
 class _SpilledRuns:
     """The files of one task attempt. Nothing touches the file system until the first run is written."""
 
@@ -144,13 +151,20 @@ class _SpilledRuns:
             self._file_system.create_dir(folder)
             self._folder = folder
         paths = self.paths.setdefault(prefix, [])
-        paths.append(f"{self._folder}/subtree-{prefix.hex()}-{len(paths)}.arrow")
+        paths.append(f"{self._folder}/subtree-{prefix.hex()}-{uuid.uuid4().hex}.arrow")
         with self._file_system.open_output_stream(paths[-1]) as file, pa.ipc.new_stream(file, _RUN_SCHEMA) as writer:
             for chunk in chunks(entries, row_bytes, _RUN_BATCH_BYTES):
                 writer.write_batch(pa.record_batch([list(column) for column in zip(*chunk)], schema=_RUN_SCHEMA))
 
     def read(self, prefix: bytes) -> list[Iterator[Entry]]:
-        return [self._entries(path) for path in self.paths.get(prefix, [])]
+        """At most ``MERGE_FAN_IN`` runs that hold a subtree; the oldest are merged into longer ones until then."""
+        paths = self.paths.get(prefix, [])
+        while len(paths) > MERGE_FAN_IN:
+            oldest = [paths.pop(0) for _ in range(MERGE_FAN_IN)]
+            self.write(prefix, _merged(map(self._entries, oldest)))
+            for path in oldest:
+                self._file_system.delete_file(path)
+        return [self._entries(path) for path in paths]
 
     def discard(self) -> None:
         if self._folder is not None:

@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gramloom.llm import queries_sql
+from gramloom.llm import queries_sql, radix_trie
 from gramloom.llm.exact_dedup import drop_exact_copies, find_exact_copies
 from gramloom.llm.queries import exact_copies
 from gramloom.llm.radix_trie import combine_all, combine_nearby
@@ -39,6 +39,17 @@ def test_a_deep_trie_needs_no_recursion():
     assert sorted(combine_nearby(entries, 2**30)) == owners(entries)
 
 
+def test_many_runs_are_merged_a_few_at_a_time(monkeypatch, tmp_path):
+    monkeypatch.setattr(radix_trie, "MERGE_FAN_IN", 3)
+    entries = entries_of([b"one subtree %d" % (number * 7 % 500) for number in range(2000)])
+
+    merged = combine_all(entries, 20_000, tmp_path.as_uri())
+    first = next(merged)
+
+    assert 1 <= len(list(tmp_path.glob("*/subtree-*"))) <= 3
+    assert [first, *merged] == owners(entries)
+
+
 def test_spilled_subtrees_are_merged_and_their_files_removed(tmp_path):
     generator = random.Random(1)
     entries = entries_of([bytes(generator.choices(b"abc", k=generator.randint(0, 6))) for _ in range(2000)])
