@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BLOCK_CHARACTERS = 256
+
 
 def or_empty(text: Column | str) -> Column:
     """A text, with null read as empty."""
@@ -22,11 +25,16 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def running_sums(values: Column) -> Column:
-    """The prefix sums of an array of integers, in ``n log n`` steps where appending would take ``n * n``."""
+    """The prefix sums of an array of integers."""
+    return _running(values, operator.add)
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each value combined with all before it, from 0, in ``n log n`` steps where appending would take ``n * n``."""
 
-    def double_reach(sums: Column, step: Column) -> Column:
+    def double_reach(totals: Column, step: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), step)
-        return F.transform(sums, lambda total, index: total + F.coalesce(F.get(sums, index - reach), F.lit(0)))
+        return F.transform(totals, lambda total, at: combine(total, F.coalesce(F.get(totals, at - reach), F.lit(0))))
 
     def scan(addends: Column) -> Column:
         last_step = F.floor(F.log2(F.greatest(F.size(addends), F.lit(1)))).cast("int")
@@ -35,6 +43,53 @@ def running_sums(values: Column) -> Column:
     return bind(values, scan)
 
 
+def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], Column]) -> Column:
+    """A text with a ``replacement`` for each span. Spans that overlap are replaced together, as the first of them.
+
+    ``spans`` is ordered by ``start``, and counts that and ``end`` in code points from 0.
+    """
+
+    def rewrite(ordered: Column, reaches: Column, between: Callable[[Column, Column], Column]) -> Column:
+        def up_to_end_of(span: Column, index: Column) -> Column:
+            reached = F.coalesce(F.get(reaches, index - 1), F.lit(0))
+            return F.when(span["start"] >= reached, F.concat(between(reached, span["start"]), replacement(span)))
+
+        return F.concat_ws("", F.transform(ordered, up_to_end_of), between(F.array_max(reaches), F.length(text)))
+
+    def replace(ordered: Column) -> Column:
+        def cut(between: Callable[[Column, Column], Column]) -> Column:
+            return bind(_running(ordered["end"], F.greatest), lambda reaches: rewrite(ordered, reaches, between))
+
+        return F.when(F.size(ordered) > 0, _with_substrings(text, cut)).otherwise(text)
+
+    return bind(spans, replace)
+
+
+def _with_substrings(text: Column, body: Callable[[Callable[[Column, Column], Column]], Column]) -> Column:
+    """Hand ``body`` a function that gives the text between two code point offsets.
+
+    ``substr`` would walk from the start of the text each time. This finds the bytes from those of a nearby block.
+    """
+
+    def indexed(content: Column, blocks: Column, block_ends: Column) -> Column:
+        def byte_at(offset: Column) -> Column:
+            block = F.floor(offset / _BLOCK_CHARACTERS).cast("int")
+            within = F.left(or_empty(F.get(blocks, block)), offset % _BLOCK_CHARACTERS)
+            return F.coalesce(F.get(block_ends, block - 1), F.lit(0)) + F.octet_length(within)
+
+        def between(start: Column, end: Column) -> Column:
+            return F.substr(content, byte_at(start) + 1, byte_at(end) - byte_at(start)).cast("string")
+
+        return body(between)
+
+    def measure(content: Column, blocks: Column) -> Column:
+        sizes = F.transform(blocks, lambda block: F.octet_length(block))
+        return bind(running_sums(sizes), lambda block_ends: indexed(content, blocks, block_ends))
+
+    all_blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARACTERS}}}+"), 0)
+    return bind(text.cast("binary"), lambda content: bind(all_blocks, lambda blocks: measure(content, blocks)))
+
+
 def in_fold(identifier: Column | str, folds: int, fold: int) -> Column:
     """Whether the CRC-32 of an id, written as text, leaves the remainder ``fold``. A null id is in no fold."""
     identifier = F.col(identifier) if isinstance(identifier, str) else identifier

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gramloom.llm.expressions import bind, or_empty, running_sums
+from gramloom.llm.expressions import bind, or_empty, replace_spans, running_sums
 from gramloom.llm.keyed import pick
 
 # How far context words count, in characters. The context also ends at the neighbouring proposal of the same kind.
@@ -156,6 +156,20 @@ def find_personal_data(
     return texts.select("doc_id", personal_data_spans(F.col("text"), recognizers, min_score).alias("spans"))
 
 
+def mask_personal_data(
+    docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = 0.5
+) -> DataFrame:
+    """The rows of :func:`find_personal_data` and their ``text``, with a mark such as ``<EMAIL>`` for each span.
+
+    Spans that overlap share the mark of the first. The offsets stay those of the original. A text without spans, null
+    and empty ones included, comes back unchanged.
+    """
+    text = F.col("text")
+    found = pick(docs, "doc_id", "text").withColumn("spans", personal_data_spans(text, recognizers, min_score))
+    masked = replace_spans(text, F.col("spans"), lambda span: F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">")))
+    return found.select("doc_id", "spans", masked.alias("text"))
+
+
 def personal_data_spans(
     text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = 0.5
 ) -> Column:
