@@ -34,16 +34,32 @@ def look_up(
 ) -> DataFrame:
     """Join ``rows`` to a ``stored`` table that has few rows per key; ``how`` is inner, left, left_semi or left_anti.
 
-    A small table is broadcast. Otherwise the rows of crowded keys are dealt over several tasks by their values in
-    ``spread_by``, and the table's rows for those keys are copied to each. Crowded keys are counted in ``census``,
-    a cheap stand-in for ``rows`` with the same keys, which decides the plan and never the result.
+    A small table is broadcast, and a larger one takes :func:`spread_join`.
     """
     if may_broadcast(stored):
         return rows.join(F.broadcast(stored), list(keys), how)
+    return spread_join(rows, stored, keys, how, spread_by=spread_by, census=census)
+
+
+def spread_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    spread_by: Sequence[str],
+    census: DataFrame | None = None,
+) -> DataFrame:
+    """:func:`look_up` for a ``table`` of any or unknown size, which is read once and need not be stored.
+
+    The rows of crowded keys are dealt over several tasks by their values in ``spread_by``, and the table's rows for
+    those keys are copied to each. Crowded keys are counted in ``census``, a cheap stand-in for ``rows`` with the same
+    keys, which decides the plan and never the result.
+    """
     bucket = _bucket_of(rows, keys)
     crowded = _crowded_buckets(rows if census is None else census, bucket)
     if not crowded:
-        return rows.join(stored, list(keys), how)
+        return rows.join(table, list(keys), how)
     plan = F.broadcast(literal_table(rows.sparkSession, crowded, "_bucket BIGINT, _slices BIGINT"))
     slices = F.coalesce("_slices", F.lit(1))
 
@@ -52,11 +68,11 @@ def look_up(
         return planned.select(*side.columns, number.alias("_slice"))
 
     dealt = sliced(rows, F.pmod(F.xxhash64(*spread_by), slices))
-    copied = sliced(stored, F.explode(F.sequence(F.lit(0), slices - 1)))
+    copied = sliced(table, F.explode(F.sequence(F.lit(0), slices - 1)))
     return dealt.join(copied, [*keys, "_slice"], how).drop("_slice")
 
 
-def with_group_minimum(stored: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
+def with_group_minimum(stored: DataFrame, keys: Sequence[str], column: Column | str, name: str) -> DataFrame:
     """Give each row of a stored table, as ``name``, the least ``column`` of the rows with its non-null ``keys``.
 
     Most rows are shuffled once, for a window. Only those of crowded keys take an aggregate and a lookup instead.
