@@ -1,23 +1,29 @@
 """Removing lines, paragraphs and passages that the corpus already holds elsewhere.
 
-Digests are shuffled once to find their earliest document, and texts once to meet their cuts. A text reports each of
-its units once, and common digests are reduced before the shuffle, so a licence that stands in every third document
-makes no task larger.
+Digests are shuffled once to find their earliest place, and texts once to meet their cuts. A text reports each of its
+units once, and common digests are reduced before the shuffle, so a licence that stands in every third document makes
+no task larger.
+
+A repeat seldom starts and ends where a unit does. So each end of a cut is held against the words beside the earliest
+occurrence, and moves outwards for as long as they agree.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gramloom.llm.batches import map_rows
 from gramloom.llm.keyed import KeyedTable
-from gramloom.llm.text_units import Units, cut_spans, digest_units
-from gramloom.operators.lookups import with_group_minimum
+from gramloom.llm.text_units import Margins, Units, cut_spans, digest_units
+from gramloom.operators.lookups import spread_join, with_group_minimum
 from gramloom.sources.scratch import materialize
 
+# What names a margin: the document that has it, the offset at which it begins, and whether it is read forwards.
+_MARGIN = ["owner", "edge", "forward"]
+
 
 def remove_repeated_passages(docs: DataFrame, units: Units = Units()) -> DataFrame:
     """One row per input row: ``doc_id``, the remaining ``text``, and the spans ``removed`` as (start, end).
@@ -29,18 +35,23 @@ def remove_repeated_passages(docs: DataFrame, units: Units = Units()) -> DataFra
     """
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text, starts, ends in rows:
-            yield (doc_id, *cut_spans(text, zip(starts, ends))) if starts else (doc_id, text, [])
+        for _, doc_id, text, ends in rows:
+            if ends:
+                margins = Margins(text)
+                yield doc_id, *cut_spans(text, (margins.widen(**end) for end in ends))
+            else:
+                yield doc_id, text, []
 
-    texts = KeyedTable(docs).select("doc_id", "text")
-    spans = F.collect_list(F.struct("start", "end")).alias("spans")
-    repeats = _later_occurrences(texts, units).groupBy("key").agg(spans)
-    marked = texts.join(repeats, "key", "left").select("doc_id", "text", "spans.start", "spans.end")
-    return map_rows(marked, cut, "doc_id BIGINT, text STRING, removed ARRAY<STRUCT<start: INT, end: INT>>")
+    # No key is null, but an inner join would add this filter to its side alone and so need a shuffle of its own.
+    texts = KeyedTable(docs).select("doc_id", "text").where("key IS NOT NULL")
+    repeats = _with_margins(materialize(_runs(_later_occurrences(texts, units))), texts, units)
+    cuts = repeats.groupBy("key").agg(F.collect_list(F.struct("start", "end", "forward", "margin")))
+    schema = "doc_id BIGINT, text STRING, removed ARRAY<STRUCT<start: INT, end: INT>>"
+    return map_rows(texts.join(cuts.toDF("key", "ends"), "key", "left"), cut, schema)
 
 
 def _later_occurrences(texts: DataFrame, units: Units) -> DataFrame:
-    """The ``key``, ``start`` and ``end`` of everything that an earlier document or place has too."""
+    """The ``key``, ``start`` and ``end`` of each repeat, and those of its ``earliest`` place in another text."""
 
     def digests(rows: Iterator[tuple]) -> Iterator[tuple]:
         for key, text in rows:
@@ -49,5 +60,41 @@ def _later_occurrences(texts: DataFrame, units: Units) -> DataFrame:
 
     found = materialize(map_rows(texts.select("key", "text"), digests, "key BIGINT, digest BINARY, start INT, end INT"))
     firsts, within_text = found.where("digest IS NOT NULL"), found.where("digest IS NULL")
-    elsewhere = with_group_minimum(firsts, ["digest"], "key", "owner").where("key != owner")
-    return elsewhere.select("key", "start", "end").union(within_text.select("key", "start", "end"))
+    ranked = with_group_minimum(firsts, ["digest"], F.struct("key", "start", "end"), "earliest")
+    return ranked.where("key != earliest.key").unionByName(within_text, allowMissingColumns=True).drop("digest")
+
+
+def _runs(occurrences: DataFrame) -> DataFrame:
+    """Merge the overlapping units that a text has from one ``owner``, and note where their outer ends lie there."""
+    owned = occurrences.withColumn("owner", F.col("earliest.key"))
+    in_order = Window.partitionBy("key", "owner").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = owned.withColumn("opens", F.col("start") > reached)
+    numbered = marked.withColumn("run", F.count_if("opens").over(in_order))
+    return numbered.groupBy("key", "owner", "run").agg(
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        F.min_by("earliest.start", F.struct("start", "end")).alias("owner_start"),
+        F.max_by("earliest.end", F.struct("end", "start")).alias("owner_end"),
+    )
+
+
+def _with_margins(runs: DataFrame, texts: DataFrame, units: Units) -> DataFrame:
+    """Each run once for either end, with the ``margin`` that its owner has there; null if there is none to follow.
+
+    The owners' texts are joined with all their columns, so that this join and that of the cuts share one shuffle.
+    """
+
+    def read(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for owner, _, text, wanted in rows:
+            margins = Margins(text)
+            for place in wanted:
+                yield owner, *place.values(), margins.digests(**place, words=units.margin_words)
+
+    ends = runs.selectExpr("*", "stack(2, owner_start, false, owner_end, true) AS (edge, forward)")
+    if not units.margin_words:
+        return ends.withColumn("margin", F.lit(None).cast("binary"))
+    places = ends.where("owner IS NOT NULL").groupBy("owner").agg(F.collect_set(F.struct("edge", "forward")))
+    owners = texts.join(places.toDF("key", "wanted"), "key")
+    margins = map_rows(owners, read, "owner BIGINT, edge INT, forward BOOLEAN, margin BINARY")
+    return spread_join(ends, margins, _MARGIN, spread_by=["key"])

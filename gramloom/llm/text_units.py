@@ -5,7 +5,8 @@ from __future__ import annotations
 import itertools
 import re
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import Literal
 
@@ -17,6 +18,7 @@ Span = tuple[int, int]
 
 _SEPARATORS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n[^\S\n]*\n")}
 _WHITE_SPACE = re.compile(r"\s*")
+_WORD = re.compile(r"\S+")
 
 # U+3000 is the last white space character, so the entry after it stands for all later ones.
 _IS_SPACE = np.array([chr(code).isspace() for code in range(0x3002)])
@@ -31,7 +33,8 @@ class Units:
 
     A passage that is pasted into the middle of a line, or broken into lines differently, matches no such unit. So
     unless ``passage_words`` is None, stretches of two thirds that many words are units too. They begin at places that
-    the words themselves determine, so chosen that every repeat of ``passage_words`` or more contains one.
+    the words themselves determine, so chosen that every repeat of ``passage_words`` or more contains one. The words
+    on either side of a repeated unit then go with it, as far as its earliest occurrence has them too.
     """
 
     kind: Literal["line", "paragraph"] = "line"
@@ -43,25 +46,62 @@ class Units:
         if self.kind not in _SEPARATORS or self.min_words < 1 or not has_valid_passages:
             raise ValueError("units are lines or paragraphs, with min_words >= 1 and passage_words >= 2 or None")
 
+    @property
+    def stretch_words(self) -> int:
+        """The length of a stretch, or 0 if there are none."""
+        return 2 * (self.passage_words or 0) // 3
+
+    @property
+    def margin_words(self) -> int:
+        """How far a repeat can reach beyond its outermost stretch."""
+        return (self.passage_words or 0) - self.stretch_words
+
+
+class Margins:
+    """The words of a text that lie beside a span, read outwards from one of its ends."""
+
+    def __init__(self, text: str) -> None:
+        self._text, self._mirrored = text, text[::-1]
+
+    def digests(self, edge: int, forward: bool, words: int) -> bytes:
+        """The joined 64-bit digests of so many ``words`` after or before the offset ``edge``, the nearest first."""
+        return b"".join(digest for digest, _ in itertools.islice(self._walk(edge, forward), words))
+
+    def widen(self, start: int, end: int, forward: bool, margin: bytes | None) -> Span:
+        """A span with one end moved over the words that agree with a ``margin`` from :meth:`digests`, if any."""
+        edge, matched = end if forward else start, 0
+        for digest, far_side in self._walk(edge, forward) if margin else ():
+            if not margin.startswith(digest, matched):
+                break
+            edge, matched = far_side, matched + len(digest)
+        return (start, edge) if forward else (edge, end)
+
+    def _walk(self, edge: int, forward: bool) -> Iterator[tuple[bytes, int]]:
+        """The digest of each word, and the offset of its side that faces away from ``edge``."""
+        size = len(self._text)
+        for match in _WORD.finditer(self._text, edge) if forward else _WORD.finditer(self._mirrored, size - edge):
+            word, far_side = (match[0], match.end()) if forward else (match[0][::-1], size - match.end())
+            yield xxhash.xxh3_64_digest(_normalised(word).encode()), far_side
+
 
 def digest_units(text: str, units: Units) -> Iterator[tuple[bytes | None, int, int]]:
     """The 128-bit digest, start and end of the first occurrence of each unit in a text, in code points.
 
-    Later occurrences are known to be repeats already. They are merged and come without a digest.
+    Later occurrences are known to be repeats already. They are widened and merged, and come without a digest.
     """
-    words = unicodedata.normalize("NFC", text).casefold().split()
+    words = _normalised(text).split()
     spaces = _IS_SPACE.take(np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4"), mode="clip")
     starts, ends = np.flatnonzero(spaces[1:] != spaces[:-1]).reshape(-1, 2).T
     breaks = np.searchsorted(starts, [match.end() for match in _SEPARATORS[units.kind].finditer(text)])
-    first_ends, repeats = {}, []
+    first_ends, repeats = {}, defaultdict(list)
     for first, last in _word_ranges(words, breaks.tolist(), units):
         digest = xxhash.xxh3_128_digest(" ".join(words[first:last]).encode())
         if digest in first_ends:
-            repeats.append((max(first, first_ends[digest]), last))
+            repeats[last - first_ends[digest]].append((max(first, first_ends[digest]), last))
         else:
             first_ends[digest] = last
             yield digest, int(starts[first]), int(ends[last - 1])
-    for first, last in _merged(repeats):
+    for first, last in _merged(_widened(words, repeats, units)):
         yield None, int(starts[first]), int(ends[last - 1])
 
 
@@ -85,15 +125,35 @@ def cut_spans(text: str, spans: Iterable[Span]) -> tuple[str, list[Span]]:
     return "".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2])), removed
 
 
+def _normalised(text: str) -> str:
+    return unicodedata.normalize("NFC", text).casefold()
+
+
+def _widened(words: list[str], repeats: Mapping[int, list[Span]], units: Units) -> Iterator[Span]:
+    """Ranges of words, listed by their distance from the first occurrence, with the neighbours that this has too.
+
+    A repeat that overlaps its first occurrence grows only forwards, so that one whole stretch stays.
+    """
+    for distance, ranges in repeats.items():
+        backwards = units.margin_words if distance >= units.stretch_words else 0
+        for first, last in _merged(ranges):
+            lowest, highest = max(first - backwards, distance), min(last + units.margin_words, len(words))
+            while first > lowest and words[first - 1] == words[first - 1 - distance]:
+                first -= 1
+            while last < highest and words[last] == words[last - distance]:
+                last += 1
+            yield first, last
+
+
 def _word_ranges(words: list[str], breaks: list[int], units: Units) -> list[Span]:
     """The units as ranges of words, in order. Stretches also start and end with the text and its short lines."""
     lines = [(first, last) for first, last in itertools.pairwise([0, *breaks, len(words)]) if first < last]
     ranges = {(first, last) for first, last in lines if last - first >= units.min_words}
     if units.passage_words and len(words) >= units.passage_words:
-        length = 2 * units.passage_words // 3
+        length = units.stretch_words
         framed = [(0, len(words)), *(line for line in lines if line not in ranges)]
         anchors = [start for first, last in framed for start in (first, last - length)]
-        anchors += _winnow(words, length, units.passage_words - length + 1)
+        anchors += _winnow(words, length, units.margin_words + 1)
         ranges.update((first, first + length) for first in anchors if 0 <= first <= len(words) - length)
     return sorted(ranges)
 

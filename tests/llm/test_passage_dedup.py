@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 from hypothesis import given
@@ -7,6 +8,7 @@ from hypothesis import strategies as st
 from gramloom.llm.passage_dedup import remove_repeated_passages
 from gramloom.llm.queries import texts_without_repeats
 from gramloom.llm.text_units import Units, cut_spans, digest_units
+from gramloom.sources.scratch import materialize
 from tests.comparing import assert_same_rows
 from tests.llm.samples import by_id, numbered, odd_rows, prose
 
@@ -51,7 +53,7 @@ def test_paragraphs_match_whatever_their_line_breaks(spark):
     assert cleaned(spark, texts, Units("paragraph", 1, None)) == [texts[0], "x\n \nc"]
 
 
-def test_every_pasted_passage_of_fifty_words_is_caught_and_clean_text_left_alone(spark):
+def test_every_pasted_passage_of_fifty_words_is_cut_whole_and_clean_text_left_alone(spark):
     passages = [prose(f"passage {number}", 50, line_words=50).split() for number in range(60)]
     hosts = [prose(f"host {number}", 200, line_words=200).split() for number in range(120)]
     texts = [" ".join(host[:n] + passages[n % 60] + host[n:]) for n, host in enumerate(hosts)]
@@ -60,9 +62,29 @@ def test_every_pasted_passage_of_fifty_words_is_caught_and_clean_text_left_alone
     results = cleaned(spark, texts + quoting)
 
     assert results[:60] == texts[:60] and results[120:] == quoting
-    for number in range(60, 120):
-        words, host = results[number].split(), hosts[number]
-        assert len(words) <= 217 and words[:number] == host[:number] and words[number - 200 :] == host[number:]
+    assert [text.split() for text in results[60:120]] == hosts[60:]
+
+
+def test_a_hot_passage_is_cut_to_the_word_with_one_shuffle_of_the_texts(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    passage = prose("licence", 70, "east", line_words=9)
+    spellings = [passage, passage.upper(), passage.replace("\n", " \t ")]
+    texts = [f"😀{n} before{n} {spellings[n % 3]} after{n}" for n in range(300)]
+
+    result = remove_repeated_passages(materialize(numbered(spark, texts)))
+    rows = by_id(result)
+
+    assert [rows[n].text for n in range(300)] == [texts[0], *(f"😀{n} before{n} after{n}" for n in range(1, 300))]
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ReusedExchange \[key#\w+, doc_id#\w+, text#\w+\], Exchange hashpartitioning\(key", plan)
+
+
+def test_a_passage_that_one_text_holds_twice_is_cut_to_the_word(spark):
+    passages = [prose(number, 50 + number, line_words=200) for number in range(30)]
+
+    results = cleaned(spark, [f"one {passage} two three {passage} four" for passage in passages])
+
+    assert results == [f"one {passage} two three four" for passage in passages]
 
 
 def test_a_text_that_repeats_itself_keeps_its_first_stretch(spark):
