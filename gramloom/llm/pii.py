@@ -21,6 +21,38 @@ SUPPORT_BONUS, DOUBT_PENALTY = 0.3, 0.15
 # Words which suggest that a number or address identifies no person.
 DOUBT_WORDS = ("version", "release", "build", "isbn", "invoice", "order", "serial", "sample", "dummy", "placeholder")
 
+# The countries of the IBAN registry (ISO 13616), by the length of their account numbers.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """A listed country's number ends at its length, so a word like BIC after it does not spoil the checksum."""
+    listed = [
+        f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in IBAN_COUNTRIES.items()
+    ]
+    any_other = "[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9])(?:{'|'.join([*listed, any_other])})(?![A-Za-z0-9])"
+
 
 def _digits(candidate: Column) -> Column:
     return F.regexp_replace(candidate, "[^0-9]+", "")
@@ -115,7 +147,7 @@ PAYMENT_CARD = Recognizer(
 PHONE = Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_dialable, 0.7, _PHONE_WORDS)
 IBAN = Recognizer(
     "iban",
-    r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    _iban_pattern(),
     passes_mod_97,
     0.8,
     ("iban", "account", "bank", "konto", "compte", "cuenta"),

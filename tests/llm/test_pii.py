@@ -107,3 +107,15 @@ def test_long_runs_and_many_matches_neither_overflow_nor_stall(spark):
 def test_odd_rows_and_empty_tables(odd_docs, no_docs):
     assert [row.spans for row in find_personal_data(odd_docs).collect()] == [[]] * len(odd_rows())
     assert find_personal_data(no_docs).collect() == []
+
+
+def test_an_account_number_ends_at_the_length_of_its_country(spark):
+    # Example numbers that belong to nobody. Algeria is not in the registry.
+    accounts = ["BE68 5390 0754 7034", "AT611904300234573201", "ES91 2100 0418 4502 0005 1332", "NO93 8601 1117 947"]
+    accounts.append("DZ58 0002 1000 0111 3000 0005 70")
+    texts = [f"{account} {after}" for account in accounts for after in ("BIC ABCDBEBB", "2024", "is mine")]
+
+    rows = by_id(find_personal_data(numbered(spark, texts)))
+
+    found = [[text[s.start : s.end] for s in rows[n].spans if s.kind == "iban"] for n, text in enumerate(texts)]
+    assert found == [[account] for account in accounts for _ in range(3)]
