@@ -33,7 +33,9 @@ from gramloom.llm.zip_directory import (
     read_member,
     read_range,
 )
+from gramloom.operators.lookups import look_up
 from gramloom.operators.tuning import shuffle_tasks
+from gramloom.sources.scratch import materialize
 
 # A package is dealt out in stretches of this size, and adjacent records within one are fetched in a single read.
 _STRETCH_BYTES = 2 * 2**20
@@ -86,6 +88,22 @@ def read_records(index: DataFrame) -> DataFrame:
     return map_rows(stretches.sortWithinPartitions("archive", "offset"), records, schema)
 
 
+def restore_payloads(records: DataFrame) -> DataFrame:
+    """The rows of :func:`read_records`, in which each revisit has the ``payload`` of a response with its digest.
+
+    That is null if there is no such response among them. Other records are unchanged. A payload that very many
+    records revisit is handed out by several tasks.
+    """
+    stored = materialize(records.withColumn("digest", F.col("fields")["warc-payload-digest"]))
+    is_revisit = F.col("record_type").eqNullSafe("revisit")
+    revisits = stored.where(is_revisit).drop("payload")
+    wanted, place = materialize(revisits.select("digest").distinct()), ["archive", "offset"]
+    responses = look_up(stored.where("record_type = 'response'"), wanted, ["digest"], "left_semi", spread_by=place)
+    payloads = materialize(responses.groupBy("digest").agg(F.max("payload").alias("payload")))
+    restored = look_up(revisits, payloads, ["digest"], spread_by=place)
+    return stored.where(~is_revisit).unionByName(restored).drop("digest")
+
+
 @contextmanager
 def _opened(uri: str) -> Iterator[pa.NativeFile]:
     file_system, path = FileSystem.from_uri(uri)
