@@ -2,7 +2,7 @@
 
 Digests are shuffled once to find their earliest place, and texts once to meet their cuts. A text reports each of its
 units once, and common digests are reduced before the shuffle, so a licence that stands in every third document makes
-no task larger.
+no task larger. Short lines are reported wherever they stand, because how often they recur decides whether they go.
 
 A repeat seldom starts and ends where a unit does. So each end of a cut is held against the words beside the earliest
 occurrence, and moves outwards for as long as they agree.
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from gramloom.llm.batches import map_rows
 from gramloom.llm.keyed import KeyedTable
-from gramloom.llm.text_units import Margins, Units, cut_spans, digest_units
-from gramloom.operators.lookups import spread_join, with_group_minimum
+from gramloom.llm.text_units import Margins, Units, cut_spans, digest_short_lines, digest_units
+from gramloom.operators.lookups import look_up, spread_join, with_group_minimum
 from gramloom.sources.scratch import materialize
 
 # What names a margin: the document that has it, the offset at which it begins, and whether it is read forwards.
@@ -56,12 +56,29 @@ def _later_occurrences(texts: DataFrame, units: Units) -> DataFrame:
     def digests(rows: Iterator[tuple]) -> Iterator[tuple]:
         for key, text in rows:
             for digest, start, end in digest_units(text or "", units):
-                yield key, digest, start, end
-
-    found = materialize(map_rows(texts.select("key", "text"), digests, "key BIGINT, digest BINARY, start INT, end INT"))
-    firsts, within_text = found.where("digest IS NOT NULL"), found.where("digest IS NULL")
+                yield key, digest, start, end, None
+            if units.min_repeated_words:
+                for line in digest_short_lines(text or "", units):
+                    yield key, *line
+
+    schema = "key BIGINT, digest BINARY, start INT, end INT, line_words INT"
+    found = materialize(map_rows(texts.select("key", "text"), digests, schema))
+    firsts, within_text = found.where("digest IS NOT NULL AND line_words IS NULL"), found.where("digest IS NULL")
     ranked = with_group_minimum(firsts, ["digest"], F.struct("key", "start", "end"), "earliest")
-    return ranked.where("key != earliest.key").unionByName(within_text, allowMissingColumns=True).drop("digest")
+    repeats = ranked.where("key != earliest.key").unionByName(within_text, allowMissingColumns=True)
+    if units.min_repeated_words:
+        boilerplate = _boilerplate(found.where("line_words IS NOT NULL"), units)
+        repeats = repeats.unionByName(boilerplate, allowMissingColumns=True)
+    return repeats.drop("digest", "line_words")
+
+
+def _boilerplate(lines: DataFrame, units: Units) -> DataFrame:
+    """The ``key``, ``start`` and ``end`` of all but the first occurrence of the short lines that recur often enough."""
+    place, repeated_words = F.struct("key", "start"), F.sum("line_words") - F.max("line_words")
+    counted = lines.groupBy("digest").agg(F.min(place).alias("first_place"), repeated_words.alias("repeated_words"))
+    common = materialize(counted.where(F.col("repeated_words") >= units.min_repeated_words).drop("repeated_words"))
+    matched = look_up(lines, common, ["digest"], "inner", spread_by=["key", "start"])
+    return matched.where(place != F.col("first_place")).select("key", "start", "end")
 
 
 def _runs(occurrences: DataFrame) -> DataFrame:

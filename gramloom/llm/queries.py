@@ -19,12 +19,14 @@ from gramloom.llm.passage_dedup import remove_repeated_passages
 from gramloom.llm.pii import CORE_RECOGNIZERS, find_personal_data
 from gramloom.llm.quality_classifier import fit_quality_model, score_quality
 from gramloom.llm.quality_rules import judge_quality
+from gramloom.llm.text_units import Units
 from gramloom.llm.tokenizing import tokenize_pieces
 from gramloom.sources.scratch import scratch_path
 from gramloom.sources.tables import table_path
 
 KEPT_COPY = "largest"
 NEAR_COPIES = SimHash(shingle_words=4, max_distance=4)
+REPEATS = Units(min_repeated_words=5)
 MIXTURE = Mixture(weights=(3, 1, 2), scale=1.5, max_repeats=2)
 GOOD_QUALITY_SCORE = 0.3
 SEQUENCE_TOKENS = 2048
@@ -121,7 +123,7 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its text without the long lines and passages that stood earlier in the corpus, and their spans."""
-    cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir))
+    """Per document, its text without the lines and passages that stood earlier in the corpus, and their spans."""
+    cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir), REPEATS)
     removed_chars = F.expr("aggregate(removed, 0L, (total, span) -> total + span.end - span.start)")
     return cleaned.withColumns({"removed_chars": removed_chars, "changed": F.size("removed") > 0})

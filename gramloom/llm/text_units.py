@@ -29,7 +29,9 @@ class Units:
     """What is compared, after NFC normalisation, case folding and collapsing of white space.
 
     Every line or paragraph, as ``kind`` says, of at least ``min_words`` is a unit. Shorter ones, such as headings and
-    greetings, repeat in the best of texts.
+    greetings, repeat in the best of texts, and stay if ``min_repeated_words`` is None. Otherwise they are all counted,
+    and the repeats of one are cut once they add up to that many words in the whole corpus. So the shorter a line is,
+    the more often it may recur by chance. Such a cut takes no neighbouring words.
 
     A passage that is pasted into the middle of a line, or broken into lines differently, matches no such unit. So
     unless ``passage_words`` is None, stretches of two thirds that many words are units too. They begin at places that
@@ -40,11 +42,14 @@ class Units:
     kind: Literal["line", "paragraph"] = "line"
     min_words: int = 32
     passage_words: int | None = 50
+    min_repeated_words: int | None = None
 
     def __post_init__(self) -> None:
         has_valid_passages = self.passage_words is None or self.passage_words >= 2
         if self.kind not in _SEPARATORS or self.min_words < 1 or not has_valid_passages:
             raise ValueError("units are lines or paragraphs, with min_words >= 1 and passage_words >= 2 or None")
+        if self.min_repeated_words is not None and self.min_repeated_words < 1:
+            raise ValueError("min_repeated_words is at least 1, or None")
 
     @property
     def stretch_words(self) -> int:
@@ -105,6 +110,17 @@ def digest_units(text: str, units: Units) -> Iterator[tuple[bytes | None, int, i
         yield None, int(starts[first]), int(ends[last - 1])
 
 
+def digest_short_lines(text: str, units: Units) -> Iterator[tuple[bytes, int, int, int]]:
+    """The digest, start, end and number of words of every non-blank line or paragraph of under ``min_words``."""
+    breaks = [match.end() for match in _SEPARATORS[units.kind].finditer(text)]
+    for start, end in itertools.pairwise([0, *breaks, len(text)]):
+        line = text[start:end]
+        if 0 < len(line.split(maxsplit=units.min_words)) < units.min_words:
+            words = _normalised(line).split()
+            digest = xxhash.xxh3_128_digest(" ".join(words).encode())
+            yield digest, end - len(line.lstrip()), start + len(line.rstrip()), len(words)
+
+
 def cut_spans(text: str, spans: Iterable[Span]) -> tuple[str, list[Span]]:
     """A text without some spans of whole words, and the disjoint spans that were in fact removed.
 

@@ -1,12 +1,13 @@
 import random
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from gramloom.llm.passage_dedup import remove_repeated_passages
-from gramloom.llm.queries import texts_without_repeats
+from gramloom.llm.queries import REPEATS, texts_without_repeats
 from gramloom.llm.text_units import Units, cut_spans, digest_units
 from gramloom.sources.scratch import materialize
 from tests.comparing import assert_same_rows
@@ -39,6 +40,36 @@ def test_lines_equal_a_scan_with_a_set(spark, configure, threshold):
     assert cleaned(spark, texts, EVERY_LINE) == expected
 
 
+def test_the_report_cuts_short_boilerplate_and_spares_its_neighbours_and_chance_repeats(spark, tmp_path):
+    # The notices are made up for the test.
+    notices = ["All rights reserved.", " ALL  rights\treserved.\r"]
+    texts = [f"😀{n} ends alike\n{notices[n % 2]}\nThe story {n}\nHome" for n in range(6)]
+    texts += ["Summary\nReleased under an open licence.\none", "Summary\nReleased under an open licence.\ntwo"]
+    numbered(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+
+    rows = by_id(texts_without_repeats(spark, str(tmp_path)))
+
+    stories = [f"😀{n} ends alike The story {n}" for n in range(1, 6)]
+    assert [" ".join(rows[n].text.split()) for n in range(1, 6)] == stories
+    assert [rows[n].text for n in (0, 6, 7)] == [texts[0], texts[6], "Summary\ntwo"]
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["broadcast", "shuffled"])
+def test_short_lines_equal_a_scan_with_counts(spark, configure, threshold):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    generator = random.Random(0)
+    lines = [" ".join([f"w{number}"] * (1 + number % 6)) for number in range(400)] + ["hot"] * 200
+    texts = [generator.choices(lines, k=generator.randint(1, 6)) for _ in range(300)] + [["echo"] * 6, ["aye"] * 5]
+    times, seen = Counter(line for text in texts for line in text), set()
+
+    def stays(line):
+        is_rare = (times[line] - 1) * len(line.split()) < REPEATS.min_repeated_words
+        return is_rare or not (line in seen or seen.add(line))
+
+    expected = ["\n".join(filter(stays, text)) for text in texts]
+    assert cleaned(spark, ["\n".join(text) for text in texts], REPEATS) == expected
+
+
 def test_units_are_normalised_and_offsets_count_code_points(spark):
     texts = ["Café  Straße", "😀😀\n\tCAFE\N{COMBINING ACUTE ACCENT} STRASSE\r\n\nend"]
 
@@ -124,3 +155,5 @@ def test_odd_rows_and_empty_tables(odd_docs, no_docs):
 
     assert_same_rows(remove_repeated_passages(odd_docs).drop("removed").collect(), expected)
     assert remove_repeated_passages(no_docs).collect() == []
+    assert_same_rows(remove_repeated_passages(odd_docs, REPEATS).drop("removed").collect(), expected)
+    assert remove_repeated_passages(no_docs, REPEATS).collect() == []
