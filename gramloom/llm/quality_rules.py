@@ -21,19 +21,27 @@ from gramloom.llm.text_statistics import text_statistics
 from gramloom.operators.lookups import look_up
 from gramloom.sources.scratch import materialize
 
+# The part of a signal's ``min_spread`` that remains as a guard where there are enough peers to measure the spread.
+_GUARD_SHARE = 0.05
+
 
 @dataclass(frozen=True)
 class Signal:
     """A SQL ``formula`` over the counts of :func:`text_statistics`, of which high values are suspect.
 
-    With ``two_sided``, low values are too. ``min_spread`` stands in for a smaller distance between the quartiles,
-    so that a group whose members nearly all agree does not reject the slightest difference.
+    With ``two_sided``, low values are too. The spread of such a signal is the distance between its quartiles. That of
+    the others reaches down to the first percentile, as junk does not distort their low side. ``min_spread`` stands in
+    for a smaller spread only in a table with too few documents to measure one. Elsewhere a twentieth of it does, so
+    that a group whose members nearly all agree does not reject the slightest difference.
+
+    ``items`` counts the words or lines that the signal describes. The fewer they are, the more one odd item moves it.
     """
 
     name: str
     formula: str
     min_spread: float
     two_sided: bool = False
+    items: str = "n_words"
 
 
 SIGNALS = (
@@ -41,7 +49,7 @@ SIGNALS = (
     Signal("symbols_per_word", "try_divide(n_symbols, n_words)", 0.04),
     Signal("non_letter_share", "try_divide(n_non_letters, word_chars)", 0.1),
     Signal("capital_share", "try_divide(n_capitals, word_chars)", 0.07),
-    Signal("duplicate_line_share", "try_divide(n_dup_lines, n_lines)", 0.125),
+    Signal("duplicate_line_share", "try_divide(n_dup_lines, n_lines)", 0.125, items="n_lines"),
     # One less Herdan's C, which unlike the share of distinct words hardly changes with the length of a text.
     Signal("monotony", "1 - try_divide(ln(n_distinct_words), ln(n_words))", 0.04),
 )
@@ -52,9 +60,10 @@ class QualityRules:
     """What a document must meet.
 
     The base rules are ``min_words`` and ``max_repeat_percent``, the share of words in repeated windows. Beyond them,
-    a signal may lie up to ``fence`` times the distance between its quartiles outside them. The quartiles are those of
-    the document's language and source; with fewer than ``min_peers`` documents there, those of its language; and with
-    too few there as well, those of the whole table. Only documents that meet the base rules count as peers.
+    a signal may lie outside its quartiles by ``fence`` times its spread, plus the share that ``fence`` words or lines
+    have of the document. Quartiles and spread are those of the document's language and source; with fewer than
+    ``min_peers`` documents there, those of its language; and with too few there as well, those of the whole table.
+    Only documents that meet the base rules count as peers.
     """
 
     min_words: int = 20
@@ -82,7 +91,10 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
 
 
 def quality_thresholds(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The fences that :func:`judge_quality` applies: ``low`` and ``high`` per ``lang``, ``source`` and ``signal``."""
+    """The fences that :func:`judge_quality` applies: ``low`` and ``high`` per ``lang``, ``source`` and ``signal``.
+
+    They do not include a document's leeway for a few odd words or lines, which depends on its length.
+    """
     fences = _fences(_measured(pick(docs, "doc_id", "text", "lang", "source"), "doc_id", rules), rules)
     per_signal = fences.select("peers.*", F.explode("fences").alias("signal", "fence"))
     return per_signal.select("lang", "source", "signal", "fence.*")
@@ -91,14 +103,15 @@ def quality_thresholds(docs: DataFrame, rules: QualityRules = QualityRules()) ->
 def _verdicts(texts: DataFrame, identifier: str, rules: QualityRules) -> DataFrame:
     measured = _measured(texts, identifier, rules)
     fenced = look_up(measured, materialize(_fences(measured, rules)), ["peers"], spread_by=["row"])
-    beyond = [F.when(_is_outlier(signal) & ~F.col("base_failed"), signal.name) for signal in rules.signals]
+    beyond = [F.when(_is_outlier(signal, rules) & ~F.col("base_failed"), signal.name) for signal in rules.signals]
     judged = fenced.withColumn("outliers", F.array_compact(F.array(*beyond)).cast("array<string>"))
     return judged.withColumn("kept", F.expr("NOT base_failed AND size(outliers) = 0")).drop("peers", "row", "fences")
 
 
-def _is_outlier(signal: Signal) -> Column:
+def _is_outlier(signal: Signal, rules: QualityRules) -> Column:
     value, fence = F.expr(signal.formula), F.col("fences")[signal.name]
-    return (value < fence["low"]) | (value > fence["high"])
+    leeway = rules.fence / F.greatest(F.expr(signal.items), F.lit(1))
+    return (value < fence["low"] - leeway) | (value > fence["high"] + leeway)
 
 
 def _measured(texts: DataFrame, identifier: str, rules: QualityRules) -> DataFrame:
@@ -130,12 +143,14 @@ def _fences(measured: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _scope_fences(sketches: DataFrame, rules: QualityRules) -> DataFrame:
-    quartiles = sketch_quantiles(sketches, ["scope", "signal"], {"q1": 0.25, "q3": 0.75})
+    quartiles = sketch_quantiles(sketches, ["scope", "signal"], {"p1": 0.01, "q1": 0.25, "q3": 0.75})
     min_spread = _by_signal(rules, [F.lit(float(signal.min_spread)) for signal in rules.signals])[F.col("signal")]
     two_sided = F.col("signal").isin([signal.name for signal in rules.signals if signal.two_sided])
-    margin = rules.fence * F.greatest(F.col("q3") - F.col("q1"), min_spread)
+    has_peers = F.col("count") >= rules.min_peers
+    spread = F.col("q3") - F.when(two_sided, F.col("q1")).otherwise(F.col("p1"))
+    margin = rules.fence * F.greatest(spread, min_spread * F.when(has_peers, _GUARD_SHARE).otherwise(1.0))
     fence = F.struct(F.when(two_sided, F.col("q1") - margin).alias("low"), (F.col("q3") + margin).alias("high"))
-    large_enough = quartiles.where((F.col("count") >= rules.min_peers) | (F.size("scope") == 0))
+    large_enough = quartiles.where(has_peers | (F.size("scope") == 0))
     fences = F.map_from_entries(F.collect_list(F.struct("signal", fence)))
     return large_enough.groupBy("scope").agg(fences.alias("fences"))
 
