@@ -11,7 +11,10 @@ from gramloom.llm.archive_reader import read_index, read_records
 from gramloom.llm.archive_writer import ORIGINAL_PAGE_ID_FIELD, PAGE_ID_FIELD, write_archives
 from gramloom.llm.exact_dedup import find_exact_copies
 from gramloom.llm.expressions import in_fold
+from gramloom.llm.keyed import pick
 from gramloom.llm.language_id import fit_language_model, identify_languages
+from gramloom.llm.manifest import build_manifest
+from gramloom.llm.merkle import digest_of, proof_siblings
 from gramloom.llm.mixing import Mixture, plan_mix
 from gramloom.llm.near_dedup import SimHash, find_near_copies
 from gramloom.llm.packing import pack_pieces
@@ -20,7 +23,10 @@ from gramloom.llm.pii import CORE_RECOGNIZERS, find_personal_data
 from gramloom.llm.quality_classifier import fit_quality_model, score_quality
 from gramloom.llm.quality_rules import judge_quality
 from gramloom.llm.text_units import Units
+from gramloom.llm.token_files import read_documents, write_token_files
+from gramloom.llm.token_format import TokenLayout
 from gramloom.llm.tokenizing import tokenize_pieces
+from gramloom.llm.whitening import Centre, fit_whitening, whiten
 from gramloom.sources.scratch import scratch_path
 from gramloom.sources.tables import table_path
 
@@ -31,7 +37,12 @@ MIXTURE = Mixture(weights=(3, 1, 2), scale=1.5, max_repeats=2)
 GOOD_QUALITY_SCORE = 0.3
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT_ID = 0
+END_OF_STORED_DOCUMENT_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
+WHITENED_COMPONENTS = 16
+
+# Embeddings are whitened on an integer grid with so many steps per unit, on which 0 lies at the given origin.
+GRID_STEPS, GRID_ORIGIN = 64, 1_000_000
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -117,8 +128,7 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of some documents, with ``ids_crc32``. The tokenizer's folder defaults to ``$TOKENIZER_DIR``."""
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = tokenize_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
+    pieces = tokenize_pieces(docs, _tokenizer_path(tokenizer_dir), SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
     return pieces.select(*pieces.columns[:-1], F.crc32("ids").alias("ids_crc32"), "ids")
 
 
@@ -127,3 +137,62 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir), REPEATS)
     removed_chars = F.expr("aggregate(removed, 0L, (total, span) -> total + span.end - span.start)")
     return cleaned.withColumns({"removed_chars": removed_chars, "changed": F.size("removed") > 0})
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per usable embedding and leading component, its whitened coordinate, with figures to judge the fit by.
+
+    The vectors are first put on an integer grid. There copies that differ only by noise count once, and ``deviation``,
+    the squared distance from the mean times ``n`` squared, is exact; it is null should it exceed 64 bits. An entry that
+    lies beyond the grid, from 2**56 on, counts as infinite.
+    """
+
+    def on_grid(entry: Column) -> Column:
+        return F.when(F.abs(entry) < 2.0**62 / GRID_STEPS, F.floor(entry * GRID_STEPS) + GRID_ORIGIN)
+
+    embeddings = pick(read_corpus_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    points = embeddings.withColumn("embedding", F.transform(F.col("embedding").cast("array<double>"), on_grid))
+    model = fit_whitening(points, WHITENED_COMPONENTS)
+    rows = whiten(points, model).withColumn("deviation", _deviation(F.col("embedding"), model.centre))
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened")).select(
+        "vec_id",
+        (F.col("index") + 1).alias("component"),
+        F.lit(model.centre.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "index").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def audit_copy(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Per document, its place in the manifest of ``docs``, a digest of its proof, and if ``copy`` has it intact."""
+    verified = build_manifest(docs).verify(copy)
+    digested = verified.withColumn("proof", digest_of(proof_siblings(F.col("proof"))))
+    return digested.withColumnRenamed("proof", "proof_sha256")
+
+
+def stored_token_ids(
+    spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the documents' token ids, in ``output`` or in scratch space, and report each document as read back."""
+    docs, folder = read_corpus_table(spark, data_dir), output or scratch_path(spark)
+    tokenizer, layout = _tokenizer_path(tokenizer_dir), TokenLayout(SEQUENCE_TOKENS)
+    stored = read_documents(write_token_files(docs, folder, tokenizer, END_OF_STORED_DOCUMENT_ID, layout))
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def _tokenizer_path(tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
+def _deviation(point: Column, centre: Centre) -> Column:
+    """The sum of the squares of ``n * entry - sum``. Each sum is divided by ``n`` first, so no step overflows early."""
+    wholes = F.lit([int(total) // centre.count for total in centre.sums]).cast("array<bigint>")
+    rests = F.lit([int(total) % centre.count for total in centre.sums]).cast("array<bigint>")
+
+    def gap(entry: Column, at: Column) -> Column:
+        return F.try_subtract(F.try_multiply(F.try_subtract(entry, wholes[at]), F.lit(centre.count)), rests[at])
+
+    zero = F.lit(0).cast("long")
+    return F.aggregate(F.transform(point, gap), zero, lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
