@@ -27,6 +27,14 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def total_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all that a path or glob pattern names, which must be something."""
+    file_system, location = _locate(spark, pattern)
+    if not (matches := file_system.globStatus(location)):
+        raise FileNotFoundError(pattern)
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, less those that Spark hides; none if the folder is absent."""
     file_system, location = _locate(spark, folder)

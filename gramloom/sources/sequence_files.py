@@ -6,40 +6,54 @@ Python worker. These functions make the calls that a Scala job would make, so th
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
+from gramloom.sources import files
 
-def _encoders(spark: SparkSession):
-    """The JVM encoders of a record's key, of its value, and of the pair."""
-    encoders = spark._jvm.org.apache.spark.sql.Encoders
-    key, value = encoders.LONG(), encoders.STRING()
-    return key, value, encoders.tuple(key, value)
+# The codecs that come with Spark, by their names in the package ``org.apache.hadoop.io.compress``.
+CODECS = {"deflate": "DefaultCodec", "bzip2": "BZip2Codec", "snappy": "SnappyCodec", "lz4": "Lz4Codec"}
+
+# Splits are not packed into fewer tasks per core than this, so that one large file does not hold up the rest.
+_LEAST_TASKS_PER_CORE = 4
 
 
 def read_sequence_files(spark: SparkSession, *paths: str) -> DataFrame:
-    """Read files or folders as one input of ``record_no``, ``source_file`` (the file's path) and ``line``.
+    """Read files, folders or glob patterns as one input of ``record_no``, ``source_file`` (a path) and ``line``.
 
-    In Scala: ``sc.sequenceFile[Long, String](paths).toDF``.
+    Files may be plain or compressed by record or by block, with any codec on the class path. Bytes that are no UTF-8
+    become U+FFFD. As with Spark's own sources, large files are split and small ones packed together, so that a task
+    reads about ``spark.sql.files.maxPartitionBytes``; Hadoop alone would start one for every file and storage block.
+
+    In Scala: ``sc.sequenceFile[Long, String](paths, splits).coalesce(tasks).toDF``.
     """
     key, value, pair = _encoders(spark)
-    converters = spark._jvm.org.apache.spark.WritableConverter
-    records = spark._jsc.sc().sequenceFile(
-        ",".join(paths),
-        spark.sparkContext.defaultParallelism,
+    converters, cores = spark._jvm.org.apache.spark.WritableConverter, spark.sparkContext.defaultParallelism
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    full_tasks = sum(files.total_bytes(spark, path) for path in paths) // task_bytes + 1
+    splits = spark._jsc.sc().sequenceFile(
+        ",".join(map(_with_literal_commas, paths)),
+        max(full_tasks, cores),
         key.clsTag(),
         value.clsTag(),
         converters.longWritableConverterFn(),
         converters.stringWritableConverterFn(),
     )
+    records = splits.toJavaRDD().coalesce(max(full_tasks, _LEAST_TASKS_PER_CORE * cores)).rdd()
     pairs = DataFrame(spark._jsparkSession.createDataset(records, pair).toDF(), spark)
     return pairs.selectExpr("_1 AS record_no", "input_file_name() AS source_file", "_2 AS line")
 
 
-def write_sequence_files(lines: DataFrame, path: str) -> None:
+def write_sequence_files(lines: DataFrame, path: str, codec: str | None = None) -> None:
     """Write ``record_no`` and ``line`` into a new folder, one file per partition. Null lines have no record.
 
-    In Scala: ``lines.as[(Long, String)].rdd.saveAsSequenceFile(path)``.
+    With one of the :data:`CODECS` the files are compressed by block, and can still be split.
+
+    In Scala: ``lines.as[(Long, String)].rdd.saveAsSequenceFile(path, codec)``.
     """
+    if codec is not None and codec not in CODECS:
+        raise ValueError(f"unknown codec {codec!r}; expected one of {tuple(CODECS)}")
     jvm = lines.sparkSession._jvm
     key, value, pair = _encoders(lines.sparkSession)
     present = lines.where("line IS NOT NULL").select("record_no", "line")
@@ -51,4 +65,21 @@ def write_sequence_files(lines: DataFrame, path: str) -> None:
         factories.longWritableFactory(),
         factories.stringWritableFactory(),
     )
-    records.saveAsSequenceFile(path, jvm.scala.Option.empty())
+    codec_class = codec and jvm.java.lang.Class.forName(f"org.apache.hadoop.io.compress.{CODECS[codec]}")
+    records.saveAsSequenceFile(path, jvm.scala.Option.apply(codec_class))
+
+
+def _encoders(spark: SparkSession):
+    """The JVM encoders of a record's key, of its value, and of the pair."""
+    encoders = spark._jvm.org.apache.spark.sql.Encoders
+    key, value = encoders.LONG(), encoders.STRING()
+    return key, value, encoders.tuple(key, value)
+
+
+def _with_literal_commas(pattern: str) -> str:
+    """Hadoop parts its list of paths at every comma outside braces, so each of those gets braces of its own."""
+    pieces, depth = [], 0
+    for piece in re.findall(r"\\?.", pattern, re.DOTALL):
+        depth += (piece == "{") - (piece == "}" and depth > 0)
+        pieces.append(r"{\,}" if piece.endswith(",") and not depth else piece)
+    return "".join(pieces)
