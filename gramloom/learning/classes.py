@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gramloom.functions.vectors import vector_sum
 from gramloom.operators.counts import NgramCounts
-from gramloom.operators.tuning import broadcast_if_small
+from gramloom.operators.lookups import Lookups
 from gramloom.sources.scratch import materialize
 from gramloom.sources.tables import literal_table
 
@@ -48,9 +48,10 @@ def learn_classes(counts: NgramCounts, classes: int, max_iterations: int = 10, m
     """Improve the classes until an iteration adds less than the fraction ``min_gain``; return the best seen."""
     bigrams = counts.of("w1", "w2").where("total > 0")
     links = bigrams.selectExpr("stack(2, w1, w2, true, w2, w1, false) AS (word, neighbour, leads)", "total")
-    best = _measure(bigrams, _founding_assignment(links, classes), classes)
+    by_word, by_neighbour = Lookups(bigrams, ["w1"], ["w2"]), Lookups(links, ["neighbour"])
+    best = _measure(by_word, _founding_assignment(links, classes), classes)
     for _ in range(max_iterations):
-        previous, moved = best, _measure(bigrams, _reassign(links, best), classes)
+        previous, moved = best, _measure(by_word, _reassign(by_neighbour, best), classes)
         best = max(previous, moved, key=lambda candidate: candidate.mutual_information)
         if moved.mutual_information <= (1 + min_gain) * previous.mutual_information:
             break
@@ -69,17 +70,21 @@ def _founding_assignment(links: DataFrame, classes: int) -> DataFrame:
     return words.select("word", founded.cast("int").alias("word_class"))
 
 
-def _measure(bigrams: DataFrame, assignment: DataFrame, classes: int) -> WordClasses:
+def _measure(bigrams: Lookups, assignment: DataFrame, classes: int) -> WordClasses:
     assignment = materialize(assignment)
-    classed = bigrams.join(assignment.toDF("w1", "first"), "w1").join(assignment.toDF("w2", "second"), "w2")
+    classed = bigrams.look_up(bigrams.stored, assignment.toDF("w1", "first"), ["w1"])
+    classed = bigrams.look_up(classed, assignment.toDF("w2", "second"), ["w2"])
     transitions = np.zeros((classes, classes), dtype=np.int64)
     for first, second, total in classed.groupBy("first", "second").sum("total").collect():
         transitions[first, second] = total
     return WordClasses(assignment, transitions)
 
 
-def _reassign(links: DataFrame, current: WordClasses) -> DataFrame:
-    """Give each word the class under which its bigrams have the greatest pointwise mutual information."""
+def _reassign(links: Lookups, current: WordClasses) -> DataFrame:
+    """Give each word the class under which its bigrams have the greatest pointwise mutual information.
+
+    The broadcast gains have two rows per class, whatever the corpus.
+    """
     smoothed = current.transitions + _PSEUDO_COUNT
     joint = smoothed / smoothed.sum()
     information = np.log(joint / _if_independent(joint))
@@ -88,10 +93,10 @@ def _reassign(links: DataFrame, current: WordClasses) -> DataFrame:
         for leads, matrix in ((True, information.T), (False, information))
         for neighbour_class, gains in enumerate(matrix)
     ]
-    gains = literal_table(links.sparkSession, rows, "leads BOOLEAN, neighbour_class INT, gains ARRAY<DOUBLE>")
+    gains = literal_table(links.stored.sparkSession, rows, "leads BOOLEAN, neighbour_class INT, gains ARRAY<DOUBLE>")
     return (
-        links.join(current.assignment.toDF("neighbour", "neighbour_class"), "neighbour")
-        .join(broadcast_if_small(gains), ["leads", "neighbour_class"])
+        links.look_up(links.stored, current.assignment.toDF("neighbour", "neighbour_class"), ["neighbour"])
+        .join(F.broadcast(gains), ["leads", "neighbour_class"])
         .groupBy("word")
         .agg(vector_sum("gains", len(joint), "total").alias("gains"))
         .selectExpr("word", "int(array_position(gains, array_max(gains))) - 1 AS word_class")

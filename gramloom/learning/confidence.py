@@ -11,8 +11,8 @@ from itertools import product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gramloom.operators.lookups import Lookups, look_up
 from gramloom.operators.model import CONTEXT, best_continuations
-from gramloom.operators.tuning import broadcast_if_small
 from gramloom.sources.tables import literal_table
 
 # ``agreement`` is the number of typed letters that fit the suggestion, or CONTRADICTED if one does not.
@@ -32,7 +32,7 @@ def labelled_suggestions(model: DataFrame, requests: DataFrame) -> DataFrame:
     """Each finished request with a known context, its ``suggestion``, whether that was a ``hit``, and its cell."""
     finished = requests.where("chosen IS NOT NULL")
     asked = finished.selectExpr("request_id", *CONTEXT, "coalesce(typed, '') AS typed", "chosen").distinct()
-    return asked.join(best_continuations(model), CONTEXT).selectExpr(
+    return Lookups(finished, CONTEXT).join(asked, best_continuations(model), CONTEXT).selectExpr(
         "request_id",
         "w3 AS suggestion",
         "w3 = chosen AS hit",
@@ -57,7 +57,7 @@ def fit_confidence(training: DataFrame) -> DataFrame:
 
 def predict_confidence(suggestions: DataFrame, cells: DataFrame) -> DataFrame:
     """Add the ``confidence`` of each suggestion's cell."""
-    return suggestions.join(broadcast_if_small(cells), CELL)
+    return look_up(suggestions, cells, CELL, "inner", spread_by=["request_id"])
 
 
 def confidence_error(training: DataFrame, held_out: DataFrame) -> DataFrame:

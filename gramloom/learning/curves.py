@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gramloom.operators.counts import NgramCounts
-from gramloom.operators.tuning import broadcast_if_small
+from gramloom.operators.lookups import look_up
 from gramloom.sources.scratch import materialize
 
 
@@ -16,8 +16,7 @@ def decade_curves(by_decade: NgramCounts, min_count: int) -> DataFrame:
     """Each common enough word's ``curve``: a map from every decade to its share there, rescaled to add up to 1."""
     totals = materialize(by_decade.corpus_totals().where("c0 > 0"))
     words = (
-        by_decade.of("word")
-        .join(broadcast_if_small(totals), "decade")
+        look_up(by_decade.of("word"), totals, ["decade"], "inner", spread_by=["word"])
         .groupBy("word")
         .agg(
             F.sum("total").alias("total"),

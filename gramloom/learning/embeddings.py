@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gramloom.functions.text import tokens
 from gramloom.functions.vectors import dot, vector_sum
 from gramloom.operators.counts import NgramCounts
+from gramloom.operators.lookups import Lookups
 from gramloom.operators.running_text import positions
 from gramloom.sources.scratch import materialize
 
@@ -28,6 +29,7 @@ def learn_vectors(counts: NgramCounts, size: int, iterations: int = 2, seed: int
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
     cells = counts.of("first", "second").where("total > 0").withColumn("value", F.log1p("total"))
+    lookups = Lookups(cells, ["first"], ["second"])
 
     def sum_per(word: str, cells_with_vectors: DataFrame) -> DataFrame:
         per_word = cells_with_vectors.groupBy(word)
@@ -35,12 +37,12 @@ def learn_vectors(counts: NgramCounts, size: int, iterations: int = 2, seed: int
 
     def sweep(cells_with_second_vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
         basis = _orthonormalise(sum_per("first", cells_with_second_vectors), size)
-        return basis, sum_per("second", cells.join(basis, "first"))
+        return basis, sum_per("second", lookups.look_up(cells, basis, ["first"]))
 
     noise = F.array(*(F.expr(f"xxhash64({seed}, {index}, second) / pow(2, 63)") for index in range(size)))
     as_first, as_second = sweep(cells.withColumn("vector", noise))
     for _ in range(iterations - 1):
-        as_first, as_second = sweep(cells.join(_orthonormalise(as_second, size), "second"))
+        as_first, as_second = sweep(lookups.look_up(cells, _orthonormalise(as_second, size), ["second"]))
     zeros = F.array_repeat(F.lit(0.0), size)
     both = as_first.toDF("word", "as_first").join(as_second.toDF("word", "as_second"), "word", "full")
     return both.select("word", *(F.coalesce(side, zeros).alias(side) for side in ("as_first", "as_second")))
@@ -73,10 +75,11 @@ def word_order_accuracy(vectors: DataFrame, passages: DataFrame, size: int) -> D
 
     It is taken over the ``positions`` at which two different words meet that both have vectors.
     """
-    adjacent = positions(passages, tokens(F.col("text"))).where("w1 != w2").groupBy("w1", "w2").count()
+    adjacent = materialize(positions(passages, tokens(F.col("text"))).where("w1 != w2").groupBy("w1", "w2").count())
+    lookups = Lookups(adjacent, ["w1"], ["w2"])
     of_w1 = vectors.selectExpr("word AS w1", "as_first AS first_1", "as_second AS second_1")
     of_w2 = vectors.selectExpr("word AS w2", "as_first AS first_2", "as_second AS second_2")
-    rows = adjacent.join(of_w1, "w1").join(of_w2, "w2")
+    rows = lookups.look_up(lookups.look_up(adjacent, of_w1, ["w1"]), of_w2, ["w2"])
     in_order = dot("first_1", "second_2", size) > dot("first_2", "second_1", size)
     return rows.agg(
         F.expr("coalesce(sum(count), 0) AS positions"),

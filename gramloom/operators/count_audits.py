@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gramloom.functions.text import joined
 from gramloom.operators.counts import NgramCounts
+from gramloom.operators.lookups import look_up
 from gramloom.operators.words import MAX_ORDER, WORDS
 
 
@@ -49,9 +50,6 @@ def counted_above_parts(counts: NgramCounts) -> DataFrame:
         joined("w2", "w3").alias("suffix"),
     )
     parts = counts.spelt_out(max_order=2).toDF("subgram", "subgram_total")
-    return (
-        sides.unpivot(["ngram", "total"], None, "side", "subgram")
-        .join(parts, "subgram")
-        .where("total > subgram_total")
-        .select("ngram", "side", "subgram", "total", "subgram_total")
-    )
+    halves = sides.unpivot(["ngram", "total"], None, "side", "subgram")
+    compared = look_up(halves, parts, ["subgram"], "inner", spread_by=["ngram"])
+    return compared.where("total > subgram_total").select("ngram", "side", "subgram", "total", "subgram_total")

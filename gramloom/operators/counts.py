@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gramloom.functions.text import joined
-from gramloom.operators.lookups import look_up
-from gramloom.operators.tuning import broadcast_if_small
+from gramloom.operators.lookups import Lookups, look_up
 from gramloom.operators.words import MAX_ORDER, WORDS, WordFilter
 from gramloom.sources.scratch import materialize
 
@@ -48,8 +47,7 @@ class NgramCounts:
     """A stored table of ``n``, ``w1``, ``w2``, ``w3`` and ``total``, with one row per n-gram.
 
     ``by`` names further key columns, such as ``decade``, that divide it into independent corpora.
-    Lookups are plain many-to-one joins against the stored files: Spark broadcasts an order whose measured size
-    allows it, and otherwise shuffles and splits the partitions of hot words.
+    Lookups are many-to-one joins against the stored files, and broadcast an order whose measured size allows it.
     """
 
     table: DataFrame
@@ -81,10 +79,10 @@ class NgramCounts:
         self, rows: DataFrame, parts: Mapping[str, Sequence[str]], required: Sequence[str] = ()
     ) -> DataFrame:
         """:meth:`attach` for each of ``parts``, to a stored table in which a few words may fill most of the rows."""
-        attached = rows
+        attached, lookups = rows, Lookups(rows, *([*self.by, *words] for words in parts.values()))
         for name, words in parts.items():
             keys, how = [*self.by, *words], "inner" if name in required else "left"
-            attached = look_up(attached, self.of(*words, total=name), keys, how, spread_by=rows.columns, census=rows)
+            attached = lookups.look_up(attached, self.of(*words, total=name), keys, how)
         return attached.fillna(0, list(parts))
 
     def corpus_totals(self) -> DataFrame:
@@ -95,8 +93,8 @@ class NgramCounts:
         """Add ``c0``."""
         if not self.by:
             return rows.withColumn("c0", self.corpus_totals().scalar())
-        totals = broadcast_if_small(materialize(self.corpus_totals()))
-        return rows.join(totals, list(self.by), "left").fillna(0, ["c0"])
+        totals, words = materialize(self.corpus_totals()), [name for name, kind in rows.dtypes if kind == "string"]
+        return look_up(rows, totals, self.by, spread_by=[*self.by, *words], census=self.table).fillna(0, ["c0"])
 
     def attach_all_counts(self, rows: DataFrame) -> DataFrame:
         """Add all six counts to distinct rows with any words ``w1``, ``w2``, ``w3``, seen or not."""

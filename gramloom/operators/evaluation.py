@@ -9,7 +9,7 @@ from gramloom.functions.interpolation import bigram_score, trigram_score, unigra
 from gramloom.functions.periods import decade_of, utc_day
 from gramloom.functions.text import tokens, word_count
 from gramloom.operators.counts import PARTS_OF_TRIGRAM, NgramCounts
-from gramloom.operators.lookups import look_up
+from gramloom.operators.lookups import Lookups, look_up
 from gramloom.operators.model import CONTEXT, known_contexts, ranked_model
 from gramloom.operators.running_text import good_windows, token_ngrams
 from gramloom.operators.words import WORDS, WordFilter
@@ -100,14 +100,15 @@ def leave_one_decade_out(by_decade: NgramCounts) -> DataFrame:
 def daily_accuracy(counts: NgramCounts, requests: DataFrame) -> DataFrame:
     """Per UTC day: how often the word that a user chose was the model's first, or among its first five."""
     answered = requests.where("requested_at IS NOT NULL AND chosen IS NOT NULL")
-    choices = (
+    choices = materialize(
         answered.withColumns({"day": utc_day(F.col("requested_at")), "w3": F.col("chosen")})
         .groupBy("day", *WORDS)
         .agg(F.count_distinct("request_id").alias("times"))
     )
+    ranked = choices.join(ranked_model(counts), list(WORDS), "left")
     return (
-        choices.join(ranked_model(counts), list(WORDS), "left")
-        .join(known_contexts(counts), CONTEXT, "left")
+        Lookups(choices, CONTEXT)
+        .join(ranked, known_contexts(counts), CONTEXT, "left")
         .groupBy("day")
         .agg(
             F.sum("times").alias("requests"),

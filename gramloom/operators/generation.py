@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gramloom.functions.numbers import integer_quotient
 from gramloom.operators.groups import aggregate_groups, running_totals, top_per_group, with_group_totals
+from gramloom.operators.lookups import Lookups
 from gramloom.operators.model import CONTEXT, SUFFIX, best_continuations, likeliest_first
 from gramloom.sources.scratch import materialize
 
@@ -103,8 +104,9 @@ def _ticket_tables(model: DataFrame) -> tuple[DataFrame, DataFrame]:
     weighted = materialize(scaled.select(*CONTEXT, "w3", weight.alias("weight")))
     urn = F.expr("struct(sum(weight) AS tickets, sum(weight) DIV count(*) + 1 AS slot_width) AS urn")
     urns = materialize(aggregate_groups(weighted, CONTEXT, urn))
-    numbered = running_totals(weighted.join(urns, CONTEXT), CONTEXT, ["w3"], {"end": F.col("weight")}, census=weighted)
-    tickets = numbered.join(urns.toDF(*SUFFIX, "next_urn"), SUFFIX, "left").selectExpr(
+    lookups, end = Lookups(weighted, CONTEXT, SUFFIX), {"end": F.col("weight")}
+    numbered = running_totals(lookups.look_up(weighted, urns, CONTEXT), CONTEXT, ["w3"], end, census=weighted)
+    tickets = lookups.look_up(numbered, urns.toDF(*SUFFIX, "next_urn"), SUFFIX, "left").selectExpr(
         *CONTEXT,
         "w3",
         "next_urn",

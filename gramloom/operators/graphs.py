@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gramloom.operators.groups import hot_group_rows
-from gramloom.operators.lookups import look_up
+from gramloom.operators.lookups import Lookups, look_up, slice_rows
 from gramloom.operators.tuning import tasks_for
 from gramloom.sources.scratch import materialize
 
@@ -23,7 +23,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     held by one extra node, so an iteration needs no global sum: it is one join and one aggregation. The edges are
     partitioned once, those of a hub in several blocks, and after that only scores travel.
     """
-    spark, block_rows = edges.sparkSession, hot_group_rows(edges.sparkSession)
+    spark = edges.sparkSession
+    block_rows = min(hot_group_rows(spark), slice_rows(spark, edges.count()))
     nodes = materialize(_numbered_nodes(edges, block_rows))
     size = max(nodes.count(), 1)
     everyone = f"named_struct('id', {_EVERYONE}L, 'blocks', {size // block_rows + 1}L)"
@@ -59,7 +60,8 @@ def _moves(edges: DataFrame, nodes: DataFrame, everyone: str, size: int) -> Data
     it in play in a graph without dead ends.
     """
     sources = nodes.selectExpr("node AS source", "outgoing", "place AS origin")
-    along_edges = edges.join(sources, "source").join(nodes.selectExpr("node AS target", "place"), "target")
+    lookups, targets = Lookups(edges, ["source"], ["target"]), nodes.selectExpr("node AS target", "place")
+    along_edges = lookups.look_up(lookups.look_up(edges, sources, ["source"]), targets, ["target"])
     dead_ends = sources.where("outgoing IS NULL").select("origin", F.expr(everyone), F.lit(1 / size))
     of_nodes = along_edges.selectExpr("origin", "place", "weight / outgoing AS chance").union(dead_ends)
     idle = edges.sparkSession.range(1, numPartitions=1).selectExpr(everyone, everyone, "0D")

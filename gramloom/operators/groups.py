@@ -6,29 +6,49 @@ these operators lets such a group meet in one task, and all of them are exact.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import operator
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gramloom.operators.tuning import broadcast_if_small, size_in_bytes, tasks_for
+from gramloom.operators.lookups import Lookups
+from gramloom.operators.tuning import may_broadcast, shuffle_tasks, size_in_bytes, tasks_for
 from gramloom.sources.scratch import materialize
 
-# Groups with more rows than this session setting allows are ranked by several tasks.
+# One task can be trusted with as many rows of a group as this session setting says.
 HOT_GROUP_SETTING = "spark.gramloom.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 100_000
 
-# A group at the limit leaves about this many rows in the sample that looks for hot groups.
-_SAMPLED_ROWS_AT_LIMIT = 100
-
-# A table with no more than this many bytes per row of the limit fits one task whole, and is not searched.
+# A table with no more than this many bytes per row of that limit fits one task whole, and is not searched.
 _BYTES_PER_ROW = 32
 
-_SALTS = 1024
+# A group is cut into this many slices per task, but never into so many that their survivors would crowd one.
+_SALTS_PER_TASK, _MOST_SALTS = 8, 1024
 
 Columns = Sequence[Column | str]
 
 
+@dataclass(frozen=True, eq=False)
+class Running:
+    """An ``aggregate`` of a ``value``, with the way to ``combine`` its results for an earlier and a later stretch."""
+
+    value: Column
+    aggregate: Callable[[Column | str], Column]
+    combine: Callable[[Column, Column], Column]
+
+    @classmethod
+    def sum(cls, value: Column) -> Running:
+        """The sum so far."""
+        return cls(value, F.sum, operator.add)
+
+    @classmethod
+    def min(cls, value: Column) -> Running:
+        """The least value so far."""
+        return cls(value, F.min, F.least)
+
+
 def hot_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task should be given."""
     return int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
@@ -44,9 +64,9 @@ def aggregate_groups(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
     return grouped.select("_group.*", *grouped.columns[1:])
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+def with_group_totals(stored: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Give every row the aggregates of its group, which a window could only do in one task per group."""
-    return rows.join(aggregate_groups(rows, keys, *aggregates), list(keys))
+    return Lookups(stored, keys).look_up(stored, aggregate_groups(stored, keys, *aggregates), keys, sized_as=stored)
 
 
 def best_of(item: Column | str, score: Column) -> Column:
@@ -65,12 +85,12 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Columns, k: int)
 
 
 def top_with_total(
-    rows: DataFrame, keys: Sequence[str], item: str, score: str, k: int, weight: Column, census: DataFrame | None = None
+    rows: DataFrame, keys: Sequence[str], item: str, score: str, k: int, weight: Column, sliced: bool = True
 ) -> DataFrame:
     """Each group's ``k`` items of highest score, with their ``rank`` and the uncut ``group_total`` of ``weight``.
 
     One pass yields both: salted slices of a group are cut and summed first, then only their survivors meet.
-    Given a ``census``, as in :func:`running_totals`, only hot groups are sliced and the others take a single window.
+    Groups that are known not to be hot need not be ``sliced``, and take a single window.
     """
 
     def cut(candidates: DataFrame, partition: Columns, addend: Column) -> DataFrame:
@@ -79,25 +99,22 @@ def top_with_total(
         columns = {"rank": F.row_number().over(ordered), "group_total": F.sum(addend).over(everything)}
         return candidates.withColumns(columns).where(F.col("rank") <= k)
 
-    def cut_in_slices(candidates: DataFrame) -> DataFrame:
-        salted = candidates.withColumn("_salt", F.pmod(F.xxhash64(item), _SALTS)).repartition(*keys, "_salt")
-        survivors = cut(salted, [*keys, "_salt"], weight).drop("_salt")
-        return cut(survivors, keys, F.expr("IF(rank = 1, group_total, 0)"))
-
-    if census is None:
-        return cut_in_slices(rows)
-    if (hot := _hot_groups(census, keys)) is None:
+    if not sliced:
         return cut(rows, keys, weight)
-    rows = materialize(rows)
-    ordinary = cut(rows.join(hot, list(keys), "left_anti"), [F.struct(*keys)], weight)
-    both = ordinary.unionByName(cut_in_slices(rows.join(hot, list(keys), "left_semi")))
-    return both.select(*rows.columns, "rank", "group_total")
+    salts = min(_SALTS_PER_TASK * shuffle_tasks(rows.sparkSession), _MOST_SALTS)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(item), salts)).repartition(*keys, "_salt")
+    survivors = cut(salted, [*keys, "_salt"], weight).drop("_salt")
+    return cut(survivors, keys, F.expr("IF(rank = 1, group_total, 0)"))
 
 
 def rank_within(rows: DataFrame, keys: Sequence[str], order: Columns, census: DataFrame | None = None) -> DataFrame:
-    """Number all rows of each group from 1 as ``rank``; see :func:`running_totals`."""
-    ranked = running_totals(rows, keys, order, {"rank": F.lit(1)}, census)
-    return ranked.withColumn("rank", F.col("rank").cast("int"))
+    """Number all rows of each group from 1 as ``rank``; see :func:`running_aggregates`."""
+    return _as_rank(running_totals(rows, keys, order, {"rank": F.lit(1)}, census))
+
+
+def rank_groups(rows: DataFrame, keys: Sequence[str], order: Columns, hot: bool) -> DataFrame:
+    """:func:`rank_within` for groups that are known to be all ``hot``, or all ordinary."""
+    return _as_rank((_across_ranges if hot else _in_order)(rows, keys, order, {"rank": Running.sum(F.lit(1))}))
 
 
 def running_totals(
@@ -107,58 +124,73 @@ def running_totals(
     weights: Mapping[str, Column],
     census: DataFrame | None = None,
 ) -> DataFrame:
-    """For each of ``weights``, add its sum over the group up to and including the row.
+    """:func:`running_aggregates` for the sums of some ``weights``."""
+    return running_aggregates(rows, keys, order, _sums(weights), census)
+
+
+def running_aggregates(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Columns,
+    aggregates: Mapping[str, Running],
+    census: DataFrame | None = None,
+) -> DataFrame:
+    """Add each of ``aggregates`` over the group up to and including the row.
 
     ``order`` must leave no ties within a group. Ordinary groups take one window; hot groups are cut into ranges.
-    They are looked for in ``census``, a cheap stand-in for ``rows`` with at least as many rows per group.
+    They are looked for in ``census``, a cheap stand-in for ``rows`` with the same keys.
     """
-    hot = _hot_groups(rows if census is None else census, keys)
-    if hot is None:
-        return _sum_in_order(rows, keys, order, weights)
+    is_hot = in_hot_group(Lookups(rows if census is None else census, keys), keys)
+    if is_hot is None:
+        return _in_order(rows, keys, order, aggregates)
     rows = materialize(rows)
-    ordinary = _sum_in_order(rows.join(hot, list(keys), "left_anti"), [F.struct(*keys)], order, weights)
-    split = _sum_across_ranges(rows.join(hot, list(keys), "left_semi"), keys, order, weights)
-    return ordinary.unionByName(split).select(*rows.columns, *weights)
+    ordinary = _in_order(rows.where(~is_hot), keys, order, aggregates)
+    return ordinary.unionByName(_across_ranges(rows.where(is_hot), keys, order, aggregates))
 
 
 def overall_running_totals(rows: DataFrame, order: Columns, weights: Mapping[str, Column]) -> DataFrame:
     """:func:`running_totals` with the whole table as one group, for example to number it without gaps."""
-    return _sum_across_ranges(rows.withColumn("_all", F.lit(0)), ["_all"], order, weights).drop("_all")
+    return _across_ranges(rows.withColumn("_all", F.lit(0)), ["_all"], order, _sums(weights)).drop("_all")
+
+
+def in_hot_group(lookups: Lookups, keys: Sequence[str]) -> Column | None:
+    """The test for the rows of groups that would unbalance a window over ``keys``; None if there are none."""
+    one_task = hot_group_rows(lookups.stored.sparkSession) * _BYTES_PER_ROW
+    is_small = may_broadcast(lookups.stored) and size_in_bytes(lookups.stored) <= one_task
+    return None if is_small else lookups.census(keys).is_crowded
+
+
+def _sums(weights: Mapping[str, Column]) -> dict[str, Running]:
+    return {name: Running.sum(weight) for name, weight in weights.items()}
 
 
-def _hot_groups(census: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys of the groups that are too large for one task. The sample picks a strategy, never a result."""
-    limit = hot_group_rows(census.sparkSession)
-    if size_in_bytes(census) <= limit * _BYTES_PER_ROW:
-        return None
-    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-    sizes = census.select(*keys).sample(fraction=fraction, seed=0).groupBy(*keys).count()
-    hot = sizes.where(F.col("count") > limit * fraction).select(*keys)
-    return None if hot.isEmpty() else broadcast_if_small(materialize(hot))
+def _as_rank(counted: DataFrame) -> DataFrame:
+    return counted.withColumn("rank", F.col("rank").cast("int"))
 
 
-def _sum_in_order(rows: DataFrame, keys: Columns, order: Columns, weights: Mapping[str, Column]) -> DataFrame:
+def _in_order(rows: DataFrame, keys: Columns, order: Columns, aggregates: Mapping[str, Running]) -> DataFrame:
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return rows.withColumns({name: F.sum(weight).over(so_far) for name, weight in weights.items()})
+    return rows.withColumns({name: own.aggregate(own.value).over(so_far) for name, own in aggregates.items()})
 
 
-def _sum_across_ranges(
-    rows: DataFrame, keys: Sequence[str], order: Columns, weights: Mapping[str, Column]
+def _across_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Columns, aggregates: Mapping[str, Running]
 ) -> DataFrame:
-    """Sum within evenly sized ranges of the order, then add what the group holds in earlier ranges.
+    """Aggregate within evenly sized ranges of the order, then combine with what the group holds in earlier ranges.
 
     Range bounds come from a sample, so the assignment is stored before two plans rely on it. Only the first group
-    of a range can have begun earlier, which bounds the broadcast offsets to one row per range.
+    of a range can have begun earlier, which bounds the broadcast to one row per range.
     """
     ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
-    slices = [*keys, "_range"]
-    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranged.groupBy(*slices)
-        .agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
-        .select(*slices, *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in weights))
-        .dropna(how="all", subset=[f"_before_{name}" for name in weights])
-    )
-    by_range = ranged.repartitionById(tasks_for(ranged), "_range")
-    local = _sum_in_order(by_range, slices, order, weights).join(F.broadcast(offsets), slices, "left")
-    return local.select(*rows.columns, *(F.expr(f"{name} + coalesce(_before_{name}, 0) AS {name}") for name in weights))
+    grouped, slices = ranged.withColumn("_group", F.struct(*keys)), ["_group", "_range"]
+    earlier = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = {f"_before_{name}": own.aggregate(name).over(earlier) for name, own in aggregates.items()}
+    totals = grouped.groupBy(*slices).agg(*(own.aggregate(own.value).alias(name) for name, own in aggregates.items()))
+    carried = totals.withColumns(before).select(*slices, *before).dropna(how="all", subset=list(before))
+
+    by_range = grouped.repartitionById(tasks_for(ranged), "_range")
+    local = _in_order(by_range, [*keys, "_range"], order, aggregates).join(F.broadcast(carried), slices, "left")
+    for name, own in aggregates.items():
+        first, second = F.col(f"_before_{name}"), F.col(name)
+        local = local.withColumn(name, F.coalesce(own.combine(first, second), first, second))
+    return local.select(*rows.columns, *aggregates)

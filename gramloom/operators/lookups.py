@@ -1,15 +1,18 @@
 """Joins in which one key, null included, may belong to any share of the rows.
 
 Adaptive execution judges skew by compressed bytes, and rows that share a key compress too well to be noticed.
-These joins count rows instead.
+These joins count rows instead. The rows of *crowded* keys are dealt over several tasks, and their partners are copied
+to each. Such a census decides the plan and never the result.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gramloom.operators.tuning import may_broadcast, shuffle_tasks
@@ -22,6 +25,94 @@ _BUCKETS_PER_TASK = 64
 # A full bucket is cut into slices of which an evenly loaded task gets this many.
 _SLICES_PER_TASK = 8
 
+# Where both sides repeat a key, a task pairs no more than about this many rows of either.
+BLOCK_ROWS = 500
+
+
+@dataclass(frozen=True, eq=False)
+class Census:
+    """The values of the hash ``bucket`` of some ``keys`` that hold more than one slice, with their ``slices``."""
+
+    keys: Sequence[str]
+    bucket: Column
+    slices: Mapping[int, int]
+
+    @property
+    def is_crowded(self) -> Column | None:
+        """The test for the rows of crowded keys; None if there are none."""
+        return self.bucket.isin(list(self.slices)) if self.slices else None
+
+    def join(self, rows: DataFrame, table: DataFrame, how: str, spread_by: Sequence[str]) -> DataFrame:
+        """Join on the keys, dealing the crowded ones by the values that ``rows`` have in ``spread_by``."""
+        if not self.slices:
+            return rows.join(table, list(self.keys), how)
+        plan = literal_table(rows.sparkSession, list(self.slices.items()), "_bucket BIGINT, _slices BIGINT")
+        slices = F.coalesce("_slices", F.lit(1))
+
+        def sliced(side: DataFrame, number: Column) -> DataFrame:
+            planned = side.withColumn("_bucket", self.bucket).join(F.broadcast(plan), "_bucket", "left")
+            return planned.select(*side.columns, number.alias("_slice"))
+
+        dealt = sliced(rows, F.pmod(F.xxhash64(*spread_by), slices))
+        copied = sliced(table, F.explode(F.sequence(F.lit(0), slices - 1)))
+        return dealt.join(copied, [*self.keys, "_slice"], how).drop("_slice")
+
+
+def slice_rows(spark: SparkSession, rows: int) -> int:
+    """How many of the ``rows`` of a shuffle can stay together without unbalancing it."""
+    return max(math.ceil(rows / (shuffle_tasks(spark) * _SLICES_PER_TASK)), 1)
+
+
+def take_census(rows: DataFrame, *key_sets: Sequence[str]) -> list[Census]:
+    """Count ``rows`` by each of the ``key_sets``, all in one scan."""
+    buckets = [_bucket_of(rows, keys) for keys in key_sets]
+    counted = rows.select(F.posexplode(F.array(*buckets))).groupBy("pos", "col").count().collect()
+    most = slice_rows(rows.sparkSession, sum(size for *_, size in counted) // len(key_sets))
+    crowded = [(place, number, math.ceil(size / most)) for place, number, size in counted if size > most]
+    return [
+        Census(keys, buckets[own], {number: slices for place, number, slices in crowded if place == own})
+        for own, keys in enumerate(key_sets)
+    ]
+
+
+class Lookups:
+    """Joins on any of the ``key_sets`` for rows that stem from one ``stored`` table and still have its columns.
+
+    The keys are counted once, however many joins follow, and not at all if the table is too small to overload a task.
+    ``how`` is inner, left, left_semi or left_anti throughout, and the other side has few rows per key.
+    """
+
+    def __init__(self, stored: DataFrame, *key_sets: Sequence[str]) -> None:
+        self.stored = stored
+        self._key_sets = list(dict.fromkeys(map(tuple, key_sets)))
+
+    def census(self, keys: Sequence[str]) -> Census:
+        """How the stored rows crowd on one of the key sets."""
+        return self._censuses[self._key_sets.index(tuple(keys))]
+
+    def join(self, rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join a ``table`` of any or unknown size, which is read once and need not be stored."""
+        if may_broadcast(self.stored):
+            return rows.join(table, list(keys), how)
+        return self.census(keys).join(rows, table, how, [name for name in self.stored.columns if name in rows.columns])
+
+    def look_up(
+        self,
+        rows: DataFrame,
+        table: DataFrame,
+        keys: Sequence[str],
+        how: str = "inner",
+        sized_as: DataFrame | None = None,
+    ) -> DataFrame:
+        """:meth:`join`, but broadcast a small table. If it is not stored, ``sized_as`` is one with as many rows."""
+        if may_broadcast(table if sized_as is None else sized_as):
+            return rows.join(F.broadcast(table), list(keys), how)
+        return self.join(rows, table, keys, how)
+
+    @cached_property
+    def _censuses(self) -> list[Census]:
+        return take_census(self.stored, *self._key_sets)
+
 
 def look_up(
     rows: DataFrame,
@@ -52,24 +143,35 @@ def spread_join(
 ) -> DataFrame:
     """:func:`look_up` for a ``table`` of any or unknown size, which is read once and need not be stored.
 
-    The rows of crowded keys are dealt over several tasks by their values in ``spread_by``, and the table's rows for
-    those keys are copied to each. Crowded keys are counted in ``census``, a cheap stand-in for ``rows`` with the same
-    keys, which decides the plan and never the result.
+    The rows of crowded keys are dealt by their values in ``spread_by``. Crowded keys are counted in ``census``, a cheap
+    stand-in for ``rows`` with the same keys.
     """
-    bucket = _bucket_of(rows, keys)
-    crowded = _crowded_buckets(rows if census is None else census, bucket)
-    if not crowded:
-        return rows.join(table, list(keys), how)
-    plan = F.broadcast(literal_table(rows.sparkSession, crowded, "_bucket BIGINT, _slices BIGINT"))
-    slices = F.coalesce("_slices", F.lit(1))
+    (counted,) = take_census(rows if census is None else census, keys)
+    return counted.join(rows, table, how, spread_by)
 
-    def sliced(side: DataFrame, number: Column) -> DataFrame:
-        planned = side.withColumn("_bucket", bucket).join(plan, "_bucket", "left")
-        return planned.select(*side.columns, number.alias("_slice"))
 
-    dealt = sliced(rows, F.pmod(F.xxhash64(*spread_by), slices))
-    copied = sliced(table, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return dealt.join(copied, [*keys, "_slice"], how).drop("_slice")
+def join_in_blocks(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """The inner join of two stored tables that both repeat a ``key``, so that few rows can yield very many.
+
+    Spark sizes tasks by their input and would not notice. Here each side of a crowded key is dealt into blocks, and
+    every pair of blocks can go to a task of its own.
+    """
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    block_rows = min(BLOCK_ROWS, slice_rows(sides.sparkSession, sides.count()))
+    needed = (F.ceil(F.count_if(F.expr(side)) / block_rows) for side in ("is_left", "NOT is_left"))
+    grids = materialize(sides.groupBy(key).agg(F.array(*needed).alias("_blocks")).where("array_max(_blocks) > 1"))
+
+    def dealt(side: DataFrame, own: int) -> DataFrame:
+        blocks, other_blocks = (F.greatest(F.col("_blocks")[place], F.lit(1)) for place in (own, 1 - own))
+        return look_up(side, grids, [key], spread_by=side.columns).select(
+            *side.columns,
+            F.pmod(F.xxhash64(*side.columns), blocks).alias(f"_block_{own}"),
+            F.explode(F.sequence(F.lit(0), other_blocks - 1)).alias(f"_block_{1 - own}"),
+        )
+
+    cell = [key, "_block_0", "_block_1"]
+    at_full_width = dealt(left, 0).repartition(shuffle_tasks(left.sparkSession), *cell)
+    return at_full_width.join(dealt(right, 1).hint("merge"), cell).drop(*cell[1:])
 
 
 def with_group_minimum(stored: DataFrame, keys: Sequence[str], column: Column | str, name: str) -> DataFrame:
@@ -77,12 +179,10 @@ def with_group_minimum(stored: DataFrame, keys: Sequence[str], column: Column |
 
     Most rows are shuffled once, for a window. Only those of crowded keys take an aggregate and a lookup instead.
     """
-    bucket = _bucket_of(stored, keys)
-    crowded = [number for number, _ in _crowded_buckets(stored, bucket)]
-    ordinary = stored.where(~bucket.isin(crowded)).withColumn(name, F.min(column).over(Window.partitionBy(*keys)))
-    if not crowded:
-        return ordinary
-    rest = stored.where(bucket.isin(crowded))
+    is_crowded, minimum = take_census(stored, keys)[0].is_crowded, F.min(column).over(Window.partitionBy(*keys))
+    if is_crowded is None:
+        return stored.withColumn(name, minimum)
+    ordinary, rest = stored.where(~is_crowded).withColumn(name, minimum), stored.where(is_crowded)
     minima = materialize(rest.groupBy(*keys).agg(F.min(column).alias(name)))
     return ordinary.unionByName(look_up(rest, minima, keys, "inner", spread_by=stored.columns))
 
@@ -91,10 +191,3 @@ def _bucket_of(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Keys are hashed in the types that ``rows`` has, so that both sides of a join agree."""
     typed = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
     return F.pmod(F.xxhash64(*typed), F.lit(shuffle_tasks(rows.sparkSession) * _BUCKETS_PER_TASK))
-
-
-def _crowded_buckets(census: DataFrame, bucket: Column) -> list[tuple[int, int]]:
-    """The buckets that hold more than one slice of the rows, each with its number of slices."""
-    sizes = census.groupBy(bucket).count().collect()
-    slice_rows = math.ceil(sum(size for _, size in sizes) / (shuffle_tasks(census.sparkSession) * _SLICES_PER_TASK))
-    return [(number, math.ceil(size / slice_rows)) for number, size in sizes if size > slice_rows]

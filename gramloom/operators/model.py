@@ -6,16 +6,25 @@ as a bigram too. Continuations rank by descending probability, then by the bytes
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gramloom.functions.interpolation import bigram_score, count_weight, trigram_probability
+from gramloom.functions.text import joined, word_count
 from gramloom.operators.counts import PARTS_OF_TRIGRAM, NgramCounts
-from gramloom.operators.groups import aggregate_groups, best_of, rank_within, top_per_group, top_with_total
-from gramloom.operators.lookups import look_up
-from gramloom.operators.tuning import broadcast_if_small, forget_partitioning, may_broadcast
+from gramloom.operators.groups import (
+    aggregate_groups,
+    best_of,
+    in_hot_group,
+    rank_groups,
+    rank_within,
+    top_per_group,
+    top_with_total,
+)
+from gramloom.operators.lookups import Lookups, look_up
+from gramloom.operators.tuning import broadcast_if_small, may_broadcast
 from gramloom.operators.words import WORDS
 from gramloom.sources.scratch import materialize
 
@@ -38,17 +47,50 @@ def continuations(counts: NgramCounts, drop_missing: bool = False) -> DataFrame:
     """Every continuation with its six counts and its probability ``p``.
 
     If the middle word or the context was never counted, ``p`` is 0; ``drop_missing`` leaves such rows out.
-    Both unigram counts ride along with the suffix bigram, so the trigrams, the largest table, are shuffled only
-    twice and never by a single word. The context comes last, which lets a ranking reuse its shuffle.
     """
-    rows = counts.of(*WORDS, total="n3").join(bigram_evidence(counts, drop_missing), [*counts.by, *SUFFIX])
-    rows = counts.attach(counts.attach_corpus_total(rows), "c2", *CONTEXT, required=drop_missing)
-    return rows.select(*counts.by, *WORDS, "n1", "n2", "n3", "c0", "c1", "c2", trigram_probability().alias("p"))
+    return _TrigramJoins(counts, drop_missing).continuations()
 
 
 def probabilities(counts: NgramCounts, drop_missing: bool = False) -> DataFrame:
     """The model proper: ``w1``, ``w2``, ``w3`` and ``p``."""
-    return forget_partitioning(continuations(counts, drop_missing).select(*counts.by, *WORDS, "p"), "w2")
+    return continuations(counts, drop_missing).select(*counts.by, *WORDS, "p")
+
+
+class _TrigramJoins:
+    """The two joins that give the trigrams, the largest table, the counts of their parts.
+
+    Both unigram counts ride along with the suffix bigram, so the trigrams are shuffled twice at most and never by a
+    single word. One census finds the crowded suffixes and contexts, whose trigrams are dealt over several tasks. The
+    context comes last, so that work within the other contexts needs no further shuffle.
+    """
+
+    def __init__(self, counts: NgramCounts, drop_missing: bool) -> None:
+        self.context, suffix = [*counts.by, *CONTEXT], [*counts.by, *SUFFIX]
+        self._how = "inner" if drop_missing else "left"
+        self._pairs, trigrams = counts.of(*CONTEXT, total="c2"), counts.of(*WORDS, total="n3")
+        self._lookups, evidence = Lookups(trigrams, suffix, self.context), bigram_evidence(counts, drop_missing)
+        with_suffix = self._lookups.look_up(trigrams, evidence, suffix, sized_as=self._pairs)
+        self._with_suffix = counts.attach_corpus_total(with_suffix)
+
+    def continuations(self) -> DataFrame:
+        """All continuations, spread evenly."""
+        return self._scored(self._lookups.look_up(self._with_suffix, self._pairs, self.context, self._how))
+
+    def within_contexts(self, work: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+        """Apply ``work`` to the model of the ordinary contexts and to that of the hot ones, telling it which is hot."""
+        columns, is_hot = [*self.context, "w3", "p"], in_hot_group(self._lookups, self.context)
+        if is_hot is None:
+            return work(self.continuations().select(*columns), False)
+        rows = materialize(self._with_suffix)
+        ordinary = rows.where(~is_hot).join(broadcast_if_small(self._pairs), self.context, self._how)
+        hot_pairs = materialize(self._pairs.where(is_hot))
+        hot = look_up(rows.where(is_hot), hot_pairs, self.context, self._how, spread_by=["w3"])
+        ordinary_model, hot_model = (self._scored(part).select(*columns) for part in (ordinary, hot))
+        return work(ordinary_model, False).unionByName(work(hot_model, True))
+
+    def _scored(self, with_context: DataFrame) -> DataFrame:
+        rows = with_context.fillna(0, ["c2"])
+        return rows.select(*self.context, "w3", "n1", "n2", "n3", "c0", "c1", "c2", trigram_probability().alias("p"))
 
 
 def probabilities_of(counts: NgramCounts, trigrams: DataFrame) -> DataFrame:
@@ -57,19 +99,20 @@ def probabilities_of(counts: NgramCounts, trigrams: DataFrame) -> DataFrame:
     If they are few, the other counts are filtered by them as they are scanned, and no whole order is shuffled.
     """
     rows = chosen = materialize(trigrams)
+    lookups = Lookups(chosen, *([*counts.by, *words] for words in PARTS_OF_TRIGRAM.values()))
     for name, words in PARTS_OF_TRIGRAM.items():
         keys, part, how = [*counts.by, *words], counts.of(*words, total=name), "inner" if words == SUFFIX else "left"
         if may_broadcast(chosen) and not may_broadcast(part):
             part = materialize(part.join(F.broadcast(chosen), keys, "left_semi"))
-        rows = look_up(rows, part, keys, how, spread_by=chosen.columns, census=chosen)
+        rows = lookups.look_up(rows, part, keys, how)
     complete = counts.attach_corpus_total(rows.fillna(0, list(PARTS_OF_TRIGRAM)))
     return complete.select(*chosen.columns, trigram_probability().alias("p"))
 
 
 def ranked_model(counts: NgramCounts, drop_missing: bool = False) -> DataFrame:
     """The model with each continuation's ``rank`` in its context."""
-    model = continuations(counts, drop_missing).select(*counts.by, *WORDS, "p")
-    return rank_within(model, [*counts.by, *CONTEXT], likeliest_first(), census=counts.of(*WORDS))
+    joins = _TrigramJoins(counts, drop_missing)
+    return joins.within_contexts(lambda model, hot: rank_groups(model, joins.context, likeliest_first(), hot))
 
 
 def explain_probabilities(counts: NgramCounts) -> DataFrame:
@@ -101,7 +144,8 @@ def ranked_bigram_model(counts: NgramCounts) -> DataFrame:
 
 def known_contexts(counts: NgramCounts) -> DataFrame:
     """The contexts that have a continuation, with their number of ``candidates``; needs no probabilities."""
-    continued = counts.of(*WORDS).join(counts.of(*SUFFIX), [*counts.by, *SUFFIX], "left_semi")
+    trigrams, suffix = counts.of(*WORDS), [*counts.by, *SUFFIX]
+    continued = look_up(trigrams, counts.of(*SUFFIX), suffix, "left_semi", spread_by=["w1"])
     return aggregate_groups(continued, [*counts.by, *CONTEXT], F.count("*").alias("candidates"))
 
 
@@ -112,14 +156,32 @@ def best_continuations(model: DataFrame, keys: Sequence[str] = tuple(CONTEXT)) -
 
 def leading_continuations(counts: NgramCounts, k: int) -> DataFrame:
     """The ``k`` likeliest continuations of every context, and how many ``candidates`` it has in all."""
-    model = continuations(counts).select(*WORDS, "p")
-    top = top_with_total(model, CONTEXT, item="w3", score="p", k=k, weight=F.lit(1), census=counts.of(*WORDS))
+
+    def cut(model: DataFrame, hot: bool) -> DataFrame:
+        return top_with_total(model, CONTEXT, item="w3", score="p", k=k, weight=F.lit(1), sliced=hot)
+
+    top = _TrigramJoins(counts, drop_missing=False).within_contexts(cut)
     return top.select(*CONTEXT, "rank", "w3", "p", F.col("group_total").alias("candidates"))
 
 
+def records_for_pairs(records: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The raw records that the continuations of some listed pairs depend on, so that the others are never summed.
+
+    Those are all unigrams, and the n-grams that extend a listed word or pair by one word. A list that is too long to
+    broadcast would cost a shuffle of the records, and filters nothing.
+    """
+    if not may_broadcast(pairs):
+        return records
+    histories = pairs.select(F.explode(F.array(F.lit(""), *CONTEXT, joined(*CONTEXT))).alias("history"))
+    history = F.call_function("substring_index", "ngram", F.lit(" "), word_count(F.col("ngram")) - 1)
+    # As a generated column, the history is computed from the parsed n-gram instead of from the line once per mention.
+    marked = records.withColumn("history", F.explode(F.array(history)))
+    return marked.join(F.broadcast(histories), "history", "left_semi").select(*records.columns)
+
+
 def trigrams_of_pairs(counts: NgramCounts, pairs: DataFrame) -> DataFrame:
     """The counted trigrams, with ``n3``, whose context is listed. A short list is applied in the scan."""
-    return counts.of(*WORDS, total="n3").join(broadcast_if_small(pairs), CONTEXT, "left_semi")
+    return look_up(counts.of(*WORDS, total="n3"), pairs.select(*CONTEXT), CONTEXT, "left_semi", spread_by=["w3"])
 
 
 def continuations_of_pairs(counts: NgramCounts, pairs: DataFrame, k: int) -> DataFrame:

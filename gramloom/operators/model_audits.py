@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gramloom.operators.counts import NgramCounts
 from gramloom.operators.groups import aggregate_groups, best_of
+from gramloom.operators.lookups import Lookups
 from gramloom.operators.model import CONTEXT, SUFFIX, first_per_suffix, probabilities
 from gramloom.operators.words import WORDS
 
@@ -37,7 +38,7 @@ def one_per_suffix_loss(counts: NgramCounts) -> DataFrame:
     keepers = aggregate_groups(counts.of(*WORDS), SUFFIX, F.min("w1").alias("kept_w1"))
     lost = F.col("w1") != F.col("kept_w1")
     return aggregate_groups(
-        probabilities(counts).join(keepers, SUFFIX),
+        Lookups(counts.of(*WORDS), SUFFIX).join(probabilities(counts), keepers, SUFFIX),
         CONTEXT,
         F.count("*").alias("continuations"),
         F.count_if(lost).alias("lost"),

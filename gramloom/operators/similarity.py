@@ -8,26 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gramloom.operators.counts import NgramCounts
-from gramloom.operators.groups import aggregate_groups, rank_within, top_per_group, with_group_totals
-from gramloom.operators.tuning import broadcast_if_small, shuffle_tasks
+from gramloom.operators.groups import rank_within, top_per_group, with_group_totals
+from gramloom.operators.lookups import join_in_blocks, look_up
 from gramloom.sources.scratch import materialize
 
-# A follower's words are matched in blocks of about this many, each of which can go to a task of its own.
-BLOCK_ROWS = 500
-
-
-def _match_on_follower(many: DataFrame, few: DataFrame, word: str) -> DataFrame:
-    """Join on ``follower`` where both sides repeat it, so that a small input can yield a large output.
-
-    Spark sizes tasks by their input and would not notice. Instead ``many`` is dealt into blocks by ``word``, and
-    the rows of ``few`` are copied to each block of their follower.
-    """
-    blocks = materialize(aggregate_groups(many, ["follower"], F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks")))
-    dealt = many.join(blocks, "follower").withColumn("block", F.pmod(F.xxhash64(word), "blocks")).drop("blocks")
-    copied = few.join(blocks, "follower").withColumn("block", F.expr("explode(sequence(0, blocks - 1))")).drop("blocks")
-    keys = ["follower", "block"]
-    return dealt.repartition(shuffle_tasks(many.sparkSession), *keys).join(copied.hint("merge"), keys)
-
 
 def nearest_by_cosine(counts: NgramCounts, asked: DataFrame, k: int) -> DataFrame:
     """For each ``word`` of ``asked``, the ``k`` words whose log-scaled follower counts have the greatest cosine.
@@ -41,10 +25,10 @@ def nearest_by_cosine(counts: NgramCounts, asked: DataFrame, k: int) -> DataFram
     scaled = with_group_totals(cells, ["neighbour"], norm, size)
     profiles = materialize(scaled.selectExpr("neighbour", "follower", "value / norm AS value", "size"))
     as_asked = profiles.selectExpr("neighbour AS word", "follower", "value AS asked_value")
-    wanted = as_asked.join(broadcast_if_small(asked), "word", "left_semi")
+    wanted = materialize(look_up(as_asked, asked, ["word"], "left_semi", spread_by=["follower"]))
     first_of_tied = top_per_group(profiles.where("size = 1"), ["follower"], ["neighbour"], k + 1).drop("rank")
     cosines = (
-        _match_on_follower(profiles.where("size > 1").union(first_of_tied), wanted, "neighbour")
+        join_in_blocks(materialize(profiles.where("size > 1").union(first_of_tied)), wanted, "follower")
         .where("word != neighbour")
         .groupBy("word", "neighbour")
         .agg(F.expr("sum(value * asked_value) AS cosine"))
@@ -79,15 +63,15 @@ def pairs_by_jaccard(counts: NgramCounts, threshold: float, min_followers: int)
     as_smaller = prefixes.where(suffices(rest, size, size)).toDF("follower", "small", "small_size", "small_rest")
     sizes = F.col("small_size"), F.col("large_size")
     pair = ["small", "large", "small_size", "large_size"]
-    candidates = (
-        _match_on_follower(as_larger, as_smaller, "large")
+    candidates = materialize(
+        join_in_blocks(as_larger, as_smaller, "follower")
         .where("small_size < large_size OR (small_size = large_size AND small < large)")
         .where(suffices(F.least("small_rest", "large_rest"), *sizes))
         .select(*pair)
         .distinct()
     )
     overlaps = (
-        candidates.join(members.selectExpr("word AS small", "follower"), "small")
+        join_in_blocks(candidates, members.selectExpr("word AS small", "follower"), "small")
         .join(members.selectExpr("word AS large", "follower"), ["large", "follower"], "left_semi")
         .groupBy(*pair)
         .agg(F.count("*").alias("shared"))

@@ -97,7 +97,7 @@ def variant_groups(counts: NgramCounts, min_letters: int) -> DataFrame:
     links = patterns.select("word", F.min("word").over(Window.partitionBy("pattern")).alias("smallest"))
     roots = connected_components(links).toDF("handle", "root")
     rooted = words.withColumn("handle", _handle(F.col("word"))).join(roots, "handle", "left")
-    grouped = rooted.withColumn("root", F.coalesce("root", "handle"))
+    grouped = materialize(rooted.withColumn("root", F.coalesce("root", "handle")))
     return with_group_totals(
         grouped,
         ["root"],

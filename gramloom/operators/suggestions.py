@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gramloom.operators.counts import NgramCounts
 from gramloom.operators.groups import aggregate_groups, top_per_group, top_with_total
+from gramloom.operators.lookups import Lookups
 from gramloom.operators.model import CONTEXT, best_continuations, likeliest_first, probabilities
 from gramloom.sources.scratch import materialize
 
@@ -42,14 +43,16 @@ def _questions(requests: DataFrame) -> DataFrame:
     return requests.selectExpr("request_id", *CONTEXT, "coalesce(typed, '') AS typed")
 
 
-def _under_asked_prefixes(candidates: DataFrame, questions: DataFrame, keys: Sequence[str]) -> DataFrame:
+def under_asked_prefixes(candidates: DataFrame, questions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """List each candidate ``w3`` under its prefixes, as ``typed``, for the lengths that were asked with its keys.
 
     That turns "starts with" into an equality, so a popular context never pairs all its requests with all its words.
+    Both tables are read more than once, and should be stored.
     """
     lengths = F.collect_set(F.length("typed")).alias("asked_lengths")
     if keys:
-        candidates = candidates.join(aggregate_groups(questions, keys, lengths), list(keys))
+        asked = aggregate_groups(questions, keys, lengths)
+        candidates = Lookups(candidates, keys).look_up(candidates, asked, keys, sized_as=questions)
     else:
         candidates = candidates.withColumn("asked_lengths", questions.agg(lengths).scalar())
     fitting = candidates.withColumn("letters", F.explode("asked_lengths")).where("letters <= length(w3)")
@@ -59,8 +62,9 @@ def _under_asked_prefixes(candidates: DataFrame, questions: DataFrame, keys: Seq
 def best_suggestions(model: DataFrame, requests: DataFrame) -> DataFrame:
     """For each request, the likeliest continuation that starts with the typed letters, or nulls."""
     questions = _questions(requests)
-    answers = best_continuations(_under_asked_prefixes(model, questions, CONTEXT), QUESTION)
-    return questions.join(answers, QUESTION, "left").selectExpr("request_id", "w3 AS suggestion", "p")
+    answers = best_continuations(under_asked_prefixes(model, questions, CONTEXT), QUESTION)
+    answered = Lookups(questions, QUESTION).join(questions, answers, QUESTION, "left")
+    return answered.selectExpr("request_id", "w3 AS suggestion", "p")
 
 
 def suggestions_with_fallback(counts: NgramCounts, requests: DataFrame, k: int) -> DataFrame:
@@ -71,16 +75,17 @@ def suggestions_with_fallback(counts: NgramCounts, requests: DataFrame, k: int)
     """
     questions = materialize(_questions(requests).distinct())
     levels = {
-        "level_3": (probabilities(counts).withColumnRenamed("p", "score"), CONTEXT),
+        "level_3": (materialize(probabilities(counts)).withColumnRenamed("p", "score"), CONTEXT),
         "level_2": (counts.of("w2", "w3", total="score"), ["w2"]),
         "level_1": (counts.of("w3", total="score"), []),
     }
-    answered = questions
+    answered, lookups = questions, Lookups(questions, *([*keys, "typed"] for _, keys in levels.values()))
     for level, (candidates, keys) in levels.items():
         asked = [*keys, "typed"]
-        top = top_per_group(_under_asked_prefixes(candidates, questions, keys), asked, [F.desc("score"), "w3"], k)
+        top = top_per_group(under_asked_prefixes(candidates, questions, keys), asked, [F.desc("score"), "w3"], k)
         offers = aggregate_groups(top, asked, _in_rank_order("w3").alias(level))
-        answered = answered.join(offers, asked, "left").withColumn(level, F.expr(f"coalesce({level}, array())"))
+        answered = lookups.join(answered, offers, asked, "left")
+        answered = answered.withColumn(level, F.expr(f"coalesce({level}, array())"))
     merged = F.slice(F.array_distinct(F.concat(*levels)), 1, k)
     return answered.select("*", F.posexplode(merged).alias("index", "word")).selectExpr(
         "request_id",

@@ -69,8 +69,8 @@ def collocations(by_decade: NgramCounts, k: int, min_count: int) -> DataFrame:
     Bigrams that are counted more often than one of their words are left out, since their score would exceed 1.
     """
     pairs = by_decade.of("w1", "w2", total="pair_total").where(F.col("pair_total") >= max(min_count, 1))
-    pairs = by_decade.attach(pairs, "first_total", "w1", required=True)
-    pairs = by_decade.attach(pairs, "second_total", "w2", required=True)
+    totals = {"first_total": ["w1"], "second_total": ["w2"]}
+    pairs = by_decade.attach_evenly(pairs, totals, required=list(totals))
     npmi = "ln(double(pair_total) * c0 / (double(first_total) * second_total)) / ln(c0 / pair_total) AS npmi"
     scored = (
         by_decade.attach_corpus_total(pairs)

@@ -18,8 +18,8 @@ def size_in_bytes(rows: DataFrame) -> int:
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a stored or literal table for broadcast if its size allows that; a larger one is shuffled as usual."""
-    return F.broadcast(stored) if size_in_bytes(stored) <= MAX_BROADCAST_BYTES else stored
+    """Mark a stored or literal table for broadcast if :func:`may_broadcast`; otherwise it is shuffled as usual."""
+    return F.broadcast(stored) if may_broadcast(stored) else stored
 
 
 def may_broadcast(stored: DataFrame) -> bool:
@@ -54,11 +54,3 @@ def keep_parsed(rows: DataFrame, condition: Column) -> DataFrame:
     """
     marked = rows.withColumn("_kept", condition)
     return marked.selectExpr(*rows.columns, "explode(IF(_kept, array(true), NULL)) AS _row").drop("_row")
-
-
-def forget_partitioning(rows: DataFrame, word: str) -> DataFrame:
-    """Hide from later steps that ``rows`` come out of a join on the text column ``word``.
-
-    Spark splits a skewed join partition only if nothing after the join counts on its partitioning.
-    """
-    return rows.withColumn(word, F.concat(word))

@@ -63,7 +63,7 @@ class ModelRefresh(StreamingJob):
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
         self.counts.apply(batch_id, count_ngrams(parse_lines(rows), self.words).select("n", *WORDS, "total"))
-        self.published.replace(batch_id, best_continuations(probabilities(NgramCounts(self.counts.read()))))
+        self.published.replace(batch_id, best_continuations(probabilities(NgramCounts.store(self.counts.read()))))
 
     def result(self) -> DataFrame:
         return self.published.read()

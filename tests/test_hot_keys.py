@@ -1,16 +1,34 @@
-"""Joins stay even, and right, when one word, suffix or node has a third of the rows and nothing is broadcast."""
+"""Joins stay even, and right, when one word, pair or node has a third of the rows and nothing is broadcast."""
 
 import pytest
 from pyspark.sql import functions as F
 
+from gramloom.learning.classes import learn_classes
+from gramloom.learning.confidence import labelled_suggestions
+from gramloom.learning.embeddings import learn_vectors
+from gramloom.operators import backoff, model, model_audits, similarity, smoothing, suggestions
 from gramloom.operators.counts import NgramCounts
-from gramloom.operators.graphs import connected_components, with_lowest_neighbour
-from gramloom.operators.model import bigram_evidence
+from gramloom.operators.graphs import connected_components, page_rank, with_lowest_neighbour
+from gramloom.operators.groups import top_per_group, with_group_totals
+from gramloom.operators.model import CONTEXT, bigram_evidence
 from gramloom.operators.stored_counts import CountLines
 from gramloom.sources.scratch import materialize
+from gramloom.sources.tables import literal_table
+from tests.brute_force import Corpus, ngrams
+from tests.comparing import assert_same_rows
+from tests.definitions import models as definitions
+from tests.task_loads import largest_share, shuffle_loads
 
 ROWS = 6000
 
+# A third of the trigrams have one context, and another third one suffix. So one word begins, and another ends, a
+# third of the bigrams.
+TRIGRAMS = [
+    *(("hot", "context", f"a{number}") for number in range(ROWS // 3)),
+    *((f"a{number}", "common", "suffix") for number in range(ROWS // 3)),
+    *((f"a{number}", f"a{number + 1}", f"a{number + 2}") for number in range(ROWS // 3)),
+]
+
 
 @pytest.fixture
 def skewed(spark, configure):
@@ -20,6 +38,34 @@ def skewed(spark, configure):
     return spark.range(1, ROWS + 1).selectExpr("id", "IF(id % 3 = 0, 0, id - 1) AS partner")
 
 
+@pytest.fixture(scope="module")
+def corpus(empty_dir):
+    return Corpus(empty_dir, [(part, None, 1 + len(words[2])) for words in TRIGRAMS for part in ngrams(words, 1, 2, 3)])
+
+
+@pytest.fixture(scope="module")
+def counts(spark, corpus):
+    rows = [(len(words), *(*words, None, None)[:3], total) for words, total in corpus.counts.items()]
+    return NgramCounts.store(literal_table(spark, rows, "n INT, w1 STRING, w2 STRING, w3 STRING, total BIGINT"))
+
+
+@pytest.fixture
+def run_evenly(spark, skewed, counts, tmp_path):
+    """Collect what a function makes of the counts, provided that no task read twice an even part of any shuffle."""
+
+    def run(build):
+        with shuffle_loads(spark, tmp_path) as loads:
+            rows = build(counts).collect()
+        assert largest_share(loads, least_rows=ROWS // 3) < 2 / 8
+        return rows
+
+    return run
+
+
+def as_requests(counts):
+    return counts.of("w1", "w2", "chosen").selectExpr("*", "xxhash64(w1, chosen) AS request_id", "'' AS typed")
+
+
 def collect_evenly(rows):
     """The rows, provided that no task made twice an even part of them."""
     found = rows.withColumn("task", F.spark_partition_id()).toPandas()
@@ -41,6 +87,52 @@ def test_the_bigrams_of_a_hot_word(skewed, drop_missing):
     assert list(found["n1"]) == [totals.get(word, 0) for word in found["w3"]]
 
 
+@pytest.mark.parametrize(
+    ("build", "definition"),
+    [
+        (model.explain_probabilities, definitions.trigram_components),
+        (model.ranked_model, definitions.trigram_model),
+        (lambda counts: model.ranked_model(counts, drop_missing=True), definitions.trigram_model_drop_missing),
+        (lambda counts: model.leading_continuations(counts, 5), definitions.top_continuations),
+        (model.ranked_bigram_model, definitions.bigram_model),
+        (lambda counts: model_audits.context_mass(model.probabilities(counts)), definitions.context_probability_mass),
+        (model_audits.one_per_suffix_loss, definitions.sparse_model_loss),
+        (smoothing.kneser_ney, definitions.kneser_ney_model),
+        (lambda c: backoff.with_backoff_weights(backoff.discounted_entries(c)), definitions.backoff_model_export),
+    ],
+    ids=lambda function: function.__name__.strip("<>"),
+)
+def test_models_of_a_hot_context_and_a_hot_suffix(run_evenly, corpus, build, definition):
+    assert_same_rows(run_evenly(build), definition(corpus))
+
+
+@pytest.mark.parametrize("keys", [CONTEXT, model.SUFFIX], ids=["context", "suffix"])
+def test_a_plain_join_on_those_keys_would_be_noticed(run_evenly, keys):
+    with pytest.raises(AssertionError):
+        run_evenly(lambda counts: counts.of("w1", "w2", "w3").join(counts.of(*keys), keys))
+
+
+OVER_HOT_WORDS = {
+    "top": lambda counts: top_per_group(model.probabilities(counts), CONTEXT, model.likeliest_first(), 3),
+    "plain aggregate": lambda counts: model.probabilities(counts).groupBy(*CONTEXT).agg(F.sum("p")),
+    "group totals": lambda counts: with_group_totals(counts.of("w1", "w2", "w3"), CONTEXT, F.count("*").alias("size")),
+    "known contexts": model.known_contexts,
+    "pruning": lambda counts: backoff.prune_by_entropy(backoff.discounted_entries(counts), ROWS),
+    "cosine": lambda counts: similarity.nearest_by_cosine(counts, counts.of("word").where("word IN ('hot', 'a1')"), 3),
+    "jaccard": lambda counts: similarity.pairs_by_jaccard(counts, 0.5, 2),
+    "vectors": lambda counts: learn_vectors(counts, 2),
+    "classes": lambda counts: learn_classes(counts, 3, max_iterations=1).assignment,
+    "centrality": lambda counts: page_rank(counts.of("source", "target", total="weight"), 1, 0.85),
+    "suggestions": lambda counts: suggestions.suggestions_with_fallback(counts, as_requests(counts), 3),
+    "confidence": lambda counts: labelled_suggestions(model.probabilities(counts), as_requests(counts)),
+}
+
+
+@pytest.mark.parametrize("name", OVER_HOT_WORDS)
+def test_no_shuffle_gathers_a_hot_word(run_evenly, name):
+    run_evenly(OVER_HOT_WORDS[name])
+
+
 def test_the_count_lines_of_a_hot_suffix(skewed):
     pair, triple = "concat(partner, ' b\t9 ', partner)", "concat(partner, ' b ', id, '\t1 9 9')"
     lines = CountLines(skewed.selectExpr(f"explode(array({pair}, {triple})) AS line"))

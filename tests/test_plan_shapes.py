@@ -5,18 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from gramloom.operators.counts import NgramCounts
-from gramloom.operators.groups import top_per_group, with_group_totals
+from gramloom.operators.counts import NgramCounts, count_ngrams
+from gramloom.operators.groups import top_per_group
 from gramloom.operators.model import (
     CONTEXT,
     continuations_of_pairs,
     leading_continuations,
-    likeliest_first,
     probabilities,
     ranked_model,
+    records_for_pairs,
     trigrams_of_pairs,
 )
-from gramloom.operators.model_audits import context_mass
 from gramloom.operators.tuning import broadcast_if_small
 from gramloom.plans.dataset import Dataset
 from gramloom.session import DEFAULT_SETTINGS
@@ -33,7 +32,7 @@ def final_plan(rows):
 
 @pytest.fixture
 def as_if_large(configure):
-    """No automatic broadcasts, skew handling from the first kilobyte, and no help from the session's defaults."""
+    """No broadcasts at all, skew handling from the first kilobyte, and no help from the session's defaults."""
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
@@ -41,6 +40,12 @@ def as_if_large(configure):
     configure("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
 
 
+@pytest.fixture
+def only_own_broadcasts(configure):
+    """Spark finds no table small enough to broadcast, but the library may still ask for it."""
+    configure("spark.sql.autoBroadcastJoinThreshold", 0)
+
+
 @pytest.fixture(scope="module")
 def hot_counts(spark):
     """A corpus in which one context has nearly all the trigrams."""
@@ -70,22 +75,17 @@ def test_ranking_reuses_the_shuffle_of_the_last_join(spark, odd_dir, rank):
     assert not re.search("Cartesian|NestedLoop|EvalPython|ngram_lines", plan)
 
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize(
-    "build",
-    [
-        lambda counts: context_mass(probabilities(counts)),
-        lambda counts: top_per_group(probabilities(counts), CONTEXT, likeliest_first(), 3),
-        lambda counts: probabilities(counts).groupBy(*CONTEXT).agg(F.sum("p")),
-        lambda counts: with_group_totals(counts.of("w1", "w2", "w3"), CONTEXT, F.count("*").alias("size")),
-    ],
-    ids=["mass", "top", "plain aggregate", "group totals"],
-)
-def test_the_join_on_a_hot_context_is_split(hot_counts, build):
-    assert re.search(r"Join\(skew=true\) \[w1#\d+, w2#\d+\]", final_plan(build(hot_counts)))
+def test_listed_pairs_filter_the_raw_lines_before_they_are_summed(spark, small_dir):
+    data = Dataset(spark, small_dir)
+    needed = count_ngrams(records_for_pairs(data.records(), data.table("word_pairs").where("pair_id < 9")), data.words)
 
+    plan = final_plan(needed)
 
-@pytest.mark.usefixtures("as_if_large")
+    assert re.search("BroadcastHashJoin.*LeftSemi", plan[plan.index("partial_sum") :])
+    assert needed.where("n = 3").count() < data.summed(3).count() / 2
+
+
+@pytest.mark.usefixtures("only_own_broadcasts")
 def test_listed_pairs_filter_the_trigrams_before_any_shuffle(spark, odd_dir):
     data = Dataset(spark, odd_dir)
     counts, pairs = data.counts(), data.table("word_pairs")
@@ -124,9 +124,14 @@ def test_top_rows_are_cut_before_the_shuffle(hot_counts):
     assert "WindowGroupLimit" in plan[plan.index("Exchange") :]
 
 
-@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.usefixtures("only_own_broadcasts")
 @pytest.mark.parametrize(("size", "is_broadcast"), [(100, True), (2_000_000, False)])
 def test_only_a_small_table_is_broadcast(spark, size, is_broadcast):
     joined = spark.range(10).join(broadcast_if_small(spark.range(size)), "id")
 
     assert ("BroadcastExchange" in final_plan(joined)) == is_broadcast
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_session_can_turn_all_broadcasts_off(spark):
+    assert "BroadcastExchange" not in final_plan(spark.range(10).join(broadcast_if_small(spark.range(100)), "id"))
