@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gramloom.jobs import publishing, releasing
+from gramloom.jobs import publishing, releasing, selecting
 from gramloom.jobs.counting import RawCorpus
 from gramloom.operators import backoff, model, smoothing
 from gramloom.operators.counts import NgramCounts
@@ -33,6 +33,25 @@ def gated_model_release(spark: SparkSession, data_dir: str, output: str | None =
     return releasing.released_model(spark, folder).read().withColumns(hits)
 
 
+def model_selection(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    max_entries: int | None = None,
+    keep_share: float = 0.9,
+) -> DataFrame:
+    """Test four normalised models on the passages, and publish the best that has at most ``max_entries`` n-grams.
+
+    Without that number, the budget is all words and the ``keep_share`` of the counted bigrams and trigrams.
+    """
+    data = Dataset(spark, data_dir)
+    counts = data.counts()
+    if max_entries is None:
+        words, longer = counts.table.where("total > 0").selectExpr("count_if(n = 1)", "count_if(n > 1)").first()
+        max_entries = words + int(keep_share * longer)
+    return selecting.select_model(counts, data.texts(), data.words, max_entries, output_folder(spark, output))
+
+
 def ranked_continuations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same ranked model as a DataFrame for further analysis, without publishing any files."""
     return model.ranked_model(Dataset(spark, data_dir).counts())

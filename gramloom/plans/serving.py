@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gramloom.operators import generation, model, suggestions
+from gramloom.operators import generation, model, personal, suggestions
+from gramloom.operators.counts import NgramCounts, count_ngrams
 from gramloom.plans.dataset import Dataset
 from gramloom.sources.scratch import materialize, output_folder
 from gramloom.sources.tables import write_table
@@ -18,7 +19,9 @@ def top_continuations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
 def word_pair_report(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The likeliest next words of each pair that an analyst has listed."""
     data = Dataset(spark, data_dir)
-    return model.continuations_of_pairs(data.counts(), data.table("word_pairs"), k)
+    pairs = data.table("word_pairs")
+    counts = NgramCounts.store(count_ngrams(model.records_for_pairs(data.records(), pairs), data.words))
+    return model.continuations_of_pairs(counts, pairs, k)
 
 
 def completion_index(
@@ -35,6 +38,13 @@ def backoff_suggestions(spark: SparkSession, data_dir: str, k: int = 3) -> DataF
     return suggestions.suggestions_with_fallback(data.counts(), data.table("suggest_requests"), k)
 
 
+def personalised_suggestions(spark: SparkSession, data_dir: str, corpus_weight: float = 10.0) -> DataFrame:
+    """Answer every request from the model and from what its device wrote before, never looking ahead."""
+    data = Dataset(spark, data_dir)
+    requests = data.table("suggest_requests")
+    return personal.personal_suggestions(materialize(data.model()), requests, data.words, corpus_weight)
+
+
 def middle_word_fillers(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The commonest words in the gap of every pattern ``w1 * w3``."""
     return suggestions.gap_fillers(Dataset(spark, data_dir).summed(3), k)

@@ -1,6 +1,6 @@
 """What the queries of :mod:`gramloom.plans.serving` return, in SQL."""
 
-from gramloom.plans.dataset_sql import COUNTS, MODEL, REQUESTS
+from gramloom.plans.dataset_sql import COUNTS, MODEL, REQUESTS, is_good
 
 TOP_CONTINUATIONS = f"""
     WITH {MODEL}
@@ -32,6 +32,23 @@ BACKOFF_SUGGESTIONS = f"""
            word, level
     FROM highest QUALIFY rank <= 3"""
 
+PERSONALISED_SUGGESTIONS = f"""
+    WITH {MODEL}, {REQUESTS},
+    history AS (
+        SELECT now.request_id, earlier.chosen AS word
+        FROM requests now JOIN requests earlier USING (device_id, w1, w2)
+        WHERE earlier.arrived_at < now.arrived_at AND {is_good("earlier.chosen")}),
+    merits AS (
+        SELECT request_id, word, sum(choices) + 10 * max(p) AS merit,
+               sum(sum(choices)) OVER (PARTITION BY request_id) AS all_choices
+        FROM (SELECT request_id, word, 1 AS choices, 0::DOUBLE AS p FROM history
+              UNION ALL
+              SELECT request_id, w3, 0, p FROM requests JOIN model USING (w1, w2))
+        GROUP BY request_id, word)
+    SELECT r.request_id, word AS suggestion, merit / (all_choices + 10) AS score
+    FROM requests r LEFT JOIN merits m ON m.request_id = r.request_id AND starts_with(word, coalesce(typed, ''))
+    QUALIFY row_number() OVER (PARTITION BY r.request_id ORDER BY merit DESC, word) = 1"""
+
 MIDDLE_WORD_FILLERS = f"""
     WITH {COUNTS}
     SELECT w1, w3, (row_number() OVER (PARTITION BY w1, w3 ORDER BY total DESC, w2))::INT AS rank, w2, total,

@@ -1,6 +1,7 @@
 """Queries over running text and logged requests."""
 
 import math
+from collections import Counter
 from datetime import timedelta
 from statistics import fmean
 
@@ -137,3 +138,15 @@ def stream_new_trigrams(corpus):
         if None not in words and corpus.accepts(words) and words not in corpus.counts:
             devices = {request["device_id"] for request in requests} - {None}
             yield *words, len(requests), len(devices), min(request["arrived_at"] for request in requests)
+
+
+def personalised_suggestions(corpus):
+    habits = grouped(((row["device_id"], row["w1"], row["w2"]), row) for row in _requests(corpus))
+    for habit, requests in habits.items():
+        choices = [row for row in requests if None not in habit and corpus.is_good(row["chosen"] or "")]
+        for request in requests:
+            history = Counter(row["chosen"] for row in choices if row["arrived_at"] < request["arrived_at"])
+            p = corpus.model.get(habit[1:], {})
+            fitting = (word for word in {*p, *history} if word.startswith(request["typed"] or ""))
+            scores = {word: (history[word] + 10.0 * p.get(word, 0)) / (history.total() + 10) for word in fitting}
+            yield request["request_id"], *(best_first(scores)[0][1:] if scores else (None, None))

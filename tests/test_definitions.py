@@ -39,14 +39,25 @@ def test_the_result_is_as_defined(result_of, request, name, tables):
 @pytest.mark.parametrize(
     "name",
     [
+        "backoff_model_export",
+        "backoff_suggestions",
+        "count_order_violations",
         "count_stage",
+        "decade_collocations",
         "decade_cross_validation",
         "encoded_ngram_counts",
         "heldout_perplexity",
         "keystroke_savings",
+        "kneser_ney_model",
         "passage_scores",
+        "personalised_suggestions",
+        "similar_word_pairs",
+        "similar_words",
+        "sparse_model_loss",
         "spelling_corrections",
+        "suggestion_accuracy",
         "top_continuations",
+        "trigram_model_drop_missing",
         "word_pair_report",
     ],
 )

@@ -81,6 +81,7 @@ STATEMENTS = {
     serving.completion_index: serving_sql.COMPLETION_INDEX,
     serving.greedy_phrase_completion: serving_sql.GREEDY_PHRASE_COMPLETION,
     serving.middle_word_fillers: serving_sql.MIDDLE_WORD_FILLERS,
+    serving.personalised_suggestions: serving_sql.PERSONALISED_SUGGESTIONS,
     serving.top_continuations: serving_sql.TOP_CONTINUATIONS,
     serving.word_pair_report: serving_sql.WORD_PAIR_REPORT,
     stages.count_stage: stages_sql.COUNT_STAGE,
