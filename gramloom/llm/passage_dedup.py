@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gramloom.llm.batches import map_rows
 from gramloom.llm.keyed import KeyedTable
-from gramloom.llm.text_units import Margins, Units, cut_spans, digest_short_lines, digest_units
+from gramloom.llm.text_units import Margins, Units, cut_spans, digest_short_lines, digest_units, kinds_of_cuts
 from gramloom.operators.lookups import look_up, spread_join, with_group_minimum
 from gramloom.sources.scratch import materialize
 
@@ -26,42 +26,47 @@ _MARGIN = ["owner", "edge", "forward"]
 
 
 def remove_repeated_passages(docs: DataFrame, units: Units = Units()) -> DataFrame:
-    """One row per input row: ``doc_id``, the remaining ``text``, and the spans ``removed`` as (start, end).
+    """One row per input row: ``doc_id``, the remaining ``text``, and the spans ``removed`` as (start, end, kind).
 
     Of equal :class:`Units` the earliest stays: that in the document with the smallest id, and there the first. Rows
     without an id rank last, and of repeated rows one keeps the text. Spans count the code points of the original text
     from 0 and exclude their end. They are disjoint and ordered, and ``text`` is exactly what lies outside them. A text
     with nothing to remove, null and empty ones included, comes back unchanged. Other columns are left out.
+
+    A span's kind is ``line``, or ``paragraph``, if all of it was found as whole such units, and otherwise ``passage``.
     """
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         for _, doc_id, text, ends in rows:
             if ends:
                 margins = Margins(text)
-                yield doc_id, *cut_spans(text, (margins.widen(**end) for end in ends))
+                found = [(end["start"], end.pop("lines") * end["forward"]) for end in ends]
+                remaining, removed = cut_spans(text, (margins.widen(**end) for end in ends))
+                kinds = kinds_of_cuts(text, removed, found, units)
+                yield doc_id, remaining, [(*span, kind) for span, kind in zip(removed, kinds)]
             else:
                 yield doc_id, text, []
 
     # No key is null, but an inner join would add this filter to its side alone and so need a shuffle of its own.
     texts = KeyedTable(docs).select("doc_id", "text").where("key IS NOT NULL")
     repeats = _with_margins(materialize(_runs(_later_occurrences(texts, units))), texts, units)
-    cuts = repeats.groupBy("key").agg(F.collect_list(F.struct("start", "end", "forward", "margin")))
-    schema = "doc_id BIGINT, text STRING, removed ARRAY<STRUCT<start: INT, end: INT>>"
+    cuts = repeats.groupBy("key").agg(F.collect_list(F.struct("start", "end", "forward", "margin", "lines")))
+    schema = "doc_id BIGINT, text STRING, removed ARRAY<STRUCT<start: INT, end: INT, kind: STRING>>"
     return map_rows(texts.join(cuts.toDF("key", "ends"), "key", "left"), cut, schema)
 
 
 def _later_occurrences(texts: DataFrame, units: Units) -> DataFrame:
-    """The ``key``, ``start`` and ``end`` of each repeat, and those of its ``earliest`` place in another text."""
+    """The ``key``, ``start``, ``end`` and whole ``lines`` of each repeat, and its ``earliest`` place elsewhere."""
 
     def digests(rows: Iterator[tuple]) -> Iterator[tuple]:
         for key, text in rows:
-            for digest, start, end in digest_units(text or "", units):
-                yield key, digest, start, end, None
+            for unit in digest_units(text or "", units):
+                yield key, *unit, None
             if units.min_repeated_words:
-                for line in digest_short_lines(text or "", units):
-                    yield key, *line
+                for digest, start, end, words in digest_short_lines(text or "", units):
+                    yield key, digest, start, end, 1, words
 
-    schema = "key BIGINT, digest BINARY, start INT, end INT, line_words INT"
+    schema = "key BIGINT, digest BINARY, start INT, end INT, lines INT, line_words INT"
     found = materialize(map_rows(texts.select("key", "text"), digests, schema))
     firsts, within_text = found.where("digest IS NOT NULL AND line_words IS NULL"), found.where("digest IS NULL")
     ranked = with_group_minimum(firsts, ["digest"], F.struct("key", "start", "end"), "earliest")
@@ -78,7 +83,7 @@ def _boilerplate(lines: DataFrame, units: Units) -> DataFrame:
     counted = lines.groupBy("digest").agg(F.min(place).alias("first_place"), repeated_words.alias("repeated_words"))
     common = materialize(counted.where(F.col("repeated_words") >= units.min_repeated_words).drop("repeated_words"))
     matched = look_up(lines, common, ["digest"], "inner", spread_by=["key", "start"])
-    return matched.where(place != F.col("first_place")).select("key", "start", "end")
+    return matched.where(place != F.col("first_place")).select("key", "start", "end", "lines")
 
 
 def _runs(occurrences: DataFrame) -> DataFrame:
@@ -91,6 +96,7 @@ def _runs(occurrences: DataFrame) -> DataFrame:
     return numbered.groupBy("key", "owner", "run").agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),
+        F.sum("lines").alias("lines"),
         F.min_by("earliest.start", F.struct("start", "end")).alias("owner_start"),
         F.max_by("earliest.end", F.struct("end", "start")).alias("owner_end"),
     )

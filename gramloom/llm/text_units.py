@@ -5,8 +5,9 @@ from __future__ import annotations
 import itertools
 import re
 import unicodedata
+from bisect import bisect
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -35,8 +36,9 @@ class Units:
 
     A passage that is pasted into the middle of a line, or broken into lines differently, matches no such unit. So
     unless ``passage_words`` is None, stretches of two thirds that many words are units too. They begin at places that
-    the words themselves determine, so chosen that every repeat of ``passage_words`` or more contains one. The words
-    on either side of a repeated unit then go with it, as far as its earliest occurrence has them too.
+    the words themselves determine, so chosen that every repeat of ``passage_words`` or more contains one. Every
+    text that can hold a stretch has some. The words on either side of a repeated unit then go with it, as far as its
+    earliest occurrence has them too.
     """
 
     kind: Literal["line", "paragraph"] = "line"
@@ -89,25 +91,28 @@ class Margins:
             yield xxhash.xxh3_64_digest(_normalised(word).encode()), far_side
 
 
-def digest_units(text: str, units: Units) -> Iterator[tuple[bytes | None, int, int]]:
+def digest_units(text: str, units: Units) -> Iterator[tuple[bytes | None, int, int, int]]:
     """The 128-bit digest, start and end of the first occurrence of each unit in a text, in code points.
 
     Later occurrences are known to be repeats already. They are widened and merged, and come without a digest.
+    Last comes the number of the span's units that are lines or paragraphs.
     """
     words = _normalised(text).split()
     spaces = _IS_SPACE.take(np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4"), mode="clip")
     starts, ends = np.flatnonzero(spaces[1:] != spaces[:-1]).reshape(-1, 2).T
     breaks = np.searchsorted(starts, [match.end() for match in _SEPARATORS[units.kind].finditer(text)])
-    first_ends, repeats = {}, defaultdict(list)
-    for first, last in _word_ranges(words, breaks.tolist(), units):
+    first_ends, repeats, repeated_lines = {}, defaultdict(list), []
+    for (first, last), is_line in _word_ranges(words, breaks.tolist(), units):
         digest = xxhash.xxh3_128_digest(" ".join(words[first:last]).encode())
         if digest in first_ends:
             repeats[last - first_ends[digest]].append((max(first, first_ends[digest]), last))
+            repeated_lines += [last] * is_line
         else:
             first_ends[digest] = last
-            yield digest, int(starts[first]), int(ends[last - 1])
+            yield digest, int(starts[first]), int(ends[last - 1]), int(is_line)
     for first, last in _merged(_widened(words, repeats, units)):
-        yield None, int(starts[first]), int(ends[last - 1])
+        lines = bisect(repeated_lines, last) - bisect(repeated_lines, first)
+        yield None, int(starts[first]), int(ends[last - 1]), lines
 
 
 def digest_short_lines(text: str, units: Units) -> Iterator[tuple[bytes, int, int, int]]:
@@ -141,6 +146,18 @@ def cut_spans(text: str, spans: Iterable[Span]) -> tuple[str, list[Span]]:
     return "".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2])), removed
 
 
+def kinds_of_cuts(text: str, removed: Sequence[Span], found: Iterable[tuple[int, int]], units: Units) -> list[str]:
+    """``units.kind`` for each removed span that is nothing but repeated lines or paragraphs, and otherwise ``passage``.
+
+    ``found`` has the start of each repeat that went into the spans, and its number of such units.
+    """
+    parts = (_SEPARATORS[units.kind].split(text[start:end]) for start, end in removed)
+    unexplained, starts = [sum(bool(part.strip()) for part in span) for span in parts], [start for start, _ in removed]
+    for start, lines in found:
+        unexplained[bisect(starts, start) - 1] -= lines
+    return ["passage" if lines > 0 else units.kind for lines in unexplained]
+
+
 def _normalised(text: str) -> str:
     return unicodedata.normalize("NFC", text).casefold()
 
@@ -161,24 +178,30 @@ def _widened(words: list[str], repeats: Mapping[int, list[Span]], units: Units)
             yield first, last
 
 
-def _word_ranges(words: list[str], breaks: list[int], units: Units) -> list[Span]:
-    """The units as ranges of words, in order. Stretches also start and end with the text and its short lines."""
+def _word_ranges(words: list[str], breaks: list[int], units: Units) -> list[tuple[Span, bool]]:
+    """The units as ranges of words, in order, and whether each is a line.
+
+    Stretches also start and end with the text and its short lines.
+    """
     lines = [(first, last) for first, last in itertools.pairwise([0, *breaks, len(words)]) if first < last]
-    ranges = {(first, last) for first, last in lines if last - first >= units.min_words}
-    if units.passage_words and len(words) >= units.passage_words:
+    ranges = {(first, last): True for first, last in lines if last - first >= units.min_words}
+    if units.passage_words and len(words) >= units.stretch_words:
         length = units.stretch_words
         framed = [(0, len(words)), *(line for line in lines if line not in ranges)]
         anchors = [start for first, last in framed for start in (first, last - length)]
         anchors += _winnow(words, length, units.margin_words + 1)
-        ranges.update((first, first + length) for first in anchors if 0 <= first <= len(words) - length)
-    return sorted(ranges)
+        ranges = {(first, first + length): False for first in anchors if 0 <= first <= len(words) - length} | ranges
+    return sorted(ranges.items())
 
 
 def _winnow(words: list[str], length: int, choices: int) -> list[int]:
-    """Of every ``choices`` consecutive stretches, the start of that with the least hash (Schleimer et al., 2003)."""
+    """Of every ``choices`` consecutive stretches, the start of that with the least hash (Schleimer et al., 2003).
+
+    A text with fewer stretches than that gives the least of all.
+    """
     hashes = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, map(str.encode, words))), "<u8")
     totals = np.append(np.uint64(0), np.cumsum(hashes))
-    least = sliding_window_view(totals[length:] - totals[:-length], choices).argmin(axis=1)
+    least = sliding_window_view(totals[length:] - totals[:-length], min(choices, len(totals) - length)).argmin(axis=1)
     return np.unique(least + np.arange(len(least))).tolist()
 
 

@@ -1,3 +1,4 @@
+import itertools
 import random
 import re
 from collections import Counter
@@ -17,7 +18,7 @@ EVERY_LINE = Units(min_words=1, passage_words=None)
 
 
 def outside(text, spans):
-    for start, end in reversed(spans):
+    for start, end, *_ in reversed(spans):
         text = text[:start] + text[end:]
     return text
 
@@ -75,7 +76,7 @@ def test_units_are_normalised_and_offsets_count_code_points(spark):
 
     rows = by_id(remove_repeated_passages(numbered(spark, texts), EVERY_LINE))
 
-    assert (rows[1].text, rows[1].removed) == ("😀😀\r\n\nend", [(2, 17)])
+    assert (rows[1].text, rows[1].removed) == ("😀😀\r\n\nend", [(2, 17, "line")])
 
 
 def test_paragraphs_match_whatever_their_line_breaks(spark):
@@ -96,6 +97,44 @@ def test_every_pasted_passage_of_fifty_words_is_cut_whole_and_clean_text_left_al
     assert [text.split() for text in results[60:120]] == hosts[60:]
 
 
+def test_a_repeated_opening_is_cut_alike_in_texts_of_any_length(spark):
+    opening = prose("opening", 40).split()
+    rests = [[f"own{length}x{number}" for number in range(length - 40)] for length in (90, 40, 41, 49, 50, 51)]
+
+    results = cleaned(spark, [" ".join(opening + rest) for rest in rests], REPEATS)
+
+    assert [text.split() for text in results[1:]] == rests[1:]
+
+
+def test_passages_equal_a_scan_over_all_windows_of_fifty_words(spark, tmp_path):
+    generator, fresh = random.Random(0), (f"own{number}" for number in itertools.count())
+    passages = [[f"p{number}w{word}" for word in range(generator.randint(50, 120))] for number in range(25)]
+    documents, seen, expected = [], set(), []
+    for _ in range(80):
+        own = [list(itertools.islice(fresh, generator.randint(1, 60))) for _ in range(generator.randint(1, 4))]
+        documents.append([*own[0], *(word for part in own[1:] for word in generator.choice(passages) + part)])
+    for words in documents:
+        windows = enumerate(zip(*(words[step:] for step in range(50))))
+        repeated = {start + step for start, run in windows if run in seen or seen.add(run) for step in range(50)}
+        expected.append([word for place, word in enumerate(words) if place not in repeated])
+    numbered(spark, list(map(" ".join, documents))).write.parquet(f"{tmp_path}/documents.parquet")
+
+    rows = by_id(texts_without_repeats(spark, str(tmp_path)))
+
+    assert [rows[number].text.split() for number in range(80)] == expected != documents
+
+
+def test_each_span_says_how_it_was_found(spark):
+    line, again, passage = (prose(name, words, line_words=99) for name, words in [("a", 45), ("b", 60), ("c", 55)])
+    short = "Five words in a line"
+    texts = [f"{line}\n{short}\nfirst {passage}", f"{line}\n\n{short}\nx {passage} y\n{again}\nz\n{again}"]
+    texts.append(f"{short}\n{passage} end")
+
+    rows = by_id(remove_repeated_passages(numbered(spark, texts), REPEATS))
+
+    assert [[span.kind for span in rows[n].removed] for n in range(3)] == [[], ["line", "passage", "line"], ["passage"]]
+
+
 def test_a_hot_passage_is_cut_to_the_word_with_one_shuffle_of_the_texts(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     passage = prose("licence", 70, "east", line_words=9)
@@ -126,7 +165,7 @@ def test_a_text_that_repeats_itself_keeps_its_first_stretch(spark):
 
 @given(st.text(st.sampled_from("ab \n\u2000\u0301İ\x1c¨😀"), max_size=60))
 def test_only_whole_words_that_stood_earlier_are_cut(text):
-    repeats = [span for digest, *span in digest_units(text, Units(min_words=1, passage_words=3)) if digest is None]
+    repeats = [span for digest, *span, _ in digest_units(text, Units(min_words=1, passage_words=3)) if digest is None]
 
     remaining, removed = cut_spans(text, repeats)
 
@@ -139,7 +178,7 @@ def test_on_the_sample_corpus_nothing_new_is_cut_and_no_long_repeat_survives_who
     for document in sorted(sample_documents, key=lambda document: document["doc_id"]):
         text, row = document["text"], rows[document["doc_id"]]
         assert row.text == outside(text, row.removed) and row.removed_chars == len(text) - len(row.text)
-        bounds = [0, *(edge for span in row.removed for edge in span), len(text)]
+        bounds = [0, *(edge for span in row.removed for edge in span[:2]), len(text)]
         for start, end in zip(bounds[::2], bounds[1::2]):
             kept = text[start:end].casefold().split()
             assert not seen_runs & {hash(tuple(kept[i : i + 50])) for i in range(len(kept) - 49)}
