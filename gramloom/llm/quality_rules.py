@@ -21,18 +21,21 @@ from gramloom.llm.text_statistics import text_statistics
 from gramloom.operators.lookups import look_up
 from gramloom.sources.scratch import materialize
 
-# The part of a signal's ``min_spread`` that remains as a guard where there are enough peers to measure the spread.
+# The part of a signal's ``min_spread`` that remains as a guard however many peers there are to measure the spread.
 _GUARD_SHARE = 0.05
 
+# The part of its fences that a scope with ``min_peers`` documents still borrows.
+_BORROWED_AT_MIN_PEERS = 0.05
+
 
 @dataclass(frozen=True)
 class Signal:
     """A SQL ``formula`` over the counts of :func:`text_statistics`, of which high values are suspect.
 
     With ``two_sided``, low values are too. The spread of such a signal is the distance between its quartiles. That of
-    the others reaches down to the first percentile, as junk does not distort their low side. ``min_spread`` stands in
-    for a smaller spread only in a table with too few documents to measure one. Elsewhere a twentieth of it does, so
-    that a group whose members nearly all agree does not reject the slightest difference.
+    the others reaches down to the first percentile, as junk does not distort their low side. ``min_spread`` is the
+    least spread that is assumed without any peers. With more and more of them that floor sinks to a twentieth, which
+    keeps a group whose members nearly all agree from rejecting the slightest difference.
 
     ``items`` counts the words or lines that the signal describes. The fewer they are, the more one odd item moves it.
     """
@@ -61,9 +64,11 @@ class QualityRules:
 
     The base rules are ``min_words`` and ``max_repeat_percent``, the share of words in repeated windows. Beyond them,
     a signal may lie outside its quartiles by ``fence`` times its spread, plus the share that ``fence`` words or lines
-    have of the document. Quartiles and spread are those of the document's language and source; with fewer than
-    ``min_peers`` documents there, those of its language; and with too few there as well, those of the whole table.
-    Only documents that meet the base rules count as peers.
+    have of the document. Only documents that meet the base rules count as peers.
+
+    The fences of a language and source are a weighted mean of its own and those of its language, which in turn lean on
+    those of the whole table. With ``n`` peers the borrowed part is ``0.05 ** (n / min_peers)``. Every further document
+    shrinks it by the same factor, so there is no size at which fences jump.
     """
 
     min_words: int = 20
@@ -72,6 +77,10 @@ class QualityRules:
     min_peers: int = 100
     signals: Sequence[Signal] = SIGNALS
 
+    def __post_init__(self) -> None:
+        if self.min_peers < 1:
+            raise ValueError("min_peers must be at least 1")
+
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """One row per input row: ``doc_id``, the counts of :func:`text_statistics`, and the verdict.
@@ -125,7 +134,7 @@ def _measured(texts: DataFrame, identifier: str, rules: QualityRules) -> DataFra
 
 
 def _fences(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """For each group of ``peers`` a map of ``fences`` by signal, from the narrowest scope with enough documents."""
+    """For each group of ``peers`` a map of ``fences`` by signal, blended from those of its three scopes."""
     values = F.explode(_by_signal(rules, [F.expr(signal.formula).cast("double") for signal in rules.signals]))
     readings = measured.where("NOT base_failed").select("peers", values.alias("signal", "value"))
     sketches = materialize(build_sketches(readings, ["peers", "signal"], F.col("value")))
@@ -139,20 +148,30 @@ def _fences(measured: DataFrame, rules: QualityRules) -> DataFrame:
     groups = groups.select("peers", F.col("fences").alias("own"), language.alias("scope"))
     overall = scopes.where("size(scope) = 0").select("fences").scalar()
     with_language = look_up(groups, scopes, ["scope"], spread_by=["peers"])
-    return with_language.select("peers", F.coalesce("own", "fences", overall).alias("fences"))
+    blended = _blend(F.col("own"), _blend(F.col("fences"), F.col("overall")))
+    return with_language.withColumn("overall", overall).select("peers", blended.alias("fences"))
+
+
+def _blend(own: Column, wider: Column) -> Column:
+    """Move each fence of a scope towards that of the wider scope by the part that it has ``borrowed``."""
+
+    def mean(signal: Column, fence: Column) -> Column:
+        ends = {end: fence[end] + fence["borrowed"] * (wider[signal][end] - fence[end]) for end in ("low", "high")}
+        return F.struct(*(value.alias(end) for end, value in ends.items()))
+
+    return F.transform_values(own, mean)
 
 
 def _scope_fences(sketches: DataFrame, rules: QualityRules) -> DataFrame:
     quartiles = sketch_quantiles(sketches, ["scope", "signal"], {"p1": 0.01, "q1": 0.25, "q3": 0.75})
     min_spread = _by_signal(rules, [F.lit(float(signal.min_spread)) for signal in rules.signals])[F.col("signal")]
     two_sided = F.col("signal").isin([signal.name for signal in rules.signals if signal.two_sided])
-    has_peers = F.col("count") >= rules.min_peers
+    borrowed = F.pow(F.lit(_BORROWED_AT_MIN_PEERS), F.col("count") / rules.min_peers)
     spread = F.col("q3") - F.when(two_sided, F.col("q1")).otherwise(F.col("p1"))
-    margin = rules.fence * F.greatest(spread, min_spread * F.when(has_peers, _GUARD_SHARE).otherwise(1.0))
-    fence = F.struct(F.when(two_sided, F.col("q1") - margin).alias("low"), (F.col("q3") + margin).alias("high"))
-    large_enough = quartiles.where(has_peers | (F.size("scope") == 0))
-    fences = F.map_from_entries(F.collect_list(F.struct("signal", fence)))
-    return large_enough.groupBy("scope").agg(fences.alias("fences"))
+    margin = rules.fence * F.greatest(spread, min_spread * (_GUARD_SHARE + (1 - _GUARD_SHARE) * borrowed))
+    low, high = F.when(two_sided, F.col("q1") - margin), F.col("q3") + margin
+    fence = F.struct(low.alias("low"), high.alias("high"), borrowed.alias("borrowed"))
+    return quartiles.groupBy("scope").agg(F.map_from_entries(F.collect_list(F.struct("signal", fence))).alias("fences"))
 
 
 def _by_signal(rules: QualityRules, values: Sequence[Column]) -> Column:
