@@ -5,33 +5,43 @@ languages with +1 there from those with -1. A text gets the language whose codew
 so a few wrong classifiers are outvoted.
 
 Training uses every labelled text, in two passes: one counts the n-grams, the other measures how reliable each bit is
-for each language. Tasks sum both before the shuffle, so a language that fills the corpus makes no task larger.
+for each language. Tasks sum both before the shuffle, so a language that fills the corpus makes no task larger. The
+counts stay in Spark as rows. The model has a weight per n-gram bucket and bit, and the number of bits grows only with
+the logarithm of the number of languages.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gramloom.functions.vectors import vector_sum
 from gramloom.llm.batches import map_rows, share
 from gramloom.llm.keyed import pick
 from gramloom.llm.output_codes import codewords, weighted_losses
+from gramloom.operators.tuning import broadcast_if_small
+from gramloom.sources.scratch import materialize
+from gramloom.sources.tables import literal_table
 
 UNDETERMINED = "und"
 
-# These bound the model: a table of at most 512 languages by 2**15 n-gram buckets.
-MAX_LANGUAGES = 512
 BUCKET_BITS = 15
 LONGEST_NGRAM = 4
 
 _BUCKETS = 2**BUCKET_BITS
 _BYTES_AT_ONCE = 2**14
 
+# A task hands on its counts whenever it holds those of this many languages.
+_LANGUAGES_AT_ONCE = 128
+
+# Relative frequencies are whole multiples of one over this, so that their sums do not depend on the order of adding.
+_FREQUENCY_UNITS = 2**36
+
 # Added to every relative frequency, so that an n-gram which a language never showed does not rule it out.
 _SMOOTHING = 0.1 / _BUCKETS
 
@@ -73,12 +83,13 @@ class LanguageModel:
 def fit_language_model(docs: DataFrame) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of all rows that have a language and a letter; repeated rows count again.
 
-    More than ``MAX_LANGUAGES`` different values of ``lang`` are an error, as the model would outgrow a broadcast.
+    Every value of ``lang`` is learnt, however many there are, and takes a codeword and its accuracies in the model.
     """
     examples = pick(docs, "lang", "text").where(F.col("lang").isNotNull())
-    languages, counts = _ngram_counts(examples)
+    profiles = materialize(_profiles(examples))
+    languages = tuple(sorted(language for (language,) in profiles.select("lang").collect()))
     code = codewords(len(languages))
-    model = LanguageModel(languages, code, _bit_weights(counts, code), np.ones(code.shape))
+    model = LanguageModel(languages, code, _bit_weights(profiles, languages, code), np.ones(code.shape))
     return replace(model, accuracy=_bit_accuracy(examples, model))
 
 
@@ -123,34 +134,66 @@ def _ngram_buckets(text: str) -> Iterator[np.ndarray]:
         yield (ngrams.ravel() * np.uint32(0x9E3779B1)) >> (32 - BUCKET_BITS)
 
 
-def _ngram_counts(examples: DataFrame) -> tuple[tuple[str, ...], np.ndarray]:
-    """The languages in order, and for each how many of its n-grams fall into each bucket."""
+def _profiles(examples: DataFrame) -> DataFrame:
+    """Each ``lang`` with its ``cells``: every ``bucket`` that its n-grams fall into, with their ``frequency``."""
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
         counts = defaultdict(lambda: np.zeros(_BUCKETS, np.int64))
         for language, text in rows:
             for buckets in _ngram_buckets(text) if _has_letter(text) else ():
                 np.add.at(counts[language], buckets, 1)
-        yield from counts.items()
-
-    if examples.select("lang").distinct().count() > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    partial = map_rows(examples, count, "lang STRING, counts ARRAY<BIGINT>")
-    totals = _summed_vectors(partial)
-    return tuple(totals), np.array(list(totals.values()), float).reshape(len(totals), _BUCKETS)
-
-
-def _bit_weights(counts: np.ndarray, code: np.ndarray) -> np.ndarray:
-    """Per bucket and bit, the log ratio of its frequencies on the two sides, in which each language weighs the same.
-
-    Each bit is then shifted and scaled, so that the languages closest to its boundary lie equally far from it.
-    """
+            if len(counts) == _LANGUAGES_AT_ONCE:
+                yield from _drain(counts)
+        yield from _drain(counts)
+
+    partial = map_rows(examples, count, "lang STRING, bucket ARRAY<BIGINT>, ngrams ARRAY<BIGINT>")
+    cells = partial.select("lang", F.inline(F.arrays_zip("bucket", "ngrams")))
+    summed = cells.groupBy("lang", "bucket").agg(F.sum("ngrams").alias("ngrams"))
+    in_order = F.sort_array(F.collect_list(F.struct("bucket", "ngrams")))
+    listed = summed.groupBy("lang").agg(in_order.alias("cells"), F.sum("ngrams").alias("total"))
+    frequency = f"ceil(cell.ngrams / total * {_FREQUENCY_UNITS}) AS frequency"
+    return listed.selectExpr("lang", f"transform(cells, cell -> struct(cell.bucket AS bucket, {frequency})) AS cells")
+
+
+def _drain(counts: dict[str, np.ndarray]) -> Iterator[tuple]:
+    """Empty a task's counts into rows that list only the buckets in use."""
+    while counts:
+        language, totals = counts.popitem()
+        yield language, np.flatnonzero(totals), totals[totals > 0]
+
+
+def _log_ratios(profiles: DataFrame, languages: Sequence[str], code: np.ndarray) -> np.ndarray:
+    """Per bucket and bit, the log ratio of its frequencies on the two sides, in which each language weighs the same."""
+    is_plus, bits = code > 0, code.shape[1]
+    rows = list(zip(languages, is_plus.astype(int).tolist()))
+    sides = broadcast_if_small(literal_table(profiles.sparkSession, rows, "lang STRING, is_plus ARRAY<INT>"))
+    cells = profiles.join(sides, "lang").select("is_plus", F.inline("cells"))
+    sums = cells.groupBy("bucket").agg(vector_sum("is_plus", bits, "frequency"), F.sum("frequency")).toArrow()
+    plus, both = np.zeros((_BUCKETS, bits)), np.zeros((_BUCKETS, 1))
+    plus[sums[0].to_numpy()], both[sums[0].to_numpy(), 0] = np.stack(sums[1].to_numpy()), sums[2].to_numpy()
+    means = plus / is_plus.sum(axis=0), (both - plus) / (~is_plus).sum(axis=0)
+    return np.subtract(*(np.log(mean / _FREQUENCY_UNITS + _SMOOTHING) for mean in means))
+
+
+def _typical_ratios(profiles: DataFrame, ratios: np.ndarray) -> np.ndarray:
+    """Per language, in order, and bit: the mean log ratio of the language's n-grams."""
+    shared = share(profiles.sparkSession, ratios)
+
+    def average(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for language, buckets, frequencies in rows:
+            yield language, np.array(frequencies) / _FREQUENCY_UNITS @ shared.value[buckets]
+
+    cells = profiles.select("lang", "cells.bucket", "cells.frequency")
+    averaged = map_rows(cells, average, "lang STRING, means ARRAY<DOUBLE>")
+    return np.array([means for _, means in sorted(averaged.collect())])
+
+
+def _bit_weights(profiles: DataFrame, languages: Sequence[str], code: np.ndarray) -> np.ndarray:
+    """The log ratios, each bit so shifted and scaled that the languages closest to its boundary lie equally far."""
     if not code.size:
         return np.zeros((_BUCKETS, 0), np.float32)
-    frequencies = counts / counts.sum(axis=1, keepdims=True)
-    plus, minus = (frequencies.T @ side / side.sum(axis=0) for side in (code > 0, code < 0))
-    ratios = np.log(plus + _SMOOTHING) - np.log(minus + _SMOOTHING)
-    typical = frequencies @ ratios
+    ratios = _log_ratios(profiles, languages, code)
+    typical = _typical_ratios(profiles, ratios)
     lowest_plus = typical.min(axis=0, where=code > 0, initial=np.inf)
     highest_minus = typical.max(axis=0, where=code < 0, initial=-np.inf)
     boundary = (lowest_plus + highest_minus) / 2

@@ -8,14 +8,16 @@ import numpy as np
 
 _MOST_CLASSES_FOR_ALL_SPLITS = 5
 _BITS_PER_DOUBLING = 8
-_RANDOM_TRIES = 100
+
+# Random codes are compared until this many, or this many pairs of codewords, have been looked at.
+_RANDOM_TRIES, _PAIRS_TO_COMPARE = 100, 2**25
 
 
 def codewords(classes: int) -> np.ndarray:
     """A row of +1 and -1 for each class; every column splits the classes in two.
 
     Few classes get every possible split. More get, of some random balanced codes, the one whose two closest words
-    are farthest apart.
+    are farthest apart. Long random codes hardly differ in that, so fewer of them are tried.
     """
     if classes <= _MOST_CLASSES_FOR_ALL_SPLITS:
         splits = np.arange(1, 2 ** max(classes - 1, 0))
@@ -23,7 +25,9 @@ def codewords(classes: int) -> np.ndarray:
     bits = math.ceil(_BITS_PER_DOUBLING * math.log2(classes))
     balanced = np.tile(1 - 2 * (np.arange(classes)[:, None] % 2), bits)
     random = np.random.default_rng(classes)
-    return max((random.permuted(balanced, axis=0) for _ in range(_RANDOM_TRIES)), key=minimum_distance)
+    tries = (random.permuted(balanced, axis=0) for _ in range(min(_RANDOM_TRIES, _PAIRS_TO_COMPARE // classes**2)))
+    best = max(tries, key=minimum_distance, default=None)
+    return random.permuted(balanced, axis=0) if best is None else best
 
 
 def minimum_distance(code: np.ndarray) -> int:

@@ -1,5 +1,10 @@
+import math
 import random
+import re
 import zlib
+from collections import Counter
+from functools import cache
+from statistics import fmean
 
 import numpy as np
 import pytest
@@ -19,6 +24,30 @@ def model(spark):
     return fit_language_model(documents(spark, examples))
 
 
+def plain_buckets(text):
+    content = b" " + re.sub(rb"[^a-z\x80-\xff]", b" ", text.lower().encode()) + b"   "
+    starts = [start for start in range(len(content) - 3) if content[start : start + 2] != b"  "]
+    ngrams = (int.from_bytes(content[start : start + length], "little") for start in starts for length in (1, 2, 3, 4))
+    return [ngram * 0x9E3779B1 % 2**32 // 2**17 for ngram in ngrams]
+
+
+def plain_classifier(signs, examples):
+    """The function from a text's buckets to its margin in one bit."""
+    counts = {lang: Counter(bucket for buckets in examples[lang] for bucket in buckets) for lang in signs}
+
+    @cache
+    def ratio(bucket):
+        sides = ([counts[lang] for lang in signs if signs[lang] == sign] for sign in (1, -1))
+        plus, minus = (fmean(own[bucket] / own.total() for own in side) + 0.1 / 2**15 for side in sides)
+        return math.log(plus / minus)
+
+    typical = {lang: fmean(map(ratio, counts[lang].elements())) for lang in signs}
+    lowest_plus = min(typical[lang] for lang in signs if signs[lang] > 0)
+    boundary = (lowest_plus + max(typical[lang] for lang in signs if signs[lang] < 0)) / 2
+    half_gap = max(lowest_plus - boundary, fmean(abs(value - boundary) for value in typical.values()) / 2)
+    return lambda buckets: sum(ratio(bucket) - boundary for bucket in buckets) * 8 / half_gap / (len(buckets) + 100)
+
+
 @pytest.mark.parametrize(("classes", "distance"), [(2, 1), (3, 2), (4, 4), (5, 8), (6, 8), (40, 12)])
 def test_decoding_corrects_as_many_wrong_bits_as_the_code_promises(classes, distance):
     code, generator = codewords(classes), np.random.default_rng(0)
@@ -67,6 +96,48 @@ def test_many_languages_of_one_alphabet_are_told_apart(spark):
     assert all(row.lang_pred == f"l{row.doc_id}" for row in rows)
 
 
+def test_hundreds_of_languages_are_all_learnt(spark, tmp_path):
+    def text(language, seed):
+        letters = [chr(0x4E00 + 8 * language + offset) for offset in range(8)]
+        return " ".join("".join(random.Random(f"{seed} {word}").choices(letters, k=3)) for word in range(30))
+
+    rows = [(number, text(number % 700, number), f"l{number % 700}") for number in range(2100)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+
+    found = document_languages(spark, str(tmp_path)).collect()
+
+    learnt = {f"l{row.doc_id % 700}" for row in found if not row.held_out}
+    assert len(found) == len(rows) and len(learnt) > 600 and {row.lang_pred for row in found} <= learnt
+    assert np.mean([row.lang_pred == f"l{row.doc_id % 700}" for row in found]) > 0.9
+
+
+def test_the_report_equals_counting_and_decoding_in_plain_python(spark, tmp_path):
+    rows = [(n, prose(n, 1 + n % 7 * 5, lang) + " 12!", lang) for n, lang in enumerate(["west", "east", "north"] * 9)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    code = {"east": (-1, 1, -1), "north": (1, -1, -1), "west": (1, 1, 1)}
+    learnt = [(plain_buckets(text), lang) for number, text, lang in rows if zlib.crc32(str(number).encode()) % 4 != 2]
+    examples = {lang: [buckets for buckets, own in learnt if own == lang] for lang in code}
+    bits = [plain_classifier({lang: word[bit] for lang, word in code.items()}, examples) for bit in range(3)]
+
+    def loss(lang, buckets):
+        signed = list(zip(bits, code[lang]))
+        trust = [1 + sum(margin(example) * sign > 0 for example in examples[lang]) for margin, sign in signed]
+        return fmean([math.log1p(math.exp(-sign * margin(buckets))) for margin, sign in signed], trust)
+
+    found = by_id(document_languages(spark, str(tmp_path)))
+
+    for number, text, _ in rows:
+        beliefs = {lang: math.exp(-loss(lang, plain_buckets(text))) for lang in code}
+        assert found[number].lang_pred == max(beliefs, key=beliefs.get)
+        assert found[number].score == pytest.approx(max(beliefs.values()) / sum(beliefs.values()), rel=1e-4)
+
+
+def test_equal_losses_go_to_the_first_language(spark):
+    twins = fit_language_model(documents(spark, [(0, prose(0), lang) for lang in ("b", "B")]))
+
+    assert identify_languages(numbered(spark, [prose(1)]), twins).collect() == [(0, "B", 0.5, "b", True)]
+
+
 def test_held_out_documents_are_identified_without_their_labels(spark, medium_dir, sample_documents, tmp_path):
     docs = read_corpus_table(spark, medium_dir)
     mislabelled = docs.withColumn("lang", F.when(in_fold("doc_id", 4, 2), "xx").otherwise(docs.lang))
