@@ -6,8 +6,9 @@ the item before it. Both are linear in features. With two labels, a message is o
 
 from __future__ import annotations
 
+import math
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,17 +37,13 @@ class ChainCrf:
         """The evidence and the coupling of each item. The first item of a chain is coupled to nothing."""
         return chains.nodes @ self.node_weights, chains.edges @ self.edge_weights * (chains.positions > 0)
 
-    def marginals(self, chains: Chains) -> np.ndarray:
-        """The probability that each item has label 1, given its whole chain."""
-        return forward_backward(*self.potentials(chains), chains.positions)[0]
-
 
 def forward_backward(
     evidence: np.ndarray, coupling: np.ndarray, positions: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, float]:
     """Per item the probability of label 1 and that of agreeing with its predecessor, and the log partition function.
 
-    All chains advance together, one position per step.
+    All chains advance together, one position per step, which suits the many short chains of training.
     """
     by_position, ends = np.argsort(positions, kind="stable"), np.cumsum(np.bincount(positions))
     forward, backward = evidence.copy(), evidence.copy()
@@ -60,6 +57,13 @@ def forward_backward(
     return _sigmoid(forward + backward - evidence), agreement, float(np.logaddexp(before, coupling).sum())
 
 
+def marginals(evidence: np.ndarray, coupling: np.ndarray) -> np.ndarray:
+    """The probability of label 1 as in :func:`forward_backward`, item by item, which suits chains of any length."""
+    log_odds = evidence + np.fromiter(_incoming(evidence, coupling), float, len(evidence))
+    log_odds[::-1] += np.fromiter(_incoming(evidence[::-1], np.roll(coupling, -1)[::-1]), float, len(evidence))
+    return _sigmoid(log_odds)
+
+
 def fit_chain_crf(chains: Chains, labels: np.ndarray, penalty: float, iterations: int) -> ChainCrf:
     """The weights of highest conditional likelihood per item, less ``penalty`` times half their squared length."""
     node_count, items = chains.nodes.shape[1], max(len(labels), 1)
@@ -81,6 +85,16 @@ def _message(log_odds: np.ndarray, coupling: np.ndarray) -> np.ndarray:
     return np.logaddexp(log_odds + coupling, 0) - np.logaddexp(log_odds, coupling)
 
 
+def _incoming(evidence: np.ndarray, coupling: np.ndarray) -> Iterator[float]:
+    """The :func:`_message` that reaches each item from those before it, in plain floats."""
+    log_odds = 0.0
+    for own, edge in zip(memoryview(evidence), memoryview(coupling)):
+        together, apart = abs(log_odds + edge), abs(log_odds - edge)
+        message = (together - apart) / 2 + math.log((1 + math.exp(-together)) / (1 + math.exp(-apart)))
+        yield message
+        log_odds = own + message
+
+
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import operator
+import re
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -13,9 +14,9 @@ FEATURE_COUNT = 15
 _LETTER, _CAPITAL, _DIGIT, _SPACE, _SENTENCE_END, _PUNCTUATION, _SYMBOL = range(_CLASSES := 7)
 
 
-def lines_of(text: str | None) -> list[str]:
-    """The lines that hold more than white space, trimmed."""
-    return [line for line in map(str.strip, (text or "").split("\n")) if line]
+def lines_of(text: str | None) -> Iterator[str]:
+    """The lines that hold more than white space, trimmed, one at a time."""
+    return (match[0].rstrip() for match in re.finditer(r"\S.*", text or ""))
 
 
 def line_features(lines: Sequence[str]) -> np.ndarray:

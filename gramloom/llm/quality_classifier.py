@@ -6,7 +6,8 @@ more they resemble it. So a short heading in good prose passes, and the same wor
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import itertools
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gramloom.llm.batches import chunks, map_rows, row_bytes
-from gramloom.llm.chain_crf import ChainCrf, Chains, fit_chain_crf
+from gramloom.llm.chain_crf import ChainCrf, Chains, fit_chain_crf, marginals
 from gramloom.llm.keyed import pick
 from gramloom.llm.line_features import FEATURE_COUNT, line_features, lines_of
 from gramloom.sources.scratch import materialize
@@ -26,6 +27,7 @@ STRETCH_LINES = 6
 _STRETCHES_PER_CHAIN = 4
 
 _TEXT_BYTES_AT_ONCE = 2**19
+_LINE_BYTES_AT_ONCE = 2**21
 _MIN_DEVIATION = 0.01
 _MAX_STANDARD_SCORE = 4.0
 
@@ -50,12 +52,20 @@ class QualityModel:
     deviation: np.ndarray
     field: ChainCrf
 
-    def line_scores(self, documents: Sequence[Sequence[str]]) -> list[np.ndarray]:
-        """For the lines of each document, the probability that each is good."""
-        sizes = np.array([len(lines) for lines in documents])
-        features = line_features([line for lines in documents for line in lines])
-        marginals = self.field.marginals(_chains((features - self.mean) / self.deviation, sizes))
-        return np.split(marginals, np.cumsum(sizes)[:-1])
+    def line_scores(self, documents: Sequence[Iterable[str]]) -> list[np.ndarray]:
+        """For the lines of each document, the probability that each is good.
+
+        Features are made for a block of lines at a time. Only two numbers per line are kept for the whole chain.
+        """
+        lines = ((line, place, number) for number, own in enumerate(documents) for place, line in enumerate(own))
+        evidence, coupling, sizes = [np.zeros(0)], [np.zeros(0)], np.zeros(len(documents), int)
+        for block, inner in _with_neighbours(chunks(lines, row_bytes, _LINE_BYTES_AT_ONCE)):
+            texts, places, numbers = zip(*block)
+            chains = _chains((line_features(texts) - self.mean) / self.deviation, np.array([0, *places[1:]]))
+            for kept, potentials in zip((evidence, coupling), self.field.potentials(chains)):
+                kept.append(potentials[inner])
+            sizes += np.bincount(numbers[inner], minlength=len(sizes))
+        return np.split(marginals(np.concatenate(evidence), np.concatenate(coupling)), np.cumsum(sizes)[:-1])
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> QualityModel:
@@ -83,10 +93,9 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     def score(rows: Iterator[tuple]) -> Iterator[tuple]:
         for chunk in chunks(rows, row_bytes, _TEXT_BYTES_AT_ONCE):
-            documents = [lines_of(text) for _, text in chunk]
-            for (doc_id, _), lines, marginals in zip(chunk, documents, model.line_scores(documents)):
-                lengths = [len(line) for line in lines]
-                yield doc_id, min(float(marginals @ lengths) / max(sum(lengths), 1), 1.0), marginals
+            for (doc_id, text), good in zip(chunk, model.line_scores([lines_of(text) for _, text in chunk])):
+                lengths = np.fromiter(map(len, lines_of(text)), float, len(good))
+                yield doc_id, min(float(good @ lengths / max(lengths.sum(), 1)), 1.0), good
 
     return map_rows(pick(docs, "doc_id", "text"), score, "doc_id BIGINT, score DOUBLE, line_scores ARRAY<DOUBLE>")
 
@@ -94,9 +103,17 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 def _stretches(rows: Iterator[tuple]) -> Iterator[tuple]:
     """The features of each stretch of lines, with its document's label and a random number to sample and splice by."""
     for doc_id, text, label in rows:
-        features = line_features(lines_of(text))
-        for start in range(0, len(features), STRETCH_LINES):
-            yield xxhash.xxh64_digest(f"{doc_id} {start}".encode()), label, features[start:][:STRETCH_LINES].tobytes()
+        for number, lines in enumerate(chunks(lines_of(text), lambda _: 1, STRETCH_LINES)):
+            draw = xxhash.xxh64_digest(f"{doc_id} {number * STRETCH_LINES}".encode())
+            yield draw, label, line_features(lines).tobytes()
+
+
+def _with_neighbours(blocks: Iterable[list]) -> Iterator[tuple[list, slice]]:
+    """Each block between the item before and the item after it, and where its own items lie there."""
+    before = []
+    for block, following in itertools.pairwise(itertools.chain(blocks, [[]])):
+        yield [*before, *block, *following[:1]], slice(len(before), len(before) + len(block))
+        before = block[-1:]
 
 
 def _fit(stretches: Sequence[tuple], training: Training) -> QualityModel:
@@ -107,14 +124,14 @@ def _fit(stretches: Sequence[tuple], training: Training) -> QualityModel:
     mean = features.mean(axis=0) if blocks else np.zeros(FEATURE_COUNT)
     deviation = np.maximum(features.std(axis=0), _MIN_DEVIATION) if blocks else np.ones(FEATURE_COUNT)
     chain_sizes = np.bincount(np.arange(len(sizes)) // _STRETCHES_PER_CHAIN, sizes).astype(int)
-    chains = _chains((features - mean) / deviation, chain_sizes)
+    positions = np.arange(len(features)) - np.repeat(np.cumsum(chain_sizes) - chain_sizes, chain_sizes)
+    chains = _chains((features - mean) / deviation, positions)
     return QualityModel(mean, deviation, fit_chain_crf(chains, labels, training.penalty, training.iterations))
 
 
-def _chains(standardised: np.ndarray, sizes: np.ndarray) -> Chains:
+def _chains(standardised: np.ndarray, positions: np.ndarray) -> Chains:
     """Nodes see a line's features, their magnitudes and the neighbours' features; edges see how two lines differ."""
     own = standardised.clip(-_MAX_STANDARD_SCORE, _MAX_STANDARD_SCORE)
-    positions = np.arange(len(own)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     has_previous = (positions > 0)[:, None]
     previous = np.roll(own, 1, axis=0) * has_previous
     following = np.roll(own * has_previous, -1, axis=0)

@@ -1,11 +1,16 @@
 import itertools
+import math
+import re
+import tracemalloc
 import zlib
 
 import numpy as np
 import pytest
 
-from gramloom.llm.chain_crf import Chains, fit_chain_crf, forward_backward
+from gramloom.llm import quality_classifier
+from gramloom.llm.chain_crf import Chains, fit_chain_crf, forward_backward, marginals
 from gramloom.llm.expressions import in_fold
+from gramloom.llm.line_features import lines_of
 from gramloom.llm.quality_classifier import Training, fit_quality_model, score_quality
 from gramloom.llm.queries import quality_scores, read_corpus_table
 from gramloom.sources.tables import literal_table
@@ -24,6 +29,31 @@ def model(spark):
     return fit_quality_model(docs, literal_table(spark, [(number, int(number >= 60)) for number in range(200)], LABELS))
 
 
+def plain_features(line):
+    """For a line of ASCII letters, digits, spaces and the marks ``.!,#|``."""
+    words, kinds = line.split(), ("[a-z]", "[A-Z]", "[0-9]", " ", "[.!]", ",", "[#|]", r"(?=(.)\1)")
+    shares, distinct = [len(re.findall(kind, line)) / len(line) for kind in kinds], len(set(words))
+    ends, stutters = [line[0].isupper(), line[-1] in ".!"], sum(a == b for a, b in itertools.pairwise(words))
+    variety = [distinct / len(words), math.log(1 + distinct) / math.log(1 + len(words)), stutters / len(words)]
+    return np.array([math.log(len(line)), math.log(len(line) / len(words)), *shares, *ends, *variety])
+
+
+def plain_score(model, text):
+    """The share of the characters in good lines, averaged over every labelling by its probability."""
+    lines = [line.strip() for line in text.split("\n") if line.strip()]
+    shapes = [np.clip((plain_features(line) - model.mean) / model.deviation, -4, 4) for line in lines]
+    shapes, weights, shares = [*shapes, np.zeros(15)], [], []
+    for labels in itertools.product([0, 1], repeat=len(lines)):
+        total = 0.0
+        for at, label in enumerate(labels):
+            own, before, after = shapes[at], shapes[at - 1], shapes[at + 1]
+            total += label * model.field.node_weights @ [1, *own, *abs(own), *before, *after]
+            total += (at > 0 and label == labels[at - 1]) * model.field.edge_weights @ [1, *abs(own - before)]
+        weights.append(math.exp(total))
+        shares.append(np.average(labels, weights=list(map(len, lines))))
+    return np.average(shares, weights=weights)
+
+
 def test_forward_backward_equals_the_sum_over_all_labellings():
     random, positions = np.random.default_rng(0), np.array([0, 1, 2, 3, 4, 0, 0, 1, 2])
     evidence, coupling = random.normal(0, 2, 9), random.normal(0, 2, 9) * (positions > 0)
@@ -35,6 +65,7 @@ def test_forward_backward_equals_the_sum_over_all_labellings():
 
     assert log_partition == pytest.approx(np.log(weights.sum()))
     assert positive == pytest.approx(weights @ labellings / weights.sum())
+    assert marginals(evidence, coupling) == pytest.approx(positive)
     assert agreement[positions > 0] == pytest.approx((weights @ agreeing / weights.sum())[positions > 0])
 
 
@@ -58,6 +89,41 @@ def test_lines_are_labelled_one_by_one_and_weighed_by_length(spark, model):
     assert row.score == pytest.approx(np.average(row.line_scores, weights=[len(line) for line in good + bad]))
 
 
+def test_scores_equal_the_mean_over_all_labellings(spark, model):
+    generator = np.random.default_rng(0)
+    lines = ["", " \t", " Erly shouck\r", "12, 13"]
+    lines += [make(number).split("\n")[0] for number in range(4) for make in (prose, junk)]
+    texts = ["\n".join(["A", *generator.choice(lines, number % 7)]) for number in range(30)]
+
+    scores = sorted(score_quality(numbered(spark, texts), model).collect())
+
+    assert [row.score for row in scores] == pytest.approx([plain_score(model, text) for text in texts])
+
+
+@pytest.mark.parametrize("block_bytes", [1, 2000])
+def test_scores_do_not_depend_on_the_blocks_of_lines(model, monkeypatch, block_bytes):
+    documents = [[], *((prose(number) + "\n" + junk(number)).split("\n")[number:] for number in range(7)), ["x"]]
+    whole = model.line_scores(documents)
+    monkeypatch.setattr(quality_classifier, "_LINE_BYTES_AT_ONCE", block_bytes)
+
+    in_blocks = model.line_scores(documents)
+
+    assert list(map(len, in_blocks)) == list(map(len, documents))
+    assert np.concatenate(in_blocks) == pytest.approx(np.concatenate(whole), rel=1e-12)
+
+
+def test_a_text_of_very_many_lines_takes_few_bytes_for_each(model, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "_LINE_BYTES_AT_ONCE", 2**17)
+    text = "ab\n" * 100_000
+
+    tracemalloc.start()
+    (scores,) = model.line_scores([lines_of(text)])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    assert len(scores) == 100_000 and peak < 100 * len(scores)
+
+
 def test_the_same_line_is_judged_by_its_neighbours(model):
     good, bad, heading = prose("unseen").split("\n"), junk(1000).split("\n"), "Erly shouck"
 
