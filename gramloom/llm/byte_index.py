@@ -17,9 +17,10 @@ BYTES = 8
 
 _PAIRS_AT_ONCE = 2**19
 
-# How many of the following entries of a list each entry meets, pass by pass. Only the last pass is exhaustive and has
-# whole tallies to filter by. It skips the pairs that the earlier ones connected: in a crowd of near copies, most.
-_REACHES = (1, 16, None)
+# Lists of more entries than this come from a crowd of near copies. There each entry is first held against so many of
+# the following ones, pass by pass. That connects most of the crowd, and connected pairs need no tally.
+_CROWDED_LIST = 64
+_CROWD_REACHES = (1, 16)
 
 
 def covering_masks(shared_bytes: int, anchor_bytes: int) -> list[int]:
@@ -66,17 +67,24 @@ def _connect(
 ) -> np.ndarray:
     """For each row, the first row that it is connected with."""
     terms, rows = _postings(cells, masks, fingerprints)
-    anchor_bytes = np.bitwise_count(masks) // 8
-    for reach in _REACHES:
-        for left, right, tally in _tallies(terms, rows, labels, reach):
-            if reach is None:
-                enough = anchor_bytes[left] + tally >= BYTES - max_distance
-                left, right = left[enough], right[enough]
-            near = np.bitwise_count(fingerprints[left] ^ fingerprints[right]) <= max_distance
-            labels = _unite(labels, left[near], right[near])
+    in_crowd = np.bincount(terms)[terms] > _CROWDED_LIST
+    for reach in _CROWD_REACHES:
+        for left, right, _ in _tallies(terms[in_crowd], rows[in_crowd], labels, reach):
+            labels = _unite(labels, *_verified(fingerprints, left, right, max_distance))
+    needed = BYTES - max_distance - np.bitwise_count(masks).astype(int) // 8
+    for left, right, tally in _tallies(terms, rows, labels, None):
+        retained = tally >= needed[left]
+        labels = _unite(labels, *_verified(fingerprints, left[retained], right[retained], max_distance))
     return labels
 
 
+def _verified(
+    fingerprints: np.ndarray, left: np.ndarray, right: np.ndarray, max_distance: int
+) -> tuple[np.ndarray, np.ndarray]:
+    near = np.bitwise_count(fingerprints[left] ^ fingerprints[right]) <= max_distance
+    return left[near], right[near]
+
+
 def _postings(cells: np.ndarray, masks: np.ndarray, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The index as (term, row) pairs, where a term is a cell, a position outside its mask and a byte.
 

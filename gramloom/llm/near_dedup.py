@@ -1,9 +1,9 @@
 """Near-duplicate detection with SimHash fingerprints (Charikar, 2002) and a sharded byte-position index.
 
 One index over all fingerprints would tally a thirty-second of all pairs. So it is cut into shards by *anchors*: sets of
-three byte positions, chosen so that two fingerprints with enough shared bytes agree in some whole anchor. A shard
-holds the fingerprints with one value in one anchor, and its index tallies their other bytes. That leaves about one
-pair in forty million to tally, and loses no link.
+byte positions, chosen so that two fingerprints with enough shared bytes agree in some whole anchor. A shard holds the
+fingerprints with one value in one anchor, and its index tallies their other bytes. With anchors of two bytes, about one
+pair in 700,000 is tallied, and the count filter passes one in a hundred of those on to be verified. No link is lost.
 """
 
 from __future__ import annotations
@@ -27,22 +27,30 @@ from gramloom.sources.scratch import materialize
 
 HASH_SEED = 42
 
-_ANCHOR_BYTES = 3
-
 
 @dataclass(frozen=True)
 class SimHash:
     """Documents are linked if their fingerprints, over shingles of ``shingle_words``, differ in at most
-    ``max_distance`` bits. ``block_rows`` is the size above which a shard of the index is split; it changes no result.
+    ``max_distance`` bits.
+
+    The other settings change no result. A shard of the index is split above ``block_rows``. Each of the
+    ``anchor_bytes`` divides the pairs to tally by about a hundred and triples the entries to shuffle; a third one pays
+    from some tens of millions of documents on.
     """
 
     shingle_words: int = 4
     max_distance: int = 4
     block_rows: int = 4096
+    anchor_bytes: int = 2
 
     def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not 0 <= self.max_distance < BYTES or self.block_rows < 1:
-            raise ValueError(f"SimHash needs shingle_words >= 1, block_rows >= 1 and 0 <= max_distance < {BYTES}")
+        if min(self.shingle_words, self.block_rows, self.anchor_bytes) < 1 or not 0 <= self.max_distance < BYTES:
+            raise ValueError(f"SimHash needs 0 <= max_distance < {BYTES}, and its other settings at least 1")
+
+    def anchor_masks(self) -> list[int]:
+        """The anchors. They leave at least one of the bytes that linked fingerprints share for the index to find."""
+        shared_bytes = BYTES - self.max_distance
+        return covering_masks(shared_bytes, min(self.anchor_bytes, shared_bytes - 1))
 
 
 def find_near_copies(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
@@ -130,9 +138,7 @@ def _with_roots(distinct: DataFrame, components: DataFrame) -> DataFrame:
 
 def _shard_entries(rooted: DataFrame, settings: SimHash) -> DataFrame:
     """Each fingerprint once per anchor. Should two shards get the same number, they are merely searched together."""
-    shared_bytes = BYTES - settings.max_distance
-    masks = covering_masks(shared_bytes, min(_ANCHOR_BYTES, shared_bytes - 1))
-    anchored = rooted.withColumn("mask", F.explode(F.array(*(F.lit(mask).cast("long") for mask in masks))))
+    anchored = rooted.withColumn("mask", F.explode(F.lit(settings.anchor_masks()).cast("array<bigint>")))
     return anchored.withColumn("shard", F.expr("xxhash64(mask, fingerprint & mask)"))
 
 
