@@ -46,6 +46,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
 
     Every row is a piece of its own, also if it repeats another, and keeps its columns; earlier ones of those two names
     are replaced. ``length`` must lie between 1 and ``capacity``. Within a sequence the longest piece comes first.
+
+    Pieces of equal length are interchangeable, and take their places in the order in which the rows arrive. So the
+    same rows in the same partitions give the same sequences, and another partitioning gives others that are as good.
     """
     names = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
     wrapped = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"), F.col("length").cast("long"))
@@ -65,7 +68,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Each ``sequence_id`` of packed, tokenized pieces with its ``ids``, and their ``doc_ids`` and ``offsets``."""
+    """Each ``sequence_id`` of packed, tokenized pieces with its ``ids``, and their ``doc_ids`` and ``offsets``.
+
+    Null and repeated ids are listed as they are, and no pieces give no sequences.
+    """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda start, more: F.concat(start, more))
     return (

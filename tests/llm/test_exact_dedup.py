@@ -1,3 +1,4 @@
+import hashlib
 import random
 from collections import defaultdict
 
@@ -10,6 +11,7 @@ from gramloom.llm import queries_sql, radix_trie
 from gramloom.llm.exact_dedup import drop_exact_copies, find_exact_copies
 from gramloom.llm.queries import exact_copies
 from gramloom.llm.radix_trie import combine_all, combine_nearby
+from tests.brute_force import grouped
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.llm.samples import by_id, numbered, prose
 
@@ -74,6 +76,17 @@ def test_the_report_matches_its_sql(spark, medium_dir):
     assert_matches_sql(exact_copies(spark, medium_dir), queries_sql.EXACT_COPIES, medium_dir)
 
 
+def test_the_report_equals_grouping_in_a_dictionary(spark, medium_dir, sample_documents):
+    groups = grouped((document["text"].encode(), document["doc_id"]) for document in sample_documents)
+
+    expected = [
+        (doc_id, max(ids), len(ids), doc_id == max(ids), hashlib.sha256(content).hexdigest())
+        for content, ids in groups.items()
+        for doc_id in ids
+    ]
+    assert_same_rows(exact_copies(spark, medium_dir).collect(), expected)
+
+
 def test_nothing_is_normalised_but_null(spark):
     rows = by_id(find_exact_copies(numbered(spark, ["é", "e\u0301", "É", "é ", "é", None, ""])))
 

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrameWriter
 import corpus_pipeline
 from gramloom.llm import queries
 from gramloom.sources.scratch import materialize
+from tests.comparing import assert_same_rows
 from tests.llm.samples import documents, junk, odd_rows, prose, with_clashing_columns
 
 
-def test_every_stage_takes_effect_on_odd_rows(spark):
+@pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["broadcast", "shuffled"])
+def test_every_stage_takes_effect_on_odd_rows(spark, configure, threshold):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
     long_text = prose("long", 4000)
     planted = [(10, junk(0)), (11, long_text), (12, long_text + " More."), (13, prose("twin")), (14, prose("twin"))]
     rows = [*odd_rows(), *planted, *((number, prose(number)) for number in range(20, 40))]
@@ -30,6 +33,19 @@ def test_every_stage_takes_effect_on_odd_rows(spark):
     assert ids["best_fit_packing"] == ids["source_mixing"]
 
 
+def test_shuffled_verdicts_give_the_rows_of_broadcast_ones(spark, configure, small_dir):
+    docs = queries.read_corpus_table(spark, small_dir)
+    for _, stage in corpus_pipeline.STAGES:
+        results = []
+        for threshold, join in (("10m", "BroadcastHashJoin"), ("-1", "SortMergeJoin")):
+            configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+            rows = stage(spark, docs, small_dir)
+            assert re.findall(r"\w+Join", rows._jdf.queryExecution().executedPlan().toString()) == [join]
+            results.append(materialize(rows))
+        assert_same_rows(*(rows.drop("sequence_id", "offset").collect() for rows in results))
+        docs = results[-1]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, no_docs, tmp_path):
     no_docs.write.parquet(f"{tmp_path}/documents.parquet")
 

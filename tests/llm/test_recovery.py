@@ -10,7 +10,11 @@ from gramloom.llm.archive_writer import write_archives
 from gramloom.llm.exact_dedup import find_exact_copies
 from gramloom.llm.language_id import fit_language_model, identify_languages
 from gramloom.llm.near_dedup import find_near_copies
+from gramloom.llm.packing import pack_pieces
 from gramloom.llm.passage_dedup import remove_repeated_passages
+from gramloom.llm.quality_classifier import fit_quality_model, score_quality
+from gramloom.llm.queries import stored_token_ids, token_pieces
+from gramloom.llm.whitening import fit_whitening, whiten
 from tests.llm.samples import documents, prose
 
 
@@ -45,6 +49,11 @@ def lose_first_attempts(spark, monkeypatch, tmp_path_factory):
     return start
 
 
+def whitened_sizes(docs):
+    sizes = docs.selectExpr("doc_id AS vec_id", "array(doc_id, length(text)) AS embedding")
+    return whiten(sizes, fit_whitening(sizes)).selectExpr("vec_id", "transform(whitened, value -> round(value, 9))")
+
+
 @pytest.mark.parametrize(
     "operator",
     [
@@ -52,8 +61,11 @@ def lose_first_attempts(spark, monkeypatch, tmp_path_factory):
         find_near_copies,
         remove_repeated_passages,
         lambda docs: identify_languages(docs, fit_language_model(docs)),
+        lambda docs: score_quality(docs, fit_quality_model(docs, docs.selectExpr("doc_id", "doc_id % 2 AS quality"))),
+        lambda docs: pack_pieces(token_pieces(docs), 2048),
+        whitened_sizes,
     ],
-    ids=["exact copies with spills", "near copies", "repeated passages", "languages"],
+    ids=["trie spills", "near copies", "repeated passages", "languages", "quality", "packing", "whitening"],
 )
 def test_the_result_is_that_of_an_undisturbed_run(docs, lose_first_attempts, operator):
     expected = sorted(operator(docs).collect())
@@ -73,3 +85,12 @@ def test_the_manifest_leaves_out_the_packages_of_lost_tasks(spark, docs, lose_fi
     assert find_archives(spark, str(tmp_path)).count() > manifest.count()
     assert sorted(record.url for record in records) == sorted(page.url for page in pages.collect())
     assert Counter(record.record_type for record in records) == {"response": 24, "revisit": 12}
+
+
+def test_the_token_index_leaves_out_the_files_of_lost_tasks(spark, docs, lose_first_attempts, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    expected = sorted(stored_token_ids(spark, str(tmp_path), f"{tmp_path}/calm").collect())
+    lose_first_attempts()
+
+    assert sorted(stored_token_ids(spark, str(tmp_path), f"{tmp_path}/lossy").collect()) == expected
+    assert len(list(tmp_path.glob("lossy/*.arrow"))) > len(list(tmp_path.glob("calm/*.arrow")))
