@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Each stage is a function of (spark, docs, sf_dir). All but the last return the columns of ``docs``, whatever those are.
-Null texts count as empty, ids may be null or repeated, and an empty table stays empty.
+Null texts count as empty, ids may be null or repeated, and an empty table stays empty. Every stage reads whole texts,
+however long, and only the last one cuts any.
 """
 
 from __future__ import annotations
@@ -41,7 +42,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the token ids of each row their places in sequences; a document that the mix repeats is placed as often."""
+    """Give the token ids of each row their places in sequences; a document that the mix repeats is placed as often.
+
+    A very long text fills whole sequences, and its rest is packed. Pieces of equal length go in the order of the rows.
+    """
     return pack_pieces(token_pieces(docs), SEQUENCE_TOKENS)
 
 
