@@ -1,7 +1,7 @@
-"""Preparing text corpora for the training of language models: screen, deduplicate, mix and pack them.
+"""Preparing text corpora for the training of language models: screen, deduplicate, mix, pack and publish them.
 
-The operators take DataFrames with an integer ``doc_id`` and a ``text``, some also ``lang`` and ``source``. They share
-these rules, and each states its own in addition:
+The text operators take DataFrames with an integer ``doc_id`` and a ``text``, some also ``lang`` and ``source``. They
+share these rules, and each states its own in addition:
 
 - A null text counts as empty. Texts are read whole, whatever their length.
 - Ids may be null or repeated, and so may whole rows. Every input row is a document of its own.
