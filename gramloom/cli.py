@@ -13,20 +13,21 @@ from pyspark.sql import functions as F
 
 from gramloom.functions.hebrew import HEBREW_WORD
 from gramloom.functions.text import tokens
-from gramloom.jobs import importing, publishing, stages
+from gramloom.jobs import importing, publishing, repacking, reporting, stages
 from gramloom.jobs.counting import RawCorpus
 from gramloom.operators.model import known_contexts, probabilities
 from gramloom.operators.records import LineFormat
 from gramloom.operators.words import WORDS, WordFilter
 from gramloom.plans.catalog import QUERIES
 from gramloom.session import build_session
-from gramloom.sources.raw_files import RAW_FORMATS
+from gramloom.sources.raw_files import RAW_FORMATS, read_raw_lines
 from gramloom.sources.scratch import materialize
+from gramloom.sources.sequence_files import CODECS
 from gramloom.sources.tables import write_table
 from gramloom.sources.text_files import read_lines
 from gramloom.streaming.base import StreamingJob
 from gramloom.streaming.counts import FileLoader, ModelRefresh, RunningCounts
-from gramloom.streaming.requests import HourlyCoverage, NewTrigrams, Suggester
+from gramloom.streaming.requests import HourlyCoverage, NewTrigrams, PersonalSuggester, Suggester
 from gramloom.streaming.revisions import CurrentRevisions
 
 Handler = Callable[[SparkSession, argparse.Namespace], int | None]
@@ -37,7 +38,7 @@ _CORPUS_FOLLOWERS = {
     "best-words": ModelRefresh,
     "revisions": CurrentRevisions,
 }
-_REQUEST_FOLLOWERS = ("suggestions", "coverage", "new-trigrams")
+_REQUEST_FOLLOWERS = ("suggestions", "personal-suggestions", "coverage", "new-trigrams")
 
 _FLAGS = {
     "--strict": "fail if any line is set aside for a bad count",
@@ -100,6 +101,18 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     importing.import_lines(corpus.lines(spark), corpus.words, options.output, corpus.line_format)
 
 
+def _repack(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite raw files as sorted, compressed SequenceFiles by order, and check them against the input."""
+    repacking.repack_corpus(read_raw_lines(spark, options.inputs, options.format), options.output, options.codec)
+
+
+def _pairs(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Report the likeliest next words of listed word pairs from a published model."""
+    counts = publishing.read_counts(spark, publishing.ModelFolders.below(options.model))
+    pairs = reporting.read_word_pairs(spark, options.pairs)
+    reporting.write_pair_report(counts, pairs, options.top, f"{options.output}/word_pairs")
+
+
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a table current from the Parquet files that arrive in a landing folder."""
     job = _streaming_job(spark, options)
@@ -119,6 +132,8 @@ def _streaming_job(spark: SparkSession, options: argparse.Namespace) -> Streamin
     counts = publishing.read_counts(spark, publishing.ModelFolders.below(options.model))
     if options.job == "suggestions":
         return Suggester(spark, options.output, probabilities(counts))
+    if options.job == "personal-suggestions":
+        return PersonalSuggester(spark, options.output, probabilities(counts), words)
     if options.job == "coverage":
         return HourlyCoverage(spark, options.output, materialize(known_contexts(counts)))
     return NewTrigrams(spark, options.output, counts.of(*WORDS), words)
@@ -145,9 +160,13 @@ def _add_word_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--pattern", default=HEBREW_WORD, help="what a word must match in full (default: %(default)s)")
 
 
-def _add_corpus_options(parser: argparse.ArgumentParser) -> None:
+def _add_input_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("inputs", nargs="+", help="raw n-gram files or folders")
     parser.add_argument("--format", choices=RAW_FORMATS, default="sequence", help="(default: %(default)s)")
+
+
+def _add_corpus_options(parser: argparse.ArgumentParser) -> None:
+    _add_input_options(parser)
     parser.add_argument("--count-field", type=int, default=-1, help="the count's tab field from 1 (default: the last)")
     parser.add_argument("--field-count", type=int, help="accept only lines with this many fields")
     _add_word_options(parser)
@@ -175,6 +194,13 @@ def build_parser() -> argparse.ArgumentParser:
     command("order", _order, "--complete").add_argument("lines", help="the probability lines")
     _add_corpus_options(command("check", _check))
     _add_corpus_options(command("import", _import))
+    repack = command("repack", _repack)
+    _add_input_options(repack)
+    repack.add_argument("--codec", choices=CODECS, default="deflate", help="(default: %(default)s)")
+    pairs = command("pairs", _pairs)
+    pairs.add_argument("model", help="the output of the model command")
+    pairs.add_argument("pairs", help="a text file with two words on each line")
+    pairs.add_argument("--top", type=int, default=5, help="how many words to list for a pair (default: %(default)s)")
     follow = command("follow", _follow)
     follow.add_argument("job", choices=[*_CORPUS_FOLLOWERS, *_REQUEST_FOLLOWERS])
     follow.add_argument("landing", help="the folder in which raw lines, revisions or requests arrive")

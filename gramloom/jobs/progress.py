@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
+import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, fields
 from typing import Self
@@ -43,22 +44,27 @@ def run_stages_in_turn(
     A stage that does not say how many records it took in is given those that the stage before put out. Record and
     report are reset before anything else is written, so they never vouch for an earlier run's output. With ``resume``,
     stages are skipped that a run with equal ``inputs`` finished, so those must cover all that the output depends on.
+    ``timings.json`` has the seconds of each stage that this run did itself, for sizing the next cluster by.
     """
     fingerprint = hashlib.sha256(repr(inputs).encode()).hexdigest()
     recorded = read_progress(spark, output) if resume else {}
     finished = recorded["finished"] if recorded.get("inputs") == fingerprint else {}
+    seconds = {}
 
     def record() -> None:
         progress = json.dumps({"inputs": fingerprint, "finished": finished})
         files.write_side_file(spark, f"{output}/{PROGRESS_FILE}", progress)
         files.write_report(spark, output, finished)
+        files.write_side_file(spark, f"{output}/timings.json", json.dumps(seconds))
 
     record()
     handed_on = None
     for name, stage in stages.items():
         if name not in finished:
             logger.info("running stage %s", name)
+            start = time.monotonic()
             finished[name] = {"records_in": handed_on} | stage()
+            seconds[name] = round(time.monotonic() - start, 1)
             record()
         handed_on = finished[name]["records_out"]
 

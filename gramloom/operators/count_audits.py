@@ -9,6 +9,7 @@ from gramloom.functions.text import joined
 from gramloom.operators.counts import NgramCounts
 from gramloom.operators.lookups import look_up
 from gramloom.operators.words import MAX_ORDER, WORDS
+from gramloom.sources.scratch import materialize
 
 
 def order_profile(counts: DataFrame) -> DataFrame:
@@ -24,6 +25,21 @@ def order_profile(counts: DataFrame) -> DataFrame:
     return orders.join(profile, "n", "left").fillna(0)
 
 
+def hot_keys(counts: DataFrame, min_share: float) -> DataFrame:
+    """The words and pairs under which a model's joins gather at least ``min_share`` of the bigrams or trigrams.
+
+    The ``role`` of a word is to be the ``first`` or ``second`` of its bigrams, and that of a pair to be the ``context``
+    or the ``suffix`` of its trigrams. Unsplit, such a key would keep all but ``1 / share`` of the tasks waiting.
+    """
+    of_bigram = F.create_map(F.lit("first"), "w1", F.lit("second"), "w2")
+    of_trigram = F.create_map(F.lit("context"), joined("w1", "w2"), F.lit("suffix"), joined("w2", "w3"))
+    keys = F.explode(F.when(F.col("n") == 2, of_bigram).otherwise(of_trigram)).alias("role", "ngram")
+    sizes = materialize(counts.where("n > 1").select(keys).groupBy("role", "ngram").agg(F.count("*").alias("ngrams")))
+    per_role = sizes.groupBy("role").agg(F.sum("ngrams").alias("total"))
+    totals = per_role.agg(F.map_from_entries(F.collect_list(F.struct("role", "total")))).scalar()
+    return sizes.withColumn("share", F.col("ngrams") / totals[F.col("role")]).where(F.col("share") >= min_share)
+
+
 def absent_parts(counts: NgramCounts) -> DataFrame:
     """Each uncounted ``ngram`` that trigrams need in some ``role``, with their number and summed count."""
     parts = counts.of(*WORDS).select(

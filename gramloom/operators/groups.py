@@ -22,7 +22,7 @@ HOT_GROUP_SETTING = "spark.gramloom.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 100_000
 
 # A table with no more than this many bytes per row of that limit fits one task whole, and is not searched.
-_BYTES_PER_ROW = 32
+_BYTES_PER_ROW = 80
 
 # A group is cut into this many slices per task, but never into so many that their survivors would crowd one.
 _SALTS_PER_TASK, _MOST_SALTS = 8, 1024

@@ -98,11 +98,13 @@ def probabilities_of(counts: NgramCounts, trigrams: DataFrame) -> DataFrame:
 
     If they are few, the other counts are filtered by them as they are scanned, and no whole order is shuffled.
     """
-    rows = chosen = materialize(trigrams)
+    parts = {name: counts.of(*words, total=name) for name, words in PARTS_OF_TRIGRAM.items()}
+    large = {name for name, part in parts.items() if not may_broadcast(part)}
+    rows = chosen = materialize(trigrams) if large else trigrams
     lookups = Lookups(chosen, *([*counts.by, *words] for words in PARTS_OF_TRIGRAM.values()))
     for name, words in PARTS_OF_TRIGRAM.items():
-        keys, part, how = [*counts.by, *words], counts.of(*words, total=name), "inner" if words == SUFFIX else "left"
-        if may_broadcast(chosen) and not may_broadcast(part):
+        keys, part, how = [*counts.by, *words], parts[name], "inner" if words == SUFFIX else "left"
+        if name in large and may_broadcast(chosen):
             part = materialize(part.join(F.broadcast(chosen), keys, "left_semi"))
         rows = lookups.look_up(rows, part, keys, how)
     complete = counts.attach_corpus_total(rows.fillna(0, list(PARTS_OF_TRIGRAM)))

@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gramloom.operators.groups import Running, rank_within, running_aggregates
-from gramloom.operators.lookups import Lookups
+from gramloom.operators.groups import Running, running_aggregates, running_totals
+from gramloom.operators.lookups import Lookups, look_up
 from gramloom.operators.model import CONTEXT
 from gramloom.operators.suggestions import best_suggestions, under_asked_prefixes
 from gramloom.operators.words import WORDS, WordFilter
@@ -23,46 +23,77 @@ from gramloom.sources.scratch import materialize
 # The requests that agree in these columns share a history.
 HABIT = ["device_id", *CONTEXT]
 
+CORPUS_WEIGHT = 10.0
 
-def personal_suggestions(model: DataFrame, requests: DataFrame, words: WordFilter, corpus_weight: float) -> DataFrame:
+
+def personal_suggestions(
+    model: DataFrame,
+    requests: DataFrame,
+    words: WordFilter,
+    corpus_weight: float = CORPUS_WEIGHT,
+    earlier: DataFrame | None = None,
+) -> DataFrame:
     """For each distinct request, the ``suggestion`` of highest ``score`` that starts with the typed letters, or nulls.
 
     Candidates are the continuations in the stored ``model`` and the good words of the request's history; the bytewise
     smallest wins ties. ``corpus_weight`` is ``m``. A request without a device or a whole context has no history, and
-    requests that arrive together do not see one another.
+    requests that arrive together do not see one another. ``earlier`` is :func:`count_choices` of all that came before
+    these requests.
     """
     if corpus_weight <= 0:
         raise ValueError("corpus_weight must be positive")
-    typed, written = F.expr("coalesce(typed, '') AS typed"), F.when(words.is_good("chosen"), F.col("chosen"))
-    log = materialize(requests.select("request_id", *HABIT, "arrived_at", typed, written.alias("w3")).distinct())
+    log = materialize(_log(requests, words))
     corpus_offer = _offer(corpus_weight * F.col("p"), "suggestion")
     from_corpus = best_suggestions(model, log).select("request_id", F.lit(0).alias("choices"), corpus_offer)
-    offers = from_corpus.union(_offers_from_history(model, log.dropna(subset=[*HABIT, "arrived_at"]), corpus_weight))
-    best = offers.groupBy("request_id").agg(F.min("offer").alias("offer"), F.max("choices").alias("choices"))
+
+    habitual = log.dropna(subset=[*HABIT, "arrived_at"])
+    choices = habitual.where("w3 IS NOT NULL").drop("typed").withColumn("times", F.lit(1))
+    if earlier is not None:
+        recalled = look_up(earlier, habitual.select(*HABIT).distinct(), HABIT, "left_semi", spread_by=["w3"])
+        choices = choices.unionByName(materialize(recalled), allowMissingColumns=True)
+    from_history = _best_so_far(_as_offers(model, choices, corpus_weight), habitual)
+
+    offers = from_corpus.union(from_history).groupBy("request_id")
+    best = offers.agg(F.min("offer").alias("offer"), F.max("choices").alias("choices"))
     score = (0 - F.col("offer.demerit")) / (F.col("choices") + corpus_weight)
     return best.select("request_id", F.col("offer.word").alias("suggestion"), score.alias("score"))
 
 
+def count_choices(requests: DataFrame, words: WordFilter) -> DataFrame:
+    """How many ``times`` each device chose each good word ``w3`` after each context."""
+    choices = _log(requests, words).dropna(subset=[*HABIT, "arrived_at", "w3"])
+    return choices.groupBy(*HABIT, "w3").agg(F.count("*").alias("times"))
+
+
+def _log(requests: DataFrame, words: WordFilter) -> DataFrame:
+    typed, written = F.expr("coalesce(typed, '') AS typed"), F.when(words.is_good("chosen"), F.col("chosen"))
+    return requests.select("request_id", *HABIT, "arrived_at", typed, written.alias("w3")).distinct()
+
+
 def _offer(merit: Column, word: str) -> Column:
     """A word with its merit, in a form of which the least is the best."""
     return F.when(F.isnotnull(word), F.struct((0 - merit).alias("demerit"), F.col(word).alias("word"))).alias("offer")
 
 
-def _offers_from_history(model: DataFrame, log: DataFrame, corpus_weight: float) -> DataFrame:
+def _as_offers(model: DataFrame, choices: DataFrame, corpus_weight: float) -> DataFrame:
+    """Give each choice the ``offer`` that its word makes from then on."""
+    with_p = Lookups(choices, WORDS).look_up(choices, model, WORDS, "left").fillna(0, ["p"])
+    counted = running_totals(with_p, [*HABIT, "w3"], ["arrived_at", "request_id"], {"h": F.col("times")}, choices)
+    return materialize(counted.select(*choices.columns, _offer(F.col("h") + corpus_weight * F.col("p"), "w3")))
+
+
+def _best_so_far(choices: DataFrame, log: DataFrame) -> DataFrame:
     """The ``request_id``, the number of earlier ``choices`` and the best ``offer`` among them, up to twice a request.
 
     Choices and questions form one timeline per habit and prefix. A request asks that of its typed letters for an offer,
-    and that of the empty prefix, which has every choice, for their number.
+    and that of the empty prefix, which has every choice, for their number. Choices without a time come first.
     """
-    choices = log.where("w3 IS NOT NULL").drop("typed")
-    with_p = Lookups(choices, WORDS).look_up(choices, model, WORDS, "left").fillna(0, ["p"])
-    counted = materialize(rank_within(with_p, [*HABIT, "w3"], ["arrived_at", "request_id"], census=choices))
-    offer = _offer(F.col("rank") + corpus_weight * F.col("p"), "w3")
     place = [*HABIT, "arrived_at", "request_id"]
-    made = under_asked_prefixes(counted, log, HABIT).select(*place, F.expr("typed AS prefix"), offer)
     asked = log.selectExpr(*place, "explode(array_distinct(array('', typed))) AS prefix", "typed")
-    events = made.unionByName(asked, allowMissingColumns=True).withColumn("is_choice", F.expr("int(typed IS NULL)"))
-    so_far = {"choices": Running.sum(F.col("is_choice")), "best": Running.min(F.col("offer"))}
+    listed = under_asked_prefixes(choices, asked.selectExpr(*HABIT, "prefix AS typed"), HABIT)
+    made = listed.selectExpr(*place, "typed AS prefix", "times", "offer")
+    events = made.unionByName(asked, allowMissingColumns=True).withColumn("is_choice", F.isnull("typed"))
+    so_far = {"choices": Running.sum(F.col("times")), "best": Running.min(F.col("offer"))}
     order = ["arrived_at", "is_choice", "request_id"]
-    answered = running_aggregates(materialize(events), [*HABIT, "prefix"], order, so_far).where("is_choice = 0")
+    answered = running_aggregates(materialize(events), [*HABIT, "prefix"], order, so_far).where("NOT is_choice")
     return answered.selectExpr("request_id", "choices", "IF(prefix = typed, best, NULL) AS offer")

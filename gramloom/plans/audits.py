@@ -84,3 +84,8 @@ def context_probability_mass(spark: SparkSession, data_dir: str) -> DataFrame:
 def sparse_model_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per context what the sparse model loses against the complete one."""
     return model_audits.one_per_suffix_loss(Dataset(spark, data_dir).counts())
+
+
+def hot_key_report(spark: SparkSession, data_dir: str, min_share: float = 0.001) -> DataFrame:
+    """List the words, contexts and suffixes that hold most bigrams or trigrams, before sharding a model by them."""
+    return count_audits.hot_keys(Dataset(spark, data_dir).summed(2, 3), min_share)

@@ -102,3 +102,12 @@ SPARSE_MODEL_LOSS = f"""
     SELECT w1, w2, count(*) AS continuations, count(*) FILTER (is_lost) AS lost, sum(p) FILTER (is_lost) AS lost_mass,
            arg_min(w3, rank) AS best_w3, arg_min(w3, rank) FILTER (NOT is_lost) AS kept_best_w3
     FROM (SELECT *, w1 > min(w1) OVER (PARTITION BY w2, w3) AS is_lost FROM model) GROUP BY w1, w2 HAVING lost > 0"""
+
+HOT_KEY_REPORT = f"""
+    WITH {COUNTS},
+    keyed AS (
+        SELECT IF(n = 2, 'first', 'context') AS role, array_to_string(words[:-2], ' ') AS ngram FROM counts WHERE n > 1
+        UNION ALL
+        SELECT IF(n = 2, 'second', 'suffix'), array_to_string(words[2:], ' ') FROM counts WHERE n > 1)
+    SELECT role, ngram, count(*) AS ngrams, count(*) / sum(count(*)) OVER (PARTITION BY role) AS share
+    FROM keyed GROUP BY role, ngram QUALIFY share >= 0.001::DOUBLE"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gramloom.functions.text import joined
 from gramloom.jobs.exporting import export_by_source, export_yearly_records, read_by_source
 from gramloom.jobs.importing import import_lines
+from gramloom.jobs.repacking import repack_corpus
 from gramloom.jobs.repairing import publish_repaired_counts
 from gramloom.operators import running_text, vocabulary
 from gramloom.operators.count_audits import order_profile
@@ -23,6 +24,13 @@ def ngram_file_import(spark: SparkSession, data_dir: str, output: str | None = N
     return import_lines(read_by_source(spark, raw_files), data.words, output_folder(spark, output)).accepted
 
 
+def repacked_corpus(
+    spark: SparkSession, data_dir: str, output: str | None = None, codec: str | None = "deflate"
+) -> DataFrame:
+    """Rewrite the raw lines as sorted, compressed SequenceFiles by order, and account for them as read back."""
+    return repack_corpus(Dataset(spark, data_dir).table("ngram_lines"), output_folder(spark, output), codec)
+
+
 def ngram_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every accepted n-gram with its count over all years and files."""
     counts = Dataset(spark, data_dir).summed().select("ngram", "n", "total", "line_count")

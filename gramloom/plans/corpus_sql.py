@@ -4,6 +4,12 @@ from gramloom.plans.dataset_sql import COUNTS, RECORDS, grams, prose_ngrams, tok
 
 NGRAM_FILE_IMPORT = f"WITH {RECORDS} SELECT source_file, record_no, n, w1, w2, w3, pub_year, ngram_count FROM accepted"
 
+REPACKED_CORPUS = f"""
+    WITH {RECORDS}
+    SELECT least(n, 3) AS n, count(*) AS records, sum(strlen(line))::BIGINT AS line_bytes,
+           sum(('0x' || left(md5(record_no || chr(9) || line), 6))::BIGINT)::BIGINT AS checksum
+    FROM records WHERE line IS NOT NULL GROUP BY 1"""
+
 NGRAM_COUNTS = f"WITH {COUNTS} SELECT ngram, n, total, line_count FROM counts"
 
 NGRAM_ORDER_PROFILE = f"""

@@ -38,7 +38,9 @@ def backoff_suggestions(spark: SparkSession, data_dir: str, k: int = 3) -> DataF
     return suggestions.suggestions_with_fallback(data.counts(), data.table("suggest_requests"), k)
 
 
-def personalised_suggestions(spark: SparkSession, data_dir: str, corpus_weight: float = 10.0) -> DataFrame:
+def personalised_suggestions(
+    spark: SparkSession, data_dir: str, corpus_weight: float = personal.CORPUS_WEIGHT
+) -> DataFrame:
     """Answer every request from the model and from what its device wrote before, never looking ahead."""
     data = Dataset(spark, data_dir)
     requests = data.table("suggest_requests")

@@ -15,7 +15,7 @@ from gramloom.sources.scratch import output_folder
 from gramloom.sources.tables import write_table
 from gramloom.streaming.counts import ModelRefresh, RunningCounts
 from gramloom.streaming.replay import replay
-from gramloom.streaming.requests import HourlyCoverage, NewTrigrams, Suggester
+from gramloom.streaming.requests import HourlyCoverage, NewTrigrams, PersonalSuggester, Suggester
 from gramloom.streaming.revisions import CurrentRevisions
 
 
@@ -55,6 +55,13 @@ def stream_suggestions(spark: SparkSession, data_dir: str, output: str | None =
     return replay(data.table("suggest_requests"), job, "arrived_at")
 
 
+def stream_personalised_suggestions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Answer a stream of requests from the stored model and from each device's history, which grows with it."""
+    data = Dataset(spark, data_dir)
+    job = PersonalSuggester(spark, _unused_folder(spark, output), data.model(), data.words)
+    return replay(data.table("suggest_requests"), job, "arrived_at")
+
+
 def stream_hourly_coverage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Monitor per hour how many requests have a context that the model knows."""
     data, folder = Dataset(spark, data_dir), _unused_folder(spark, output)

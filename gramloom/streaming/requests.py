@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gramloom.functions.periods import MICROS_PER_MINUTE, utc_hour
 from gramloom.operators.model import CONTEXT
+from gramloom.operators.personal import CORPUS_WEIGHT, HABIT, count_choices, personal_suggestions
 from gramloom.operators.suggestions import best_suggestions
 from gramloom.operators.words import WORDS, WordFilter
 from gramloom.sources.served_model import ServedModel
@@ -32,6 +33,45 @@ class Suggester(DeduplicatingJob):
         return self.answers.read()
 
 
+class PersonalSuggester(DeduplicatingJob):
+    """Answers every request once from ``model`` and from its device's history, and adds its choice to that history.
+
+    The history is a table of counts per device, context and word, so no device has to fit a state store's row. It holds
+    all earlier batches, and of the same batch what arrived earlier.
+    """
+
+    input_table = "suggest_requests"
+    id_column = "request_id"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        model: DataFrame,
+        words: WordFilter,
+        corpus_weight: float = CORPUS_WEIGHT,
+    ) -> None:
+        super().__init__(spark, folder)
+        self.model = ServedModel(model, f"{folder}/served_model")
+        self.words = words
+        self.corpus_weight = corpus_weight
+        schema = "device_id BIGINT, w1 STRING, w2 STRING, w3 STRING, times BIGINT"
+        self.history = self._table("history", schema, self._add)
+        self.answers = self._table("answers", "request_id BIGINT, suggestion STRING, score DOUBLE")
+
+    @staticmethod
+    def _add(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*HABIT, "w3").agg(F.sum("times").alias("times"))
+
+    def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
+        self.history.apply(batch_id, count_choices(rows, self.words))
+        model, earlier = self.model.for_contexts(rows), self.history.read(before=batch_id)
+        self.answers.apply(batch_id, personal_suggestions(model, rows, self.words, self.corpus_weight, earlier))
+
+    def result(self) -> DataFrame:
+        return self.answers.read()
+
+
 class HourlyCoverage(DeduplicatingJob):
     """Counts per hour the requests, those with one of the distinct ``contexts``, and those that came late.
 

@@ -158,3 +158,10 @@ def stream_revision_upsert(corpus):
     for won, versions in latest_revisions(corpus).values():
         columns = (won[name] for name in ("ngram", "pub_year", "revision_id", "issued_at", "new_count"))
         yield *columns, won["new_count"] is None, versions
+
+
+def hot_key_report(corpus):
+    for role, n, skip in (("first", 2, 0), ("second", 2, 1), ("context", 3, 0), ("suffix", 3, 1)):
+        sizes = Counter(" ".join(words[skip : skip + n - 1]) for words in corpus.of_order(n))
+        shares = ((role, key, size, size / sizes.total()) for key, size in sizes.items())
+        yield from (row for row in shares if row[-1] >= 0.001)

@@ -1,5 +1,6 @@
 """Queries over raw lines and over the text inputs of the later stages."""
 
+import hashlib
 import math
 import re
 import unicodedata
@@ -138,3 +139,10 @@ def order_stage(corpus):
             entries.append(((" ".join(parts[:2]), -float(parts[3])), parts[2]))
     for position, ((context, negated), tied) in enumerate(sorted(grouped(entries).items()), start=1):
         yield position, *context.split(" "), min(tied), -negated
+
+
+def repacked_corpus(corpus):
+    present = ((number, line) for number, _, line in corpus.rows("ngram_lines") if line is not None)
+    for n, records in grouped((min(len(parse_line(line)[0]), 3), (number, line)) for number, line in present).items():
+        digests = (hashlib.md5(f"{number}\t{line}".encode()).digest()[:3] for number, line in records)
+        yield n, len(records), sum(len(line.encode()) for _, line in records), sum(map(int.from_bytes, digests))

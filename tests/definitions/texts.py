@@ -150,3 +150,7 @@ def personalised_suggestions(corpus):
             fitting = (word for word in {*p, *history} if word.startswith(request["typed"] or ""))
             scores = {word: (history[word] + 10.0 * p.get(word, 0)) / (history.total() + 10) for word in fitting}
             yield request["request_id"], *(best_first(scores)[0][1:] if scores else (None, None))
+
+
+def stream_personalised_suggestions(corpus):
+    return personalised_suggestions(corpus)

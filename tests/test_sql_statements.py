@@ -29,6 +29,7 @@ STATEMENTS = {
     audits.context_probability_mass: audits_sql.CONTEXT_PROBABILITY_MASS,
     audits.count_line_conflicts: audits_sql.COUNT_LINE_CONFLICTS,
     audits.count_order_violations: audits_sql.COUNT_ORDER_VIOLATIONS,
+    audits.hot_key_report: audits_sql.HOT_KEY_REPORT,
     audits.line_rejection_report: audits_sql.LINE_REJECTION_REPORT,
     audits.line_verdicts: audits_sql.LINE_VERDICTS,
     audits.local_aggregation_report: audits_sql.LOCAL_AGGREGATION_REPORT,
@@ -45,6 +46,7 @@ STATEMENTS = {
     corpus.ngram_file_import: corpus_sql.NGRAM_FILE_IMPORT,
     corpus.ngram_order_profile: corpus_sql.NGRAM_ORDER_PROFILE,
     corpus.passage_ngram_records: corpus_sql.PASSAGE_NGRAM_RECORDS,
+    corpus.repacked_corpus: corpus_sql.REPACKED_CORPUS,
     corpus.text_ngram_counts: corpus_sql.TEXT_NGRAM_COUNTS,
     corpus.vocabulary_table: corpus_sql.VOCABULARY_TABLE,
     evaluation.decade_cross_validation: evaluation_sql.DECADE_CROSS_VALIDATION,
@@ -94,6 +96,7 @@ STATEMENTS = {
     streams.stream_model_refresh: streams_sql.BEST_NEXT_WORDS,
     streams.stream_new_trigrams: streams_sql.NEW_TRIGRAMS,
     streams.stream_ngram_counts: streams_sql.FINAL_NGRAM_COUNTS,
+    streams.stream_personalised_suggestions: serving_sql.PERSONALISED_SUGGESTIONS,
     streams.stream_revision_upsert: streams_sql.CURRENT_REVISIONS,
     streams.stream_suggestions: streams_sql.ANSWERED_REQUESTS,
 }

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gramloom.operators.model import known_contexts
 from gramloom.operators.words import WORDS
-from gramloom.plans import streams, streams_sql
+from gramloom.plans import serving_sql, streams, streams_sql
 from gramloom.plans.catalog import QUERIES
 from gramloom.plans.dataset import Dataset
 from gramloom.plans.dataset_sql import RECORDS
@@ -21,7 +21,7 @@ from gramloom.sources.scratch import materialize
 from gramloom.sources.tables import SCHEMAS, literal_table
 from gramloom.sources.versioned import RETENTION_SETTING
 from gramloom.streaming.counts import FileLoader, ModelRefresh, RunningCounts
-from gramloom.streaming.requests import HourlyCoverage, NewTrigrams, Suggester
+from gramloom.streaming.requests import HourlyCoverage, NewTrigrams, PersonalSuggester, Suggester
 from gramloom.streaming.revisions import CurrentRevisions
 from tests.brute_force import Corpus
 from tests.comparing import assert_matches_sql, run_sql
@@ -86,6 +86,19 @@ def test_running_counts_and_total_survive_a_stop_between_them(spark, data, tmp_p
     assert sum(row.copies for row in job.quarantine.read().collect()) == len(bad_lines)
 
 
+def test_a_repeated_batch_does_not_find_its_own_choices_in_the_history(spark, data, tmp_path, crash):
+    requests, inbox = data.table("suggest_requests"), Inbox(spark, tmp_path, "suggest_requests")
+    job = PersonalSuggester(spark, f"{tmp_path}/job", data.model(), data.words)
+
+    inbox.deliver(requests.where(F.col("arrived_at") < START + timedelta(hours=2)))
+    job.catch_up(inbox.stream)
+    inbox.deliver(requests)
+    crash(job, inbox.stream, marked=True)
+    job.catch_up(inbox.stream)
+
+    assert_matches_sql(job.result(), serving_sql.PERSONALISED_SUGGESTIONS, data.folder)
+
+
 def test_readers_keep_the_old_model_until_the_new_one_is_complete(spark, data, tmp_path, crash):
     lines, inbox = data.table("ngram_lines"), Inbox(spark, tmp_path, "ngram_lines")
     job = ModelRefresh(spark, f"{tmp_path}/job", data.words)
