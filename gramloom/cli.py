@@ -20,9 +20,9 @@ from gramloom.operators.records import LineFormat
 from gramloom.operators.words import WORDS, WordFilter
 from gramloom.plans.catalog import QUERIES
 from gramloom.session import build_session
+from gramloom.sources.codecs import CODECS
 from gramloom.sources.raw_files import RAW_FORMATS, read_raw_lines
 from gramloom.sources.scratch import materialize
-from gramloom.sources.sequence_files import CODECS
 from gramloom.sources.tables import write_table
 from gramloom.sources.text_files import read_lines
 from gramloom.streaming.base import StreamingJob

@@ -9,6 +9,9 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+# Spark and Hadoop skip the files whose names begin so.
+_HIDDEN = ("_", ".")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -41,14 +44,28 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(name for name in names if not name.startswith(_HIDDEN))
 
 
-def write_side_file(spark: SparkSession, path: str, text: str) -> None:
-    """Create or overwrite one small text file."""
+def leading_bytes(spark: SparkSession, pattern: str, size: int) -> Iterator[bytes]:
+    """For each folder that a path or glob pattern leads into, the start of its first visible file that has content."""
+    file_system, location = _locate(spark, pattern)
+    by_folder = {}
+    for match in file_system.globStatus(location) or ():
+        statuses = file_system.listStatus(match.getPath()) if match.isDirectory() else [match]
+        filled = (status.getPath() for status in statuses if status.isFile() and status.getLen())
+        if first := next((file for file in filled if not file.getName().startswith(_HIDDEN)), None):
+            by_folder.setdefault(first.getParent().toString(), first)
+    for file in by_folder.values():
+        with closing(file_system.open(file)) as stream:
+            yield bytes(stream.readNBytes(size))
+
+
+def write_side_file(spark: SparkSession, path: str, content: str | bytes) -> None:
+    """Create or overwrite one small file."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location, True)) as stream:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
 
 
 def write_report(spark: SparkSession, folder: str, figures: Mapping[str, object]) -> None:

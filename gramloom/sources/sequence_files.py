@@ -11,9 +11,10 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from gramloom.sources import files
+from gramloom.sources.codecs import CODECS, codec_class, provide_lzo
 
-# The codecs that come with Spark, by their names in the package ``org.apache.hadoop.io.compress``.
-CODECS = {"deflate": "DefaultCodec", "bzip2": "BZip2Codec", "snappy": "SnappyCodec", "lz4": "Lz4Codec"}
+# A header names the classes of key, value and codec within so many bytes.
+_HEADER_BYTES = 128
 
 # Splits are not packed into fewer tasks per core than this, so that one large file does not hold up the rest.
 _LEAST_TASKS_PER_CORE = 4
@@ -22,12 +23,18 @@ _LEAST_TASKS_PER_CORE = 4
 def read_sequence_files(spark: SparkSession, *paths: str) -> DataFrame:
     """Read files, folders or glob patterns as one input of ``record_no``, ``source_file`` (a path) and ``line``.
 
-    Files may be plain or compressed by record or by block, with any codec on the class path. Bytes that are no UTF-8
-    become U+FFFD. As with Spark's own sources, large files are split and small ones packed together, so that a task
-    reads about ``spark.sql.files.maxPartitionBytes``; Hadoop alone would start one for every file and storage block.
+    Bytes that are no UTF-8 become U+FFFD. As with Spark's own sources, large files are split and small ones packed
+    together, so that a task reads about ``spark.sql.files.maxPartitionBytes``; Hadoop alone would start one for every
+    file and storage block.
+
+    Files may be plain or compressed by record or by block, with LZO or any codec on the class path. LZO is recognised
+    by one header in each folder; if it hides among other codecs there, call :func:`provide_lzo` first.
 
     In Scala: ``sc.sequenceFile[Long, String](paths, splits).coalesce(tasks).toDF``.
     """
+    headers = (header for path in paths for header in files.leading_bytes(spark, path, _HEADER_BYTES))
+    if any(CODECS["lzo"].encode() in header for header in headers):
+        provide_lzo(spark)
     key, value, pair = _encoders(spark)
     converters, cores = spark._jvm.org.apache.spark.WritableConverter, spark.sparkContext.defaultParallelism
     task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
@@ -52,9 +59,8 @@ def write_sequence_files(lines: DataFrame, path: str, codec: str | None = None)
 
     In Scala: ``lines.as[(Long, String)].rdd.saveAsSequenceFile(path, codec)``.
     """
-    if codec is not None and codec not in CODECS:
-        raise ValueError(f"unknown codec {codec!r}; expected one of {tuple(CODECS)}")
     jvm = lines.sparkSession._jvm
+    compression = jvm.scala.Option.apply(None if codec is None else codec_class(lines.sparkSession, codec))
     key, value, pair = _encoders(lines.sparkSession)
     present = lines.where("line IS NOT NULL").select("record_no", "line")
     factories = jvm.org.apache.spark.WritableFactory
@@ -65,8 +71,7 @@ def write_sequence_files(lines: DataFrame, path: str, codec: str | None = None)
         factories.longWritableFactory(),
         factories.stringWritableFactory(),
     )
-    codec_class = codec and jvm.java.lang.Class.forName(f"org.apache.hadoop.io.compress.{CODECS[codec]}")
-    records.saveAsSequenceFile(path, jvm.scala.Option.apply(codec_class))
+    records.saveAsSequenceFile(path, compression)
 
 
 def _encoders(spark: SparkSession):

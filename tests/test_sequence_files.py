@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from gramloom.jobs.counting import RawCorpus
 from gramloom.jobs.publishing import publish_model, read_model
-from gramloom.sources.sequence_files import CODECS, read_sequence_files, write_sequence_files
+from gramloom.sources.codecs import CODECS
+from gramloom.sources.sequence_files import read_sequence_files, write_sequence_files
 from gramloom.sources.tables import literal_table
 from tests.odd_tables import lines_of
 from tests.small_corpora import BASE, BASE_MODEL
