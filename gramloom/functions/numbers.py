@@ -11,8 +11,13 @@ from pyspark.sql import functions as F
 
 
 def parse_count(text: Column, data_type: str = "int") -> Column:
-    """ASCII digits with an optional plus sign: ``+4`` and ``004`` are counts, ``4.0`` is not."""
-    return F.when(text.rlike(r"\A\+?[0-9]+\z"), text.try_cast(data_type))
+    """ASCII digits with an optional plus sign: ``+4`` and ``004`` are counts, ``4.0`` is not.
+
+    Most yearly counts have one or two digits. Their bytes are tested directly, which spares those lines the pattern.
+    """
+    ends_in_digit = F.substring(text.cast("binary"), -1, 1).between(F.lit(b"0"), F.lit(b"9"))
+    is_short = (F.octet_length(text) <= 2) & text.between("0", "99") & ends_in_digit
+    return F.when(is_short | text.rlike(r"\A\+?[0-9]+\z"), text.try_cast(data_type))
 
 
 def parse_signed_int(text: Column) -> Column:

@@ -1,5 +1,6 @@
 """Column expressions against their plain Python meaning."""
 
+import itertools
 import re
 import unicodedata
 from datetime import UTC, date, datetime
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gramloom.functions.hebrew import INVISIBLE_MARKS, plain_form
-from gramloom.functions.numbers import exact_fraction_key
+from gramloom.functions.numbers import exact_fraction_key, parse_count
 from gramloom.functions.periods import decade_of, utc_day, utc_hour
 from gramloom.functions.text import PADDING, first_field, last_field, tokens, trim_padding, word_count
 from gramloom.sources.tables import literal_table
@@ -29,6 +30,18 @@ def test_lines_are_cut_as_python_cuts_them(spark, lines):
         assert row == (text.strip(PADDING), fields[0], fields[-1], text.count(" ") + 1, pieces)
 
 
+def test_short_counts_are_held_to_the_same_spelling_as_long_ones(spark):
+    letters = [*map(chr, range(128)), "٣", "²", "א"]
+    texts = ["".join(text) for size in (0, 1, 2) for text in itertools.product(letters, repeat=size)]
+    texts += [*map("".join, itertools.product("09+-. x", repeat=3)), str(2**31 - 1), str(2**31)]
+    table = literal_table(spark, [(text,) for text in [*texts, None]], "text STRING")
+
+    parsed = table.select("text", parse_count(F.col("text")).alias("count")).where("count IS NOT NULL")
+
+    well_spelt = {text: int(text) for text in texts if re.fullmatch(r"\+?[0-9]+", text)}
+    assert dict(parsed.collect()) == {text: count for text, count in well_spelt.items() if count < 2**31}
+
+
 def test_plain_form_yields_the_same_hebrew_as_decomposition(spark):
     texts = [f"א{chr(code)}" for code in range(0x10000) if unicodedata.category(chr(code)) != "Cs"]
     decomposed = {text: re.sub(INVISIBLE_MARKS, "", unicodedata.normalize("NFD", text)) for text in texts}
