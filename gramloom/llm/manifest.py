@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from gramloom.llm.keyed import pick
 from gramloom.llm.merkle import PROOF, TreeShape, as_level, digest_of, fold_proof, prove, prove_blocks, widest_tree
-from gramloom.operators.lookups import spread_join
+from gramloom.operators.lookups import look_up, spread_join
 from gramloom.sources import files
 from gramloom.sources.scratch import materialize
 
@@ -91,6 +91,22 @@ class Manifest:
         found, listed = materialize(self.leaf_format.leaves(docs).distinct()), self.leaves.select("digest").distinct()
         return found.join(listed, "digest", "left_anti").selectExpr(*_ENTRY[:2])
 
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """Each ``doc_id`` whose leaves differ from those of an ``earlier`` release, with how many were ``added`` and
+        ``removed``; an edited row has one of each. No text is read, and trees with equal subroots are not shuffled.
+
+        Null is an id like any other, and a row that repeats more or less often than before counts as a change.
+        """
+        if self._hashed_columns() != earlier._hashed_columns():
+            raise ValueError("the manifests hash different columns")
+        subroots = [manifest.blocks.select("tree", "subroot").distinct() for manifest in (self, earlier)]
+        unchanged = materialize(DataFrame.intersect(*subroots).select("tree"))
+        both = self.leaves.withColumn("sign", F.lit(1)).unionByName(earlier.leaves.withColumn("sign", F.lit(-1)))
+        suspects = look_up(both, unchanged, ["tree"], "left_anti", spread_by=["position"])
+        differences = suspects.groupBy("id", "digest").agg(F.sum("sign").alias("more")).where("more != 0")
+        sums = F.expr("sum(greatest(more, 0)) AS added"), F.expr("sum(greatest(-more, 0)) AS removed")
+        return differences.groupBy(F.col("id.value").alias("doc_id")).agg(*sums)
+
     def write(self, folder: str) -> None:
         """Store the manifest in a folder that has none yet. Its description comes last and marks it as complete."""
         self.leaves.write.parquet(f"{folder}/leaves")
@@ -98,6 +114,9 @@ class Manifest:
         description = {"root": self.root, "leaf_format": asdict(self.leaf_format), "shape": asdict(self.shape)}
         files.write_side_file(self.leaves.sparkSession, f"{folder}/manifest.json", json.dumps(description))
 
+    def _hashed_columns(self) -> list[str]:
+        return [self.leaf_format.id_column, *self.leaf_format.fields]
+
     def _proved(self, leaves: DataFrame) -> DataFrame:
         return prove(leaves, self.blocks, widest_tree(self.leaves), self.shape)
 

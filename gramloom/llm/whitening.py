@@ -9,6 +9,7 @@ precision. Each task adds up its own scatter matrix. Only their sum reaches the
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
@@ -17,7 +18,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegralType, StructField, StructType
 
@@ -25,6 +26,7 @@ from gramloom.llm.batches import map_rows, share
 from gramloom.llm.jacobi import eigenpairs
 from gramloom.llm.keyed import pick
 from gramloom.operators.tuning import keep_parsed
+from gramloom.sources import files
 from gramloom.sources.scratch import materialize
 
 # Larger entries count as infinite, since sums of their squares might be.
@@ -122,6 +124,27 @@ def whiten(embeddings: DataFrame, model: Whitening, id_column: str = "vec_id", c
     return rows.mapInArrow(project, schema).toDF(id_column, column, "whitened")
 
 
+def write_whitening(spark: SparkSession, model: Whitening, path: str) -> None:
+    """Store a model as one JSON file, to the last bit, so that later vectors can be put into the very same space."""
+    description = {
+        "count": model.centre.count,
+        "sums": [str(total) for total in model.centre.sums],
+        "components": model.components.tolist(),
+        "variances": model.variances.tolist(),
+        "total_variance": model.total_variance,
+        "identity_error": model.identity_error,
+    }
+    files.write_side_file(spark, path, json.dumps(description))
+
+
+def read_whitening(spark: SparkSession, path: str) -> Whitening:
+    """What :func:`write_whitening` stored."""
+    stored = json.loads(files.read_first_line(spark, path))
+    centre, variances = Centre(stored["count"], tuple(map(Fraction, stored["sums"]))), np.array(stored["variances"])
+    components = np.array(stored["components"]).reshape(len(centre.sums), len(variances))
+    return Whitening(centre, components, variances, stored["total_variance"], stored["identity_error"])
+
+
 def _usable(rows: DataFrame, dimensions: int | None = None) -> DataFrame:
     """The rows whose ``vector`` has entries, only finite ones, and if ``dimensions`` is given, that many."""
     length = F.array_size("vector")

@@ -1,4 +1,6 @@
 import re
+from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +65,38 @@ def test_a_stored_manifest_tells_missing_changed_and_added_rows_among_repeated_i
     assert_same_rows(manifest.unlisted(copy).collect(), [(row[0], leaf_of(row)) for row in added])
 
 
+@pytest.fixture(scope="module")
+def releases(spark):
+    """Two releases and their manifests. Rows are edited, moved to another language, dropped, added and repeated."""
+    before = UNIQUE_ROWS + ODD_ROWS
+    edited, moved = (*before[10][:4], "edited"), (*before[11][:2], "nl", *before[11][3:])
+    after = [*before[:10], edited, moved, *before[13:-6], *before[-5:], ODD_ROWS[0], (777, None, None, None, None)]
+    return [(rows, build_manifest(table(spark, rows))) for rows in (before, after)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**20, -1])
+def test_the_changes_between_releases_are_those_of_their_rows(configure, releases, broadcast_bytes):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    (before, earlier), (after, later) = releases
+
+    changes = later.changes_since(earlier).collect()
+
+    added = Counter(row[0] for row in (Counter(after) - Counter(before)).elements())
+    removed = Counter(row[0] for row in (Counter(before) - Counter(after)).elements())
+    assert_same_rows(changes, [(doc_id, added[doc_id], removed[doc_id]) for doc_id in added | removed])
+    assert len(changes) == 6 and later.changes_since(later).isEmpty()
+
+
+def test_everything_is_new_since_an_empty_release_and_other_fields_cannot_be_compared(spark, releases):
+    (rows, manifest), nothing = releases[0], table(spark, [])
+
+    changes = manifest.changes_since(build_manifest(nothing))
+
+    assert changes.agg(F.sum("added"), F.sum("removed")).first() == (len(rows), 0)
+    with pytest.raises(ValueError, match="different columns"):
+        manifest.changes_since(replace(manifest, leaf_format=LeafFormat(fields=["text"])))
+
+
 def test_a_lone_leaf_is_the_root(spark):
     pages = spark.range(5, 6).selectExpr("id AS page_id", "'a' AS url", "'h' AS host")
 
