@@ -39,18 +39,23 @@ def row_bytes(row: tuple) -> int:
     return _ROW_OVERHEAD_BYTES + sum([len(value) for value in row if isinstance(value, (str, bytes))])
 
 
-def map_rows(rows: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
+def map_rows(
+    rows: DataFrame,
+    work: Callable[[Iterator[tuple]], Iterable[tuple]],
+    schema: str,
+    weigh: Callable[[tuple], int] = row_bytes,
+) -> DataFrame:
     """``mapInArrow`` for work that turns the stream of a partition's rows into another stream of rows.
 
     Batches of Spark's usual size take several hundred megabytes outside an executor's heap when the rows are texts.
-    So a session that has not chosen a size is given a small one.
+    So a session that has not chosen a size is given a small one. ``weigh`` tells the bytes of a resulting row.
     """
     set_unless_chosen(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES)})
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(work(rows_of(batches)), row_bytes, _BATCH_BYTES):
+        for chunk in chunks(work(rows_of(batches)), weigh, _BATCH_BYTES):
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
         release_memory()
 

@@ -24,6 +24,9 @@ from gramloom.sources.scratch import materialize
 # What names a margin: the document that has it, the offset at which it begins, and whether it is read forwards.
 _MARGIN = ["owner", "edge", "forward"]
 
+# The memory that a unit takes in Python.
+_UNIT_BYTES = 200
+
 
 def remove_repeated_passages(docs: DataFrame, units: Units = Units()) -> DataFrame:
     """One row per input row: ``doc_id``, the remaining ``text``, and the spans ``removed`` as (start, end, kind).
@@ -57,24 +60,30 @@ def remove_repeated_passages(docs: DataFrame, units: Units = Units()) -> DataFra
 
 def _later_occurrences(texts: DataFrame, units: Units) -> DataFrame:
     """The ``key``, ``start``, ``end`` and whole ``lines`` of each repeat, and its ``earliest`` place elsewhere."""
-
-    def digests(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for key, text in rows:
-            for unit in digest_units(text or "", units):
-                yield key, *unit, None
-            if units.min_repeated_words:
-                for digest, start, end, words in digest_short_lines(text or "", units):
-                    yield key, digest, start, end, 1, words
-
-    schema = "key BIGINT, digest BINARY, start INT, end INT, lines INT, line_words INT"
-    found = materialize(map_rows(texts.select("key", "text"), digests, schema))
-    firsts, within_text = found.where("digest IS NOT NULL AND line_words IS NULL"), found.where("digest IS NULL")
+    stored = materialize(_units_by_text(texts, units))
+    firsts, within_text, short_lines = (stored.select("key", F.inline(kind)) for kind in stored.columns[1:])
     ranked = with_group_minimum(firsts, ["digest"], F.struct("key", "start", "end"), "earliest")
     repeats = ranked.where("key != earliest.key").unionByName(within_text, allowMissingColumns=True)
     if units.min_repeated_words:
-        boilerplate = _boilerplate(found.where("line_words IS NOT NULL"), units)
-        repeats = repeats.unionByName(boilerplate, allowMissingColumns=True)
-    return repeats.drop("digest", "line_words")
+        repeats = repeats.unionByName(_boilerplate(short_lines, units), allowMissingColumns=True)
+    return repeats.drop("digest")
+
+
+def _units_by_text(texts: DataFrame, units: Units) -> DataFrame:
+    """A row per text with a column for each kind of unit, so that a later step reads only the kind that it needs."""
+
+    def digests(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for key, text in rows:
+            found = list(digest_units(text or "", units))
+            short_lines = list(digest_short_lines(text or "", units)) if units.min_repeated_words else []
+            yield key, [unit for unit in found if unit[0]], [unit for unit in found if not unit[0]], short_lines
+
+    def weigh(row: tuple) -> int:
+        return _UNIT_BYTES * (1 + sum(map(len, row[1:])))
+
+    kinds = {"firsts": "lines", "within_text": "lines", "short_lines": "line_words"}
+    lists = (f"{kind} ARRAY<STRUCT<digest: BINARY, start: INT, end: INT, {size}: INT>>" for kind, size in kinds.items())
+    return map_rows(texts.select("key", "text"), digests, ", ".join(["key BIGINT", *lists]), weigh)
 
 
 def _boilerplate(lines: DataFrame, units: Units) -> DataFrame:
@@ -83,7 +92,7 @@ def _boilerplate(lines: DataFrame, units: Units) -> DataFrame:
     counted = lines.groupBy("digest").agg(F.min(place).alias("first_place"), repeated_words.alias("repeated_words"))
     common = materialize(counted.where(F.col("repeated_words") >= units.min_repeated_words).drop("repeated_words"))
     matched = look_up(lines, common, ["digest"], "inner", spread_by=["key", "start"])
-    return matched.where(place != F.col("first_place")).select("key", "start", "end", "lines")
+    return matched.where(place != F.col("first_place")).selectExpr("key", "start", "end", "1 AS lines")
 
 
 def _runs(occurrences: DataFrame) -> DataFrame:
