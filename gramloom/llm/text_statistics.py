@@ -13,6 +13,9 @@ WINDOW_WORDS = 8
 SYMBOL = "[#*$%&|<>]"
 _NEITHER_LETTER_NOR_SPACE = r"[^\p{L}\p{M}\x20\x09-\x0D]"
 
+# No count of characters includes these. Most texts are little else, so they are taken out once for all those counts.
+_PLAIN_RUN = "[a-z ]+"
+
 
 def text_statistics(text: Column) -> Column:
     """A struct of counts, which are all 0 for a null or empty text.
@@ -23,24 +26,26 @@ def text_statistics(text: Column) -> Column:
     - ``n_repeat_words``, the words in any 8-word window that the text holds twice or more, the first time included
     """
 
-    def count(whole: Column, words: Column, lines: Column) -> Column:
+    def count(rest: Column, words: Column, lines: Column) -> Column:
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.regexp_count(whole, F.lit(SYMBOL)),
+            "n_symbols": F.regexp_count(rest, F.lit(SYMBOL)),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _words_in_repeated_windows(words),
             "n_lines": F.size(lines),
             "n_distinct_words": F.size(F.array_distinct(words)),
-            "n_non_letters": F.regexp_count(whole, F.lit(_NEITHER_LETTER_NOR_SPACE)),
-            "n_capitals": F.regexp_count(whole, F.lit(r"\p{Lu}")),
+            "n_non_letters": F.regexp_count(rest, F.lit(_NEITHER_LETTER_NOR_SPACE)),
+            "n_capitals": F.regexp_count(rest, F.lit(r"\p{Lu}")),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
 
     def split(whole: Column) -> Column:
         all_words = F.regexp_extract_all(whole, F.lit(WORD), 0)
         all_lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(WORD))
-        return bind(all_words, lambda words: bind(all_lines, lambda lines: count(whole, words, lines)))
+        rest = F.regexp_replace(whole, _PLAIN_RUN, "")
+        parts = F.struct(rest.alias("rest"), all_words.alias("words"), all_lines.alias("lines"))
+        return bind(parts, lambda part: count(part["rest"], part["words"], part["lines"]))
 
     return bind(or_empty(text), split)
 
