@@ -8,7 +8,7 @@ from itertools import combinations, groupby, pairwise, product
 
 import pytest
 
-from gramloom.operators import decoding, similarity
+from gramloom.operators import decoding, lookups
 from gramloom.operators.graphs import connected_components
 from gramloom.operators.groups import HOT_GROUP_SETTING
 from gramloom.operators.lookups import look_up
@@ -198,7 +198,7 @@ def test_a_crowd_of_tied_words_ranks_by_its_bytes(spark, tmp_path):
 
 
 def test_matching_in_blocks_loses_no_pair(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(similarity, "BLOCK_ROWS", 2)
+    monkeypatch.setattr(lookups, "BLOCK_ROWS", 2)
 
     assert_matches_sql(lexicon.similar_words(spark, small_dir), lexicon_sql.SIMILAR_WORDS, small_dir)
     assert_matches_sql(lexicon.similar_word_pairs(spark, small_dir), lexicon_sql.SIMILAR_WORD_PAIRS, small_dir)
