@@ -47,16 +47,19 @@ def under_asked_prefixes(candidates: DataFrame, questions: DataFrame, keys: Sequ
     """List each candidate ``w3`` under its prefixes, as ``typed``, for the lengths that were asked with its keys.
 
     That turns "starts with" into an equality, so a popular context never pairs all its requests with all its words.
+    A 64-bit filter of the asked prefixes leaves out most of those that nobody typed, and none that somebody did.
     Both tables are read more than once, and should be stored.
     """
-    lengths = F.collect_set(F.length("typed")).alias("asked_lengths")
+    bit = F.expr("shiftleft(1L, pmod(hash(typed), 64))")
+    summary = F.struct(F.collect_set(F.length("typed")).alias("lengths"), F.bit_or(bit).alias("bits")).alias("asked")
     if keys:
-        asked = aggregate_groups(questions, keys, lengths)
+        asked = aggregate_groups(questions, keys, summary)
         candidates = Lookups(candidates, keys).look_up(candidates, asked, keys, sized_as=questions)
     else:
-        candidates = candidates.withColumn("asked_lengths", questions.agg(lengths).scalar())
-    fitting = candidates.withColumn("letters", F.explode("asked_lengths")).where("letters <= length(w3)")
-    return fitting.withColumn("typed", F.expr("left(w3, letters)")).drop("asked_lengths", "letters")
+        candidates = candidates.withColumn("asked", questions.agg(summary).scalar())
+    fitting = candidates.withColumn("letters", F.explode("asked.lengths")).where("letters <= length(w3)")
+    listed = fitting.withColumn("typed", F.expr("left(w3, letters)"))
+    return listed.where(F.col("asked.bits").bitwiseAND(bit) != 0).drop("asked", "letters")
 
 
 def best_suggestions(model: DataFrame, requests: DataFrame) -> DataFrame:
