@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from gramloom.llm.expressions import WORD, bind, or_empty
 # The length in words of the windows that are searched for repetition.
 WINDOW_WORDS = 8
 
+# Every index of an array fits in so many bits.
+_START_BITS = 31
+
 SYMBOL = "[#*$%&|<>]"
 _NEITHER_LETTER_NOR_SPACE = r"[^\p{L}\p{M}\x20\x09-\x0D]"
 
@@ -53,47 +58,50 @@ def text_statistics(text: Column) -> Column:
 def _words_in_repeated_windows(words: Column) -> Column:
     """Hashes show which windows may repeat, in most texts none. Only those are spelt out and compared exactly."""
 
-    def spelt_out(start: Column) -> Column:
-        return _entry(F.concat_ws(" ", *(F.get(words, start + step) for step in range(WINDOW_WORDS))), start)
+    def spelt_out(tag: Column) -> Column:
+        """The hash leads, so the suspects are in order already unless different windows share one."""
+        start = tag.bitwiseAND(2**_START_BITS - 1).cast("int")
+        window = F.concat_ws(" ", *(F.get(words, start + step) for step in range(WINDOW_WORDS)))
+        return F.struct(_hash_of(tag).alias("hash"), window.alias("window"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         steps = F.transform(starts, lambda start, index: F.get(starts, index + 1) - start)
         return F.aggregate(steps, F.lit(0), lambda total, step: total + F.least(step, F.lit(WINDOW_WORDS)))
 
     def count(hashes: Column) -> Column:
-        suspects = _repeated_starts(F.transform(hashes, _entry))
-        repeats = bind(F.sort_array(_repeated_starts(F.transform(suspects, spelt_out))), covered)
-        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(repeats)
+        suspects = _twins(F.transform(hashes, _tag), _hash_of)
+        repeats = _twins(F.transform(suspects, spelt_out), lambda entry: entry["window"])
+        words_in_repeats = bind(F.sort_array(repeats["start"]), covered)
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(words_in_repeats)
 
-    return bind(_window_hashes(words, WINDOW_WORDS), count)
+    return bind(_window_hashes(words), count)
 
 
-def _window_hashes(words: Column, length: int) -> Column:
-    """A hash of every run of ``length`` words, a power of two, made from those of the two halves of the run."""
-    if length == 1:
-        return F.transform(words, lambda word: F.xxhash64(word))
-    half = length // 2
+def _window_hashes(words: Column) -> Column:
+    """A hash of every window. Each word becomes one byte first, so that a window is a slice of fixed width."""
+    marks = F.concat_ws("", F.transform(words, lambda word: F.char(F.xxhash64(word).bitwiseAND(0x7F)))).cast("binary")
+    windows = F.size(words) - (WINDOW_WORDS - 1)
+    starts = F.when(windows > 0, F.sequence(F.lit(1), windows)).otherwise(F.array())
+    return bind(marks, lambda row: F.transform(starts, lambda start: F.xxhash64(F.substring(row, start, WINDOW_WORDS))))
 
-    def paired(halves: Column) -> Column:
-        count = F.greatest(F.size(halves) - half, F.lit(0))
-        firsts, seconds = F.slice(halves, 1, count), F.slice(halves, half + 1, count)
-        return F.zip_with(firsts, seconds, lambda first, second: F.shiftleft(first, half).bitwiseXOR(second))
 
-    return bind(_window_hashes(words, half), paired)
+def _tag(window_hash: Column, start: Column) -> Column:
+    """The hash of a window above its start in one number, which sorts much faster than a struct."""
+    return F.shiftleft(window_hash, _START_BITS).bitwiseOR(start)
 
 
-def _entry(window: Column, start: Column) -> Column:
-    return F.struct(window.alias("window"), start.alias("start"))
+def _hash_of(tag: Column) -> Column:
+    return F.shiftright(tag, _START_BITS)
 
 
-def _repeated_starts(entries: Column) -> Column:
-    """The ``start`` of each entry whose ``window`` another has too. Sorting makes such entries neighbours."""
+def _twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose ``key`` another has too, in their order, which must make such entries neighbours."""
 
-    def pick_twins(ordered: Column) -> Column:
+    def pick(ordered: Column) -> Column:
         def has_twin(entry: Column, index: Column) -> Column:
             before, after = F.get(ordered, index - 1), F.get(ordered, index + 1)
-            return (entry["window"] == before["window"]) | (entry["window"] == after["window"])
+            return (key(entry) == key(before)) | (key(entry) == key(after))
 
-        return F.filter(ordered, has_twin)["start"]
+        return F.filter(ordered, has_twin)
 
-    return bind(F.sort_array(entries), pick_twins)
+    return bind(F.sort_array(entries), pick)
