@@ -6,6 +6,7 @@ these operators lets such a group meet in one task, and all of them are exact.
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -84,6 +85,17 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Columns, k: int)
     return rows.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= k)
 
 
+def top_in_heats(rows: DataFrame, keys: Sequence[str], order: Columns, k: int) -> DataFrame:
+    """:func:`top_per_group` for a few large groups, of which every task of a shuffle has rows.
+
+    Their ``k`` rows from each task would all meet in one, however wide the cluster. Here the tasks compete in heats
+    first, so the rows of a group that meet grow only with the square root of the width.
+    """
+    heat = F.spark_partition_id() % math.isqrt(shuffle_tasks(rows.sparkSession))
+    winners = top_per_group(rows.withColumn("_heat", heat), [*keys, "_heat"], order, k)
+    return top_per_group(winners.drop("_heat", "rank"), keys, order, k)
+
+
 def top_with_total(
     rows: DataFrame, keys: Sequence[str], item: str, score: str, k: int, weight: Column, sliced: bool = True
 ) -> DataFrame:

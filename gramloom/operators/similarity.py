@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gramloom.operators.counts import NgramCounts
-from gramloom.operators.groups import rank_within, top_per_group, with_group_totals
+from gramloom.operators.groups import rank_within, top_in_heats, top_per_group, with_group_totals
 from gramloom.operators.lookups import join_in_blocks, look_up
 from gramloom.sources.scratch import materialize
 
@@ -34,7 +34,7 @@ def nearest_by_cosine(counts: NgramCounts, asked: DataFrame, k: int) -> DataFram
         .agg(F.expr("sum(value * asked_value) AS cosine"))
     )
     # Cosines that agree to nine decimals count as tied, since their last digits depend on the order of summing.
-    top = top_per_group(cosines, ["word"], [F.rint(F.col("cosine") * 1e9).desc(), "neighbour"], k)
+    top = top_in_heats(cosines, ["word"], [F.rint(F.col("cosine") * 1e9).desc(), "neighbour"], k)
     return top.select("word", "rank", "neighbour", "cosine")
 
 

@@ -9,7 +9,7 @@ from gramloom.learning.embeddings import learn_vectors
 from gramloom.operators import backoff, model, model_audits, similarity, smoothing, suggestions
 from gramloom.operators.counts import NgramCounts
 from gramloom.operators.graphs import connected_components, page_rank, with_lowest_neighbour
-from gramloom.operators.groups import top_per_group, with_group_totals
+from gramloom.operators.groups import top_in_heats, top_per_group, with_group_totals
 from gramloom.operators.model import CONTEXT, bigram_evidence
 from gramloom.operators.stored_counts import CountLines
 from gramloom.sources.scratch import materialize
@@ -133,6 +133,18 @@ def test_no_shuffle_gathers_a_hot_word(run_evenly, name):
     run_evenly(OVER_HOT_WORDS[name])
 
 
+def test_the_leaders_of_a_group_from_all_tasks_do_not_meet_in_one(spark, skewed, configure, tmp_path):
+    configure("spark.sql.shuffle.partitions", 64)
+    rows = spark.range(ROWS, numPartitions=64).selectExpr("CAST(NULL AS STRING) AS word", "id", "id % 1000 AS score")
+
+    with shuffle_loads(spark, tmp_path) as loads:
+        found = top_in_heats(rows, ["word"], [F.desc("score"), "id"], 10).collect()
+
+    leaders = sorted(range(ROWS), key=lambda number: (-(number % 1000), number))[:10]
+    assert_same_rows(found, [(None, number, number % 1000, rank) for rank, number in enumerate(leaders, 1)])
+    assert max(map(max, loads.values())) < 64 * 10 / 2
+
+
 def test_the_count_lines_of_a_hot_suffix(skewed):
     pair, triple = "concat(partner, ' b\t9 ', partner)", "concat(partner, ' b ', id, '\t1 9 9')"
     lines = CountLines(skewed.selectExpr(f"explode(array({pair}, {triple})) AS line"))
