@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gramloom.functions.interpolation import bigram_score, count_weight, trigram_probability
 from gramloom.functions.text import joined, word_count
-from gramloom.operators.counts import PARTS_OF_TRIGRAM, NgramCounts
+from gramloom.operators.counts import PARTS_OF_TRIGRAM, NgramCounts, count_ngrams
 from gramloom.operators.groups import (
     aggregate_groups,
     best_of,
@@ -25,8 +25,9 @@ from gramloom.operators.groups import (
 )
 from gramloom.operators.lookups import Lookups, look_up
 from gramloom.operators.tuning import broadcast_if_small, may_broadcast
-from gramloom.operators.words import WORDS
+from gramloom.operators.words import WORDS, WordFilter
 from gramloom.sources.scratch import materialize
+from gramloom.sources.tables import observed_number
 
 CONTEXT = ["w1", "w2"]
 SUFFIX = ["w2", "w3"]
@@ -186,8 +187,24 @@ def trigrams_of_pairs(counts: NgramCounts, pairs: DataFrame) -> DataFrame:
 
 def continuations_of_pairs(counts: NgramCounts, pairs: DataFrame, k: int) -> DataFrame:
     """The ``k`` likeliest continuations of each listed pair; a pair without any gets one row of rank 0."""
-    listed = probabilities_of(counts, trigrams_of_pairs(counts, pairs))
-    top = top_per_group(listed, CONTEXT, likeliest_first(), k)
+    return _top_per_pair(probabilities_of(counts, trigrams_of_pairs(counts, pairs)), pairs, k)
+
+
+def continuations_from_records(records: DataFrame, words: WordFilter, pairs: DataFrame, k: int) -> DataFrame:
+    """:func:`continuations_of_pairs` straight from raw records.
+
+    Only :func:`records_for_pairs` are counted, so the stored trigrams need no second selection. The corpus total is
+    summed by the tasks that store them.
+    """
+    needed = count_ngrams(records_for_pairs(records, pairs), words)
+    counts = NgramCounts.store(needed.observe(sums := Observation(), F.expr("sum(IF(n = 1, total, 0)) AS c0")))
+    rows = counts.attach_evenly(counts.of(*WORDS, total="n3"), PARTS_OF_TRIGRAM, required=["n2"])
+    complete = rows.withColumn("c0", F.lit(observed_number(sums, "c0")))
+    return _top_per_pair(complete.select(*WORDS, trigram_probability().alias("p")), pairs, k)
+
+
+def _top_per_pair(model: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
+    top = top_per_group(model, CONTEXT, likeliest_first(), k)
     return pairs.join(top, CONTEXT, "left").select(*pairs.columns, F.expr("coalesce(rank, 0) AS rank"), "w3", "p")
 
 

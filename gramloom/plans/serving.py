@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gramloom.operators import generation, model, personal, suggestions
-from gramloom.operators.counts import NgramCounts, count_ngrams
 from gramloom.plans.dataset import Dataset
 from gramloom.sources.scratch import materialize, output_folder
 from gramloom.sources.tables import write_table
@@ -19,9 +18,7 @@ def top_continuations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
 def word_pair_report(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The likeliest next words of each pair that an analyst has listed."""
     data = Dataset(spark, data_dir)
-    pairs = data.table("word_pairs")
-    counts = NgramCounts.store(count_ngrams(model.records_for_pairs(data.records(), pairs), data.words))
-    return model.continuations_of_pairs(counts, pairs, k)
+    return model.continuations_from_records(data.records(), data.words, data.table("word_pairs"), k)
 
 
 def completion_index(

@@ -9,6 +9,7 @@ from gramloom.operators.counts import NgramCounts, count_ngrams
 from gramloom.operators.groups import top_per_group
 from gramloom.operators.model import (
     CONTEXT,
+    continuations_from_records,
     continuations_of_pairs,
     leading_continuations,
     probabilities,
@@ -21,6 +22,7 @@ from gramloom.plans.dataset import Dataset
 from gramloom.session import DEFAULT_SETTINGS
 from gramloom.sources.served_model import ServedModel
 from gramloom.sources.text_files import read_numbered_lines, write_lines
+from tests.comparing import assert_same_rows
 
 
 def final_plan(rows):
@@ -85,6 +87,16 @@ def test_listed_pairs_filter_the_raw_lines_before_they_are_summed(spark, small_d
     assert needed.where("n = 3").count() < data.summed(3).count() / 2
 
 
+@pytest.mark.parametrize("threshold", ["10m", -1], ids=["filtered", "too long to filter"])
+def test_raw_lines_give_the_same_pair_report_as_the_whole_counts(spark, small_dir, configure, threshold):
+    data = Dataset(spark, small_dir)
+    pairs = data.table("word_pairs")
+    expected = continuations_of_pairs(data.counts(), pairs, 5).collect()
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+    assert_same_rows(continuations_from_records(data.records(), data.words, pairs, 5).collect(), expected)
+
+
 @pytest.mark.usefixtures("only_own_broadcasts")
 def test_listed_pairs_filter_the_trigrams_before_any_shuffle(spark, odd_dir):
     data = Dataset(spark, odd_dir)
