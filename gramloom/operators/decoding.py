@@ -130,7 +130,10 @@ def follow_readings(
 
 
 def split_unknown_tokens(counts: NgramCounts, passages: DataFrame, words: WordFilter) -> DataFrame:
-    """Cut each unknown token into the known words whose unigram probabilities have the greatest product."""
+    """Cut each unknown token into the known words whose unigram probabilities have the greatest product.
+
+    A word of one letter is a piece of very many tokens, so the pieces are looked up like any other hot key.
+    """
     written = passages.select(F.explode(tokens(F.col("text"))).alias("token"))
     tallied = keep_parsed(written.groupBy("token").agg(F.count("*").alias("occurrences")), words.is_good("token"))
     numbered = unknown_only(tallied, counts, "token").withColumn("token_id", F.monotonically_increasing_id())
@@ -145,7 +148,7 @@ def split_unknown_tokens(counts: NgramCounts, passages: DataFrame, words: WordFi
         .selectExpr("token_id", "start", "start + letters AS end", "substring(token, start + 1, letters) AS piece")
     )
     costs = counts.attach_corpus_total(known).selectExpr("piece", "ln(c0 / total) AS cost")
-    known_pieces = substrings.join(costs, "piece")
+    known_pieces = look_up(substrings, costs, ["piece"], "inner", spread_by=["token_id", "start"])
     found = known_pieces.groupBy("token_id").agg(F.expr("collect_list(struct(start, end, cost)) AS found"))
     solved = unknown.join(found, "token_id").withColumn("best", cheapest_split(F.col("token"), F.col("found")))
     return keep_parsed(solved, F.isnotnull("best.pieces")).select("token", "occurrences", "best.*")

@@ -1,17 +1,21 @@
 """Extending contexts into phrases. Each function takes a model and uses its continuations of positive ``p``.
 
 A phrase under way is a row whose ``w1`` and ``w2`` are its last two words, so appending is a join on the context.
+Phrases run together as they grow, so any share of them may stand at one context, however evenly they began.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gramloom.functions.numbers import integer_quotient
 from gramloom.operators.groups import aggregate_groups, running_totals, top_per_group, with_group_totals
-from gramloom.operators.lookups import Lookups
+from gramloom.operators.lookups import Lookups, look_up
 from gramloom.operators.model import CONTEXT, SUFFIX, best_continuations, likeliest_first
+from gramloom.operators.tuning import may_broadcast
 from gramloom.sources.scratch import materialize
 
 # Sampling gives the likeliest word of a context this many tickets, and the others theirs in proportion.
@@ -35,16 +39,17 @@ def greedy_phrases(model: DataFrame, length: int) -> DataFrame:
         half = phrases if phrases is single else materialize(phrases)
         phrases = _chain(half, half)
         if bit == "1":
-            phrases = _chain(phrases, single)
+            phrases = _chain(materialize(phrases), single)
     return phrases.select(*CONTEXT, "path.phrase", "path.added", "path.probability")
 
 
 def _chain(heads: DataFrame, tails: DataFrame) -> DataFrame:
-    """Continue each path of ``heads`` with the path of ``tails`` that starts where it ends, if there is one."""
+    """Continue each stored path of ``heads`` with that of the stored ``tails`` which starts where it ends, if any."""
     ends = heads.selectExpr("struct(w1, w2) AS start", "path AS head", "path.w1", "path.w2")
     both = """struct(concat(head.phrase, ' ', path.phrase) AS phrase, head.added + path.added AS added,
                      head.probability * path.probability AS probability, path.w1 AS w1, path.w2 AS w2)"""
-    return ends.join(tails, CONTEXT, "left").selectExpr("start.*", f"IF(path IS NULL, head, {both}) AS path")
+    continued = look_up(ends, tails, CONTEXT, spread_by=["start"])
+    return continued.selectExpr("start.*", f"IF(path IS NULL, head, {both}) AS path")
 
 
 def beam_search(model: DataFrame, starts: DataFrame, length: int, width: int) -> DataFrame:
@@ -55,8 +60,10 @@ def beam_search(model: DataFrame, starts: DataFrame, length: int, width: int) ->
     _require_positive(length=length, width=width)
     choices = materialize(top_per_group(model.where("p > 0"), CONTEXT, likeliest_first(), width).drop("rank"))
     beam = starts.selectExpr("pair_id", *CONTEXT, "CAST(NULL AS STRING) AS phrase", "1D AS probability")
+    are_few = may_broadcast(starts)
     for _ in range(length):
-        extended = beam.join(choices, CONTEXT).selectExpr(
+        offered = beam.join(choices, CONTEXT) if are_few else _step(beam, choices, CONTEXT, "inner", "pair_id")
+        extended = offered.selectExpr(
             "pair_id", "w2 AS w1", "w3 AS w2", "concat_ws(' ', phrase, w3) AS phrase", "probability * p AS probability"
         )
         beam = top_per_group(extended, ["pair_id"], [F.desc("probability"), "phrase"], width)
@@ -75,23 +82,25 @@ def random_phrases(model: DataFrame, length: int, seed: int) -> DataFrame:
     for step in range(length):
         ticket = F.pmod(F.xxhash64(F.lit(seed), F.lit(step), "start"), F.col("urn.tickets"))
         drawn = walks.withColumns({"ticket": ticket, "slot": integer_quotient(ticket, F.col("urn.slot_width"))})
-        holds_ticket = F.expr(
-            "walk.w1 = word.w1 AND walk.w2 = word.w2 AND walk.slot = word.slot AND ticket BETWEEN first AND last"
-        )
-        walks = (
-            drawn.alias("walk")
-            .join(tickets.alias("word"), holds_ticket, "left")
-            .selectExpr(
-                "start",
-                "concat_ws(' ', phrase, w3) AS phrase",
-                "IF(next_urn IS NULL, start.w1, word.w2) AS w1",
-                "IF(next_urn IS NULL, start.w2, w3) AS w2",
-                "next_urn AS urn",
-            )
+        in_slot = _step(drawn, tickets, [*CONTEXT, "slot"], "left", "start")
+        walks = in_slot.where("ticket IS NULL OR ticket BETWEEN first AND last").selectExpr(
+            "start",
+            "concat_ws(' ', phrase, w3) AS phrase",
+            "IF(next_urn IS NULL, start.w1, w2) AS w1",
+            "IF(next_urn IS NULL, start.w2, w3) AS w2",
+            "next_urn AS urn",
         )
     return walks.select("start.*", "phrase")
 
 
+def _step(phrases: DataFrame, ways_on: DataFrame, keys: Sequence[str], how: str, origin: str) -> DataFrame:
+    """Join phrases to the stored ``ways_on``, dealing those at a crowded place by their ``origin``.
+
+    Before a shuffle the phrases are stored, since finding those places would otherwise repeat all earlier steps.
+    """
+    return look_up(phrases if may_broadcast(ways_on) else materialize(phrases), ways_on, keys, how, spread_by=[origin])
+
+
 def _ticket_tables(model: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each context's ``urn``, and each continuation's tickets from ``first`` to ``last`` within it.
 

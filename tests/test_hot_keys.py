@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from gramloom.learning.classes import learn_classes
 from gramloom.learning.confidence import labelled_suggestions
 from gramloom.learning.embeddings import learn_vectors
-from gramloom.operators import backoff, model, model_audits, similarity, smoothing, suggestions
-from gramloom.operators.counts import NgramCounts
+from gramloom.operators import backoff, generation, model, model_audits, similarity, smoothing, suggestions
+from gramloom.operators.counts import COUNTS_SCHEMA, NgramCounts
+from gramloom.operators.decoding import split_unknown_tokens
 from gramloom.operators.graphs import connected_components, page_rank, with_lowest_neighbour
 from gramloom.operators.groups import top_in_heats, top_per_group, with_group_totals
 from gramloom.operators.model import CONTEXT, bigram_evidence
 from gramloom.operators.stored_counts import CountLines
+from gramloom.operators.words import WordFilter
 from gramloom.sources.scratch import materialize
 from gramloom.sources.tables import literal_table
 from tests.brute_force import Corpus, ngrams
@@ -133,6 +135,46 @@ def test_no_shuffle_gathers_a_hot_word(run_evenly, name):
     run_evenly(OVER_HOT_WORDS[name])
 
 
+def all_contexts(probabilities):
+    return probabilities.selectExpr("xxhash64(w1, w2, w3) AS pair_id", *CONTEXT)
+
+
+PHRASES = {
+    "greedy": lambda probabilities: generation.greedy_phrases(probabilities, 3),
+    "beam": lambda probabilities: generation.beam_search(probabilities, all_contexts(probabilities), 2, 2),
+    "random": lambda probabilities: generation.random_phrases(probabilities, 3, seed=1),
+}
+
+
+@pytest.mark.parametrize("name", PHRASES)
+def test_phrases_that_run_together_do_not_meet_in_one_task(spark, skewed, configure, tmp_path, name):
+    # A third of the contexts lead to the words "0 0", from which there is one way on, and then two.
+    ways_in = skewed.selectExpr("concat('a', id) AS w1", "string(partner) AS w2", "string(partner) AS w3", "1D AS p")
+    ways_on = [("0", "0", "x", 1.0), ("0", "x", "y", 0.75), ("0", "x", "z", 0.25)]
+    probabilities = materialize(ways_in.union(spark.createDataFrame(ways_on, ways_in.schema)))
+
+    with shuffle_loads(spark, tmp_path) as loads:
+        found = PHRASES[name](probabilities).collect()
+
+    assert largest_share(loads, least_rows=ROWS // 3) < 2 / 8
+    assert sum(row.phrase.startswith("0 x") for row in found) >= ROWS // 3
+    configure("spark.sql.autoBroadcastJoinThreshold", "10m")
+    assert_same_rows(found, PHRASES[name](probabilities).collect())
+
+
+def test_a_word_that_many_unknown_tokens_begin_with(spark, skewed, tmp_path):
+    endings = [f"{number:05}" for number in range(ROWS)]
+    unigrams = [(1, word, None, None, 1) for word in ["x", *endings]]
+    counts = NgramCounts.store(literal_table(spark, unigrams, COUNTS_SCHEMA))
+    passages = literal_table(spark, [(f"xxx{ending}",) for ending in endings], "text STRING")
+
+    with shuffle_loads(spark, tmp_path) as loads:
+        found = split_unknown_tokens(counts, passages, WordFilter((), "[x0-9]+")).collect()
+
+    assert largest_share(loads, least_rows=ROWS // 3) < 2 / 8
+    assert {row.token: row.pieces for row in found} == {f"xxx{ending}": f"x x x {ending}" for ending in endings}
+
+
 def test_the_leaders_of_a_group_from_all_tasks_do_not_meet_in_one(spark, skewed, configure, tmp_path):
     configure("spark.sql.shuffle.partitions", 64)
     rows = spark.range(ROWS, numPartitions=64).selectExpr("CAST(NULL AS STRING) AS word", "id", "id % 1000 AS score")
