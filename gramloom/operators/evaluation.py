@@ -57,9 +57,9 @@ def perplexity_by_decade(counts: NgramCounts, passages: DataFrame, words: WordFi
 def coverage_by_book(counts: NgramCounts, passages: DataFrame, words: WordFilter) -> DataFrame:
     """Per book: its tokens, its good words, pairs and triples, and how many of each the corpus has counted."""
     books = passages.where("book_id IS NOT NULL")
-    good = token_ngrams(books, words, "book_id").groupBy("book_id", "ngram").count()
+    good = materialize(token_ngrams(books, words, "book_id").groupBy("book_id", "ngram").count())
     known = counts.spelt_out().where("total > 0")
-    rows = good.join(known, "ngram", "left").withColumn("n", word_count(F.col("ngram")))
+    rows = look_up(good, known, ["ngram"], spread_by=["book_id"]).withColumn("n", word_count(F.col("ngram")))
     tallies = []
     for n, name in enumerate(("words", "pairs", "triples"), start=1):
         tallies.append(F.expr(f"sum(count) FILTER (WHERE n = {n}) AS {name}"))

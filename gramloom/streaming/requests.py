@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gramloom.functions.periods import MICROS_PER_MINUTE, utc_hour
+from gramloom.operators.lookups import Lookups
 from gramloom.operators.model import CONTEXT
 from gramloom.operators.personal import CORPUS_WEIGHT, HABIT, count_choices, personal_suggestions
 from gramloom.operators.suggestions import best_suggestions
@@ -130,8 +131,8 @@ class NewTrigrams(DeduplicatingJob):
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
         written = rows.selectExpr(*CONTEXT, "chosen AS w3", "device_id", "1 AS requests", "arrived_at AS first_arrival")
-        sightings = self._add(written.where(self.words.are_good(*WORDS)))
-        self.sightings.apply(batch_id, sightings.join(self.trigrams, list(WORDS), "left_anti"))
+        good = written.where(self.words.are_good(*WORDS))
+        self.sightings.apply(batch_id, Lookups(good, WORDS).look_up(self._add(good), self.trigrams, WORDS, "left_anti"))
 
     def result(self) -> DataFrame:
         per_trigram = self.sightings.read().groupBy(*WORDS)

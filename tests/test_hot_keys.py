@@ -1,5 +1,7 @@
 """Joins stay even, and right, when one word, pair or node has a third of the rows and nothing is broadcast."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from gramloom.learning.embeddings import learn_vectors
 from gramloom.operators import backoff, generation, model, model_audits, similarity, smoothing, suggestions
 from gramloom.operators.counts import COUNTS_SCHEMA, NgramCounts
 from gramloom.operators.decoding import split_unknown_tokens
+from gramloom.operators.evaluation import coverage_by_book
 from gramloom.operators.graphs import connected_components, page_rank, with_lowest_neighbour
 from gramloom.operators.groups import top_in_heats, top_per_group, with_group_totals
 from gramloom.operators.model import CONTEXT, bigram_evidence
@@ -16,6 +19,7 @@ from gramloom.operators.stored_counts import CountLines
 from gramloom.operators.words import WordFilter
 from gramloom.sources.scratch import materialize
 from gramloom.sources.tables import literal_table
+from gramloom.streaming.requests import NewTrigrams
 from tests.brute_force import Corpus, ngrams
 from tests.comparing import assert_same_rows
 from tests.definitions import models as definitions
@@ -175,6 +179,31 @@ def test_a_word_that_many_unknown_tokens_begin_with(spark, skewed, tmp_path):
     assert {row.token: row.pieces for row in found} == {f"xxx{ending}": f"x x x {ending}" for ending in endings}
 
 
+def test_a_word_that_every_book_has(spark, skewed, tmp_path):
+    counts = NgramCounts.store(literal_table(spark, [(1, "x", None, None, 1)], COUNTS_SCHEMA))
+    passages = skewed.selectExpr("id AS book_id", "concat('x ', id) AS text")
+
+    with shuffle_loads(spark, tmp_path) as loads:
+        found = coverage_by_book(counts, passages, WordFilter((), "[x0-9]+")).collect()
+
+    assert largest_share(loads, least_rows=ROWS // 3) < 2 / 8
+    assert sorted(found) == [(book, 2, 2, 1, 1, 0, 0, 0) for book in range(1, ROWS + 1)]
+
+
+def test_a_new_trigram_that_many_devices_write(spark, skewed, tmp_path, tmp_path_factory):
+    known = materialize(literal_table(spark, [("x", "x", "1")], "w1 STRING, w2 STRING, w3 STRING"))
+    job = NewTrigrams(spark, str(tmp_path_factory.mktemp("job")), known, WordFilter((), "[x0-9]+"))
+    written = ["'x' AS w1", "'x' AS w2", "string(partner) AS chosen"]
+    requests = skewed.selectExpr(*written, "id AS device_id", "timestamp_seconds(id) AS arrived_at")
+
+    with shuffle_loads(spark, tmp_path) as loads:
+        job.apply_batch(requests, batch_id=0)
+
+    assert largest_share(loads, least_rows=ROWS // 3) < 2 / 8
+    expected = Counter(str(row.partner) for row in skewed.collect() if row.partner != 1)
+    assert {row.w3: row.devices for row in job.result().collect()} == expected
+
+
 def test_the_leaders_of_a_group_from_all_tasks_do_not_meet_in_one(spark, skewed, configure, tmp_path):
     configure("spark.sql.shuffle.partitions", 64)
     rows = spark.range(ROWS, numPartitions=64).selectExpr("CAST(NULL AS STRING) AS word", "id", "id % 1000 AS score")
