@@ -8,10 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gramloom.operators.counts import NgramCounts
-from gramloom.operators.groups import rank_within, top_in_heats, top_per_group, with_group_totals
+from gramloom.operators.groups import top_in_heats, top_per_group, with_group_totals
 from gramloom.operators.lookups import join_in_blocks, look_up
+from gramloom.operators.tuning import keep_parsed
 from gramloom.sources.scratch import materialize
 
+# A set of up to this many followers travels whole; a larger one is cut into pieces of about that size at most.
+_PIECE_SIZE = 32
+
+# The columns of 64 bits in which each follower of a piece sets one bit.
+_SIGNATURE = [f"bits_{index}" for index in range(3)]
+
 
 def nearest_by_cosine(counts: NgramCounts, asked: DataFrame, k: int) -> DataFrame:
     """For each ``word`` of ``asked``, the ``k`` words whose log-scaled follower counts have the greatest cosine.
@@ -42,42 +49,94 @@ def pairs_by_jaccard(counts: NgramCounts, threshold: float, min_followers: int)
     """All pairs of words whose sets of followers have a ``jaccard`` similarity of ``threshold`` or more.
 
     Prefix and positional filtering (Xiao et al., 2008) find them exactly. With each set ordered from its rarest
-    follower on, the first follower that two sets share must leave enough behind it in both. The common followers
-    that nearly all words share come last, and so propose no pairs.
+    follower on, the first follower that two sets share must leave enough behind it in both. Far more pairs pass that
+    test than are alike, so they are judged in the task where they meet, and the failures are never shuffled.
+
+    Small sets are compared whole. Larger ones are cut by a hash of the follower: two sets can only reach the threshold
+    if the pieces of some hash value do, and only such pairs have their shared followers counted.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    top, bottom = Fraction(threshold).limit_denominator(10**6).as_integer_ratio()
-
-    def suffices(shared: Column, size_a: Column, size_b: Column) -> Column:
-        return shared * (top + bottom) >= (size_a + size_b) * top
-
+    share = Fraction(threshold).limit_denominator(10**6)
     sized = with_group_totals(counts.of("word", "follower").drop("total"), ["word"], F.count("*").alias("size"))
     members = materialize(sized.where(F.col("size") >= min_followers))
-    popular = with_group_totals(members, ["follower"], F.count("*").alias("popularity"))
-    ordered = rank_within(popular, ["word"], ["popularity", "follower"], census=members)
-    rest, size = F.col("rest"), F.col("size")
-    entries = ordered.selectExpr("follower", "word", "size", "size - rank + 1 AS rest")
-    prefixes = materialize(entries.where(suffices(rest, rest, size)))
-    as_larger = prefixes.toDF("follower", "large", "large_size", "large_rest")
-    as_smaller = prefixes.where(suffices(rest, size, size)).toDF("follower", "small", "small_size", "small_rest")
-    sizes = F.col("small_size"), F.col("large_size")
-    pair = ["small", "large", "small_size", "large_size"]
-    candidates = materialize(
-        join_in_blocks(as_larger, as_smaller, "follower")
-        .where("small_size < large_size OR (small_size = large_size AND small < large)")
-        .where(suffices(F.least("small_rest", "large_rest"), *sizes))
-        .select(*pair)
-        .distinct()
-    )
-    overlaps = (
-        join_in_blocks(candidates, members.selectExpr("word AS small", "follower"), "small")
-        .join(members.selectExpr("word AS large", "follower"), ["large", "follower"], "left_semi")
+    pieces = materialize(_pieces(members, share))
+    pair = ["small_word", "large_word", "small_size", "large_size"]
+
+    met = _close_pieces(pieces.where("level = 0"), share, "followers")
+    compared = met.select(*pair, "key", F.array_intersect("small_followers", "large_followers").alias("common"))
+    at_first_shared = keep_parsed(compared, F.expr("get(common, 0) = key.follower"))
+    of_small_sets = at_first_shared.select(*pair, F.size("common").alias("shared"))
+
+    candidates = materialize(_close_pieces(pieces.where("level > 0"), share).select(*pair).distinct())
+    of_large_sets = (
+        join_in_blocks(candidates, members.selectExpr("word AS small_word", "follower"), "small_word")
+        .join(members.selectExpr("word AS large_word", "follower"), ["large_word", "follower"], "left_semi")
         .groupBy(*pair)
         .agg(F.count("*").alias("shared"))
     )
-    return overlaps.where(suffices(F.col("shared"), *sizes)).selectExpr(
-        "least(small, large) AS word_a",
-        "greatest(small, large) AS word_b",
+    overlaps = of_small_sets.union(of_large_sets)
+    return overlaps.where(_suffices("shared", "small_size + large_size", share)).selectExpr(
+        "least(small_word, large_word) AS word_a",
+        "greatest(small_word, large_word) AS word_b",
         "shared / (small_size + large_size - shared) AS jaccard",
     )
+
+
+def _suffices(shared: str, both_sizes: str, share: Fraction) -> Column:
+    """Whether two sets that have ``shared`` members in common reach the similarity ``share``, in whole numbers."""
+    return F.expr(f"({shared}) * {share.numerator + share.denominator}L >= ({both_sizes}) * {share.numerator}L")
+
+
+def _pieces(members: DataFrame, share: Fraction) -> DataFrame:
+    """Each word's numbered ``followers``, rarest first, cut into 2 ** ``level`` pieces that each have a signature.
+
+    A pair is compared at the ``own_level`` of its larger set, so a word is also cut for those of its larger partners.
+    """
+
+    def level_for(size: str) -> Column:
+        return F.expr(f"IF({size} <= {_PIECE_SIZE}, 0, length(bin(({size} - 1) DIV {_PIECE_SIZE})))")
+
+    popular = members.groupBy("follower").agg(F.count("*").alias("popularity"))
+    numbers = materialize(popular.withColumn("number", F.monotonically_increasing_id()))
+    levels = F.sequence(level_for("size"), level_for(f"size * {share.denominator} DIV {share.numerator or 1}"))
+    bit = f"pmod(hash(number), {64 * len(_SIGNATURE)})"
+    signature = (
+        f"bit_or(IF({bit} DIV 64 = {index}, shiftleft(1L, {bit} % 64), 0)) AS {name}"
+        for index, name in enumerate(_SIGNATURE)
+    )
+    followers = "sort_array(collect_list(struct(popularity, number))).number AS followers"
+    return (
+        look_up(members, numbers, ["follower"], "inner", spread_by=["word"])
+        .withColumn("level", F.explode(levels))
+        .groupBy("word", "size", "level", F.expr("pmod(xxhash64(number), 1L << level) AS piece"))
+        .agg(*map(F.expr, (followers, *signature)))
+        .withColumn("own_level", level_for("size"))
+    )
+
+
+def _close_pieces(pieces: DataFrame, share: Fraction, *keep: str) -> DataFrame:
+    """The pieces of a ``small_word`` and a ``large_word`` that may be alike, once per shared ``key`` of their prefixes.
+
+    Each bit in which two signatures differ stands for a follower that only one of the pieces has.
+    """
+    columns = ["word", "size", "length", "rest", *_SIGNATURE, *keep]
+    prefixes = (
+        pieces.selectExpr("*", "size(followers) AS length", "posexplode(followers) AS (place, follower)")
+        .selectExpr("*", "length - place AS rest", "struct(level, follower) AS key")
+        .where(_suffices("rest", "rest + length", share))
+    )
+
+    def side(name: str, condition: Column) -> DataFrame:
+        return prefixes.where(condition).selectExpr("key", *(f"{column} AS {name}_{column}" for column in columns))
+
+    # Only a whole set is sure to be no longer than its partner, which shortens its prefix.
+    as_smaller = side("small", F.expr("level > 0") | _suffices("rest", "2 * length", share))
+    lengths = "small_length + large_length"
+    differing = " + ".join(f"bit_count(small_{name} ^ large_{name})" for name in _SIGNATURE)
+    return (
+        join_in_blocks(side("large", F.expr("level = own_level")), as_smaller, "key")
+        .where(_suffices(f"least(small_rest, large_rest, ({lengths} - ({differing})) >> 1)", lengths, share))
+        .where(_suffices("small_size", "small_size + large_size", share))
+        .where("small_size < large_size OR (small_size = large_size AND small_word < large_word)")
+    )
