@@ -6,6 +6,8 @@ import json
 from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
+from operator import getitem
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -36,3 +38,10 @@ def shuffle_loads(spark: SparkSession, folder: Path) -> Iterator[dict[int, list[
 def largest_share(loads: dict[int, list[int]], least_rows: int) -> float:
     """The greatest part that one task had of any stage that read at least ``least_rows`` from shuffles."""
     return max(max(rows) / sum(rows) for rows in loads.values() if sum(rows) >= least_rows)
+
+
+def task_figures(folder: Path, *path: str) -> list[int]:
+    """One figure for each task that :func:`shuffle_loads` logged in ``folder``, by its ``path`` in the task metrics."""
+    with (folder / "events").open(encoding="utf-8") as events:
+        tasks = [json.loads(line) for line in events if line.startswith('{"Event":"SparkListenerTaskEnd"')]
+    return [reduce(getitem, path, task["Task Metrics"]) for task in tasks if "Task Metrics" in task]
