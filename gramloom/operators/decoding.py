@@ -1,12 +1,14 @@
 """Repairing scanned text: the likeliest reading of a stretch of words, and the likeliest split of a token.
 
 Spark builds each problem by joins against the counts, which never leave it. Only the final shortest path runs in
-Python, on one stretch or token at a time, so nothing larger than a single passage is ever gathered.
+Python, on one stretch or token at a time, and a task holds no more costs than one block of passages needs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,19 +16,23 @@ from pyspark.sql import functions as F
 from gramloom.functions.interpolation import trigram_score
 from gramloom.functions.text import joined, tokens
 from gramloom.operators.counts import NgramCounts
-from gramloom.operators.groups import aggregate_groups
 from gramloom.operators.lookups import look_up
-from gramloom.operators.model import CONTEXT, SUFFIX
+from gramloom.operators.model import SUFFIX
 from gramloom.operators.running_text import good_windows
 from gramloom.operators.shortest_paths import cheapest_readings, cheapest_split
 from gramloom.operators.spelling import one_edit_neighbours, unknown_only
-from gramloom.operators.tuning import keep_parsed
+from gramloom.operators.tuning import in_portions, keep_parsed
 from gramloom.operators.words import WORDS, WordFilter
 from gramloom.sources.scratch import materialize
 
 # The tokens as written at a position (t3) and at the two before it.
 _WRITTEN = ["t1", "t2", "t3"]
 
+TEXT_BYTES_PER_TASK = 4 * 2**20
+
+# Passages are decoded in blocks of about this many tokens, which share one copy of each cost.
+TOKENS_PER_BLOCK = 500_000
+
 
 def decode_passages(
     counts: NgramCounts, passages: DataFrame, words: WordFilter, change_cost: float, min_score: float = 1e-12
@@ -36,30 +42,36 @@ def decode_passages(
     A token may stay, or become a known word one letter away for ``change_cost``. Each three consecutive words
     cost the negative logarithm of their score, which counts as ``min_score`` at least.
     """
-    steps = materialize(_steps_of_runs(good_windows(passages, words, "passage_id")))
+    dealt = in_portions(passages, TEXT_BYTES_PER_TASK, "passage_id")
+    steps = materialize(_steps_of_runs(good_windows(dealt, words, "passage_id")))
     options = materialize(_options(counts, steps))
     pairs = materialize(_pair_readings(counts, steps, options))
-    triples = materialize(_triple_readings(counts, steps, options, pairs))
-    levels = {
-        "triples": (3, counts.attach_evenly(triples, {"n2": SUFFIX})),
-        "pairs": (2, pairs.where("n2 IS NOT NULL")),
-        "options": (1, options),
-    }
-    # Every token has options and few have triples, so in this order the maps cross the fewest shuffles.
-    lattice = steps
-    for name, (n, readings) in levels.items():
-        costs = materialize(_cost_maps(counts, readings, n, min_score).withColumnRenamed("costs", name))
-        lattice = look_up(lattice, costs, _WRITTEN[-n:], spread_by=["passage_id", "position"], census=steps)
-    return cheapest_readings(lattice.withColumnRenamed("t3", "token"), change_cost)
-
-
-def _cost_maps(counts: NgramCounts, readings: DataFrame, n: int, min_score: float) -> DataFrame:
-    """Per ``n`` tokens, the ``costs`` of their readings as JSON. A count that is not given is that of unseen words."""
+    triples = materialize(_triple_readings(counts, steps, pairs))
+    levels = [options, pairs.where("n2 IS NOT NULL"), counts.attach_evenly(triples, {"n2": SUFFIX})]
+    costs = reduce(DataFrame.union, (_costs(counts, rows, n, min_score) for n, rows in enumerate(levels, start=1)))
+
+    blocks = max(steps.sparkSession.sparkContext.defaultParallelism, math.ceil(steps.count() / TOKENS_PER_BLOCK))
+    in_blocks = steps.withColumn("block", F.expr(f"int(pmod(xxhash64(passage_id), {blocks}))"))
+    needed = _by_block(costs, in_blocks)
+    return cheapest_readings(in_blocks.withColumnRenamed("t3", "token"), needed, blocks, change_cost)
+
+
+def _costs(counts: NgramCounts, readings: DataFrame, n: int, min_score: float) -> DataFrame:
+    """The ``cost`` of each ``reading`` of ``n`` ``written`` tokens. A count not given is that of unseen words."""
     unseen = {count: F.lit(0) for count in ("n2", "n3", "c1", "c2") if count not in readings.columns}
-    cost = -F.log(F.greatest(trigram_score(), F.lit(min_score)))
-    costs = F.to_json(F.map_from_entries(F.sort_array(F.collect_list(F.struct(joined(*WORDS[-n:]), cost)))))
+    cost = (-F.log(F.greatest(trigram_score(), F.lit(min_score)))).alias("cost")
     complete = counts.attach_corpus_total(readings).withColumns(unseen)
-    return aggregate_groups(complete, _WRITTEN[-n:], costs.alias("costs"))
+    return complete.select(joined(*_WRITTEN[-n:]).alias("written"), joined(*WORDS[-n:]).alias("reading"), cost)
+
+
+def _by_block(costs: DataFrame, steps: DataFrame) -> DataFrame:
+    """Each cost once for every ``block`` that has its tokens, however often they occur there.
+
+    Blocks ask by a hash of the tokens. A collision only sends a cost that is never looked up.
+    """
+    hashes = F.array(*(F.xxhash64(joined(*_WRITTEN[-n:])) for n in (1, 2, 3)))
+    asked = steps.select("block", F.explode(hashes).alias("hash")).distinct()
+    return costs.withColumn("hash", F.xxhash64("written")).join(asked.hint("merge"), "hash").drop("hash")
 
 
 def _steps_of_runs(windows: DataFrame) -> DataFrame:
@@ -84,21 +96,26 @@ def _options(counts: NgramCounts, steps: DataFrame) -> DataFrame:
 
 
 def _pair_readings(counts: NgramCounts, steps: DataFrame, options: DataFrame) -> DataFrame:
-    """The readings of two neighbouring tokens that the corpus has: as a bigram with ``n2``, or as ``is_context``."""
-    roles = [F.expr("max(IF(n = 2, total, NULL)) AS n2"), F.expr("max(n = 3) AS is_context")]
-    stored = materialize(counts.table.where("n > 1").groupBy(*CONTEXT).agg(*roles).toDF(*SUFFIX, "n2", "is_context"))
+    """The readings of two neighbouring tokens that the corpus has: as a bigram with ``n2``, or as part of a trigram."""
+    halves = "stack(2, true, w1, w2, false, w2, w3) AS (begins, w2, w3)"
+    parts = counts.table.where("n > 1").selectExpr("n", "total", halves).where("w3 IS NOT NULL")
+    roles = ["max(IF(n = 2, total, NULL)) AS n2", "max(n = 3 AND begins) AS is_context", "max(NOT begins) AS is_suffix"]
+    stored = materialize(parts.groupBy(*SUFFIX).agg(*map(F.expr, roles)))
     written = materialize(steps.where("t2 IS NOT NULL").select("t2", "t3").distinct())
     firsts = options.selectExpr("t3 AS t2", "w3 AS w2", "n1 AS c1")
     return follow_readings(written, firsts, options, stored, ["w2"])
 
 
-def _triple_readings(counts: NgramCounts, steps: DataFrame, options: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The readings of three neighbouring tokens that the corpus has as a trigram."""
+def _triple_readings(counts: NgramCounts, steps: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The readings of three neighbouring tokens that are trigrams. Only overlapping ``pairs`` need be looked up."""
     written = materialize(steps.where("t1 IS NOT NULL").select(*_WRITTEN).distinct())
     firsts = pairs.where("is_context").selectExpr(
         "t2 AS t1", "t3 AS t2", "w2 AS w1", "w3 AS w2", "n1 AS c1", "coalesce(n2, 0) AS c2"
     )
-    return follow_readings(written, firsts, options, counts.of(*WORDS, total="n3"), CONTEXT)
+    lasts = pairs.where("is_suffix").select("t2", "t3", *SUFFIX, "n1")
+    begun = materialize(look_up(written, firsts, ["t1", "t2"], "inner", spread_by=["t3"]))
+    chained = materialize(look_up(begun, lasts, ["t2", "t3", "w2"], "inner", spread_by=["t1", "w1"]))
+    return look_up(chained, counts.of(*WORDS, total="n3"), WORDS, "inner", spread_by=_WRITTEN)
 
 
 def follow_readings(

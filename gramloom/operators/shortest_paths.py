@@ -1,6 +1,6 @@
 """Two dynamic programmes over one token or one stretch of text, whose costs Spark has already looked up.
 
-Nested values reach them as JSON, which Python parses much faster than it converts nested Arrow values.
+Their input comes as flat rows or JSON, which Python reads much faster than it converts nested Arrow values.
 """
 
 from __future__ import annotations
@@ -8,7 +8,6 @@ from __future__ import annotations
 import json
 import sys
 from collections.abc import Iterable, Iterator, Mapping
-from functools import lru_cache
 from itertools import chain, groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
@@ -22,7 +21,6 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _COST = itemgetter(0)
-_PARSED_MAPS_KEPT = 50_000
 _RUNS_PER_BATCH = 1_000
 
 
@@ -94,25 +92,43 @@ def cheapest_split(token: Column, pieces: Column) -> Column:
     return split_batch(token, F.to_json(pieces))
 
 
-def cheapest_readings(lattice: DataFrame, change_cost: float) -> DataFrame:
-    """:func:`find_cheapest_reading` for every ``passage_id`` and ``run_start``, streaming through its steps.
+def cheapest_readings(steps: DataFrame, costs: DataFrame, blocks: int, change_cost: float) -> DataFrame:
+    """:func:`find_cheapest_reading` for every ``passage_id`` and ``run_start``, with a task for each of the ``blocks``.
 
-    ``lattice`` has one row per ``position`` with the fields of :class:`Step`, the maps as JSON or null.
+    ``steps`` has the ``token`` at each ``position``, and ``costs`` the ``cost`` of each ``reading`` of one to three
+    ``written`` tokens. Both name their ``block``. A task takes in its costs first, then streams through its steps.
     """
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parse = lru_cache(maxsize=_PARSED_MAPS_KEPT)(lambda encoded: json.loads(encoded or "{}"))
-        rows = chain.from_iterable(batch.itertuples(index=False, name=None) for batch in batches)
-        runs = (
-            (*run, *find_cheapest_reading((Step(row[2], *map(parse, row[3:])) for row in steps), change_cost))
-            for run, steps in groupby(rows, key=itemgetter(0, 1))
-        )
+        known: dict[str, dict[str, float]] = {}
+
+        def placed_tokens() -> Iterator[tuple]:
+            for batch in batches:
+                columns = (batch[name].tolist() for name in batch)
+                for passage_id, run_start, written, reading, cost in zip(*columns, strict=True):
+                    if reading:
+                        known.setdefault(written, {})[reading] = cost
+                    else:
+                        yield passage_id, run_start, written
+
+        def lattice(rows: Iterable[tuple]) -> Iterator[Step]:
+            last = pair = ""
+            for *_, token in rows:
+                last, pair, triple = token, f"{last} {token}", f"{pair} {token}"
+                yield Step(token, known[token], known.get(pair, {}), known.get(triple, {}))
+
+        by_run = groupby(placed_tokens(), key=itemgetter(0, 1))
+        runs = ((*run, *find_cheapest_reading(lattice(rows), change_cost)) for run, rows in by_run)
         while decoded := list(islice(runs, _RUNS_PER_BATCH)):
             yield pd.DataFrame(decoded)
 
+    # Beside nulls, pandas would turn the ids into floats and round them.
     return (
-        lattice.repartition("passage_id")
-        .sortWithinPartitions("passage_id", "position")
-        .select("passage_id", "run_start", *Step._fields)
+        steps.selectExpr("block", "passage_id", "run_start", "position", "token AS written")
+        .unionByName(costs, allowMissingColumns=True)
+        .repartitionById(blocks, "block")
+        .sortWithinPartitions(F.asc_nulls_first("passage_id"), "position")
+        .fillna({"passage_id": 0, "run_start": 0, "reading": ""})
+        .select("passage_id", "run_start", "written", "reading", "cost")
         .mapInPandas(decode, "passage_id BIGINT, position INT, reading STRING, cost DOUBLE")
     )

@@ -18,6 +18,7 @@ from gramloom.sources.tables import literal_table
 from tests.brute_force import Corpus, ngrams, one_edit_apart, tokens
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.odd_tables import as_records, lines_of, write_tables
+from tests.task_loads import shuffle_loads, task_figures
 
 
 def runs_of(corpus):
@@ -77,6 +78,21 @@ def test_decoding_a_dense_vocabulary_does_not_multiply_out_the_readings(spark, t
         assert row.cost == pytest.approx(min(cost_of_reading(corpus, run, reading, 5) for reading in product(*options)))
 
 
+def test_the_readings_of_a_token_do_not_travel_with_each_occurrence(spark, tmp_path, tmp_path_factory):
+    generator, words = random.Random(0), ["".join(letters) for letters in product("אבגדהוזחטי", repeat=3)]
+    counts, common = {word: generator.randrange(500, 5000) for word in words}, generator.sample(words, 150)
+    # Made-up texts in which every other token has 28 readings, under ids that a float would round.
+    texts = {2**62 + key: " תתתתת ".join(generator.choices(common, k=5000)) for key in range(4)}
+    passages = [(key, 1, 1990, text) for key, text in texts.items()]
+    folder = write_tables(tmp_path_factory.mktemp("dense"), ngram_lines=as_records(lines_of(counts)), passages=passages)
+
+    with shuffle_loads(spark, tmp_path):
+        decoded = lexicon.passage_decoding(spark, folder).collect()
+
+    assert {row.passage_id: row.reading for row in decoded} == texts
+    assert sum(task_figures(tmp_path, "Shuffle Write Metrics", "Shuffle Bytes Written")) < 4_000_000
+
+
 def test_decoding_reaches_the_end_of_a_long_text(spark, tmp_path):
     counts = {"אבג": 50, "דהו": 50, "אבג דהו": 40, "דהו אבג": 40, "אבג דהו אבג": 30, "דהו אבג דהו": 30}
     clean = ["אבג", "דהו"] * 5_000
