@@ -43,3 +43,13 @@ def test_prose_is_summed_in_bounded_portions(spark, passages, occurrences, tmp_p
 
     assert {row.ngram: row.total for row in found} == Counter(ngram for ngram, _ in occurrences)
     assert_no_task_summed_much(tmp_path, occurrences)
+
+
+@pytest.mark.usefixtures("forty_portions")
+def test_collections_are_summed_in_bounded_portions(spark, passages, occurrences, tmp_path):
+    with shuffle_loads(spark, tmp_path):
+        found = running_text.count_collections([passages, passages]).collect()
+
+    expected = {ngram: (2 * total, 2) for ngram, total in Counter(ngram for ngram, _ in occurrences).items()}
+    assert {row.ngram: (row.total, row.sources) for row in found} == expected
+    assert_no_task_summed_much(tmp_path, occurrences)
