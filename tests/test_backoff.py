@@ -1,16 +1,21 @@
 """The back-off model: its ARPA text, its normalisation, and pruning against the exact relative entropy."""
 
 import math
+import random
+from itertools import product
 from pathlib import Path
 
 import pytest
 
 from gramloom.operators import backoff
+from gramloom.operators.counts import COUNTS_SCHEMA, NgramCounts
 from gramloom.plans import models
 from gramloom.plans.dataset import Dataset
 from gramloom.sources.arpa import check_arpa
+from gramloom.sources.tables import literal_table
 from tests.comparing import assert_same_rows, text_of
 from tests.odd_tables import odd_rows, write_tables
+from tests.task_loads import shuffle_loads, task_figures
 
 
 @pytest.fixture(scope="module")
@@ -101,3 +106,21 @@ def test_no_dropped_entry_is_worth_more_than_a_kept_trigram(spark, folder):
 
     dearest_dropped = max(row.loss for row in losses if row.ngram not in kept)
     assert dearest_dropped <= min(row.loss for row in losses if row.n == 3 and row.ngram in kept)
+
+
+@pytest.mark.parametrize("largest_count", [1000, 1], ids=["varied", "tied"])
+def test_pruning_keeps_exactly_the_worthiest_and_sorts_only_those_near_the_cut(spark, tmp_path, largest_count):
+    draw, ngrams = random.Random(0), [words for n in (1, 2, 3) for words in product("abcdefghijkl", repeat=n)]
+    rows = [(len(words), *(*words, None, None)[:3], draw.randint(1, largest_count)) for words in ngrams]
+    entries = backoff.discounted_entries(NgramCounts.store(literal_table(spark, rows, COUNTS_SCHEMA)))
+    losses = backoff.removal_losses(entries).collect()
+    worth = {row.ngram: row.loss for row in losses}
+    for row in losses:
+        worth |= {part: max(worth[part], row.loss) for part in (row.history, row.shorter) if row.n == 3}
+
+    with shuffle_loads(spark, tmp_path):
+        kept = {row.ngram for row in backoff.prune_by_entropy(entries, 900).where("n > 1").collect()}
+
+    assert kept == set(sorted(worth, key=lambda ngram: (-worth[ngram], len(ngram), ngram))[:900])
+    if largest_count > 1:
+        assert sum(task_figures(tmp_path, "Output Metrics", "Records Written")) < 1.5 * len(losses)
