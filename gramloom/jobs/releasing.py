@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gramloom.jobs.counting import RawCorpus, count_corpus
 from gramloom.operators.counts import NgramCounts
 from gramloom.operators.model import CONTEXT, best_continuations, probabilities
-from gramloom.operators.running_text import token_ngrams
+from gramloom.operators.running_text import token_ngrams, within_books
 from gramloom.operators.words import WORDS, WordFilter, split_words
 from gramloom.sources import files
 from gramloom.sources.scratch import materialize
@@ -62,7 +62,8 @@ def release_model(corpus: RawCorpus, passages: DataFrame, requests: DataFrame, o
 
 def _book_counts(passages: DataFrame, words: WordFilter) -> DataFrame:
     """Every n-gram of good tokens, counted as the raw lines are: by the books that hold it."""
-    ngrams = token_ngrams(passages, words, "book_id").groupBy("ngram").agg(F.count_distinct("book_id").alias("total"))
+    per_book = within_books(passages, lambda books: token_ngrams(books, words, "book_id").distinct())
+    ngrams = per_book.groupBy("ngram").agg(F.count("book_id").alias("total"))
     return split_words(ngrams).select("n", *WORDS, "total")
 
 

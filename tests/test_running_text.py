@@ -5,11 +5,13 @@ from collections import Counter
 
 import pytest
 
+from gramloom.jobs import releasing
 from gramloom.operators import running_text
 from gramloom.operators.tuning import size_in_bytes
+from gramloom.operators.words import WordFilter
 from gramloom.sources.scratch import materialize
 from gramloom.sources.tables import SCHEMAS, literal_table
-from tests.brute_force import ngrams
+from tests.brute_force import grouped, ngrams
 from tests.task_loads import shuffle_loads, task_figures
 
 
@@ -53,3 +55,13 @@ def test_collections_are_summed_in_bounded_portions(spark, passages, occurrences
     expected = {ngram: (2 * total, 2) for ngram, total in Counter(ngram for ngram, _ in occurrences).items()}
     assert {row.ngram: (row.total, row.sources) for row in found} == expected
     assert_no_task_summed_much(tmp_path, occurrences)
+
+
+def test_counting_books_shuffles_the_ngrams_of_ordinary_books_once(spark, passages, occurrences, configure, tmp_path):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    with shuffle_loads(spark, tmp_path) as loads:
+        found = releasing._book_counts(passages.repartition(2), WordFilter((), "[a-z]+")).collect()
+
+    expected = {ngram: len({row.book_id for row in rows} - {None}) for ngram, rows in grouped(occurrences).items()}
+    assert {" ".join(row[1 : row.n + 1]): row.total for row in found} == expected
+    assert sum(map(sum, loads.values())) < 1.2 * len(occurrences)
