@@ -25,6 +25,9 @@ class StreamingJob(ABC):
     # The input table whose schema the stream has.
     input_table: str
 
+    # If set, a backlog is taken in batches of whole files that add up to about this much for each core.
+    batch_bytes_per_core: int | None = None
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -40,6 +43,9 @@ class StreamingJob(ABC):
     def watch(self, landing: str) -> DataFrame:
         """The stream of the Parquet files that arrive anywhere below ``landing``."""
         reader = self.spark.readStream.schema(SCHEMAS[self.input_table])
+        if self.batch_bytes_per_core:
+            cores = self.spark.sparkContext.defaultParallelism
+            reader = reader.option("maxBytesPerTrigger", cores * self.batch_bytes_per_core)
         # Spark would otherwise pass over a file that is dated a week before the newest, as copies from an archive are.
         return reader.options(recursiveFileLookup=True, maxFileAge="36500d").parquet(landing)
 

@@ -10,14 +10,18 @@ from gramloom.jobs.counting import QUARANTINE_SCHEMA, count_and_quarantine
 from gramloom.operators.counts import COUNTS_SCHEMA, NgramCounts, count_ngrams
 from gramloom.operators.model import best_continuations, probabilities
 from gramloom.operators.records import parse_lines
-from gramloom.operators.tuning import broadcast_if_small
+from gramloom.operators.tuning import broadcast_if_small, in_portions
 from gramloom.operators.words import WORDS, WordFilter
 from gramloom.sources.scratch import materialize
 from gramloom.streaming.base import StreamingJob
 
+MERGED_BYTES_PER_TASK = 4 * 2**20
+
 
 def _add_counts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("n", *WORDS).agg(F.sum("total").alias("total"))
+    """A layer has each n-gram once, so summing before the shuffle would hold a whole split in memory for nothing."""
+    dealt = in_portions(rows, MERGED_BYTES_PER_TASK, "n", *WORDS)
+    return dealt.groupBy("n", *WORDS).agg(F.sum("total").alias("total"))
 
 
 def _add_totals(rows: DataFrame) -> DataFrame:
@@ -28,6 +32,7 @@ class RunningCounts(StreamingJob):
     """Keeps the n-gram counts, the corpus total and a quarantine of lines with a bad count."""
 
     input_table = "ngram_lines"
+    batch_bytes_per_core = 8 * 2**20
 
     def __init__(self, spark: SparkSession, folder: str, words: WordFilter) -> None:
         super().__init__(spark, folder)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gramloom.sources import files
 from gramloom.sources.scratch import scratch_path
+from gramloom.sources.tables import observed_number
 from gramloom.streaming.base import StreamingJob
 
 
@@ -22,16 +23,17 @@ def replay(table: DataFrame, job: StreamingJob, arrival: str, deliveries: int =
     """Deliver ``table`` to ``job`` in order of ``arrival`` and return its result.
 
     Each delivery appears in the watched folder at once. The job is stopped after it and restarted from its
-    checkpoint for the next.
+    checkpoint for the next. Each has a scan of its own: a partitioned write would sort whole splits in memory.
     """
     spark = table.sparkSession
     pending, inbox = scratch_path(spark), scratch_path(spark)
-    numbered = table.withColumn("delivery", delivery_number(table, arrival, deliveries))
-    numbered.write.partitionBy("delivery").parquet(pending)
+    number = delivery_number(table, arrival, deliveries)
     files.make_folder(spark, inbox)
     stream = job.watch(inbox)
     for delivery in range(deliveries):
-        if files.exists(spark, f"{pending}/delivery={delivery}"):
-            files.move(spark, f"{pending}/delivery={delivery}", f"{inbox}/{delivery}")
+        rows = table.where(number == delivery).observe(written := Observation(), F.count("*").alias("rows"))
+        rows.write.parquet(f"{pending}/{delivery}")
+        if observed_number(written, "rows"):
+            files.move(spark, f"{pending}/{delivery}", f"{inbox}/{delivery}")
             job.catch_up(stream)
     return job.result()
