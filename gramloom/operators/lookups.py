@@ -28,6 +28,9 @@ _SLICES_PER_TASK = 8
 # Where both sides repeat a key, a task pairs no more than about this many rows of either.
 BLOCK_ROWS = 500
 
+# A sieve has at most this many cells of 64 bits, so its broadcast is bounded, whatever the data.
+SIEVE_CELLS = 2**19
+
 
 @dataclass(frozen=True, eq=False)
 class Census:
@@ -150,6 +153,22 @@ def spread_join(
     return counted.join(rows, table, how, spread_by)
 
 
+def sift(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A stored part of a table that has all rows with the ``keys`` of some ``wanted`` row, found without shuffling it.
+
+    Each wanted key sets one bit of a sieve that is applied in the scan. Other keys pass too, with all their rows, if
+    they hit a set bit: about 3% of them per million wanted keys. A small table is returned whole.
+    """
+    if may_broadcast(stored):
+        return stored
+    digest = _hash_of(stored, keys)
+    cell = F.pmod(F.shiftright(digest, 6), F.lit(SIEVE_CELLS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(digest, F.lit(64)).cast("int"))
+    sieve = wanted.groupBy(cell.alias("_cell")).agg(F.bit_or(bit).alias("_bits"))
+    passes = (cell == F.col("_cell")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return materialize(stored.join(F.broadcast(sieve), passes, "left_semi"))
+
+
 def join_in_blocks(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """The inner join of two stored tables that both repeat a ``key``, so that few rows can yield very many.
 
@@ -188,6 +207,9 @@ def with_group_minimum(stored: DataFrame, keys: Sequence[str], column: Column |
 
 
 def _bucket_of(rows: DataFrame, keys: Sequence[str]) -> Column:
+    return F.pmod(_hash_of(rows, keys), F.lit(shuffle_tasks(rows.sparkSession) * _BUCKETS_PER_TASK))
+
+
+def _hash_of(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Keys are hashed in the types that ``rows`` has, so that both sides of a join agree."""
-    typed = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
-    return F.pmod(F.xxhash64(*typed), F.lit(shuffle_tasks(rows.sparkSession) * _BUCKETS_PER_TASK))
+    return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))

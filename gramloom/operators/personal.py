@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gramloom.operators.groups import Running, running_aggregates, running_totals
-from gramloom.operators.lookups import Lookups, look_up
+from gramloom.operators.lookups import Lookups, sift
 from gramloom.operators.model import CONTEXT
 from gramloom.operators.suggestions import best_suggestions, under_asked_prefixes
 from gramloom.operators.words import WORDS, WordFilter
@@ -32,25 +32,24 @@ def personal_suggestions(
     words: WordFilter,
     corpus_weight: float = CORPUS_WEIGHT,
     earlier: DataFrame | None = None,
+    deduplicated: bool = False,
 ) -> DataFrame:
     """For each distinct request, the ``suggestion`` of highest ``score`` that starts with the typed letters, or nulls.
 
     Candidates are the continuations in the stored ``model`` and the good words of the request's history; the bytewise
     smallest wins ties. ``corpus_weight`` is ``m``. A request without a device or a whole context has no history, and
     requests that arrive together do not see one another. ``earlier`` is :func:`count_choices` of all that came before
-    these requests.
+    these requests, in one or several parts that need not be added up. Requests that are already ``deduplicated`` are
+    not searched for copies.
     """
     if corpus_weight <= 0:
         raise ValueError("corpus_weight must be positive")
-    log = materialize(_log(requests, words))
+    log = materialize(_log(requests, words, deduplicated))
     corpus_offer = _offer(corpus_weight * F.col("p"), "suggestion")
     from_corpus = best_suggestions(model, log).select("request_id", F.lit(0).alias("choices"), corpus_offer)
 
-    habitual = log.dropna(subset=[*HABIT, "arrived_at"])
-    choices = habitual.where("w3 IS NOT NULL").drop("typed").withColumn("times", F.lit(1))
-    if earlier is not None:
-        recalled = look_up(earlier, habitual.select(*HABIT).distinct(), HABIT, "left_semi", spread_by=["w3"])
-        choices = choices.unionByName(materialize(recalled), allowMissingColumns=True)
+    recurring = _recurring_habits(log, earlier)
+    habitual, choices = recurring.where("arrived_at IS NOT NULL"), recurring.where("w3 IS NOT NULL").drop("typed")
     from_history = _best_so_far(_as_offers(model, choices, corpus_weight), habitual)
 
     offers = from_corpus.union(from_history).groupBy("request_id")
@@ -59,15 +58,34 @@ def personal_suggestions(
     return best.select("request_id", F.col("offer.word").alias("suggestion"), score.alias("score"))
 
 
-def count_choices(requests: DataFrame, words: WordFilter) -> DataFrame:
+def count_choices(requests: DataFrame, words: WordFilter, deduplicated: bool = False) -> DataFrame:
     """How many ``times`` each device chose each good word ``w3`` after each context."""
-    choices = _log(requests, words).dropna(subset=[*HABIT, "arrived_at", "w3"])
+    choices = _log(requests, words, deduplicated).dropna(subset=[*HABIT, "arrived_at", "w3"])
     return choices.groupBy(*HABIT, "w3").agg(F.count("*").alias("times"))
 
 
-def _log(requests: DataFrame, words: WordFilter) -> DataFrame:
+def _log(requests: DataFrame, words: WordFilter, deduplicated: bool) -> DataFrame:
     typed, written = F.expr("coalesce(typed, '') AS typed"), F.when(words.is_good("chosen"), F.col("chosen"))
-    return requests.select("request_id", *HABIT, "arrived_at", typed, written.alias("w3")).distinct()
+    log = requests.select("request_id", *HABIT, "arrived_at", typed, written.alias("w3"))
+    return log if deduplicated else log.distinct()
+
+
+def _recurring_habits(log: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """The requests and the untimed ``earlier`` choices of at least those habits in which a request follows a choice.
+
+    No other request has a history. Habits are told apart by a hash here, whose collisions only let more of them pass.
+    """
+    rows = log.dropna(subset=[*HABIT, "arrived_at"]).withColumn("times", F.lit(1))
+    if earlier is not None:
+        rows = rows.unionByName(sift(earlier, rows, HABIT), allowMissingColumns=True)
+    hashed = rows.withColumn("habit", F.xxhash64(*HABIT))
+    spans = hashed.groupBy("habit").agg(
+        F.expr("bool_or(arrived_at IS NULL) AS recalled"),
+        F.expr("min(IF(w3 IS NULL, NULL, arrived_at)) AS first_choice"),
+        F.expr("max(arrived_at) AS last_request"),
+    )
+    recurring = spans.where("first_choice < last_request OR (recalled AND last_request IS NOT NULL)")
+    return sift(hashed, recurring, ["habit"]).drop("habit")
 
 
 def _offer(merit: Column, word: str) -> Column:
@@ -77,7 +95,7 @@ def _offer(merit: Column, word: str) -> Column:
 
 def _as_offers(model: DataFrame, choices: DataFrame, corpus_weight: float) -> DataFrame:
     """Give each choice the ``offer`` that its word makes from then on."""
-    with_p = Lookups(choices, WORDS).look_up(choices, model, WORDS, "left").fillna(0, ["p"])
+    with_p = Lookups(choices, WORDS).look_up(choices, sift(model, choices, WORDS), WORDS, "left").fillna(0, ["p"])
     counted = running_totals(with_p, [*HABIT, "w3"], ["arrived_at", "request_id"], {"h": F.col("times")}, choices)
     return materialize(counted.select(*choices.columns, _offer(F.col("h") + corpus_weight * F.col("p"), "w3")))
 

@@ -3,25 +3,33 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from gramloom.sources.tables import write_table
+from gramloom.operators.lookups import sift
 
 _SHARD = "int(pmod(xxhash64(w1, w2), 1048576)) AS shard"
 
-# A batch with more shards than this would touch nearly every row group anyway.
+# A batch with more shards than this would touch nearly every page anyway.
 _MOST_SHARDS_TO_NAME = 4096
 
+# A named shard costs a page of every file, so pages are kept short.
+_PAGE_ROWS = 1000
+
 
 class ServedModel:
-    """Rows of ``w1``, ``w2``, ``w3`` and ``p``, sorted by a hash of the context, so that Parquet can skip the rest."""
+    """Rows of ``w1``, ``w2``, ``w3`` and ``p``, sorted by a hash of the context, so that Parquet can skip the rest.
+
+    Each file is sorted on its own: a total order would compute the model once more for a sample, and then shuffle it.
+    """
 
     def __init__(self, model: DataFrame, path: str) -> None:
-        self._stored = write_table(model.selectExpr("*", _SHARD).orderBy("shard", "w1", "w2", "w3"), path)
+        rows = model.selectExpr("*", _SHARD).sortWithinPartitions("shard")
+        rows.write.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(path, mode="overwrite")
+        self._stored = model.sparkSession.read.schema(rows.schema).parquet(path)
 
     def for_contexts(self, asked: DataFrame) -> DataFrame:
         """A part of the model that holds all continuations of the contexts ``w1``, ``w2`` in ``asked``."""
         shards = asked.selectExpr(_SHARD).distinct().limit(_MOST_SHARDS_TO_NAME + 1).collect()
+        if len(shards) > _MOST_SHARDS_TO_NAME:
+            return sift(self._stored.drop("shard"), asked, ["w1", "w2"])
         listed = ", ".join(str(row.shard) for row in shards) or "NULL"
-        wanted = F.expr(f"shard IN ({listed})") if len(shards) <= _MOST_SHARDS_TO_NAME else F.lit(True)
-        return self._stored.where(wanted).drop("shard")
+        return self._stored.where(f"shard IN ({listed})").drop("shard")

@@ -90,11 +90,15 @@ class VersionedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was ``before`` one of its retained versions."""
+        return self._merged(self.read_unmerged(before))
+
+    def read_unmerged(self, before: int | None = None) -> DataFrame:
+        """:meth:`read` without the merge and its shuffle, so that a key may have a row from each layer."""
         commits = self._names("commits")
         earlier = [name for name in commits if before is None or _version_of(name) < before]
         if len(commits) - len(earlier) >= self._retained_versions():
             raise ValueError(f"{self.path} does not retain its state before version {before}; see {RETENTION_SETTING}")
-        return self._merged(self._scan(_live_layers(earlier)))
+        return self._scan(_live_layers(earlier))
 
     def superseded_paths(self) -> list[str]:
         """The markers and folders that no retained version needs: those of earlier writers and of failed attempts."""

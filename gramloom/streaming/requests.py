@@ -65,9 +65,10 @@ class PersonalSuggester(DeduplicatingJob):
         return rows.groupBy(*HABIT, "w3").agg(F.sum("times").alias("times"))
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self.history.apply(batch_id, count_choices(rows, self.words))
-        model, earlier = self.model.for_contexts(rows), self.history.read(before=batch_id)
-        self.answers.apply(batch_id, personal_suggestions(model, rows, self.words, self.corpus_weight, earlier))
+        self.history.apply(batch_id, count_choices(rows, self.words, deduplicated=True))
+        model, earlier = self.model.for_contexts(rows), self.history.read_unmerged(before=batch_id)
+        answers = personal_suggestions(model, rows, self.words, self.corpus_weight, earlier, deduplicated=True)
+        self.answers.apply(batch_id, answers)
 
     def result(self) -> DataFrame:
         return self.answers.read()
